@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 
 from wickwork.models.training import INPUT_UNITS, TrainParams, huber_losses
 from wickwork.operators.sequences import Sequences
-from wickwork.operators.tensors import as_matrix, with_summaries
+from wickwork.operators.tensors import SUMMARIES, WindowBatch, as_matrix, map_windows, with_summaries
 from wickwork.session import materialize
 from wickwork.sources import files
 
-SUMMARIES = ("x_first", "x_last", "x_mean")
-
 # Directions with less curvature than this share of the greatest are collinear inputs.
 _FLAT_DIRECTION = 1e-12
 
@@ -42,15 +40,12 @@ class LinearForecaster:
 
     def score(self, sequences: Sequences) -> DataFrame:
         """The windows with their prediction ``y_pred``."""
-        return self.score_summaries(with_summaries(sequences))
+        return map_windows(sequences, lambda batch: [self.predict(batch)], "y_pred DOUBLE")
 
-    def score_summaries(self, summaries: DataFrame) -> DataFrame:
-        """The same for windows that have been summarized already."""
-        products = (
-            " + ".join(f"{name}[{place}] * {weight!r}D" for place, weight in enumerate(weights))
-            for name, weights in self.coefficients.items()
-        )
-        return summaries.withColumn("y_pred", sum(map(F.expr, products), F.lit(self.intercept))).drop(*SUMMARIES)
+    def predict(self, batch: WindowBatch) -> np.ndarray:
+        """The prediction for each window of a batch."""
+        terms = (batch.summaries[name] @ weights for name, weights in self.coefficients.items())
+        return sum(terms, np.full(len(batch), self.intercept))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``."""
@@ -138,13 +133,21 @@ class _Measured(NamedTuple):
     bounds: list[_Bound]
 
 
-def fit_with_early_stopping(summaries: DataFrame, *runs: TrainParams) -> list[LinearFit]:
-    """Train one model per parameter set on summarized windows with roles. Runs share their passes.
+def score_each(sequences: Sequences, models: Sequence[LinearForecaster]) -> DataFrame:
+    """The windows once for each model, with its ``model_no`` and prediction ``y_pred``, from one pass."""
+    scored = map_windows(
+        sequences, lambda batch: [np.column_stack([model.predict(batch) for model in models])], "scores ARRAY<DOUBLE>"
+    )
+    return scored.select("*", F.posexplode("scores").alias("model_no", "y_pred")).drop("scores")
+
+
+def fit_with_early_stopping(sequences: Sequences, *runs: TrainParams) -> list[LinearFit]:
+    """Train one model per parameter set on windows with roles. Runs share their passes.
 
     An epoch descends as far as its mini-batch steps would on average: the learning rate times the
     number of batches.
     """
-    examples = _examples(summaries.where(F.col("role") != "test"), SUMMARIES, F.col("role") == "fit")
+    examples = _examples(sequences.where(F.col("role") != "test"), SUMMARIES, F.col("role") == "fit")
     start = _measure(examples, [_zero_weights(SUMMARIES)])
     fits = [LinearFit(params, start.n_fit, start.n_val) for params in runs]
     going = [(fit, start.bounds[0]) for fit in fits if fit.n_fit]
@@ -162,9 +165,9 @@ def fit_with_early_stopping(summaries: DataFrame, *runs: TrainParams) -> list[Li
     return fits
 
 
-def fit_to_convergence(summaries: DataFrame, inputs: Sequence[str] = SUMMARIES, tolerance: float = 1e-5) -> HuberFit:
-    """Minimize the mean Huber loss of ``y`` over all the summarized windows, without a penalty."""
-    examples = _examples(summaries, inputs, F.lit(True))
+def fit_to_convergence(sequences: Sequences, inputs: Sequence[str] = SUMMARIES, tolerance: float = 1e-5) -> HuberFit:
+    """Minimize the mean Huber loss of ``y`` over all the given windows, without a penalty."""
+    examples = _examples(sequences, inputs, F.lit(True))
     weights, previous_loss = _zero_weights(inputs), math.inf
     while True:
         measured = _measure(examples, [weights])
@@ -183,8 +186,9 @@ def _forecaster(weights: np.ndarray, inputs: Sequence[str]) -> LinearForecaster:
     return LinearForecaster(float(weights[0]), dict(zip(inputs, per_input.tolist())))
 
 
-def _examples(summaries: DataFrame, inputs: Sequence[str], fitted: Column) -> DataFrame:
-    return materialize(summaries.select(F.concat(*inputs).alias("x"), "y", fitted.alias("fitted")))
+def _examples(sequences: Sequences, inputs: Sequence[str], fitted: Column) -> DataFrame:
+    summaries = with_summaries(sequences.select("y", fitted.alias("fitted")))
+    return materialize(summaries.select(F.concat(*inputs).alias("x"), "y", "fitted"))
 
 
 def _measure(examples: DataFrame, paths: list[np.ndarray]) -> _Measured:

@@ -33,9 +33,9 @@ from wickwork.operators.tensors import WindowBatch, as_arrow, with_columns
 from wickwork.session import materialize
 from wickwork.sources import files
 
-# A shard is up to 16 strips of 128 consecutive windows, taken from all over its series' history.
+# A shard is up to 8 strips of 128 consecutive windows, taken from all over its series' history.
 STRIP_WINDOWS = 128
-STRIPS_PER_SHARD = 16
+STRIPS_PER_SHARD = 8
 
 _SHARD_KEY = (*SERIES, "shard")
 

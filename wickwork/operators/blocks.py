@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class Blocks:
         """The number of blocks."""
         return max(math.ceil(self.source.count / self.size), 1)
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The rows of one group within one block, in order."""
         return Window.partitionBy(_TASK, BLOCK, *self.source.keys).orderBy(POS)

@@ -35,6 +35,16 @@ def _extra_bytes(field: T.StructField) -> Column | int:
     return 0
 
 
+def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The least and greatest value of a column as literals, so that a filter on them reaches the scan."""
+    data_type = rows.schema[column].dataType
+    is_time = isinstance(data_type, T.TimestampType)
+    value = F.unix_micros(column) if is_time else F.col(column)
+    ends = [F.lit(end) for end in rows.agg(F.min(value), F.max(value)).collect()[0]]
+    low, high = (F.timestamp_micros(end.cast("bigint")) if is_time else end.cast(data_type) for end in ends)
+    return low, high
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, by column name. A column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

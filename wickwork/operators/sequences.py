@@ -55,6 +55,10 @@ class Sequences:
         """Only the windows that meet the condition."""
         return replace(self, windows=self.windows.where(condition))
 
+    def select(self, *columns: Column | str) -> Sequences:
+        """The windows with only these columns, so that no others travel to the Python workers."""
+        return replace(self, windows=self.windows.select("end_pos", *columns))
+
 
 def feature_vector() -> Column:
     """The model inputs of a feature row as 32-bit floats; null if one is missing or overflows."""

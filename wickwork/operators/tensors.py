@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(wickwork)
 # A model maps float32 matrices of shape (windows, length, 32) to one number per window.
 SequenceModel = Callable[[np.ndarray], np.ndarray]
 
+SUMMARIES = ("x_first", "x_last", "x_mean")
+
 WINDOWS_PER_BLOCK = 2_048
 _WINDOWS_PER_MATRIX_BLOCK = 256
 
@@ -100,9 +102,11 @@ class WindowBatch:
         shift, gain = self._scaling
         return (values - shift) * gain
 
-    def row(self, index: int) -> np.ndarray:
-        """The scaled row at ``index`` of every window; -1 is the newest."""
-        return self.scaled(self.values[self.starts + index % self.length])
+    @cached_property
+    def summaries(self) -> dict[str, np.ndarray]:
+        """The first, the last and the mean row of every scaled window, under the names in ``SUMMARIES``."""
+        rows = (self.values[self.starts], self.values[self.starts + self.length - 1], self.stats.mean)
+        return {name: self.scaled(values).astype(np.float32) for name, values in zip(SUMMARIES, rows)}
 
     def matrices(self, chosen: np.ndarray) -> np.ndarray:
         """The whole scaled matrices of the chosen windows, oldest row first."""
@@ -180,11 +184,8 @@ def with_matrices(sequences: Sequences) -> DataFrame:
 
 def with_summaries(sequences: Sequences) -> DataFrame:
     """The windows with the first, the last and the mean row of their scaled matrix."""
-
-    def summaries(batch: WindowBatch) -> list[np.ndarray]:
-        return [rows.astype(np.float32) for rows in (batch.row(0), batch.row(-1), batch.scaled(batch.stats.mean))]
-
-    return map_windows(sequences, summaries, "x_first ARRAY<FLOAT>, x_last ARRAY<FLOAT>, x_mean ARRAY<FLOAT>")
+    added = ", ".join(f"{name} ARRAY<FLOAT>" for name in SUMMARIES)
+    return map_windows(sequences, lambda batch: list(batch.summaries.values()), added)
 
 
 def with_cell_stats(sequences: Sequences) -> DataFrame:
@@ -205,7 +206,7 @@ def predict(sequences: Sequences, model: SequenceModel, batch_size: int = 128) -
 def profile(sequences: Sequences, zero_below: float = 1e-5) -> DataFrame:
     """Per series and split, the size, range, mean and bad values of the inputs ``x`` and the labels ``y``."""
     cells = sequences.length * len(FEATURES)
-    per_window = with_cell_stats(sequences.where(F.col("y").isNotNull())).selectExpr(
+    per_window = with_cell_stats(sequences.where(F.col("y").isNotNull()).select(*SERIES, "split", "y")).selectExpr(
         *(*SERIES, "split"),
         f"""stack(2, 'x', {cells}L, x_min, x_max, x_mean, 'y', 1L, double(y), double(y), double(y))
             AS (tensor, cells, low, high, mean)""",

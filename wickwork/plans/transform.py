@@ -18,7 +18,7 @@ from wickwork.operators.indicators import (
     add_indicators,
     feature_table,
 )
-from wickwork.operators.joins import lookup_table, merge_columns
+from wickwork.operators.joins import lookup_table, union_all, value_range
 from wickwork.operators.ordering import top_n
 from wickwork.plans.extract import read_files
 from wickwork.plans.workspace import Workspace
@@ -29,6 +29,7 @@ from wickwork.sources.versions import version_time
 log = logging.getLogger(__name__)
 
 _CALENDAR = ("hour", "minute", "weekday")
+_NEXT_TS = Indicator(lambda window: [{"next_ts": F.lead("ts").over(window)}], after=1)
 
 
 def transform_files(workspace: Workspace, lines: DataFrame) -> str:
@@ -59,8 +60,7 @@ def snapshots_as_of(workspace: Workspace, bars: DataFrame, versions: Sequence[st
     Only the label looks ahead. So the features are computed once, and each snapshot hides the
     labels that were not yet known.
     """
-    next_ts = Indicator(lambda window: [{"next_ts": F.lead("ts").over(window)}], after=1)
-    features = materialize(add_indicators(bars, *FEATURE_INDICATORS, next_ts))
+    features = materialize(add_indicators(bars, *FEATURE_INDICATORS, _NEXT_TS))
     for version in versions:
         last_start = F.unix_micros(F.lit(version_time(version))) - F.col("size_s").cast("bigint") * 1_000_000
         label = F.when(F.unix_micros("next_ts") <= last_start, F.col(LABEL))
@@ -87,40 +87,43 @@ def refresh_features(table: UpsertTable, bars: DataFrame) -> DataFrame:
         table.upsert(feature_table(bars))
         return bars.select(*BAR_KEY, F.lit(True).alias("is_new"))
 
-    touched = lookup_table(bars.select(*SERIES).distinct())
-    averages = [f"ema_{span}" for span in PRICE_SPANS]
-    stored = table.read(lambda rows: rows.join(touched, list(SERIES), "left_semi"))
-    stored = materialize(stored.select(*bars.columns, *averages))
-    new = materialize(bars.join(stored, list(BAR_KEY), "left_anti"))
+    known = table.read().where(F.col("ts").between(*value_range(bars, "ts")))
+    new = materialize(bars.join(known, list(BAR_KEY), "left_anti").withColumn("is_new", F.lit(True)))
+    if new.isEmpty():
+        return new.select(*BAR_KEY, "is_new")
 
-    before_new = F.col("ts") < F.col("first_new")
+    reach, ts, first_new = _reach(table, new), F.col("ts"), F.col("first_new")
+    earliest, _ = value_range(reach, "read_from")
+    stored = table.read(lambda rows: rows.where(ts >= earliest).join(reach, list(SERIES)).where("ts >= read_from"))
+    averages = [f"ema_{span}" for span in PRICE_SPANS]
     tail = (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        .join(_reach(stored, new), list(SERIES))
-        .where(F.col("read_from").isNull() | (F.col("ts") >= F.col("read_from")))
-        .withColumns({name: F.when(before_new, F.col(name)) for name in averages})
-        .withColumn("affected", F.col("ts") >= F.coalesce("write_from", "first_new"))
-        .drop("first_new", "write_from", "read_from")
+        union_all([stored.select(*bars.columns, *averages, F.lit(False).alias("is_new")), new])
+        .join(reach, list(SERIES))
+        .withColumns({name: F.when(ts < first_new, F.col(name)) for name in averages})
     )
-    affected = materialize(feature_table(tail).where("affected"))
-    if not affected.isEmpty():
-        table.upsert(affected)
+    recomputed = add_indicators(tail, *FEATURE_INDICATORS, _NEXT_TS)
+    affected = materialize(recomputed.where(F.coalesce("next_ts", "ts") >= first_new))
+    table.upsert(affected)
     return affected.select(*BAR_KEY, "is_new")
 
 
-def _reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Per series with new bars: the ``first_new`` time, and the stored times to write and to read from.
+def _reach(table: UpsertTable, new: DataFrame) -> DataFrame:
+    """Per series with new bars, the time of the ``first_new`` one and the time to ``read_from``.
 
-    Reading starts at a bar with a close, where the averages can resume, or else (null) at the start.
+    Reading starts at a bar with a close, where the averages can resume. Ranking the bars without one
+    last, oldest first, leads to the very start of a series that has too few closes.
     """
     context_rows = 1 + max(indicator.before for indicator in FEATURE_INDICATORS)
+    order = [F.when(F.col("close").isNotNull(), F.col("ts")).desc_nulls_last(), "ts"]
     starts = lookup_table(new.groupBy(*SERIES).agg(F.min("ts").alias("first_new")))
-    earlier = stored.select(*BAR_KEY, "close").join(starts, list(SERIES)).where(F.col("ts") < F.col("first_new"))
-    write_from = earlier.groupBy(*SERIES).agg(F.max("ts").alias("write_from"))
-    read_from = (
-        top_n(earlier.dropna(subset=["close"]), SERIES, [F.desc("ts")], context_rows, "place")
-        .where(F.col("place") == context_rows)
-        .select(*SERIES, F.col("ts").alias("read_from"))
+
+    def context_in_each_version(rows: DataFrame) -> DataFrame:
+        earlier = rows.join(starts, list(SERIES)).where("ts < first_new")
+        return top_n(earlier, [*SERIES, "version"], order, context_rows, "place")
+
+    context = top_n(table.read(context_in_each_version), SERIES, order, context_rows, "place")
+    return lookup_table(
+        union_all([starts, context.select(*BAR_KEY)])
+        .groupBy(*SERIES)
+        .agg(F.min("first_new").alias("first_new"), F.min(F.coalesce("ts", "first_new")).alias("read_from"))
     )
-    return lookup_table(merge_columns(SERIES, starts, write_from, read_from))

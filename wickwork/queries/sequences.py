@@ -47,7 +47,7 @@ def sequence_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """The first, last and mean row of every scaled window. ``tensors.with_matrices`` gives all rows."""
-    return tensors.with_summaries(stored_windows(spark, folder)).select(*WINDOW_KEY, "x_first", "x_last", "x_mean")
+    return tensors.with_summaries(stored_windows(spark, folder).select(*WINDOW_KEY)).drop("end_pos")
 
 
 def window_drop_audit(spark: SparkSession, folder: str) -> DataFrame:

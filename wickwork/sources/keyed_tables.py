@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wickwork.operators.joins import value_range
+from wickwork.operators.ordering import last_per_key
 from wickwork.session import materialize
 from wickwork.sources.versions import Versions
 
@@ -93,10 +95,7 @@ class InsertOnlyTable(KeyedTable):
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``."""
-        is_time = isinstance(self.schema[self.clock].dataType, T.TimestampType)
-        clock = F.unix_micros(self.clock) if is_time else F.col(self.clock)
-        bounds = [F.lit(bound) for bound in rows.agg(F.min(clock), F.max(clock)).collect()[0]]
-        return self._scan().where(F.col(self.clock).between(*(map(F.timestamp_micros, bounds) if is_time else bounds)))
+        return self._scan().where(F.col(self.clock).between(*value_range(rows, self.clock)))
 
 
 class UpsertTable(KeyedTable):
@@ -127,10 +126,9 @@ class UpsertTable(KeyedTable):
             self.compact()
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's rows, one per key. ``narrow`` picks keys before they are resolved."""
+        """The table's rows, one per key. ``narrow`` picks keys first, from all rows and their ``version``."""
         rows = narrow(self._scan()) if narrow else self._scan()
         return (self.merge(rows) if len(self.folders()) > 1 else rows).select(*self.schema.names)
 
     def _last_written(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        return rows.groupBy(*self.keys).agg(F.max_by(values, "version").alias("_row")).select(*self.keys, "_row.*")
+        return last_per_key(rows, self.keys, F.substring_index("version", "-", 1).cast("bigint"))

@@ -35,8 +35,8 @@ class FeedTables:
     def add(self, messages: DataFrame) -> None:
         """Store a batch of messages, each once. Unknown names are ignored; unreadable payloads are set aside."""
         known = messages.where(F.col("name").isin(*PAYLOADS)).distinct()
-        # Sorted by name, each write below skips the cached blocks of all other names.
-        parsed = parse_json_column(known.sortWithinPartitions("name", "seq"), "msg").persist()
+        # Sorted by name, each table gets few files, and its write skips the cached blocks of other names.
+        parsed = parse_json_column(known.sort("name", "seq"), "msg").persist()
 
         def store(group: Row) -> None:
             if group.name is None:

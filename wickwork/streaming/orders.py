@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.joins import merge_columns, union_all
+from wickwork.operators.joins import merge_columns, union_all, value_range
 from wickwork.operators.orders import REPLY_TIMEOUT_S, order_replies, with_outcomes
 from wickwork.session import materialize
 from wickwork.sources.keyed_tables import InsertOnlyTable, UpsertTable
@@ -61,7 +63,7 @@ def order_failures(orders: DataFrame, messages: DataFrame, folder: str, timeout_
     Either stream may run ahead of the other by any amount. An order that is listed as timed out
     leaves the table as soon as a reply that accepted it in time has been read.
     """
-    spark, wait = orders.sparkSession, timeout_s * 1_000_000
+    spark, wait = orders.sparkSession, F.lit(timedelta(seconds=timeout_s))
     reply_stream = order_replies(messages)
     replies = InsertOnlyTable(spark, f"{folder}/replies", reply_stream.schema, ["seq"])
     outcomes = UpsertTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA, ["ts", "seq"])
@@ -70,21 +72,16 @@ def order_failures(orders: DataFrame, messages: DataFrame, folder: str, timeout_
         batch = materialize(batch.distinct())
         is_order = F.col("ts").isNotNull()
         replies.insert(batch.where(~is_order))
-        ends = (end(F.unix_micros(time)) for time in ("ts", "recv_ts") for end in (F.min, F.max))
-        first_order, last_order, first_reply, last_reply = (
-            F.lit(micros).cast("bigint") for micros in batch.agg(*ends).collect()[0]
-        )
+        first_order, last_order = value_range(batch, "ts")
+        first_reply, last_reply = value_range(batch, "recv_ts")
         # Settle the new orders, and again those that a new reply could answer.
-        reopened = outcomes.read().where(_within("ts", first_reply - wait, last_reply))
+        reopened = outcomes.read().where(F.col("ts").between(first_reply - wait, last_reply))
         pending = union_all(rows.select(*_ORDER_COLUMNS) for rows in (batch.where(is_order), reopened)).distinct()
+        received = F.col("recv_ts")
         answers = replies.read().where(
-            _within("recv_ts", first_order, last_order + wait) | _within("recv_ts", first_reply - wait, last_reply + wait)
+            received.between(first_order, last_order + wait) | received.between(first_reply - wait, last_reply + wait)
         )
         outcomes.upsert(with_outcomes(pending, answers, timeout_s))
 
     both = union_all([orders.select(*_ORDER_COLUMNS), reply_stream])
     return StreamJob(both, handle, lambda: outcomes.read().where(F.col("outcome") != "accepted"), folder)
-
-
-def _within(time: str, first_micros: Column, last_micros: Column) -> Column:
-    return F.col(time).between(F.timestamp_micros(first_micros), F.timestamp_micros(last_micros))
