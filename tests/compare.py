@@ -22,7 +22,7 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, atol: float = 1e-9) -> None:

@@ -13,15 +13,11 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests.builders import Rows, arrow_table
 from wickwork.sources.tables import SCHEMAS
 
-Rows = list[dict[str, Any]]
-
 START = datetime(2025, 6, 27, 15, 50, tzinfo=UTC)
 START_S = int(START.timestamp())
 SYMBOLS = ("HOT", "HOT", "HOT", "hot", "XPT/US:D", "A.B", "Ünï 100", "")
@@ -40,7 +36,7 @@ def write_table(folder: Path, name: str, rows: Rows, part: int | None = None) ->
     if part is not None:
         path.mkdir(exist_ok=True)
         path /= f"part-{part}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(T.StructType.fromDDL(SCHEMAS[name]))), path)
+    pq.write_table(arrow_table(name, rows), path)
 
 
 def messy_tables(seed: int) -> dict[str, Rows]:

@@ -45,6 +45,8 @@ def _typed(source: str, path: str, wanted: T.DataType, comment: str | None = Non
         return f"try_variant_get({source}, '{path}', '{as_type}')"
 
     item = f"{source}_item"
+    if isinstance(wanted, T.VariantType):
+        return get("variant")
     if isinstance(wanted, T.StructType):
         fields = []
         for place, field in enumerate(wanted):

@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.models.training import INPUT_UNITS, TrainParams, huber_losses
-from wickwork.operators.sequences import Sequences
+from wickwork.models.training import TrainParams, huber_losses
+from wickwork.operators.sequences import FEATURES, Sequences
 from wickwork.operators.tensors import SUMMARIES, WindowBatch, as_matrix, map_windows, with_summaries
 from wickwork.session import materialize
 from wickwork.sources import files
 
-# Directions with less curvature than this share of the greatest are collinear inputs.
-_FLAT_DIRECTION = 1e-12
+# A variance below this share of its scale is rounding noise from constant or collinear inputs.
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -119,12 +119,23 @@ class _Bound(NamedTuple):
 
     def descend(self, times: Sequence[float]) -> np.ndarray:
         """Where gradient descent on the quadratic is after each time: steps multiplied by step size."""
-        strengths, directions = np.linalg.eigh(self.curvature)
-        usable = strengths > strengths[-1] * _FLAT_DIRECTION
-        strengths, directions = strengths[usable], directions[:, usable]
+        standardize = self._standardizer()
+        strengths, directions = np.linalg.eigh(standardize.T @ self.curvature @ standardize)
+        usable = strengths > strengths[-1] * _NEGLIGIBLE
+        strengths, directions = strengths[usable], standardize @ directions[:, usable]
         progress = -np.expm1(-np.outer(times, strengths))
         return self.weights - (progress * (self.gradient @ directions) / strengths) @ directions.T
 
+    def _standardizer(self) -> np.ndarray:
+        """The map from weights on standardized inputs, where descent is much faster, to plain weights."""
+        moments = self.curvature / self.curvature[0, 0]
+        mean, mean_square = moments[0, 1:], moments.diagonal()[1:]
+        variance = mean_square - mean * mean
+        gain = np.where(variance > mean_square * _NEGLIGIBLE, variance, np.inf) ** -0.5
+        result = np.diag([1, *gain])
+        result[0, 1:] = -mean * gain
+        return result
+
 
 class _Measured(NamedTuple):
     n_fit: int
@@ -178,11 +189,11 @@ def fit_to_convergence(sequences: Sequences, inputs: Sequence[str] = SUMMARIES,
 
 
 def _zero_weights(inputs: Sequence[str]) -> np.ndarray:
-    return np.zeros((1, 1 + len(inputs) * len(INPUT_UNITS)))
+    return np.zeros((1, 1 + len(inputs) * len(FEATURES)))
 
 
 def _forecaster(weights: np.ndarray, inputs: Sequence[str]) -> LinearForecaster:
-    per_input = weights[1:].reshape(len(inputs), -1) * INPUT_UNITS
+    per_input = weights[1:].reshape(len(inputs), -1)
     return LinearForecaster(float(weights[0]), dict(zip(inputs, per_input.tolist())))
 
 
@@ -195,13 +206,12 @@ def _measure(examples: DataFrame, paths: list[np.ndarray]) -> _Measured:
     """In one pass, the losses of all weights along each path, and the bound at each path's end."""
     candidates, ends = np.concatenate(paths), np.cumsum([len(path) for path in paths])
     width = candidates.shape[1]
-    units = np.resize(INPUT_UNITS, width - 1)
     sections = np.cumsum([2, len(candidates), len(candidates), *[width, width * width] * len(paths)])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(sections[-1])
         for batch in filter(len, batches):
-            x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"]) * units])
+            x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"])])
             fitted = batch["fitted"].to_numpy(zero_copy_only=False)
             errors = x @ candidates.T - batch["y"].to_numpy()[:, None]
             losses, x = huber_losses(errors), x[fitted]

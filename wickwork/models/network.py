@@ -9,7 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wickwork.models.training import INPUT_UNITS
+from wickwork.operators.sequences import FEATURES
+
+# The relative strength is the one input that stays in 0 to 100, where it would saturate the gates.
+INPUT_UNITS = np.array([0.01 if name == "rsi_14" else 1.0 for name in FEATURES])
 
 
 @dataclass(frozen=True)

@@ -90,8 +90,9 @@ class _Shards:
         windows, rows = (side.join(wanted, list(SERIES), "left_semi") for side in (self.windows, self.rows))
         # A shard is little data and much arithmetic, so tasks must not be merged by their size in bytes.
         tasks = max(self.rows.rdd.getNumPartitions(), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+        # `toDF` gives each side columns of its own, which a cogroup of related tables needs.
         left, right = (
-            side.repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY)
+            side.toDF(*side.columns).repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY)
             for side in (windows.unionByName(copies, allowMissingColumns=True), rows)
         )
         return left.cogroup(right).applyInArrow(run, schema)

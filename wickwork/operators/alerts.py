@@ -3,7 +3,7 @@
 Joining a symbol's alerts to its bars would form all pairs, and in a quiet market nearly all of
 them match. The search here only ever produces the few bars that an alert can report:
 
-1. The alerts are numbered by price, which turns each bar into a range of those numbers.
+1. The distinct alert prices are numbered, which turns each bar into a range of those numbers.
 2. Each range is cut into aligned power-of-two *cells*, as in a segment tree. An alert lies in one
    cell of each width, and every bar of a cell spans every alert of that cell.
 3. Within a cell, bars are numbered by time. An alert looks up the number at its creation and
@@ -96,16 +96,18 @@ def alert_hits(alerts: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _rank_prices(alerts: DataFrame, bars: DataFrame) -> DataFrame:
-    """Alerts and both ends of bars in price order, with the ``rank``: how many alerts have come so far."""
-    alive = alerts.where(F.col("deleted_ts").isNull() | (F.col("created_ts") < F.col("deleted_ts")))
+    """Alerts and both ends of bars in price order, with the ``rank``: the number of alert prices so far."""
+    alive = materialize(alerts.where("deleted_ts IS NULL OR created_ts < deleted_ts"))
+    # At one price come lows (0), the price being counted (1), its alerts (2), and highs (3).
     points = union_all(
         [
-            alive.selectExpr("symbol", "value AS price", "1 AS tie", "struct(*) AS alert"),
-            bars.selectExpr("symbol", "stack(2, low, 0, high, 2) AS (price, tie)", "struct(bar_ts, low, high) AS bar"),
+            alive.selectExpr("symbol", "value AS price", "1 AS tie").distinct(),
+            alive.selectExpr("symbol", "value AS price", "2 AS tie", "struct(*) AS alert"),
+            bars.selectExpr("symbol", "stack(2, low, 0, high, 3) AS (price, tie)", "struct(bar_ts, low, high) AS bar"),
         ]
     )
     in_order = sort_rows(points, [], ["symbol", "price", "tie", "alert.alert_id", "bar.bar_ts"])
-    ranked = in_order.running(F.sum, rank=F.col("alert").isNotNull().cast("bigint"))
+    ranked = in_order.running(F.sum, rank=(F.col("tie") == 1).cast("bigint"))
     return materialize(ranked.select("symbol", "alert", "bar", "rank"))
 
 

@@ -27,18 +27,20 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(finite("price").isNotNull()).select("seq", "symbol", "ts", "price", quantity).distinct()
 
 
-def bar_parts(ticks: DataFrame, size_s: int) -> DataFrame:
-    """What the given ticks contribute to each bar of ``size_s`` seconds, in ``PART_SCHEMA``."""
+def single_tick_parts(ticks: DataFrame) -> DataFrame:
+    """Each priced tick as a part of its own, still at the tick's time."""
     tick = F.struct("ts", "seq", "price")
-    single_ticks = priced_ticks(ticks).select(
-        "symbol",
-        period_start("ts", size_s).alias("ts"),
-        *(tick.alias("first"), tick.alias("last")),
+    return priced_ticks(ticks).select(
+        *("symbol", "ts", tick.alias("first"), tick.alias("last")),
         *(F.col("price").alias("high"), F.col("price").alias("low")),
         F.col("qty").alias("volume"),
         F.lit(1).alias("n_ticks"),
     )
-    return merge_parts(single_ticks)
+
+
+def bar_parts(ticks: DataFrame, size_s: int) -> DataFrame:
+    """What the given ticks contribute to each bar of ``size_s`` seconds, in ``PART_SCHEMA``."""
+    return merge_parts(single_tick_parts(ticks), ["symbol", period_start("ts", size_s).alias("ts")])
 
 
 def merge_parts(parts: DataFrame, keys: Sequence[Column | str] = ("symbol", "ts")) -> DataFrame:

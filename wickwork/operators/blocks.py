@@ -40,11 +40,16 @@ class Blocks:
     after: int = 0
     max_rows: int = BLOCK_ROWS
 
+    @cached_property
+    def tasks(self) -> int:
+        """One task per slice of the source, or per core if that is more: windows cost more than sorting."""
+        return max(self.source.n_slices, self.source.sliced.sparkSession.sparkContext.defaultParallelism)
+
     @property
     def size(self) -> int:
-        """The rows that a block owns: what ``max_rows`` leaves, but no fewer than it borrows."""
+        """The rows that a block owns: a task's share or what ``max_rows`` leaves, but no fewer than it borrows."""
         overlap = self.before + self.after + 1
-        return max(self.max_rows - overlap, overlap)
+        return max(min(math.ceil(self.source.count / self.tasks), self.max_rows - overlap), overlap)
 
     @property
     def count(self) -> int:
@@ -66,12 +71,10 @@ class Blocks:
         rows = self.source.rows.withColumn(BLOCK, blocks_needing(POS, self.size, self.before, self.after))
         if seeds is not None:
             rows = rows.unionByName(seeds, allowMissingColumns=True)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self.count, max(self.source.n_slices, cores))
         rows = (
             rows.where(F.col(BLOCK) < self.count)
-            .withColumn(_TASK, F.expr(f"int({BLOCK} * {tasks} div {self.count})"))
-            .repartitionById(tasks, _TASK)
+            .withColumn(_TASK, F.expr(f"int({BLOCK} * {self.tasks} div {self.count})"))
+            .repartitionById(self.tasks, _TASK)
             .sortWithinPartitions(_TASK, BLOCK, *self.source.keys, POS)
         )
         for layer in layers:

@@ -90,16 +90,21 @@ def history_pages(
     )
 
 
-def leaderboard(states: DataFrame, profiles: DataFrame) -> DataFrame:
-    """All traders ranked by the profit of their closed positions, worldwide and within their country."""
-    totals = (
+def _trader_totals(states: DataFrame, profiles: DataFrame) -> DataFrame:
+    earned = cents(F.col("close_profit") - F.col("invest"))
+    return (
         states.where(F.col("status") == "closed")
         .dropna(subset=["user_id", "invest", "close_profit"])
         .groupBy("user_id")
-        .agg(F.count("*").alias("n_positions"), F.try_sum(cents(F.expr("close_profit - invest"))).alias("profit_cents"))
+        .agg(F.count("*").alias("n_positions"), F.try_sum(earned).alias("profit_cents"))
         .join(profiles.select("user_id", "user_name", "country"), "user_id", "left")
     )
-    world = Blocks(sort_rows(totals, [], [F.desc("profit_cents"), "user_id"]), before=1, after=1)
+
+
+def leaderboard(states: DataFrame, profiles: DataFrame) -> DataFrame:
+    """All traders ranked by the profit of their closed positions, worldwide and within their country."""
+    ranked = sort_rows(_trader_totals(states, profiles), [], [F.desc("profit_cents"), "user_id"])
+    world = Blocks(ranked, before=1, after=1)
     standing = {
         "world_rank": F.col(POS) + 1,
         "user_above": F.lag("user_id").over(world.window),
@@ -112,6 +117,22 @@ def leaderboard(states: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def country_leaders(states: DataFrame, profiles: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` most profitable traders of each country, found without ranking all the others."""
+    traders = _trader_totals(states, profiles).dropna(subset=["country"])
+    return top_n(traders, ["country"], [F.desc("profit_cents"), "user_id"], count, "country_rank").select(
+        "country", "country_rank", "user_id", "user_name", "n_positions", "profit_cents"
+    )
+
+
+def traders_near(board: DataFrame, users: DataFrame, count: int) -> DataFrame:
+    """For each ``user_id`` in ``users`` (as ``near_user``), the leaderboard from ``count`` ranks above to below."""
+    wanted = board.join(users.select("user_id"), "user_id", "left_semi").selectExpr(
+        "user_id AS near_user", f"explode(sequence(world_rank - {count}, world_rank + {count})) AS world_rank"
+    )
+    return wanted.join(board, "world_rank").select("near_user", *board.columns)
+
+
 def order_positions(accepted: DataFrame, messages: DataFrame, events: DataFrame) -> DataFrame:
     """Follow accepted orders to their position and its last event.
 

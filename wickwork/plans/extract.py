@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.candles import SERIES, closed_fetched, first_loaded, normalize_fetched
+from wickwork.operators.candles import BAR_KEY, SERIES, closed_fetched, first_loaded, normalize_fetched
 from wickwork.operators.history import backfill_bars, backfill_pages, bars_in_days
+from wickwork.operators.ordering import first_per_key
 from wickwork.plans.workspace import Workspace
 from wickwork.session import materialize
 from wickwork.sources.candle_csv import scan_csv_lines
@@ -49,6 +50,13 @@ def import_candles(workspace: Workspace, candles: DataFrame) -> None:
     workspace.candles.add(first_loaded(candles), origin="stored")
 
 
+def import_files(workspace: Workspace, lines: DataFrame) -> None:
+    """Take the rows of raw CSV lines that have a time into the store. The first file and line of a bar wins."""
+    rows = read_files(workspace, lines).dropna(subset=["ts"])
+    bars = first_per_key(rows, BAR_KEY, F.struct("file_name", "line_no"))
+    workspace.candles.add(bars.withColumnRenamed("line_no", "seq"), origin="file")
+
+
 def extract(workspace: Workspace, fetched: DataFrame) -> Extraction:
     """Merge the closed bars of a fetch into the store. Bars that are stored already stay as they are."""
     workspace.candles.add(closed_fetched(fetched), origin="fetched")

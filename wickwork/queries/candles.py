@@ -10,6 +10,8 @@ from wickwork.functions.times import DAY, HOUR
 from wickwork.operators import bars, candles, history
 from wickwork.plans import extract
 from wickwork.queries.inputs import new_workspace, stored_bars
+from wickwork.session import work_folder
+from wickwork.sources.candle_csv import export_csv, read_exported_csv
 from wickwork.sources.tables import read_table, read_tables
 
 HISTORY_END = datetime(2025, 6, 30, 12, tzinfo=UTC)
@@ -30,6 +32,13 @@ def candle_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return extract.read_files(new_workspace(spark), read_table(spark, folder, "candle_csv_lines"))
 
 
+def candle_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bars as read back from their export to CSV files."""
+    export = work_folder(spark, "export")
+    export_csv(stored_bars(spark, folder), export)
+    return read_exported_csv(spark, export)
+
+
 def candle_history_scan(spark: SparkSession, folder: str, end: datetime = HISTORY_END) -> DataFrame:
     """The last 1000 bars up to ``end`` of every series in the catalog."""
     return history.recent_bars(stored_bars(spark, folder), read_table(spark, folder, "assets"), end)

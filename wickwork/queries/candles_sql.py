@@ -2,6 +2,8 @@
 
 from wickwork.queries.inputs_sql import MERGED_BARS, STORED_BARS, entries, finite, number, seconds, tick_bars, whole
 
+CLEAN_BARS = f"SELECT * FROM {STORED_BARS}"
+
 MERGED_STORE = f"SELECT * FROM {MERGED_BARS}"
 
 

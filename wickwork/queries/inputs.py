@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.operators.candles import clean_bars
 from wickwork.operators.indicators import feature_table
+from wickwork.operators.sequences import Sequences, build_sequences, fit_scaler, with_scaler
 from wickwork.plans.workspace import Workspace
 from wickwork.session import work_folder
 from wickwork.sources.tables import read_table
@@ -16,6 +17,17 @@ def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
     return clean_bars(read_table(spark, folder, "candles"))
 
 
+def stored_windows(spark: SparkSession, folder: str) -> Sequences:
+    """The training windows over the features of the stored bars."""
+    return build_sequences(feature_table(stored_bars(spark, folder)), presorted=True)
+
+
+def scaled_windows(spark: SparkSession, folder: str) -> Sequences:
+    """The same windows with their series' label scaler."""
+    sequences = stored_windows(spark, folder)
+    return with_scaler(sequences, fit_scaler(sequences.windows))
+
+
 def new_workspace(spark: SparkSession) -> Workspace:
     """An empty workspace in the shared folder."""
     return Workspace(spark, work_folder(spark, "workspace"))

@@ -43,10 +43,15 @@ def asset_name_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_open_board(spark: SparkSession, folder: str, at: datetime = BOARD_TIME) -> DataFrame:
-    """Which assets are open at a time, for every kind of market."""
+    """Which assets are open at a time for binary, turbo, digital, CFD, forex and crypto trading."""
     return catalog.open_board(read_table(spark, folder, "market_listings"), at)
 
 
+def blitz_open_status(spark: SparkSession, folder: str, at: datetime = BOARD_TIME) -> DataFrame:
+    """Which assets are open for blitz options, the one kind that the general board leaves out."""
+    return catalog.open_board(read_table(spark, folder, "market_listings"), at, kinds=["blitz"])
+
+
 def payout_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The current turbo and binary payout of every asset."""
     return catalog.payout_matrix(read_table(spark, folder, "market_listings"))

@@ -42,6 +42,8 @@ def _open_board(kinds: str) -> str:
 
 OPEN_BOARD = _open_board("'binary', 'turbo', 'digital', 'cfd', 'forex', 'crypto'")
 
+BLITZ_BOARD = _open_board("'blitz'")
+
 PAYOUT_MATRIX = f"""
 SELECT symbol, max(active_id) FILTER (kind = 'turbo') AS turbo_active_id, max(active_id) FILTER (kind = 'binary') AS binary_active_id,
     max(payout) FILTER (kind = 'turbo') AS turbo_payout, max(payout) FILTER (kind = 'binary') AS binary_payout

@@ -12,7 +12,7 @@ from wickwork.operators import metrics, sequences, tensors
 from wickwork.operators.candles import SERIES
 from wickwork.plans.prepare import prepare
 from wickwork.queries.features import feature_table
-from wickwork.queries.inputs import new_workspace, workspace_with_snapshot
+from wickwork.queries.inputs import new_workspace, scaled_windows, stored_windows, workspace_with_snapshot
 from wickwork.session import materialize
 from wickwork.sources.model_report import report_rows
 from wickwork.sources.tables import read_table
@@ -22,17 +22,6 @@ WINDOW_KEY = (*SERIES, "end_ts")
 BASELINE_RUN = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def stored_windows(spark: SparkSession, folder: str) -> sequences.Sequences:
-    """The windows over the features of the stored bars."""
-    return sequences.build_sequences(feature_table(spark, folder), presorted=True)
-
-
-def scaled_windows(spark: SparkSession, folder: str) -> sequences.Sequences:
-    """The same windows with their series' label scaler."""
-    windows = stored_windows(spark, folder)
-    return sequences.with_scaler(windows, sequences.fit_scaler(windows.windows))
-
-
 def recency_model(matrices: np.ndarray) -> np.ndarray:
     """An example model: a mean that weighs the i-th row by i, summed over features with weight 1/j."""
     _, length, width = matrices.shape

@@ -74,6 +74,11 @@ def stream_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
     return candles.live_bars(stream_table(spark, folder, "ticks"), _job_folder(spark)).catch_up()
 
 
+def stream_closed_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-minute bars that are final because the ten-minute watermark has passed them."""
+    return candles.closed_bars(stream_table(spark, folder, "ticks"), _job_folder(spark)).catch_up()
+
+
 def stream_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Moving averages and relative strength of every live bar at its close."""
     return candles.live_indicators(_feed(spark, folder), _job_folder(spark)).catch_up()

@@ -73,6 +73,10 @@ LIVE_BARS = "SELECT * EXCLUDE (size_s) FROM " + tick_bars(
     "60", keep="epoch_us(recv_ts) <= (floor(epoch_us(ts) / 6e7)::BIGINT * 60 + 660) * 1000000"
 )
 
+FINAL_BARS = f"""
+SELECT * EXCLUDE (size_s) FROM {tick_bars("60")}
+WHERE ts + INTERVAL 660 SECOND <= (SELECT max(ts) FROM ticks WHERE isfinite(price))"""
+
 LIVE_INDICATORS = f"""
 WITH accepted AS (
     SELECT active_id, size_s, ts, close FROM ({LIVE_CANDLES})

@@ -136,6 +136,11 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return positions.leaderboard(_states(spark, folder), read_table(spark, folder, "user_profiles"))
 
 
+def country_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most profitable traders of every country."""
+    return positions.country_leaders(_states(spark, folder), read_table(spark, folder, "user_profiles"))
+
+
 def enriched_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every position with the latest facts about its asset and its user."""
     messages, profiles = read_tables(spark, folder, "feed_messages", "user_profiles")

@@ -241,6 +241,10 @@ SELECT user_id, user_name, country, n_positions, profit_cents, row_number() OVER
 FROM totals LEFT JOIN user_profiles USING (user_id)
 WINDOW world AS (ORDER BY profit_cents DESC, user_id)"""
 
+COUNTRY_LEADERS = f"""
+SELECT country, country_rank::INT AS country_rank, user_id, user_name, n_positions, profit_cents
+FROM ({LEADERBOARD}) WHERE country_rank <= 10"""
+
 ENRICHED_POSITIONS = f"""
 WITH names AS (
     SELECT {whole(".data.active.id")} AS active_id, last({text(".data.active.name")} ORDER BY seq) AS asset_name

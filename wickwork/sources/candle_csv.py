@@ -17,6 +17,7 @@ from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordering import rank_within
 from wickwork.sources import files
+from wickwork.sources.candle_store import in_series_folders
 
 # Header names: the time column in order of priority, then open, high, low, close and volume.
 TIME_HEADERS = ("from", "datetime", "timestamp", "time")
@@ -26,6 +27,17 @@ _FILE_NAME = r"(?s)\A(.+)_M([0-9]+)_[0-9]+d\.csv\z"
 _LOCAL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]"
 _OFFSET = r"[+-][0-9]{2}:[0-9]{2}"
 
+_EXPORT_HEADERS = dict(zip(("ts", *OHLCV, *SERIES), (TIME_HEADERS[0], *VALUE_HEADERS, *SERIES)))
+_EXPORT_OPTIONS = {
+    "header": True,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -75,6 +87,19 @@ def scan_csv_lines(lines: DataFrame) -> CsvScan:
     )
 
 
+def export_csv(bars: DataFrame, folder: str) -> None:
+    """Write bars under the usual raw header, plus their series, into a new folder with a subfolder per series."""
+    columns = (F.col(name).alias(header) for name, header in _EXPORT_HEADERS.items())
+    in_series_folders(bars).select("series", *columns).write.partitionBy("series").options(**_EXPORT_OPTIONS).csv(folder)
+
+
+def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars that :func:`export_csv` wrote."""
+    schema = f"from TIMESTAMP, {', '.join(f'{name} DOUBLE' for name in VALUE_HEADERS)}, symbol STRING, size_s INT"
+    rows = spark.read.options(**_EXPORT_OPTIONS).schema(schema).csv(folder).fillna({"symbol": ""})
+    return rows.select(*(F.col(_EXPORT_HEADERS[name]).alias(name) for name in (*BAR_KEY, *OHLCV)))
+
+
 def _file_layouts(lines: DataFrame) -> DataFrame:
     """Per file: its series, where each column is, and the ``reason`` why it is unusable, if it is."""
     headers = lines.groupBy("file_name").agg(

@@ -58,9 +58,12 @@ class CandleStore(InsertOnlyTable):
         return super()._stored_near(rows).join(touched, "series", "left_semi")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        # Ranges spread a long series over many files, each with a narrow span of time.
-        ranged = _with_folder(rows.repartitionByRange(*BAR_KEY)).sortWithinPartitions("series", *BAR_KEY)
-        ranged.write.partitionBy("series").parquet(folder)
+        in_series_folders(rows).write.partitionBy("series").parquet(folder)
+
+
+def in_series_folders(bars: DataFrame) -> DataFrame:
+    """Bars ready to be written by ``series``. A long series gets many files, each a narrow span of time."""
+    return _with_folder(bars.repartitionByRange(*BAR_KEY)).sortWithinPartitions("series", *BAR_KEY)
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:

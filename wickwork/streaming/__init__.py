@@ -1 +1 @@
-"""Structured Streaming jobs over recorded feeds. Results never depend on how a stream is cut into batches."""
+"""Structured Streaming jobs over recorded feeds. Each keeps a readable table and resumes after a stop."""

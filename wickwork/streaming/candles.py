@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.times import MINUTE, epoch_time, has_closed, period_start
 from wickwork.operators import indicators
-from wickwork.operators.bars import PART_SCHEMA, bar_parts, finish_bars, merge_parts, priced_ticks
+from wickwork.operators.bars import PART_SCHEMA, bar_parts, finish_bars, merge_parts, priced_ticks, single_tick_parts
 from wickwork.operators.candles import OHLCV, all_sizes_candles, closed_fetched, live_candles
 from wickwork.operators.catalog import asset_names
 from wickwork.operators.ordering import POS, first_per_key, sort_rows, top_n
@@ -53,6 +53,18 @@ def live_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int
     return StreamJob(ticks, in_arrival_order(table, step), lambda: finish_bars(table.read()), folder, counters=table.notes)
 
 
+def closed_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int = 600) -> StreamJob:
+    """Append each bar once and for good, when the newest tick is ``grace_s`` past its end.
+
+    This is for consumers that cannot take revisions. Ticks that come behind the watermark are lost.
+    """
+    marked = single_tick_parts(ticks.withWatermark("ts", f"{grace_s} seconds"))
+    parts = merge_parts(marked, ["symbol", F.window("ts", f"{size_s} seconds")])
+    bars = finish_bars(parts.withColumn("ts", F.col("window.start")))
+    table = InsertOnlyTable(ticks.sparkSession, f"{folder}/bars", bars.schema, ["symbol", "ts"], clock="ts")
+    return StreamJob(bars, table.insert, table.read, folder)
+
+
 def live_indicators(messages: DataFrame, folder: str, span: int = 20, rsi_span: int = indicators.RSI_SPAN) -> StreamJob:
     """Append each closed live bar that is newer than all before it, with its averages and relative strength.
 
