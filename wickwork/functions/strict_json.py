@@ -58,15 +58,11 @@ def _typed(source: str, path: str, wanted: T.DataType, comment: str | None = Non
     if isinstance(wanted, T.MapType):
         value = _typed(item, "$", wanted.valueType)
         return f"transform_values({get('map<string,variant>')}, ({item}_key, {item}) -> {value})"
-
-    found = f"schema_of_variant({get('variant')})"
+    if comment == NUMBER_OR_TEXT:
+        is_number = rf"{get('string')} RLIKE r'\A{DECIMAL_NUMBER}\z' AND abs({get('double')}) < double('inf')"
+        return f"CASE WHEN {is_number} THEN {get('double')} END"
     if isinstance(wanted, T.DoubleType):
-        may_overflow = f"{found} = 'DOUBLE'"
-        if comment == NUMBER_OR_TEXT:
-            may_overflow = rf"{get('string')} RLIKE r'\A{DECIMAL_NUMBER}\z'"
-        return (
-            f"CASE WHEN left({found}, 7) IN ('DECIMAL', 'BIGINT') THEN {get('double')} "
-            f"WHEN {may_overflow} AND abs({get('double')}) < double('inf') THEN {get('double')} END"
-        )
+        # Only a finite number has JSON text that casts; strings and the infinities come back quoted.
+        return f"try_cast(to_json({get('variant')}) AS double)"
     expected = "BIGINT" if isinstance(wanted, T.IntegralType) else wanted.simpleString().upper()
-    return f"CASE WHEN {found} = '{expected}' THEN {get(wanted.simpleString())} END"
+    return f"CASE WHEN schema_of_variant({get('variant')}) = '{expected}' THEN {get(wanted.simpleString())} END"

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import finite
-from wickwork.functions.times import DAY, period_start
+from wickwork.functions.times import DAY, MINUTE, period_start
 from wickwork.operators.candles import OHLCV, SERIES
+from wickwork.operators.joins import union_all
 
 # The bar lengths that the broker offers, in seconds.
 BAR_SIZES = (1, 5, 10, 15, 30, 60, 120, 300, 600, 900, 1800, 3600, 7200, 14400, 28800, 43200, 86400, 604800, 2592000)
@@ -70,19 +71,24 @@ def multi_size_bars(ticks: DataFrame, sizes: Sequence[int] = BAR_SIZES) -> DataF
     """Bars of all ``sizes``, each of which must divide a day or be a whole number of days.
 
     Ticks are read once, into one-second bars. One symbol's day has at most 86,400 of those, and
-    yields every size up to a day without another shuffle. Longer bars come from the daily ones.
+    yields every size up to a day without another shuffle, the longer ones by way of minute bars.
     """
     if any(size <= 0 or (DAY % size and size % DAY) for size in sizes):
         raise ValueError("Every bar size must divide a day or be a whole number of days.")
 
-    def widen(parts: DataFrame, targets: list[int], *within: str) -> DataFrame:
-        spread = parts.withColumn("size_s", F.explode(F.lit(targets).cast("array<int>")))
-        return merge_parts(spread, [*SERIES, *within, period_start("ts", F.col("size_s")).alias("ts")]).drop(*within)
+    def widen(bars: DataFrame, targets: list[int], *within: str) -> DataFrame:
+        spread = bars.withColumn("size_s", F.explode(F.lit(targets).cast("array<int>")))
+        periods = spread.groupBy(*SERIES, *within, period_start("ts", F.col("size_s")).alias("ts"))
+        return periods.agg(*_longer_bar(), F.sum("n_ticks").alias("n_ticks"))
 
-    seconds = bar_parts(ticks, 1).withColumn("day", period_start("ts", DAY)).repartition("symbol", "day")
-    up_to_a_day = widen(seconds, [size for size in sizes if size <= DAY], "day")
-    longer = widen(widen(seconds, [DAY], "day"), [size for size in sizes if size > DAY])
-    return finish_bars(up_to_a_day.unionByName(longer), [*SERIES, "ts"])
+    seconds = tick_bars(ticks, 1).withColumn("day", period_start("ts", DAY)).repartition("symbol", "day")
+    minutes = widen(seconds, [MINUTE], "day")
+    tiers = [
+        widen(seconds, [size for size in sizes if size % MINUTE], "day"),
+        widen(minutes, [size for size in sizes if size % MINUTE == 0 and size <= DAY], "day"),
+        widen(minutes, [size for size in sizes if size > DAY]),
+    ]
+    return union_all(tiers).drop("day")
 
 
 def roll_up(bars: DataFrame, targets: Sequence[int]) -> DataFrame:
@@ -91,21 +97,25 @@ def roll_up(bars: DataFrame, targets: Sequence[int]) -> DataFrame:
     Nulls are skipped. ``complete`` tells whether the period has all of its bars.
     """
     size, target = F.col("size_s"), F.col("target_s")
-
-    def time_of(value: str) -> Column:
-        return F.when(F.col(value).isNotNull(), F.col("ts"))
-
     return (
         bars.withColumn("target_s", F.explode(F.lit(list(targets))))
         .where((size > 0) & (target > size) & (F.try_mod(target, size) == 0))
         .groupBy(*SERIES, "target_s", period_start("ts", target).alias("ts"))
-        .agg(
-            F.min_by("open", time_of("open")).alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", time_of("close")).alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("n_bars"),
-        )
+        .agg(*_longer_bar(), F.count("*").alias("n_bars"))
         .withColumn("complete", F.col("n_bars") * size == target)
     )
+
+
+def _longer_bar() -> list[Column]:
+    """The aggregates that make one bar of several."""
+
+    def time_of(value: str) -> Column:
+        return F.when(F.col(value).isNotNull(), F.col("ts"))
+
+    return [
+        F.min_by("open", time_of("open")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", time_of("close")).alias("close"),
+        F.sum("volume").alias("volume"),
+    ]

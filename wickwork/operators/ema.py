@@ -41,7 +41,7 @@ def longest_block(spans: Sequence[int]) -> int:
 def _memory(span: int, bars: str) -> str:
     """SQL for ``m``, the weight left to the old average when a close comes after ``bars`` bars."""
     keep = f"{1 - _rate(span)!r}D"
-    return f"if({bars} = 1, {keep}, pow({keep}, {bars}) / (pow({keep}, {bars}) + {_rate(span)!r}D))"
+    return f"if({bars} = 1, {keep}, pow(1D + {_rate(span)!r}D * pow({keep}, -({bars})), -1D))"
 
 
 def known_lags(bars: DataFrame, spans: Sequence[int]) -> Column:
@@ -94,16 +94,20 @@ def ema_layers(window: WindowSpec, spans: Sequence[int]) -> list[dict[str, Colum
         "_seed_pos": F.expr(f"max(if({KNOWN_LAGS} IS NULL, NULL, {POS}))").over(earlier),
         "_seed": F.last(KNOWN_LAGS, ignorenulls=True).over(so_far),
     }
-    moves = f"close IS NOT NULL AND _last_pos IS NOT NULL AND {KNOWN_LAGS} IS NULL"
+    gap = f"if(close IS NULL OR {KNOWN_LAGS} IS NOT NULL, NULL, double({POS} - _last_pos))"
     # The seed may lie any distance back. It enters through the first impulse, not through the weights.
-    follows_seed = "_last_pos <=> _seed_pos"
-    terms, averages = {}, {}
+    inner_gap = f"if(_last_pos = _seed_pos, NULL, {gap})"
+    weights = {
+        "_gap": F.expr(gap),
+        "_change": F.expr("close - _last_close"),
+        "_lags_before": F.expr("if(_last_pos = _seed_pos, _seed, NULL)"),
+    }
+    averages = {}
     for place, span in enumerate(spans):
-        memory, seed = _memory(span, f"{POS} - _last_pos"), f"_seed[{place}]"
-        impulse, weight = f"_impulse_{span}", f"_weight_{span}"
-        log_decay = F.expr(f"sum(if({moves} AND NOT {follows_seed}, ln({memory}), 0D))").over(so_far)
-        terms[weight] = F.exp(-_WEIGHT_RANGE - log_decay)
-        terms[impulse] = F.expr(f"if({moves}, {memory} * (if({follows_seed}, {seed}, 0D) - (close - _last_close)), NULL)")
+        weight = f"_weight_{span}"
+        log_decay = F.expr(f"sum(coalesce(ln({_memory(span, inner_gap)}), 0D))").over(so_far)
+        weights[weight] = F.exp(-_WEIGHT_RANGE - log_decay)
+        impulse = f"{_memory(span, '_gap')} * (coalesce(_lags_before[{place}], 0D) - _change)"
         lag = F.try_divide(F.expr(f"sum({impulse} * {weight})").over(so_far), weight)
-        averages[f"ema_{span}"] = F.coalesce("close", "_last_close") + F.coalesce(lag, F.expr(seed), F.lit(0.0))
-    return [context, terms, averages]
+        averages[f"ema_{span}"] = F.coalesce("close", "_last_close") + F.coalesce(lag, F.expr(f"_seed[{place}]"), F.lit(0.0))
+    return [context, weights, averages]

@@ -163,7 +163,7 @@ def mark_to_market(events: DataFrame, books: DataFrame) -> DataFrame:
     The price is interpolated between the bids, or extrapolated from the upper one if the strike is
     outside the bracket. A contract that has had no bid counts as 0.
     """
-    updates = (
+    updates = materialize(
         events.where((F.col("source") == "digital-options") & (F.col("status") == "open"))
         .select("seq", "external_id", "recv_ts", "raw_event")
         .distinct()
@@ -177,7 +177,7 @@ def mark_to_market(events: DataFrame, books: DataFrame) -> DataFrame:
     )
     received, bid = F.unix_micros("recv_ts"), F.coalesce("match.bid", F.lit(0.0))
     bids = (
-        asof_join(legs, book_bids(books), ["contract_id"], received, received)
+        asof_join(legs, book_bids(books, legs), ["contract_id"], received, received)
         .groupBy("seq", "external_id", "terms")
         .agg(F.min_by(bid, "leg").alias("lower_bid"), F.max_by(bid, "leg").alias("upper_bid"))
         .select("*", "terms.*")

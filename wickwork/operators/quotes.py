@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.contract_ids import SPOT, contract_terms
 from wickwork.functions.numbers import finite, profit_percent
 from wickwork.operators.catalog import asset_ids
+from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordering import last_per_key
 from wickwork.sources.messages import payloads
 
@@ -33,11 +34,13 @@ def quoted_contracts(books: DataFrame) -> DataFrame:
     return latest.drop("place").withColumn("profit", profit_percent("ask"))
 
 
-def book_bids(books: DataFrame) -> DataFrame:
-    """Each book's usable bids. A contract's bid is that of the first quote that lists it first."""
+def book_bids(books: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each book's usable bids for the given contracts. A bid is that of the first quote that lists it first."""
     return (
         books.select("seq", "recv_ts", F.posexplode("quotes").alias("place", "quote"))
-        .groupBy("seq", "recv_ts", F.get("quote.symbols", 0).alias("contract_id"))
+        .withColumn("contract_id", F.get("quote.symbols", 0))
+        .join(lookup_table(contracts.select("contract_id").distinct()), "contract_id", "left_semi")
+        .groupBy("seq", "recv_ts", "contract_id")
         .agg(F.min_by(finite("quote.bid"), "place").alias("bid"))
         .dropna()
     )
