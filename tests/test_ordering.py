@@ -101,3 +101,13 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch, capsys,
     joined.explain()
     assert join in capsys.readouterr().out
     assert joined.count() == 10
+
+
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts = session.range(0, 60_000, numPartitions=6).withColumn("key", F.expr("if(id % 20 = 0, id, -1)"))
+    joined = facts.join(joins.lookup_table(facts.groupBy("key").agg(F.max("id").alias("last"))), "key", "left")
+    assert largest_partition_share(joined.where("last IS NULL OR last >= id")) < 0.25

@@ -75,7 +75,7 @@ def test_inserts_keep_the_first_row_of_a_key(spark, tmp_path):
 
 
 def test_upserts_keep_the_last_row_of_a_key_across_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["seq"], compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["seq"], fan_in=3)
     for number, rows in enumerate([{1: "a", 2: "a", 3: "a"}, {2: "b"}, {3: None}]):
         table.upsert(texts(spark, rows), number=number)
     assert (len(table.folders()), table.notes()) == (1, {"number": 2})
@@ -83,6 +83,17 @@ def test_upserts_keep_the_last_row_of_a_key_across_compaction(spark, tmp_path):
     assert values(table.read(), "text", "seq") == ["d", "b", None, "d"]
 
 
+def test_merging_small_writes_leaves_older_data_in_place(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["seq"], fan_in=3)
+    folders = []
+    for number in range(10):
+        table.upsert(texts(spark, {-1: str(number), number: "own"}))
+        folders.append(table.folders())
+    assert [len(live) for live in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert len({live[0] for live in folders[2:8]}) == 1
+    assert values(table.read(), "text", "seq") == ["9"] + ["own"] * 10
+
+
 def test_one_series_is_read_without_the_files_of_others(spark, workspace, tmp_path):
     symbols = ["A/B", "A:B", "a/b", "", "Ünï", "007", "OTHER"]
     candles = [row for close, symbol in enumerate(symbols) for row in candles_of([close], symbol)]

@@ -89,7 +89,8 @@ class _Shards:
         wanted = lookup_table(models.select(*SERIES))
         windows, rows = (side.join(wanted, list(SERIES), "left_semi") for side in (self.windows, self.rows))
         # A shard is little data and much arithmetic, so tasks must not be merged by their size in bytes.
-        tasks = max(self.rows.rdd.getNumPartitions(), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+        spark = models.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
         # `toDF` gives each side columns of its own, which a cogroup of related tables needs.
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.operators.ordering import POS, SortedRows
@@ -71,12 +71,7 @@ class Blocks:
         rows = self.source.rows.withColumn(BLOCK, blocks_needing(POS, self.size, self.before, self.after))
         if seeds is not None:
             rows = rows.unionByName(seeds, allowMissingColumns=True)
-        rows = (
-            rows.where(F.col(BLOCK) < self.count)
-            .withColumn(_TASK, F.expr(f"int({BLOCK} * {self.tasks} div {self.count})"))
-            .repartitionById(self.tasks, _TASK)
-            .sortWithinPartitions(_TASK, BLOCK, *self.source.keys, POS)
-        )
+        rows = self._to_tasks(rows).sortWithinPartitions(_TASK, BLOCK, *self.source.keys, POS)
         for layer in layers:
             rows = rows.withColumns(layer)
         return rows.where(f"{POS} div {self.size} = {BLOCK}").drop(_TASK, BLOCK)
@@ -88,33 +83,34 @@ class Blocks:
         ``combine`` is an associative SQL lambda that joins the states of two adjacent stretches.
         """
         keys = self.source.keys
-        stretches = (
-            self.source.rows.groupBy(*keys, F.expr(f"({POS} + {self.before}) div {self.size}").alias(BLOCK))
-            .agg(F.sort_array(F.collect_list(state)).alias("parts"))
-            .select(*keys, BLOCK, _fold("parts", combine))
-        )
-        return _scan(stretches, keys, self.count + 1, combine).where(F.col("state").isNotNull())
+        rows = self.source.rows.withColumn(BLOCK, F.expr(f"({POS} + {self.before}) div {self.size}"))
+        stretches = _fold_groups(self._to_tasks(rows).groupBy(_TASK, *keys, BLOCK), state, combine).drop(_TASK)
+        return _scan(stretches, keys, self.count, combine).where(F.col("state").isNotNull())
 
+    def _to_tasks(self, rows: DataFrame) -> DataFrame:
+        task = F.expr(f"int({BLOCK} * {self.tasks} div {self.count})")
+        return rows.where(f"{BLOCK} < {self.count}").withColumn(_TASK, task).repartitionById(self.tasks, _TASK)
 
-def _fold(parts: str, combine: str) -> Column:
-    """The states in the array ``parts`` as one ``state``. The generator has it evaluated only once."""
-    folded = F.expr(f"aggregate(slice({parts}, 2, size({parts})), get({parts}, 0), {combine})")
-    return F.explode(F.array(folded)).alias("state")
+
+def _fold(rows: DataFrame, combine: str) -> DataFrame:
+    """Replace the array of states ``parts`` by one ``state``. The generator has it evaluated only once."""
+    folded = f"explode(array(aggregate(slice(parts, 2, size(parts)), get(parts, 0), {combine})))"
+    return rows.withColumn("state", F.expr(folded)).drop("parts")
+
+
+def _fold_groups(groups: GroupedData, state: Column | str, combine: str) -> DataFrame:
+    return _fold(groups.agg(F.sort_array(F.collect_list(state)).alias("parts")), combine)
 
 
 def _scan(stretches: DataFrame, keys: Sequence[str], n_blocks: int, combine: str) -> DataFrame:
     """Replace each state by that of all earlier blocks, through a tree with ``FAN_IN`` rows per group."""
     stretches = stretches.withColumn("_parent", F.expr(f"{BLOCK} div {FAN_IN}"))
-    siblings = Window.partitionBy(*keys, "_parent").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.collect_list("state").over(siblings)
     if n_blocks > FAN_IN:
         stretches = materialize(stretches)
-        parents = (
-            stretches.groupBy(*keys, F.col("_parent").alias(BLOCK))
-            .agg(F.sort_array(F.collect_list("state")).alias("parts"))
-            .select(*keys, BLOCK, _fold("parts", combine))
-        )
-        inherited = _scan(parents, keys, math.ceil(n_blocks / FAN_IN), combine)
-        stretches = stretches.join(inherited.toDF(*keys, "_parent", "inherited"), [*keys, "_parent"])
-        earlier = F.array_compact(F.array_prepend(earlier, F.col("inherited")))
-    return stretches.withColumn("parts", earlier).select(*keys, BLOCK, _fold("parts", combine))
+        parents = _fold_groups(stretches.groupBy(*keys, F.col("_parent").alias(BLOCK)), "state", combine)
+        # What came before a parent joins its children as a row without a block, which sorts first.
+        inherited = _scan(parents, keys, math.ceil(n_blocks / FAN_IN), combine).withColumnRenamed(BLOCK, "_parent")
+        stretches = stretches.unionByName(inherited, allowMissingColumns=True)
+    siblings = Window.partitionBy(*keys, "_parent").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = stretches.select(*keys, BLOCK, F.collect_list("state").over(siblings).alias("parts"))
+    return _fold(earlier.where(f"{BLOCK} IS NOT NULL"), combine)

@@ -24,7 +24,11 @@ def lookup_table(table: DataFrame) -> DataFrame:
     table = materialize(table)
     size = sum((_extra_bytes(field) for field in table.schema), F.lit(8 * (len(table.columns) + 1)))
     total = table.agg(F.sum(size)).collect()[0][0] or 0
-    return F.broadcast(table) if total <= BROADCAST_BYTES else table.hint("merge")
+    if total <= BROADCAST_BYTES:
+        return F.broadcast(table)
+    # By default Spark leaves a hot partition whole if the next step could reuse the join's partitioning.
+    table.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return table.hint("merge")
 
 
 def _extra_bytes(field: T.StructField) -> Column | int:

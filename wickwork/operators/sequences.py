@@ -6,6 +6,7 @@ into the numbered rows, and :mod:`wickwork.operators.tensors` expands it only in
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,10 +63,9 @@ class Sequences:
 
 def feature_vector() -> Column:
     """The model inputs of a feature row as 32-bit floats; null if one is missing or overflows."""
-    floats = [f"float({name})" for name in FEATURES]
-    # Floats cannot overflow a double when added, so the sum is finite just if all of them are.
-    total = " + ".join(f"double({value})" for value in floats)
-    return F.expr(f"CASE WHEN abs({total}) < double('inf') THEN array({', '.join(floats)}) END")
+    floats = F.expr(f"cast(array({', '.join(FEATURES)}) AS array<float>)")
+    # NaN is the greatest of all values, and a null element makes a failed search null.
+    return F.when((F.array_max(floats) < math.inf) & ~F.array_contains(floats, F.lit(-math.inf).cast("float")), floats)
 
 
 def build_sequences(features: DataFrame, params: WindowParams = WindowParams(), presorted: bool = False) -> Sequences:

@@ -24,6 +24,8 @@ def series_folder(symbol: Column, size_s: Column) -> Column:
 class CandleStore(InsertOnlyTable):
     """Bars with the ``seq`` of the row that supplied them and their ``origin``. Stored bars never change."""
 
+    folder_columns = ("version", "series")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, BAR_KEY, clock="ts")
 
@@ -35,7 +37,7 @@ class CandleStore(InsertOnlyTable):
         """One series, read from its own folders only."""
         in_folder = F.col("series") == series_folder(F.lit(symbol), F.lit(size_s))
         exact = (F.col("symbol") == symbol) & (F.col("size_s") == size_s)
-        return self._scan().where(in_folder & exact).select(*self.schema.names)
+        return self.read(lambda rows: rows.where(in_folder & exact))
 
     def extents(self) -> DataFrame:
         """Per series, the number of bars, how many of them were fetched, and the newest time."""
@@ -49,10 +51,6 @@ class CandleStore(InsertOnlyTable):
             )
         )
 
-    def _scan(self) -> DataFrame:
-        rows = super()._scan()
-        return rows if "series" in rows.columns else _with_folder(rows)
-
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         touched = lookup_table(_with_folder(rows.select(*SERIES).distinct()).select("series"))
         return super()._stored_near(rows).join(touched, "series", "left_semi")

@@ -1,9 +1,15 @@
-"""Parquet tables that take inserts or upserts by key. Each write adds one numbered version."""
+"""Parquet tables that take inserts or upserts by key.
+
+Each write adds one version, named ``<its number>-<the first number that it covers>``. A stream
+writes often, so whenever ``fan_in`` versions of similar age have piled up, they are rewritten as
+one that covers them all. Reads stay short, and a row is rewritten only a logarithmic number of times.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,52 +20,90 @@ from wickwork.operators.ordering import last_per_key
 from wickwork.session import materialize
 from wickwork.sources.versions import Versions
 
-_COMPACTED = "-all"
+FAN_IN = 16
+
+
+class _Version(NamedTuple):
+    number: int
+    first: int
+    folder: str
 
 
 class KeyedTable:
     """What both kinds of table share: a schema, a key and the writes so far."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str]):
+    folder_columns: tuple[str, ...] = ("version",)
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str], fan_in: int = FAN_IN
+    ):
         self.spark = spark
         self.versions = Versions(spark, path)
         self.schema = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.keys = list(keys)
+        self.fan_in = fan_in
 
-    def head(self) -> str | None:
-        """The version of the last write; None while the table is empty."""
-        return max(self.versions.folders(), default=None)
+    def head(self) -> int | None:
+        """The number of the last write; None before the first."""
+        return max((version.number for version in self._live()), default=None)
 
     def notes(self) -> dict[str, Any]:
         """What was recorded together with the last write."""
         return self.versions.notes() if self.head() else {}
 
-    def read(self) -> DataFrame:
-        """The table's rows, one per key."""
-        return self._scan().select(*self.schema.names)
-
-    def compact(self) -> None:
-        """Write the table anew as one version. Older versions are then no longer read."""
-        self._write(self.read(), self.notes(), _COMPACTED)
-
     def folders(self) -> list[str]:
         """The folders that readers need. Any others have been superseded or were never completed."""
-        folders = self.versions.folders()
-        start = max((name for name in folders if name.endswith(_COMPACTED)), default="")
-        return [folder for name, folder in folders.items() if name >= start]
-
-    def _scan(self) -> DataFrame:
-        """Every row written since the last compaction, with its ``version`` and other folder columns."""
-        schema = T.StructType([*self.schema, T.StructField("version", T.StringType())])
-        folders = self.folders()
-        if not folders:
+        return [version.folder for version in self._live()]
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's rows, one per key. ``narrow`` picks keys first, from all rows and their ``version``."""
+        return self._read(self._live(), narrow)
+
+    def compact(self) -> None:
+        """Write the whole table anew as one version."""
+        if len(live := self._live()) > 1:
+            self._rewrite(live)
+
+    def _live(self) -> list[_Version]:
+        """The versions that no later one covers, oldest first."""
+        live: list[_Version] = []
+        for name, folder in reversed(self.versions.folders().items()):
+            number, first = map(int, name.split("-"))
+            if not live or number < live[0].first:
+                live.insert(0, _Version(number, first, folder))
+        return live
+
+    def _read(self, versions: list[_Version], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        rows = self._scan(versions)
+        rows = narrow(rows) if narrow else rows
+        return (self._resolve(rows) if len(versions) > 1 else rows).select(*self.schema.names)
+
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        """Every row of the versions, with the columns that its folders stand for."""
+        schema = T.StructType([*self.schema, *(T.StructField(name, T.StringType()) for name in self.folder_columns)])
+        if not versions:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.versions.root).parquet(*folders)
-
-    def _write(self, rows: DataFrame, notes: dict[str, Any], suffix: str = "") -> None:
-        number = int((self.head() or "0").removesuffix(_COMPACTED)) + 1
-        with self.versions.create(f"{number:010d}{suffix}", **notes) as folder:
+        reader = self.spark.read.schema(schema).option("basePath", self.versions.root)
+        return reader.parquet(*(version.folder for version in versions))
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from the rows of several versions."""
+        return rows
+
+    def _write(self, rows: DataFrame, notes: dict[str, Any]) -> None:
+        self._add_version(rows, notes)
+        while len(recent := self._live()[-self.fan_in :]) == self.fan_in:
+            if len({int(math.log(version.number - version.first + 1, self.fan_in)) for version in recent}) > 1:
+                break
+            self._rewrite(recent)
+
+    def _rewrite(self, versions: list[_Version]) -> None:
+        self._add_version(self._read(versions), self.notes(), versions[0].first)
+
+    def _add_version(self, rows: DataFrame, notes: dict[str, Any], first: int | None = None) -> None:
+        number = (self.head() or 0) + 1
+        with self.versions.create(f"{number:010d}-{first or number:010d}", **notes) as folder:
             self._save(rows.to(self.schema), folder)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
@@ -95,15 +139,14 @@ class InsertOnlyTable(KeyedTable):
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``."""
-        return self._scan().where(F.col(self.clock).between(*value_range(rows, self.clock)))
+        return self._scan(self._live()).where(F.col(self.clock).between(*value_range(rows, self.clock)))
 
 
 class UpsertTable(KeyedTable):
     """A table in which a later row replaces the earlier one with the same key.
 
     An upsert writes only its own rows, and readers resolve the keys. ``merge`` takes the place of
-    plain replacement: it must reduce any rows of the table's schema to one per key. After
-    ``compact_after`` writes the table is compacted, which keeps reads short.
+    plain replacement: it must reduce any rows of the table's schema to one per key.
     """
 
     def __init__(
@@ -113,22 +156,16 @@ class UpsertTable(KeyedTable):
         schema: T.StructType | str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 64,
+        fan_in: int = FAN_IN,
     ):
-        super().__init__(spark, path, schema, keys)
-        self.merge = merge or self._last_written
-        self.compact_after = compact_after
+        super().__init__(spark, path, schema, keys, fan_in)
+        self.merge = merge
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Write ``rows``, one per key. The ``notes`` become visible in the same step."""
         self._write(rows, notes)
-        if len(self.folders()) > self.compact_after:
-            self.compact()
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's rows, one per key. ``narrow`` picks keys first, from all rows and their ``version``."""
-        rows = narrow(self._scan()) if narrow else self._scan()
-        return (self.merge(rows) if len(self.folders()) > 1 else rows).select(*self.schema.names)
 
-    def _last_written(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        if self.merge:
+            return self.merge(rows)
         return last_per_key(rows, self.keys, F.substring_index("version", "-", 1).cast("bigint"))
