@@ -24,7 +24,12 @@ SYMBOLS = ("HOT", "HOT", "HOT", "hot", "XPT/US:D", "A.B", "Ünï 100", "")
 ASSET_IDS = (1, 1, 1, 2, 3, 4, 99)
 BAD_DOUBLES = (None, math.nan, math.inf, -math.inf, 0.0)
 CONTRACTS = (
-    *(f"doHOT2025062716{minute}PT5M{side}{strike}" for minute in ("00", "05") for side in "CP" for strike in ("SPT", "15")),
+    *(
+        f"doHOT2025062716{minute}PT5M{side}{strike}"
+        for minute in ("00", "05")
+        for side in "CP"
+        for strike in ("SPT", "15")
+    ),
     *("doXPT/US:D202506271600PT1MC000123", "doÜnï 100202506271600PT15MPSPT", "doHOT202502301600PT5MCSPT"),
     *("doHOT202506272460PT5MCSPT", "do202506271600PT5MCSPT", "doHOT202506271600PT5MCSPT\n", "doHOTspt", ""),
 )
@@ -56,7 +61,9 @@ class _Maker(random.Random):
         return self.mostly(self.randrange(1, 800) / 8, *BAD_DOUBLES, rate=rate)
 
     def moment(self, seconds: int = 1200, step: int = 5) -> datetime:
-        return START + timedelta(seconds=self.randrange(0, seconds, step), microseconds=self.mostly(0, 1, -1, 1500, rate=0.3))
+        return START + timedelta(
+            seconds=self.randrange(0, seconds, step), microseconds=self.mostly(0, 1, -1, 1500, rate=0.3)
+        )
 
     def some(self, make: Any, most: int = 4) -> list | None:
         return self.mostly([self.mostly(make()) for _ in range(self.randrange(most + 1))])
@@ -78,12 +85,20 @@ class _Maker(random.Random):
         for _ in range(900):
             ts, delay = self.moment(), timedelta(seconds=self.mostly(0, 600, 630, 655, 660, 7200, -5, rate=0.3))
             price = self.mostly(float(self.randrange(10, 22)), *BAD_DOUBLES)
-            rows.append({"symbol": self.choice(SYMBOLS), "ts": ts, "recv_ts": ts + delay, "price": price, "qty": self.amount()})
+            rows.append(
+                {"symbol": self.choice(SYMBOLS), "ts": ts, "recv_ts": ts + delay, "price": price, "qty": self.amount()}
+            )
         return self.numbered(rows, copies=True)
 
     def candles(self) -> Rows:
         shapes = [("HOT", 300, 2100, 0.0001), ("XPT/US:D", 60, 420, 0), ("hot", 60, 291, 0), ("HOT", 60, 330, 0.2)]
-        shapes += [("", 86400, 3, 0.5), ("A.B", 0, 4, 0), ("A.B", -5, 4, 0), ("Ünï 100", 604800, 1, 0), ("A", 7, 40, 0.9)]
+        shapes += [
+            ("", 86400, 3, 0.5),
+            ("A.B", 0, 4, 0),
+            ("A.B", -5, 4, 0),
+            ("Ünï 100", 604800, 1, 0),
+            ("A", 7, 40, 0.9),
+        ]
         rows = []
         for symbol, size_s, count, rate in shapes:
             step, price = abs(size_s) or 1, 100.0
@@ -110,6 +125,9 @@ class _Maker(random.Random):
         return self.numbered(rows)
 
     def candle_csv_lines(self) -> Rows:
+        def number_text() -> str:
+            return self.mostly(str(self.amount()), "", " 2 ", "1e2", "5d", ".5")
+
         usual = "from,abertura,maxima,minima,fechamento,volume"
         headers = {
             "HOT_M5_30d.csv": usual,
@@ -124,13 +142,14 @@ class _Maker(random.Random):
             lines = [header]
             for _ in range(60):
                 stamp = f"{self.moment(step=60):%Y-%m-%d %H:%M:%S}" + self.one_of("", "+00:00", "-03:00", "+05:30", " ")
-                stamp = self.mostly(stamp, "", "NaT", "2025-02-30 00:00:00", "2025-06-27", "2025-06-27T16:00:00", rate=0.2)
-                fields = [
-                    stamp if name in ("from", "timestamp") else self.mostly(str(self.amount()), "", " 2 ", "1e2", "5d", ".5")
-                    for name in header.split(",")
-                ]
+                stamp = self.mostly(
+                    stamp, "", "NaT", "2025-02-30 00:00:00", "2025-06-27", "2025-06-27T16:00:00", rate=0.2
+                )
+                fields = [stamp if name in ("from", "timestamp") else number_text() for name in header.split(",")]
                 lines.append(",".join(self.mostly(fields, fields[:3], [], [" "], [*fields, "9"], rate=0.15)))
-            rows += [{"file_name": file_name, "line_no": 2 * number + 5, "line": line} for number, line in enumerate(lines)]
+            rows += [
+                {"file_name": file_name, "line_no": 2 * number + 5, "line": line} for number, line in enumerate(lines)
+            ]
         return self.sample(rows, len(rows))
 
     def market_listings(self) -> Rows:
@@ -143,7 +162,9 @@ class _Maker(random.Random):
                 "recv_ts": self.moment(step=100),
                 "kind": self.choice(kinds),
                 "active_id": self.mostly(self.choice(ASSET_IDS)),
-                "name": self.mostly(self.one_of("", "front.") + self.one_of(*SYMBOLS, "A-LONG-SYMBOL!", "A-LONG-SYMBOX")),
+                "name": self.mostly(
+                    self.one_of("", "front.") + self.one_of(*SYMBOLS, "A-LONG-SYMBOL!", "A-LONG-SYMBOX")
+                ),
                 "enabled": self.one_of(True, True, False, None),
                 "is_suspended": self.one_of(True, False, None),
                 "commission": self.amount(),
@@ -177,7 +198,9 @@ class _Maker(random.Random):
             {
                 "feed_id": self.randrange(2),
                 "request_id": self.one_of("1", "2"),
-                "ts": self.mostly(self.moment(), self.moment(step=1), self.moment() + timedelta(hours=8, minutes=5), rate=0.3),
+                "ts": self.mostly(
+                    self.moment(), self.moment(step=1), self.moment() + timedelta(hours=8, minutes=5), rate=0.3
+                ),
                 "user_balance_id": self.one_of(7, 7, 8, 9),
                 "active_id": self.one_of(*ASSET_IDS, 5),
                 "product": self.mostly(self.one_of("binary", "digital", "forex"), "Binary", "blitz"),
@@ -197,7 +220,9 @@ class _Maker(random.Random):
             return {
                 **{name: self.amount() for name in ("buy_amount", "sell_amount", "count", "currency_rate")},
                 **{name: self.mostly(self.randrange(5)) for name in ("strike", "lower_strike", "upper_strike")},
-                **{name: self.mostly(self.choice(CONTRACTS), None, "never quoted") for name in ("lower_id", "upper_id")},
+                **{
+                    name: self.mostly(self.choice(CONTRACTS), None, "never quoted") for name in ("lower_id", "upper_id")
+                },
             }
 
         rows = [
@@ -215,7 +240,9 @@ class _Maker(random.Random):
                 "status": self.mostly(self.one_of("open", "pending", "closed", "closed"), "Closed", None),
                 "close_reason": self.mostly(self.one_of("expired", "default"), "stop_out", None),
                 "open_ts": self.mostly(self.moment(step=300)),
-                "close_ts": self.mostly(self.moment(step=300), None, datetime(2025, 6, 25, tzinfo=UTC), START - timedelta(9)),
+                "close_ts": self.mostly(
+                    self.moment(step=300), None, datetime(2025, 6, 25, tzinfo=UTC), START - timedelta(9)
+                ),
                 **{name: self.amount() for name in ("invest", "close_profit", "pnl_realized")},
                 "raw_event": self.mostly(terms()),
             }
@@ -226,7 +253,12 @@ class _Maker(random.Random):
     def user_profiles(self) -> Rows:
         def account() -> dict[str, Any]:
             kind = self.one_of(1, 2, 4, 4, 9, None)
-            return {"id": self.mostly(self.randrange(9)), "type": kind, "amount": self.amount(), "currency": self.mostly("USD")}
+            return {
+                "id": self.mostly(self.randrange(9)),
+                "type": kind,
+                "amount": self.amount(),
+                "currency": self.mostly("USD"),
+            }
 
         return [
             {
@@ -240,7 +272,11 @@ class _Maker(random.Random):
 
     def model_reports(self) -> Rows:
         def params() -> str:
-            offered = {"max_seq_len": 9, "seq_len": self.one_of(288, 2.5, None), "learning_rate": self.one_of(5e-05, 1, "x")}
+            offered = {
+                "max_seq_len": 9,
+                "seq_len": self.one_of(288, 2.5, None),
+                "learning_rate": self.one_of(5e-05, 1, "x"),
+            }
             return repr({key: value for key, value in offered.items() if self.random() < 0.8})
 
         rows = [
@@ -278,7 +314,9 @@ class _Maker(random.Random):
     def message_text(self, payload: Any) -> str | None:
         text = json.dumps(self.mistyped(payload), separators=self.one_of((",", ":"), (", ", ": ")))
         text = text.replace('"repeat of 60"', '"60"')
-        return self.mostly(text, None, "", "<busy>", text[:-1], text + " x", text + "]", text + ",1", text.replace('"', "'"))
+        return self.mostly(
+            text, None, "", "<busy>", text[:-1], text + " x", text + "]", text + ",1", text.replace('"', "'")
+        )
 
     def mistyped(self, value: Any) -> Any:
         if self.random() < 0.03:
@@ -320,7 +358,9 @@ class _Maker(random.Random):
             "timeSync": lambda: self.mostly(1000 * START_S + self.randrange(0, 900_000, 14_999), -5, 0, 10**14),
             "candle-generated": fields(active_id=asset, size=size, close=price, **bar),
             "candles-generated": fields(active_id=asset, at=start, ask=price, bid=price, value=price, candles=sizes),
-            "candles": fields(active_id=asset, size=size, data=listed(lambda: [start(), *listed(price)(), price(), price()])),
+            "candles": fields(
+                active_id=asset, size=size, data=listed(lambda: [start(), *listed(price)(), price(), price()])
+            ),
             "client-price-generated": fields(
                 asset_id=asset, prices=listed(fields(strike=pool("SPT", "SPT", "spt", "1.5"), call=fields(ask=price)))
             ),
@@ -330,9 +370,13 @@ class _Maker(random.Random):
                 expiration=pool(1000, 2000),
                 strike=listed(fields(value=pool(0, -5, 731_500, 2**53 + 1), call=side, put=side)),
             ),
-            "commission-changed": fields(instrument_type=kind, active_id=asset, commission=fields(value=pool(13.75, -2.5, 9))),
+            "commission-changed": fields(
+                instrument_type=kind, active_id=asset, commission=fields(value=pool(13.75, -2.5, 9))
+            ),
             "traders-mood-changed": fields(asset_id=asset, value=price),
-            "top-assets-updated": fields(instrument_type=pool(*"abcdefghijklmnop"), data=listed(fields(active_id=asset))),
+            "top-assets-updated": fields(
+                instrument_type=pool(*"abcdefghijklmnop"), data=listed(fields(active_id=asset))
+            ),
             "balance-changed": fields(current_balance=fields(id=an_id, type=pool(1, 4), amount=price)),
             **dict.fromkeys(("option", "digital-option-placed", "order-placed-temp"), reply),
             "order": fields(id=an_id, status=pool("filled"), position_id=an_id),
@@ -340,7 +384,9 @@ class _Maker(random.Random):
             "option-closed": fields(option_id=an_id, result=win),
             "socket-option-closed": fields(id=an_id, win=win, sum=money, win_amount=money),
             "listInfoData": listed(fields(id=an_id, win=win, game_state=pool(0, 1, 1))),
-            "options": fields(closed_options=listed(fields(id=listed(an_id), win=win, win_amount=money, amount=pool(10)))),
+            "options": fields(
+                closed_options=listed(fields(id=listed(an_id), win=win, win_amount=money, amount=pool(10)))
+            ),
             "api_game_betinfo_result": fields(isSuccessful=pool(True, True, False), result=fields(data=bets)),
             "live-deal": fields(instrument_active_id=asset, active_id=asset, instrument_type=kind, **deal),
             "live-deal-binary-option-placed": fields(active_id=asset, option_type=pool("turbo"), **deal),

@@ -20,7 +20,9 @@ WINDOW = [*SERIES, "end_ts"]
 @pytest.fixture(scope="module")
 def windows(messy_folder):
     """Every prepared window of a series with a scaler, with that scaler."""
-    prepared, scalers = (run_sql(messy_folder, sql).to_pandas() for sql in (sequences_sql.PREPARED_SET, sequences_sql.LABEL_SCALERS))
+    prepared, scalers = (
+        run_sql(messy_folder, sql).to_pandas() for sql in (sequences_sql.PREPARED_SET, sequences_sql.LABEL_SCALERS)
+    )
     return prepared.merge(scalers).sort_values(WINDOW)
 
 
@@ -30,7 +32,8 @@ def table(query, spark, folder):
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, messy_folder):
     exact = run_sql(messy_folder, features_sql.FEATURE_TABLE).to_pandas()
-    groups = exact.melt(SERIES, ["ret", "volatility", "rsi_14", "volume"]).dropna().groupby([*SERIES, "variable"])["value"]
+    profiled = exact.melt(SERIES, ["ret", "volatility", "rsi_14", "volume"]).dropna()
+    groups = profiled.groupby([*SERIES, "variable"])["value"]
     estimates = records(features.approx_feature_quantiles(spark, messy_folder))
     assert len(estimates) == groups.ngroups
     for row in estimates:
@@ -84,7 +87,9 @@ def test_the_loss_history_ends_where_patience_does(spark, messy_folder, windows)
 
 def test_the_coefficients_give_the_stated_loss(spark, messy_folder, windows):
     terms = table(forecasts.sequence_regressor_fit, spark, messy_folder).sort_values("term_no")
-    train = windows[windows["split"] == "train"].merge(run_sql(messy_folder, sequences_sql.SCALED_WINDOWS).to_pandas(), on=WINDOW)
+    train = windows[windows["split"] == "train"].merge(
+        run_sql(messy_folder, sequences_sql.SCALED_WINDOWS).to_pandas(), on=WINDOW
+    )
     predictions = np.array([[1, *row] for row in train["x_last"]]) @ terms["coefficient"].to_numpy()
     assert list(terms["term"]) == ["intercept", *FEATURES]
     assert set(terms["n_train"]) == {len(train)}
@@ -97,7 +102,9 @@ def test_the_latest_forecast_starts_from_the_newest_bar(spark, messy_folder, win
     assert len(latest) == windows.groupby(SERIES).ngroups
     assert (latest["end_ts"] == latest["ts"]).all() and (latest["last_close"] == latest["close"]).all()
     assert ((latest["target_ts"] - latest["ts"]).dt.total_seconds() == 2 * latest["size_s"]).all()
-    np.testing.assert_allclose(latest["predicted_close"], latest["y_pred"] * latest["scale"] + latest["mean"], equal_nan=False)
+    np.testing.assert_allclose(
+        latest["predicted_close"], latest["y_pred"] * latest["scale"] + latest["mean"], equal_nan=False
+    )
 
 
 def test_a_whole_run_accounts_for_every_series(spark, messy_folder):

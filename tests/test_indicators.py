@@ -70,7 +70,9 @@ def test_long_series_with_holes_and_a_spike(spark, monkeypatch, block_rows):
 
 
 def test_the_average_of_a_flat_series_is_exact(spark):
-    table = indicators.add_indicators(bars_of(spark, candles_of([0.1] * 2000)), indicators.exponential_averages([2, 200]))
+    table = indicators.add_indicators(
+        bars_of(spark, candles_of([0.1] * 2000)), indicators.exponential_averages([2, 200])
+    )
     assert set(values(table, "ema_2")) == set(values(table, "ema_200")) == {0.1}
 
 

@@ -43,7 +43,7 @@ def test_backfill_names_short_archives_and_doubles_nothing(spark, workspace):
     for _ in range(2):
         result = extract.backfill(workspace, frame(spark, "candles", candles), at(30), days=1)
         assert values(result.pages, "n_bars", "symbol", "page_no") == [1000, 440, 5]
-        assert [(row["symbol"], row["n_loaded"]) for row in records(result.short_series, "symbol")] == [("LATER", 0), ("SHORT", 5)]
+        assert {row["symbol"]: row["n_loaded"] for row in records(result.short_series)} == {"LATER": 0, "SHORT": 5}
         assert workspace.candles.read().count() == 1445
 
 
@@ -68,8 +68,11 @@ def test_refreshing_features_equals_computing_them_anew(spark, workspace):
 
 
 def test_refreshing_the_catalog_again_changes_nothing(spark, workspace):
-    assets = frame(spark, "assets", [{"symbol": "AB", "active_id": 1, "pos": 0}, {"symbol": "OLD", "active_id": 2, "pos": 1}])
-    forex, turbo = {"kind": "forex", "name": "AB", "active_id": 5}, {"kind": "turbo", "name": "front.AB.C", "active_id": 6}
+    assets = frame(
+        spark, "assets", [{"symbol": "AB", "active_id": 1, "pos": 0}, {"symbol": "OLD", "active_id": 2, "pos": 1}]
+    )
+    forex = {"kind": "forex", "name": "AB", "active_id": 5}
+    turbo = {"kind": "turbo", "name": "front.AB.C", "active_id": 6}
     for listings in ([forex, turbo], [forex, turbo], [{**turbo, "seq": 99}]):
         catalog = markets.refresh_catalog(workspace, assets, frame(spark, "market_listings", listings))
         assert values(catalog, "active_id", "symbol") == [5, 2]
@@ -110,7 +113,8 @@ def test_a_run_that_is_stopped_in_every_stage_resumes(spark, workspace, monkeypa
 def test_a_sweep_reports_every_run_and_saves_the_best(spark, workspace):
     workspace.snapshots.write(feature_table(bars_of(spark, candles_of(wave(200)))))
     runs = records(sweep(workspace, [12, 190], [0.001, 0.1], params=SMALL.training), "val_loss")
-    assert [(run["seq_len"], run["learning_rate"], run["is_best"]) for run in runs] == [(12, 0.1, True), (12, 0.001, False)]
+    ranking = [(run["seq_len"], run["learning_rate"], run["is_best"]) for run in runs]
+    assert ranking == [(12, 0.1, True), (12, 0.001, False)]
     assert values(workspace.report.read(), "rmse") == pytest.approx(sorted(run["rmse"] for run in runs))
     saved_history = workspace.models.history(workspace.prepared.read(runs[0]["data_version"]))
     assert min(values(saved_history, "val_loss")) == pytest.approx(runs[0]["val_loss"])
@@ -118,7 +122,9 @@ def test_a_sweep_reports_every_run_and_saves_the_best(spark, workspace):
 
 def test_the_command_line_runs_and_predicts(spark, tmp_path, capsys):
     closes = wave(302)
-    write_table(tmp_path, "wire_candles", [{**row, "seq": seq} for seq, row in enumerate(as_fetched(candles_of(closes[:300])))])
+    write_table(
+        tmp_path, "wire_candles", [{**row, "seq": seq} for seq, row in enumerate(as_fetched(candles_of(closes[:300])))]
+    )
     root, output = str(tmp_path / "root"), str(tmp_path / "forecast")
     cli.main(["run", "--root", root, "--tables", str(tmp_path), "--length", "12", "--learning-rate", "0.1"], spark)
     assert "trained" in capsys.readouterr().out

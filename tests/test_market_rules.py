@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, at, frame, records, values
@@ -58,7 +57,8 @@ def test_a_payout_is_cut_and_lasts_300_seconds(spark):
     price = {"asset_id": 7, "prices": [{"strike": "SPT", "call": {"ask": 53.8}}]}
     payouts = quotes.spot_payouts(messages_of(spark, "client-price-generated", price))
     sent = [{"product": "digital", "active_id": 7, "ts": at(second)} for second in (-0.001, 0, 300, 300.001)]
-    assert values(orders.payout_at_order(frame(spark, "order_requests", sent), payouts), "payout", "seq") == [0, 85, 85, 0]
+    paid = orders.payout_at_order(frame(spark, "order_requests", sent), payouts)
+    assert values(paid, "payout", "seq") == [0, 85, 85, 0]
 
 
 def test_a_session_excludes_both_its_ends(spark):
@@ -68,7 +68,9 @@ def test_a_session_excludes_both_its_ends(spark):
 
 
 def test_binary_profit_by_outcome(spark):
-    results = ({"id": id_, "win": win, "sum": "10", "win_amount": 18.5} for id_, win in enumerate(["win", "loose", "equal"]))
+    results = (
+        {"id": id_, "win": win, "sum": "10", "win_amount": 18.5} for id_, win in enumerate(["win", "loose", "equal"])
+    )
     settled = settlement.binary_settlements(messages_of(spark, "socket-option-closed", *results))
     assert values(settled, "profit", "option_id") == [8.5, -10, 0]
 
@@ -84,7 +86,9 @@ def test_a_position_is_valued_between_its_brackets(spark):
 
 
 def test_the_traders_near_a_user(spark):
-    board = frame(spark, "user_id BIGINT, world_rank BIGINT", [{"user_id": 10 * rank, "world_rank": rank} for rank in range(1, 9)])
+    board = frame(
+        spark, "user_id BIGINT, world_rank BIGINT", [{"user_id": 10 * rank, "world_rank": rank} for rank in range(1, 9)]
+    )
     near = positions.traders_near(board, frame(spark, "user_id BIGINT", [{"user_id": 20}]), count=2)
     assert values(near, "user_id", "world_rank") == [10, 20, 30, 40]
 

@@ -19,7 +19,10 @@ SCHEMA = "seq BIGINT, key STRING, time BIGINT, amount BIGINT"
 def skewed_rows(count, seed=0):
     chance = random.Random(seed)
     keys = chance.choices(["a", "hot", "z", None], weights=[1, 12, 1, 1], k=count)
-    return [{"seq": seq, "key": key, "time": chance.randrange(20), "amount": chance.randrange(9)} for seq, key in enumerate(keys)]
+    return [
+        {"seq": seq, "key": key, "time": chance.randrange(20), "amount": chance.randrange(9)}
+        for seq, key in enumerate(keys)
+    ]
 
 
 def groups_in_order(rows):
@@ -59,7 +62,11 @@ def test_top_n(spark, n):
 def test_blocks_are_bounded_and_keep_the_order(spark):
     blocks = Blocks(sort_rows(spark.range(500), [], [F.desc("id")]), before=3, after=2, max_rows=20)
     frame_size = F.count("*").over(blocks.window.rowsBetween(-1000, 1000))
-    layer = {"back": F.lag("id", 3).over(blocks.window), "ahead": F.lead("id", 2).over(blocks.window), "size": frame_size}
+    layer = {
+        "back": F.lag("id", 3).over(blocks.window),
+        "ahead": F.lead("id", 2).over(blocks.window),
+        "size": frame_size,
+    }
     result = records(blocks.compute([layer]))
     assert [row["id"] for row in result] == list(range(499, -1, -1))
     assert [row["back"] for row in result] == [None] * 3 + list(range(499, 2, -1))
@@ -97,7 +104,9 @@ def test_asof_join_splits_the_probes_of_one_instant(spark):
 @pytest.mark.parametrize(("text_length", "join"), [(1, "BroadcastHashJoin"), (500, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch, capsys, text_length, join):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
-    joined = spark.range(50).join(joins.lookup_table(spark.range(10).withColumn("text", F.lit("x" * text_length))), "id")
+    joined = spark.range(50).join(
+        joins.lookup_table(spark.range(10).withColumn("text", F.lit("x" * text_length))), "id"
+    )
     joined.explain()
     assert join in capsys.readouterr().out
     assert joined.count() == 10

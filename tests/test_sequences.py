@@ -9,7 +9,14 @@ from tests.builders import at, candles_of, frame, random_walk, records, values
 from wickwork.operators import tensors
 from wickwork.operators.candles import clean_bars
 from wickwork.operators.indicators import feature_table
-from wickwork.operators.sequences import FEATURES, WindowParams, build_sequences, fit_scaler, newest_windows, with_scaler
+from wickwork.operators.sequences import (
+    FEATURES,
+    WindowParams,
+    build_sequences,
+    fit_scaler,
+    newest_windows,
+    with_scaler,
+)
 from wickwork.session import materialize
 
 
@@ -69,7 +76,9 @@ def test_matrices_and_scores_equal_plain_scaling(spark, length):
 
     sequences = build_sequences(features, WindowParams(length))
     windows = records(tensors.with_matrices(sequences), "end_pos")
-    scores = values(tensors.predict(sequences, lambda x: x.sum(axis=(1, 2))[:, None], batch_size=50), "y_pred", "end_pos")
+    scores = values(
+        tensors.predict(sequences, lambda x: x.sum(axis=(1, 2))[:, None], batch_size=50), "y_pred", "end_pos"
+    )
     assert len(windows) > 600
     for window, score in zip(windows, scores, strict=True):
         end = place[window["symbol"], window["end_ts"]] + 1

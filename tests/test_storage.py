@@ -141,4 +141,5 @@ def test_a_json_lines_recording_becomes_messages(spark):
     messages = parse_log(frame(spark, "value STRING", [{"value": line}, {"value": line[:-5]}, {"value": "{}"}]))
     assert messages.dtypes == frame(spark, "feed_messages", []).dtypes
     (mood,) = records(payloads(messages, "traders-mood-changed"))
-    assert (mood["recv_ts"], mood["microservice_name"], mood["payload"]) == (at(0), "quotes", {"asset_id": 7, "value": 0.25})
+    assert (mood["recv_ts"], mood["microservice_name"]) == (at(0), "quotes")
+    assert mood["payload"] == {"asset_id": 7, "value": 0.25}

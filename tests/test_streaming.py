@@ -141,7 +141,8 @@ def test_the_consumer_gets_each_deal_once(spark, messy_rows, messy_folder, tmp_p
         write_table(tmp_path, "feed_messages", rows, part)
     batches, assets = [], read_table(spark, messy_folder, "assets")
     messages = stream_table(spark, str(tmp_path), "feed_messages", files_per_batch=1)
-    deals = feeds.deal_feed(messages, assets, str(tmp_path / "job"), lambda new: batches.append(values(new, "seq"))).catch_up()
+    job = feeds.deal_feed(messages, assets, str(tmp_path / "job"), lambda new: batches.append(values(new, "seq")))
+    deals = job.catch_up()
     assert len(batches) == 2
     assert sorted(batches[0] + batches[1]) == values(deals, "seq")
 
@@ -151,6 +152,6 @@ def test_each_message_name_gets_a_typed_table(spark, tmp_path):
     texts = ['{"id": 5, "status": "filled", "position_id": "x"}', '{"id": 5, "sta']
     tables = demux.FeedTables(spark, str(tmp_path))
     tables.add(frame(spark, "feed_messages", [{"name": "order", "status": 2000, "msg": text} for text in texts]))
-    stored = tables.table("order").read().select("id", "status", "payload_status", F.typeof("position_id"), "position_id")
-    assert stored.collect() == [(5, 2000, "filled", "bigint", None)]
+    columns = ("id", "status", "payload_status", F.typeof("position_id"), "position_id")
+    assert tables.table("order").read().select(*columns).collect() == [(5, 2000, "filled", "bigint", None)]
     assert values(tables.quarantine.read(), "msg") == texts[1:]

@@ -161,7 +161,8 @@ def fit_recurrent(sequences: Sequences, network: LstmNetwork, params: TrainParam
                 F.when(improved, done).otherwise(F.col("best_epoch")).alias("best_epoch"),
             )
         )
-    return RecurrentForecaster(network, state.selectExpr(*SERIES, "best_weights AS weights", "best_epoch", "val_losses"))
+    models = state.selectExpr(*SERIES, "best_weights AS weights", "best_epoch", "val_losses")
+    return RecurrentForecaster(network, models)
 
 
 def _run_epoch(shards: _Shards, models: DataFrame, network: LstmNetwork, params: TrainParams, done: int) -> DataFrame:

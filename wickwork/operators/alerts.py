@@ -121,7 +121,8 @@ def _next_bars(alert_cells: DataFrame, bar_cells: DataFrame) -> DataFrame:
         counted.where(~is_bar)
         .groupBy("alert", "level")
         .agg(F.min("bar_no").alias("before"), F.max("bar_no").alias("last"))
-        .where("before < last")
-        .selectExpr("alert", "explode(sequence(before + 1, before + least(last - before, alert.activations))) AS bar_no")
+        .withColumn("wanted", F.least(F.col("last") - F.col("before"), "alert.activations"))
+        .where("wanted > 0")
+        .selectExpr("alert", "explode(sequence(before + 1, before + wanted)) AS bar_no")
         .join(lookup_table(counted.where(is_bar).select("bar_no", "bar")), "bar_no")
     )

@@ -108,6 +108,7 @@ def ema_layers(window: WindowSpec, spans: Sequence[int]) -> list[dict[str, Colum
         log_decay = F.expr(f"sum(coalesce(ln({_memory(span, inner_gap)}), 0D))").over(so_far)
         weights[weight] = F.exp(-_WEIGHT_RANGE - log_decay)
         impulse = f"{_memory(span, '_gap')} * (coalesce(_lags_before[{place}], 0D) - _change)"
-        lag = F.try_divide(F.expr(f"sum({impulse} * {weight})").over(so_far), weight)
-        averages[f"ema_{span}"] = F.coalesce("close", "_last_close") + F.coalesce(lag, F.expr(f"_seed[{place}]"), F.lit(0.0))
+        weighted_sum = F.expr(f"sum({impulse} * {weight})").over(so_far)
+        lag = F.coalesce(F.try_divide(weighted_sum, weight), F.expr(f"_seed[{place}]"), F.lit(0.0))
+        averages[f"ema_{span}"] = F.coalesce("close", "_last_close") + lag
     return [context, weights, averages]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import utc_date
@@ -65,13 +65,14 @@ def route_messages(messages: DataFrame) -> DataFrame:
 
 def live_deals(messages: DataFrame, names: DataFrame) -> DataFrame:
     """The three deal feeds as one, named by the lookup ``names``. Unknown assets go; repeated rows stay."""
-    active_id, deal_type = (
-        F.coalesce(*(F.when(F.col("name") == name, F.col("payload")[fields[i]]) for name, fields in DEAL_FIELDS.items()))
-        for i in range(2)
-    )
+
+    def field_of_own_feed(place: int) -> Column:
+        own = (F.when(F.col("name") == name, F.col("payload")[fields[place]]) for name, fields in DEAL_FIELDS.items())
+        return F.coalesce(*own)
+
     return (
         payloads(messages, *DEAL_FIELDS, fields=_ANY_DEAL)
-        .withColumns({"active_id": active_id, "deal_type": deal_type})
+        .withColumns({"active_id": field_of_own_feed(0), "deal_type": field_of_own_feed(1)})
         .join(names, "active_id")
         .select(
             *("seq", "name", "recv_ts", "active_id", "symbol", "deal_type"),

@@ -20,6 +20,9 @@ ACCOUNT_MODES = {1: "REAL", 2: "TOURNAMENT", 4: "PRACTICE"}
 PRACTICE_TYPE = 4
 STATUS_OK = 2000
 
+_AMOUNTS = ("buy_amount", "sell_amount", "count", "currency_rate")
+_STRIKES = ("strike", "lower_strike", "upper_strike")
+
 
 def account_balances(profiles: DataFrame) -> DataFrame:
     """Every user's accounts. The default one is the first practice account."""
@@ -68,8 +71,8 @@ def recent_options(states: DataFrame, limit: int = 10) -> DataFrame:
     options = states.where(
         F.col("instrument_type").isin("binary-option", "turbo-option") & F.col("user_balance_id").isNotNull()
     ).select("user_balance_id", *columns)
-    newest_first = [F.desc_nulls_last("open_ts"), F.desc("external_id")]
-    return top_n(options, ["user_balance_id"], newest_first, limit, "place").select("user_balance_id", "place", *columns)
+    newest = top_n(options, ["user_balance_id"], [F.desc_nulls_last("open_ts"), F.desc("external_id")], limit, "place")
+    return newest.select("user_balance_id", "place", *columns)
 
 
 def history_pages(
@@ -168,8 +171,8 @@ def mark_to_market(events: DataFrame, books: DataFrame) -> DataFrame:
         .select("seq", "external_id", "recv_ts", "raw_event")
         .distinct()
     )
-    amounts = (finite(f"raw_event.{name}").alias(name) for name in ("buy_amount", "sell_amount", "count", "currency_rate"))
-    strikes = (F.col(f"raw_event.{name}").alias(name) for name in ("strike", "lower_strike", "upper_strike"))
+    amounts = (finite(f"raw_event.{name}").alias(name) for name in _AMOUNTS)
+    strikes = (F.col(f"raw_event.{name}").alias(name) for name in _STRIKES)
     legs = updates.select(
         *("seq", "external_id", "recv_ts"),
         F.struct(*amounts, *strikes).alias("terms"),

@@ -141,7 +141,8 @@ def as_arrow(values: np.ndarray) -> pa.Array:
 
 def with_columns(table: pa.Table, columns: dict[str, np.ndarray]) -> pa.Table:
     """A table from Spark with further columns. Spark wants its timestamps back labelled as UTC."""
-    fields = [field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    utc = pa.timestamp("us", "UTC")
+    fields = [field.with_type(utc) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     table = table.cast(pa.schema(fields))
     for name, values in columns.items():
         table = table.append_column(name, as_arrow(values))

@@ -19,7 +19,8 @@ WITH files AS (
         regexp_extract(file_name, '(?s)^(.+)_M([0-9]+)_[0-9]+d\.csv$', ['symbol', 'minutes']) AS named
     FROM candle_csv_lines GROUP BY file_name
 ), usable AS (
-    SELECT *, list_filter(['from', 'datetime', 'timestamp', 'time'], lambda name: list_contains(header, name))[1] AS clock
+    SELECT *, list_filter(['from', 'datetime', 'timestamp', 'time'], lambda name: list_contains(header, name))[1]
+        AS clock
     FROM files
     WHERE named.symbol <> '' AND list_has_all(header, ['abertura', 'maxima', 'minima', 'fechamento', 'volume'])
 ), lines AS (
@@ -39,7 +40,8 @@ SELECT file_name, line_no, row_number() OVER (PARTITION BY file_name ORDER BY ts
 FROM typed"""
 
 RECENT_BARS = f"""
-SELECT symbol, size_s, ts, active_id, (row_number() OVER (PARTITION BY symbol, size_s ORDER BY ts DESC) - 1)::INT AS bars_back,
+SELECT symbol, size_s, ts, active_id,
+    (row_number() OVER (PARTITION BY symbol, size_s ORDER BY ts DESC) - 1)::INT AS bars_back,
     open, high, low, close, volume
 FROM {STORED_BARS} JOIN assets USING (symbol)
 WHERE ts <= TIMESTAMPTZ '2025-06-30 12:00:00+00'
@@ -47,7 +49,8 @@ QUALIFY bars_back < 1000"""
 
 BACKFILL_PAGES = f"""
 WITH archive AS (
-    SELECT *, epoch(TIMESTAMP '2025-06-30 23:59:30')::BIGINT // size_s * size_s AS end_s, 30 * (86400 // size_s) AS wanted
+    SELECT *, epoch(TIMESTAMP '2025-06-30 23:59:30')::BIGINT // size_s * size_s AS end_s,
+        30 * (86400 // size_s) AS wanted
     FROM {STORED_BARS} WHERE size_s BETWEEN 1 AND 86400
 ), loaded AS (
     SELECT *, row_number() OVER (PARTITION BY symbol, size_s ORDER BY ts DESC) - 1 AS back
@@ -91,7 +94,8 @@ FROM candles GROUP BY symbol, size_s"""
 
 EDGE_BARS = " UNION ALL ".join(
     f"""
-    SELECT symbol, size_s, '{edge}' AS edge, row_number() OVER (PARTITION BY symbol, size_s ORDER BY ts {order})::INT AS pos,
+    SELECT symbol, size_s, '{edge}' AS edge,
+        row_number() OVER (PARTITION BY symbol, size_s ORDER BY ts {order})::INT AS pos,
         ts, open, high, low, close, volume
     FROM {STORED_BARS} QUALIFY pos <= 5"""
     for edge, order in (("head", "ASC"), ("tail", "DESC"))
@@ -99,7 +103,8 @@ EDGE_BARS = " UNION ALL ".join(
 
 SESSION_GAPS = """
 WITH gaps AS (
-    SELECT symbol, size_s, ts + to_seconds(size_s) AS gap_start, lead(ts) OVER (PARTITION BY symbol, size_s ORDER BY ts) AS gap_end
+    SELECT symbol, size_s, ts + to_seconds(size_s) AS gap_start,
+        lead(ts) OVER (PARTITION BY symbol, size_s ORDER BY ts) AS gap_end
     FROM (SELECT DISTINCT symbol, size_s, ts FROM candles WHERE size_s > 0)
     QUALIFY gap_end > gap_start
 ), sessions AS (
@@ -108,7 +113,8 @@ WITH gaps AS (
 SELECT *, ceil((epoch_us(gap_end) - epoch_us(gap_start)) / (size_s * 1e6))::BIGINT AS n_missing,
     EXISTS (
         SELECT 1 FROM sessions
-        WHERE name = symbol AND hours.open < hours.close AND hours.open < epoch(gap_end) AND hours.close > epoch(gap_start)
+        WHERE name = symbol AND hours.open < hours.close AND hours.open < epoch(gap_end)
+            AND hours.close > epoch(gap_start)
     ) AS in_session
 FROM gaps"""
 

@@ -59,7 +59,8 @@ STORED_FEATURES = features_of(STORED_BARS)
 FEATURE_TABLE = f"SELECT * FROM {STORED_FEATURES}"
 MOVING_AVERAGES = f"SELECT symbol, size_s, ts, {_each_span('sma_{p}')}, vol_mean_5, vol_mean_20 FROM {STORED_FEATURES}"
 EXPONENTIAL_AVERAGES = f"SELECT symbol, size_s, ts, {_each_span('ema_{p}')} FROM {STORED_FEATURES}"
-SUPPORT_RESISTANCE = f"SELECT symbol, size_s, ts, resistance, support, dist_resistance, dist_support FROM {STORED_FEATURES}"
+SUPPORT_RESISTANCE = f"""
+SELECT symbol, size_s, ts, resistance, support, dist_resistance, dist_support FROM {STORED_FEATURES}"""
 RELATIVE_STRENGTH = f"SELECT symbol, size_s, ts, close_diff, rsi_14 FROM {STORED_FEATURES}"
 RETURN_VOLATILITY = f"SELECT symbol, size_s, ts, ret, volatility FROM {STORED_FEATURES}"
 
@@ -68,7 +69,8 @@ CSV_FEATURES = f"SELECT * EXCLUDE (line_no) FROM {features_of(f'({CSV_ROWS})', '
 REFRESHED_FEATURES = f"""
 SELECT symbol, size_s, ts, origin = 'fetched' AS is_new, * EXCLUDE (symbol, size_s, ts, origin)
 FROM {features_of(MERGED_BARS)}
-QUALIFY bool_or(is_new) OVER (PARTITION BY symbol, size_s ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 FOLLOWING)"""
+QUALIFY bool_or(is_new)
+    OVER (PARTITION BY symbol, size_s ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 FOLLOWING)"""
 
 SNAPSHOT_SUMMARIES = " UNION ALL ".join(
     f"""

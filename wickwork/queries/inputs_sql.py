@@ -19,12 +19,15 @@ def profit(ask: str) -> str:
 def messages(*names: str) -> str:
     """The distinct readable messages with one of the names, their payload in ``doc``."""
     listed = ", ".join(f"'{name}'" for name in names)
-    return f"(SELECT DISTINCT *, try_cast(msg AS JSON) AS doc FROM feed_messages WHERE name IN ({listed}) AND json_valid(msg))"
+    return f"""(
+        SELECT DISTINCT *, try_cast(msg AS JSON) AS doc
+        FROM feed_messages WHERE name IN ({listed}) AND json_valid(msg))"""
 
 
 def whole(path: str, doc: str = "doc", as_type: str = "BIGINT") -> str:
     """A JSON field if it is a whole number."""
-    return f"CASE WHEN json_type({doc}, '${path}') IN ('BIGINT', 'UBIGINT') THEN try_cast({doc} ->> '${path}' AS {as_type}) END"
+    value = f"try_cast({doc} ->> '${path}' AS {as_type})"
+    return f"CASE WHEN json_type({doc}, '${path}') IN ('BIGINT', 'UBIGINT') THEN {value} END"
 
 
 def number(path: str, doc: str = "doc") -> str:
@@ -48,7 +51,8 @@ def members(name: str, path: str) -> str:
     """The messages of one name, once for each ``key`` and ``entry`` of the object at ``path``."""
     keys = f"json_keys(doc, '${path}')"
     return f"""(
-        SELECT *, unnest({keys}) AS key, unnest(json_extract(doc, '${path}.*')) AS entry, unnest(range(len({keys}))) AS place
+        SELECT *, unnest({keys}) AS key, unnest(json_extract(doc, '${path}.*')) AS entry,
+            unnest(range(len({keys}))) AS place
         FROM {messages(name)} WHERE json_type(doc, '${path}') = 'OBJECT')"""
 
 
@@ -79,10 +83,12 @@ POSITION_STATES = (
 )
 
 QUOTED_CONTRACTS = f"""(
-    SELECT * EXCLUDE (quote), {finite("quote.ask")} AS ask, {finite("quote.bid")} AS bid, {profit("quote.ask")} AS profit
+    SELECT * EXCLUDE (quote), {finite("quote.ask")} AS ask, {finite("quote.bid")} AS bid,
+        {profit("quote.ask")} AS profit
     FROM (
         SELECT *, unnest(quote.symbols) AS contract_id
-        FROM (SELECT * EXCLUDE (quotes), unnest(quotes) AS quote, unnest(range(len(quotes))) AS place FROM option_quotes))
+        FROM (SELECT * EXCLUDE (quotes), unnest(quotes) AS quote, unnest(range(len(quotes))) AS place
+            FROM option_quotes))
     WHERE contract_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY seq, contract_id ORDER BY place DESC) = 1)"""
 

@@ -34,7 +34,8 @@ def _open_board(kinds: str) -> str:
     return f"""
     SELECT kind, {_LISTED_SYMBOL} AS symbol, active_id,
         CASE WHEN kind NOT IN ('binary', 'turbo')
-            THEN coalesce(len(list_filter(schedule, lambda s: s.open < epoch({at}) AND epoch({at}) < s.close)) > 0, false)
+            THEN coalesce(len(list_filter(schedule, lambda s: s.open < epoch({at}) AND epoch({at}) < s.close)) > 0,
+                false)
         WHEN enabled IS NOT NULL THEN enabled AND is_suspended IS NOT TRUE END AS is_open
     FROM market_listings WHERE recv_ts <= {at} AND kind IN ({kinds}) AND symbol IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY kind, symbol ORDER BY seq DESC) = 1"""
@@ -45,7 +46,8 @@ OPEN_BOARD = _open_board("'binary', 'turbo', 'digital', 'cfd', 'forex', 'crypto'
 BLITZ_BOARD = _open_board("'blitz'")
 
 PAYOUT_MATRIX = f"""
-SELECT symbol, max(active_id) FILTER (kind = 'turbo') AS turbo_active_id, max(active_id) FILTER (kind = 'binary') AS binary_active_id,
+SELECT symbol, max(active_id) FILTER (kind = 'turbo') AS turbo_active_id,
+    max(active_id) FILTER (kind = 'binary') AS binary_active_id,
     max(payout) FILTER (kind = 'turbo') AS turbo_payout, max(payout) FILTER (kind = 'binary') AS binary_payout
 FROM (
     SELECT substr(name, instr(name, '.') + 1) AS symbol, kind, active_id, (100 - {finite("commission")}) / 100 AS payout
@@ -62,14 +64,16 @@ WITH complete AS (
     FROM {entries("strike-list", ".strike")}
     QUALIFY bool_and(strike_micro IS NOT NULL AND call_id IS NOT NULL AND put_id IS NOT NULL) OVER (PARTITION BY seq)
 )
-SELECT * EXCLUDE (place) FROM complete QUALIFY row_number() OVER (PARTITION BY seq, strike_micro ORDER BY place DESC) = 1"""
+SELECT * EXCLUDE (place) FROM complete
+QUALIFY row_number() OVER (PARTITION BY seq, strike_micro ORDER BY place DESC) = 1"""
 
 QUOTE_PROFITS = f"SELECT seq, contract_id, recv_ts, active_id, period_s, profit FROM {QUOTED_CONTRACTS}"
 
 SPOT_PROFITS = f"""
 WITH books AS (
     SELECT active_id, period_s, seq,
-        list_filter(flatten(list_transform(quotes, lambda quote: quote.symbols)), lambda id: contains(id, 'SPT'))[1] AS contract_id
+        list_filter(flatten(list_transform(quotes, lambda quote: quote.symbols)), lambda id: contains(id, 'SPT'))[1]
+            AS contract_id
     FROM option_quotes QUALIFY row_number() OVER (PARTITION BY active_id, period_s ORDER BY seq DESC) = 1
 )
 SELECT books.*, profit FROM books LEFT JOIN {QUOTED_CONTRACTS} USING (seq, contract_id)"""
@@ -80,7 +84,8 @@ WITH spots AS (
     FROM {entries("client-price-generated", ".prices")} WHERE {text(".strike", "entry")} = 'SPT'
     QUALIFY row_number() OVER (PARTITION BY seq ORDER BY place) = 1
 )
-SELECT *, try_cast(trunc((100 - ask) * 100 / ask) AS BIGINT) AS payout FROM spots WHERE active_id IS NOT NULL AND ask <> 0"""
+SELECT *, try_cast(trunc((100 - ask) * 100 / ask) AS BIGINT) AS payout FROM spots
+WHERE active_id IS NOT NULL AND ask <> 0"""
 
 STRIKE_LADDERS = f"""
 WITH lists AS (
@@ -112,10 +117,12 @@ ROUTED_MESSAGES = f"""
 WITH switches AS (
     SELECT seq, feed_id, name = 'subscribeMessage' AS live, {text(".name")} AS topic,
         {text(".params.routingFilters.active_id")} AS active_id, {whole(".params.routingFilters.asset_id")} AS asset_id,
-        {whole(".params.routingFilters.size")} AS size, {text(".params.routingFilters.instrument_type")} AS instrument_type
+        {whole(".params.routingFilters.size")} AS size,
+        {text(".params.routingFilters.instrument_type")} AS instrument_type
     FROM {messages("subscribeMessage", "unsubscribeMessage")}
 ), spells AS (
-    SELECT *, lead(seq) OVER (PARTITION BY feed_id, topic, active_id, asset_id, size, instrument_type ORDER BY seq) AS next_seq
+    SELECT *, lead(seq) OVER (PARTITION BY feed_id, topic, active_id, asset_id, size, instrument_type ORDER BY seq)
+        AS next_seq
     FROM switches
 ), routed AS (
     SELECT seq, feed_id, name, {whole(".active_id")}::VARCHAR AS active_id, {whole(".asset_id")} AS asset_id,
@@ -133,14 +140,16 @@ ALERT_HITS = f"""
 WITH alerts AS (
     SELECT {whole(".id")} AS alert_id, {whole(".asset_id")} AS active_id, {number(".value")} AS value,
         coalesce({whole(".activations")}, 1) AS activations, recv_ts AS created
-    FROM {messages("alert")} WHERE alert_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY seq) = 1
+    FROM {messages("alert")} WHERE alert_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY seq) = 1
 ), deletions AS (
     SELECT {whole(".id")} AS alert_id, min(recv_ts) AS deleted FROM {messages("delete-alert")} GROUP BY ALL
 ), bars AS (
     SELECT symbol, to_timestamp(floor(epoch_us(ts) / 6e7) * 60) AS bar_ts, min(price) AS low, max(price) AS high
     FROM ticks WHERE isfinite(price) GROUP BY ALL
 )
-SELECT alert_id, row_number() OVER (PARTITION BY alert_id ORDER BY bar_ts)::INT AS hit_no, symbol, value, bar_ts, low, high
+SELECT alert_id, row_number() OVER (PARTITION BY alert_id ORDER BY bar_ts)::INT AS hit_no, symbol, value, bar_ts, low,
+    high
 FROM alerts LEFT JOIN deletions USING (alert_id) JOIN {ASSET_NAMES} USING (active_id) JOIN bars USING (symbol)
 WHERE bar_ts >= created AND (deleted IS NULL OR bar_ts < deleted) AND value BETWEEN low AND high
 QUALIFY hit_no <= activations"""

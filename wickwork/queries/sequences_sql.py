@@ -7,7 +7,8 @@ _BY_RANGE = (
     *("resistance", "support", "dist_resistance", "dist_support"),
     *(f"{kind}_{span}" for span in SPANS for kind in ("sma", "ema")),
 )
-_FEATURES = (*_BY_RANGE, "volume", "vol_mean_5", "vol_mean_20", "ret", "volatility", "rsi_14", "hour", "minute", "weekday")
+_BY_DEVIATION = ("volume", "vol_mean_5", "vol_mean_20", "ret", "volatility")
+_FEATURES = (*_BY_RANGE, *_BY_DEVIATION, "rsi_14", "hour", "minute", "weekday")
 
 _WINDOWS = f"""
 features AS MATERIALIZED (SELECT * FROM {STORED_FEATURES}),
@@ -16,7 +17,8 @@ labelled AS MATERIALIZED (
         list_count(x) < 32 AS bad, try_cast(next_close AS FLOAT) AS label
     FROM features WHERE next_close IS NOT NULL
 ), kept AS (
-    SELECT symbol, size_s, ts AS end_ts, min(ts) OVER frame AS start_ts, lead(label) OVER series AS y_raw, x[4] AS last_close
+    SELECT symbol, size_s, ts AS end_ts, min(ts) OVER frame AS start_ts, lead(label) OVER series AS y_raw,
+        x[4] AS last_close
     FROM labelled
     WINDOW series AS (PARTITION BY symbol, size_s ORDER BY ts),
         frame AS (PARTITION BY symbol, size_s ORDER BY ts ROWS 287 PRECEDING)
@@ -45,7 +47,8 @@ frames AS (
             WHEN j <= 23 THEN list_max(raw) - list_min(raw) ELSE list_stddev_pop(raw) END AS spread
     FROM frames JOIN windows USING (symbol, size_s, end_ts)
 ), scaled AS (
-    SELECT symbol, size_s, end_ts, split, y_raw, j, list_transform(raw, lambda value: (value - centre) / spread) AS cells
+    SELECT symbol, size_s, end_ts, split, y_raw, j,
+        list_transform(raw, lambda value: (value - centre) / spread) AS cells
     FROM spreads
 )"""
 
@@ -65,7 +68,8 @@ LABEL_SCALERS = f"WITH {_WINDOWS} SELECT * FROM scaler"
 
 SCALED_WINDOWS = f"""
 WITH {_COLUMNS}
-SELECT symbol, size_s, end_ts, list(cells[1]::FLOAT ORDER BY j) AS x_first, list(cells[288]::FLOAT ORDER BY j) AS x_last,
+SELECT symbol, size_s, end_ts, list(cells[1]::FLOAT ORDER BY j) AS x_first,
+    list(cells[288]::FLOAT ORDER BY j) AS x_last,
     list(list_avg(cells)::FLOAT ORDER BY j) AS x_mean
 FROM scaled GROUP BY ALL"""
 
@@ -126,7 +130,8 @@ NO_CHANGE_METRICS = f"""
 WITH {_WINDOWS}
 SELECT symbol, size_s, split, count(*) AS n, avg(if(abs(e) <= 1, e * e / 2, abs(e) - 0.5)) AS loss,
     avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, CASE WHEN min(y) < max(y) THEN 1 - avg(e * e) / var_pop(y) END AS r2
-FROM (SELECT *, (y_raw - mean) / scale AS y, (last_close - y_raw) / scale AS e FROM windows JOIN scaler USING (symbol, size_s))
+FROM (SELECT *, (y_raw - mean) / scale AS y, (last_close - y_raw) / scale AS e
+    FROM windows JOIN scaler USING (symbol, size_s))
 GROUP BY ALL"""
 
 APPENDED_REPORT = f"""

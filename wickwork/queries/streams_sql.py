@@ -34,7 +34,8 @@ def _buffers(capacity: int, history: str) -> str:
     WITH live AS MATERIALIZED (
         SELECT * FROM ({LIVE_CANDLES}) JOIN {ASSET_NAMES} USING (active_id) WHERE size_s IS NOT NULL AND ts IS NOT NULL
     ), sent AS (
-        SELECT symbol, size_s, list([ts] ORDER BY seq) AS times, arg_min(recv_ts, seq) AS first_recv_ts FROM live GROUP BY ALL
+        SELECT symbol, size_s, list([ts] ORDER BY seq) AS times, arg_min(recv_ts, seq) AS first_recv_ts FROM live
+        GROUP BY ALL
     ), seeds AS (
         SELECT bars.* FROM {history} bars JOIN sent USING (symbol, size_s) WHERE ts <= first_recv_ts
         QUALIFY row_number() OVER (PARTITION BY symbol, size_s ORDER BY ts DESC) <= {capacity}
@@ -82,26 +83,30 @@ WITH accepted AS (
     SELECT active_id, size_s, ts, close FROM ({LIVE_CANDLES})
     WHERE active_id IS NOT NULL AND close IS NOT NULL AND epoch(ts) + size_s <= epoch(recv_ts)
     QUALIFY coalesce(
-        ts > max(ts) OVER (PARTITION BY active_id, size_s ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        ts > max(ts)
+            OVER (PARTITION BY active_id, size_s ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
 ), changes AS (
     SELECT *, close - lag(close) OVER (PARTITION BY active_id, size_s ORDER BY ts) AS change FROM accepted
 )
 SELECT active_id, size_s, ts, close, avg(close) OVER (series ROWS 19 PRECEDING) AS sma_20,
     list_reduce(list(close) OVER series, lambda average, price: (19 * average + 2 * price) / 21) AS ema_20,
-    100 * sum(greatest(change, 0)) OVER (series ROWS 13 PRECEDING) / nullif(sum(abs(change)) OVER (series ROWS 13 PRECEDING), 0)
+    100 * sum(greatest(change, 0)) OVER (series ROWS 13 PRECEDING)
+        / nullif(sum(abs(change)) OVER (series ROWS 13 PRECEDING), 0)
         AS rsi_14
 FROM changes WINDOW series AS (PARTITION BY active_id, size_s ORDER BY ts)"""
 
 LATEST_VALUES = f"""
 SELECT * FROM (
-    SELECT 'mood' AS topic, {whole(".asset_id")}::VARCHAR AS item, seq, {number(".value")} AS value, NULL::VARCHAR AS top_ids
+    SELECT 'mood' AS topic, {whole(".asset_id")}::VARCHAR AS item, seq, {number(".value")} AS value,
+        NULL::VARCHAR AS top_ids
     FROM {messages("traders-mood-changed")}
     UNION ALL
     SELECT 'balance', {whole(".current_balance.id")}::VARCHAR, seq, {number(".current_balance.amount")}, NULL
     FROM {messages("balance-changed")}
     UNION ALL
     SELECT 'top_assets', {text(".instrument_type")}, seq, NULL,
-        coalesce(array_to_string(list_transform(json_extract(doc, '$.data[*]'), lambda entry: {whole(".active_id", "entry")}), ','), '')
+        coalesce(array_to_string(list_transform(json_extract(doc, '$.data[*]'),
+            lambda entry: {whole(".active_id", "entry")}), ','), '')
     FROM {messages("top-assets-updated")})
 WHERE item IS NOT NULL QUALIFY row_number() OVER (PARTITION BY topic, item ORDER BY seq DESC) = 1"""
 
@@ -113,7 +118,8 @@ COMMISSION_HISTORY = f"""
 WITH timed AS (
     SELECT seq, feed_id, name, {text(".instrument_type")} AS instrument_type, {whole(".active_id")} AS active_id,
         {number(".commission.value")} AS value,
-        last_value(if(name = 'timeSync', {whole("")}, NULL) IGNORE NULLS) OVER (PARTITION BY feed_id ORDER BY seq) AS server_ms
+        last_value(if(name = 'timeSync', {whole("")}, NULL) IGNORE NULLS) OVER (PARTITION BY feed_id ORDER BY seq)
+            AS server_ms
     FROM {messages("timeSync", "commission-changed")}
 )
 SELECT seq, feed_id, instrument_type, symbol, server_ms, try_cast(trunc(value) AS BIGINT) AS commission
@@ -141,7 +147,8 @@ WITH opened AS (
     SELECT {whole(".option_id")} AS order_id, max(seq) AS closed_seq, last({text(".result")} ORDER BY seq) AS result
     FROM {messages("option-closed")} GROUP BY 1
 ), positions AS (
-    SELECT CASE WHEN source = 'trading' OR (source = 'digital-options' AND microservice_name = 'portfolio') THEN order_ids[1]
+    SELECT CASE WHEN source = 'trading' OR (source = 'digital-options' AND microservice_name = 'portfolio')
+        THEN order_ids[1]
             WHEN source = 'binary-options' AND microservice_name = 'portfolio' THEN external_id END AS order_id,
         max(seq) AS position_seq, last(external_id ORDER BY seq) AS position_id, last(status ORDER BY seq) AS status
     FROM position_events GROUP BY 1

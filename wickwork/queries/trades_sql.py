@@ -48,7 +48,8 @@ WITH orders AS (
 )
 SELECT seq, to_timestamp(spot) AS spot_expiry, to_timestamp(listed + if(listed - t < 10, 60 * d, 0)) AS list_expiry,
     to_timestamp(t + 60 * d) AS plain_expiry,
-    'do' || symbol || strftime(make_timestamp(spot * 1000000), '%Y%m%d%H%M') || 'PT' || d || 'M' || side || 'SPT' AS contract_id,
+    'do' || symbol || strftime(make_timestamp(spot * 1000000), '%Y%m%d%H%M') || 'PT' || d || 'M' || side || 'SPT'
+        AS contract_id,
     'do' || active_id || strftime(make_timestamp(spot * 1000000), 'A%Y%m%dD%H%M00T') || d || 'M' || side || 'SPT'
         AS contract_id_v2
 FROM timed"""
@@ -77,7 +78,8 @@ WITH digital AS (
 ), linked AS (
     SELECT seq, product, order_id,
         CASE product WHEN 'binary' THEN order_id WHEN 'digital' THEN digital_id ELSE forex_id END AS position_id
-    FROM ({ORDER_OUTCOMES}) JOIN order_requests USING (seq) LEFT JOIN digital USING (order_id) LEFT JOIN forex USING (order_id)
+    FROM ({ORDER_OUTCOMES}) JOIN order_requests USING (seq) LEFT JOIN digital USING (order_id)
+    LEFT JOIN forex USING (order_id)
     WHERE outcome = 'accepted'
 )
 SELECT linked.*, p.seq AS event_seq, status, instrument_type, close_ts
@@ -87,9 +89,11 @@ FOREX_DEFAULTS = f"""
 SELECT seq, symbol, CASE direction WHEN 'call' THEN 'buy' WHEN 'put' THEN 'sell' ELSE direction END AS side,
     if(limit_price IS NULL, 'market', 'limit') AS order_type, stop_loss IS NULL AS auto_margin_call,
     coalesce(leverage, (
-        SELECT last(default_leverages[-1] ORDER BY l.seq) FROM market_listings l WHERE kind = 'forex' AND l.active_id = o.active_id
+        SELECT last(default_leverages[-1] ORDER BY l.seq) FROM market_listings l
+        WHERE kind = 'forex' AND l.active_id = o.active_id
     ), 100) AS leverage,
-    (SELECT last(max_leverage ORDER BY l.seq) FROM market_listings l WHERE kind = 'marginal-forex' AND contains(name, symbol))
+    (SELECT last(max_leverage ORDER BY l.seq) FROM market_listings l
+        WHERE kind = 'marginal-forex' AND contains(name, symbol))
         AS max_leverage
 FROM order_requests o LEFT JOIN {ASSET_NAMES} USING (active_id) WHERE product = 'forex'"""
 
@@ -112,7 +116,8 @@ QUALIFY row_number() OVER (PARTITION BY o.seq ORDER BY recv_ts DESC, p.seq DESC)
 
 ENTRY_QUOTES = f"""
 SELECT o.seq, o.contract_id, q.seq AS quote_seq, (epoch_us(ts) - epoch_us(recv_ts)) // 1000 AS age_ms, profit
-FROM (SELECT seq, contract_id, ts FROM ({DIGITAL_EXPIRIES}) JOIN order_requests USING (seq) WHERE contract_id IS NOT NULL) o
+FROM (SELECT seq, contract_id, ts FROM ({DIGITAL_EXPIRIES}) JOIN order_requests USING (seq)
+    WHERE contract_id IS NOT NULL) o
 LEFT JOIN {QUOTED_CONTRACTS} q ON q.contract_id = o.contract_id AND recv_ts <= ts
 QUALIFY row_number() OVER (PARTITION BY o.seq ORDER BY recv_ts DESC, q.seq DESC) = 1"""
 
@@ -125,7 +130,8 @@ ASOF LEFT JOIN (SELECT *, ts + INTERVAL 300 SECOND AS closed FROM {STORED_FEATUR
 
 def _amount(path: str) -> str:
     as_text = text(path)
-    return f"coalesce({number(path)}, CASE WHEN regexp_full_match({as_text}, '[-+.0-9eE]+') THEN try_cast({as_text} AS DOUBLE) END)"
+    parsed = f"CASE WHEN regexp_full_match({as_text}, '[-+.0-9eE]+') THEN try_cast({as_text} AS DOUBLE) END"
+    return f"coalesce({number(path)}, {parsed})"
 
 
 BINARY_SETTLEMENTS = f"""
@@ -142,7 +148,8 @@ WITH outcomes AS (
     SELECT try_cast(key AS BIGINT) AS option_id,
         last({number(".profit", "entry")} - {number(".deposit", "entry")} ORDER BY seq, place) AS bet_profit
     FROM {members("api_game_betinfo_result", ".result.data")}
-    WHERE (doc -> '$.isSuccessful') = 'true' AND {text(".win", "entry")} <> '' AND regexp_full_match(key, '-?[0-9]+') GROUP BY 1
+    WHERE (doc -> '$.isSuccessful') = 'true' AND {text(".win", "entry")} <> '' AND regexp_full_match(key, '-?[0-9]+')
+    GROUP BY 1
 ), lists AS (
     SELECT {whole(".id[0]", "entry")} AS option_id,
         last(if({text(".win", "entry")} = 'equal', 0, {number(".win_amount", "entry")} - {number(".amount", "entry")})
@@ -152,14 +159,17 @@ WITH outcomes AS (
     SELECT option_id, profit AS socket_profit FROM ({BINARY_SETTLEMENTS})
 )
 SELECT *, CASE WHEN list_count([bet_profit, list_profit, socket_profit]) > 1
-    THEN greatest(bet_profit, list_profit, socket_profit) - least(bet_profit, list_profit, socket_profit) < 0.005 END AS agree
+    THEN greatest(bet_profit, list_profit, socket_profit) - least(bet_profit, list_profit, socket_profit) < 0.005 END
+        AS agree
 FROM outcomes FULL JOIN bets USING (option_id) FULL JOIN lists USING (option_id) FULL JOIN sockets USING (option_id)
 WHERE option_id IS NOT NULL"""
 
 DIGITAL_SETTLEMENTS = f"""
 SELECT external_id, user_balance_id, instrument_type, close_reason,
-    {finite("CASE close_reason WHEN 'default' THEN pnl_realized WHEN 'expired' THEN close_profit - invest END")} AS profit,
-    {finite("pnl_realized - CASE close_reason WHEN 'default' THEN 0 WHEN 'expired' THEN raw_event.buy_amount END")} AS profit_v1
+    {finite("CASE close_reason WHEN 'default' THEN pnl_realized WHEN 'expired' THEN close_profit - invest END")}
+        AS profit,
+    {finite("pnl_realized - CASE close_reason WHEN 'default' THEN 0 WHEN 'expired' THEN raw_event.buy_amount END")}
+        AS profit_v1
 FROM {POSITION_STATES} WHERE source = 'digital-options' AND status = 'closed'"""
 
 DAILY_RESULTS = f"""
@@ -180,15 +190,18 @@ FROM days"""
 
 POSITION_VALUES = f"""
 WITH updates AS (
-    SELECT DISTINCT seq, external_id, recv_ts, raw_event.* FROM position_events WHERE source = 'digital-options' AND status = 'open'
+    SELECT DISTINCT seq, external_id, recv_ts, raw_event.* FROM position_events
+    WHERE source = 'digital-options' AND status = 'open'
 ), bids AS (
     SELECT seq, recv_ts, quote.symbols[1] AS id, first({finite("quote.bid")} ORDER BY place) AS bid
     FROM (SELECT seq, recv_ts, unnest(quotes) AS quote, unnest(range(len(quotes))) AS place FROM option_quotes)
     GROUP BY 1, 2, 3 HAVING bid IS NOT NULL
 ), bracketed AS (
     SELECT *,
-        coalesce((SELECT last(bid ORDER BY b.recv_ts, b.seq) FROM bids b WHERE id = lower_id AND b.recv_ts <= u.recv_ts), 0) AS a,
-        coalesce((SELECT last(bid ORDER BY b.recv_ts, b.seq) FROM bids b WHERE id = upper_id AND b.recv_ts <= u.recv_ts), 0) AS b,
+        coalesce((SELECT last(bid ORDER BY b.recv_ts, b.seq) FROM bids b
+            WHERE id = lower_id AND b.recv_ts <= u.recv_ts), 0) AS a,
+        coalesce((SELECT last(bid ORDER BY b.recv_ts, b.seq) FROM bids b
+            WHERE id = upper_id AND b.recv_ts <= u.recv_ts), 0) AS b,
         nullif(upper_strike - lower_strike, 0) AS width
     FROM updates u
 )
@@ -217,14 +230,16 @@ WINDOW alike AS (PARTITION BY user_balance_id, instrument_type, status)"""
 RECENT_OPTIONS = f"""
 SELECT user_balance_id,
     row_number() OVER (PARTITION BY user_balance_id ORDER BY open_ts DESC NULLS LAST, external_id DESC)::INT AS place,
-    external_id, instrument_type, status, open_ts, {finite("invest")} AS invest, {finite("close_profit")} AS close_profit
+    external_id, instrument_type, status, open_ts, {finite("invest")} AS invest,
+    {finite("close_profit")} AS close_profit
 FROM {POSITION_STATES} WHERE instrument_type IN ('binary-option', 'turbo-option') AND user_balance_id IS NOT NULL
 QUALIFY place <= 10"""
 
 HISTORY_PAGES = f"""
 SELECT external_id, user_balance_id, instrument_type, close_ts, n // 30 * 30 AS page_offset, (n % 30 + 1)::INT AS place
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_balance_id, instrument_type ORDER BY close_ts DESC, external_id DESC) - 1 AS n
+    SELECT *, row_number()
+        OVER (PARTITION BY user_balance_id, instrument_type ORDER BY close_ts DESC, external_id DESC) - 1 AS n
     FROM {POSITION_STATES}
     WHERE status = 'closed' AND user_balance_id IS NOT NULL AND instrument_type IS NOT NULL
         AND close_ts >= TIMESTAMPTZ '2025-06-25 00:00:00+00')"""
@@ -232,11 +247,13 @@ FROM (
 LEADERBOARD = f"""
 WITH totals AS (
     SELECT user_id, count(*) AS n_positions, sum(round((close_profit - invest) * 100)::BIGINT)::BIGINT AS profit_cents
-    FROM {POSITION_STATES} WHERE status = 'closed' AND user_id IS NOT NULL AND isfinite(invest) AND isfinite(close_profit)
+    FROM {POSITION_STATES}
+    WHERE status = 'closed' AND user_id IS NOT NULL AND isfinite(invest) AND isfinite(close_profit)
     GROUP BY user_id
 )
 SELECT user_id, user_name, country, n_positions, profit_cents, row_number() OVER world AS world_rank,
-    if(country IS NULL, NULL, row_number() OVER (PARTITION BY country ORDER BY profit_cents DESC, user_id)) AS country_rank,
+    if(country IS NULL, NULL, row_number() OVER (PARTITION BY country ORDER BY profit_cents DESC, user_id))
+        AS country_rank,
     lag(user_id) OVER world AS user_above, lead(user_id) OVER world AS user_below
 FROM totals LEFT JOIN user_profiles USING (user_id)
 WINDOW world AS (ORDER BY profit_cents DESC, user_id)"""
@@ -254,7 +271,8 @@ WITH names AS (
     FROM {messages("overnight-fee")} WHERE status = 2000 GROUP BY 1
 ), signals AS (
     SELECT {whole(".active_id")} AS active_id,
-        last(if(json_type(doc, '$.indicators') = 'ARRAY', json_array_length(doc, '$.indicators'), NULL) ORDER BY seq)::INT
+        last(if(json_type(doc, '$.indicators') = 'ARRAY', json_array_length(doc, '$.indicators'),
+            NULL) ORDER BY seq)::INT
             AS n_indicators
     FROM {messages("technical-indicators")} GROUP BY 1
 ), presence AS (

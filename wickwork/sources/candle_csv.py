@@ -90,7 +90,8 @@ def scan_csv_lines(lines: DataFrame) -> CsvScan:
 def export_csv(bars: DataFrame, folder: str) -> None:
     """Write bars under the usual raw header, plus their series, into a new folder with a subfolder per series."""
     columns = (F.col(name).alias(header) for name, header in _EXPORT_HEADERS.items())
-    in_series_folders(bars).select("series", *columns).write.partitionBy("series").options(**_EXPORT_OPTIONS).csv(folder)
+    rows = in_series_folders(bars).select("series", *columns)
+    rows.write.partitionBy("series").options(**_EXPORT_OPTIONS).csv(folder)
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,8 @@ def live_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int
         late_ticks = table.notes().get("late_ticks", 0) + priced_ticks(batch.where(late)).count()
         table.upsert(bar_parts(batch.where(~late), size_s), last_seq=last_seq, late_ticks=late_ticks)
 
-    return StreamJob(ticks, in_arrival_order(table, step), lambda: finish_bars(table.read()), folder, counters=table.notes)
+    handle = in_arrival_order(table, step)
+    return StreamJob(ticks, handle, lambda: finish_bars(table.read()), folder, counters=table.notes)
 
 
 def closed_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int = 600) -> StreamJob:
@@ -81,7 +82,8 @@ def live_indicators(messages: DataFrame, folder: str, span: int = 20, rsi_span:
         [*series, "from_s"],
         clock="from_s",
     )
-    tails = UpsertTable(spark, f"{folder}/tails", f"{series_schema}, bars ARRAY<STRUCT<seq BIGINT, {bar_schema}>>", series)
+    tail_schema = f"{series_schema}, bars ARRAY<STRUCT<seq BIGINT, {bar_schema}>>"
+    tails = UpsertTable(spark, f"{folder}/tails", tail_schema, series)
     wanted = (
         indicators.simple_averages([span]),
         indicators.exponential_averages([span]),

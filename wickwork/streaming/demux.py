@@ -30,7 +30,8 @@ class FeedTables:
     def table(self, name: str) -> InsertOnlyTable:
         """The messages of one name: the envelope, and then one typed column per payload field."""
         fields = [T.StructField(column, data_type) for column, (_, data_type) in _payload_columns(name).items()]
-        return InsertOnlyTable(self.spark, f"{self.folder}/tables/{name}", T.StructType([*self._envelope, *fields]), ["seq"])
+        schema = T.StructType([*self._envelope, *fields])
+        return InsertOnlyTable(self.spark, f"{self.folder}/tables/{name}", schema, ["seq"])
 
     def add(self, messages: DataFrame) -> None:
         """Store a batch of messages, each once. Unknown names are ignored; unreadable payloads are set aside."""

@@ -26,7 +26,8 @@ def latest_values(messages: DataFrame, folder: str) -> StreamJob:
     """Keep the last trader mood per asset, balance per account and top assets per instrument type."""
 
     def topic(name: str, message: str, item: str, value: str) -> DataFrame:
-        return payloads(messages, message).selectExpr(f"'{name}' AS topic", f"string(payload.{item}) AS item", "seq", value)
+        columns = (f"'{name}' AS topic", f"string(payload.{item}) AS item", "seq", value)
+        return payloads(messages, message).selectExpr(*columns)
 
     top_ids = "concat_ws(',', cast(payload.data.active_id AS array<string>)) AS top_ids"
     updates = union_all(
