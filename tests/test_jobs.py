@@ -120,6 +120,20 @@ def test_a_sweep_reports_every_run_and_saves_the_best(spark, workspace):
     assert min(values(saved_history, "val_loss")) == pytest.approx(runs[0]["val_loss"])
 
 
+@pytest.mark.parametrize("stages", [[["transform", "--csv"]], [["import", "--csv"], ["transform"]]])
+def test_overlapping_raw_files_of_a_series_give_each_window_once(spark, workspace, tmp_path, stages):
+    lines = ["{ts},{open},{high},{low},{close},{volume}".format(**row) for row in candles_of(wave(60))]
+    header = "from,abertura,maxima,minima,fechamento,volume"
+    (tmp_path / "ABC_M1_30d.csv").write_text("\n".join([header, *lines[30:]]))
+    (tmp_path / "ABC_M1_60d.csv").write_text("\n".join([header, *lines, lines[5]]))
+    (tmp_path / "notes.csv").write_text(header)
+    for command, *csv_flag in stages:
+        cli.main([command, "--root", workspace.root, *(f"{flag}={tmp_path}" for flag in csv_flag)], spark)
+    windows = prepare(workspace, SMALL.windows).sequences.windows
+    assert values(windows, "end_ts") == [at(60 * minute) for minute in range(12, 58)]
+    assert values(workspace.published("logs/rejected_files"), "file_name") == ["notes.csv"]
+
+
 def test_the_command_line_runs_and_predicts(spark, tmp_path, capsys):
     closes = wave(302)
     write_table(

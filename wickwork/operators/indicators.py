@@ -18,7 +18,7 @@ from wickwork.functions.times import utc_date, utc_hour, utc_minute
 from wickwork.operators import ema
 from wickwork.operators.blocks import BLOCK_ROWS, Blocks
 from wickwork.operators.candles import SERIES
-from wickwork.operators.ordering import sort_rows
+from wickwork.operators.ordering import number_rows, sort_rows
 
 # Frame lengths of the feature table, in bars.
 PRICE_SPANS = (5, 10, 20, 50, 100, 200)
@@ -175,19 +175,21 @@ def add_indicators(
     bars: DataFrame,
     *indicators: Indicator,
     keys: Sequence[str] = SERIES,
-    order: Sequence[Column | str] = ("ts",),
+    presorted: bool = False,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add the indicators' columns to clean bars. The result is sorted by ``keys`` and ``order``.
+    """Add the indicators' columns to clean bars, and return them sorted by ``keys`` and ``ts``.
 
-    All indicators share one shuffle into blocks, and their layers share one window pass each.
+    Bars that are ``presorted`` within and across partitions keep whatever order they have. All
+    indicators share one shuffle into blocks, and their layers share one window pass each.
     """
     recursive = [indicator.ema_spans for indicator in indicators if indicator.ema_spans]
     if len(recursive) > 1:
         raise ValueError("Give all exponential spans to one exponential_averages().")
     spans = recursive[0] if recursive else ()
+    rows = bars.withColumn(ema.KNOWN_LAGS, ema.known_lags(bars, spans))
     blocks = Blocks(
-        sort_rows(bars.withColumn(ema.KNOWN_LAGS, ema.known_lags(bars, spans)), keys, order),
+        number_rows(rows, keys) if presorted else sort_rows(rows, keys, ["ts"]),
         before=max(indicator.before for indicator in indicators),
         after=max(indicator.after for indicator in indicators),
         max_rows=min(block_rows, ema.longest_block(spans)),
@@ -215,10 +217,10 @@ FEATURE_INDICATORS = (
 )
 
 
-def feature_table(bars: DataFrame, keys: Sequence[str] = SERIES, order: Sequence[Column | str] = ("ts",)) -> DataFrame:
-    """Each bar with its 28 technical, calendar and label columns, sorted by ``keys`` and ``order``."""
+def feature_table(bars: DataFrame, keys: Sequence[str] = SERIES, presorted: bool = False) -> DataFrame:
+    """Each bar with its 28 technical, calendar and label columns, sorted as by :func:`add_indicators`."""
     own = [name for name in bars.columns if name not in DERIVED]
-    return add_indicators(bars, *FEATURE_INDICATORS, keys=keys, order=order).select(*own, *DERIVED)
+    return add_indicators(bars, *FEATURE_INDICATORS, keys=keys, presorted=presorted).select(*own, *DERIVED)
 
 
 def labelled_rows(features: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class SortedRows:
         return self.sliced.drop(_SLICE, _ENDS_SLICE)
 
     def running(self, aggregate: Callable[[str], Column], **values: Column) -> DataFrame:
-        """Add the running ``F.sum``, ``F.min`` or ``F.max`` of each value within its group."""
+        """Add the running ``F.sum``, ``F.min`` or ``F.max`` of each value within its group. Rows stay sorted."""
         rows = self.sliced.withColumns(values)
         # Only the last group of a slice can go on in the next: one carried row per slice.
         slices_so_far = Window.partitionBy(*self.keys, _ENDS_SLICE).orderBy(_SLICE)
@@ -68,6 +68,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str]) -> SortedRows:
     """Number rows that are already sorted within and across partitions, without a shuffle."""
     placed = materialize(rows.withColumns({_SLICE: F.spark_partition_id(), POS: F.monotonically_increasing_id()}))
     group = F.xxhash64(F.lit(0), *keys)
+    # One row per partition: its size, its first id and the group that it ends with.
     partitions = sorted(placed.groupBy(_SLICE).agg(F.count("*"), F.min(POS), F.max_by(group, POS)).collect())
 
     width = partitions[-1][0] + 1 if partitions else 1
@@ -91,7 +92,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str]) -> SortedRows:
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each group from 0, in the column ``name``."""
+    """Number the rows of each group from 0, in the column ``name``. The result is sorted."""
     with_start = sort_rows(rows, keys, order).running(F.min, **{name: F.col(POS)})
     return with_start.withColumn(name, F.col(POS) - F.col(name)).drop(POS)
 

@@ -35,7 +35,7 @@ _NEXT_TS = Indicator(lambda window: [{"next_ts": F.lead("ts").over(window)}], af
 def transform_files(workspace: Workspace, lines: DataFrame) -> str:
     """Write a snapshot of the features of raw CSV lines, each file a series, and return its version."""
     rows = read_files(workspace, lines).drop("line_no")
-    version = workspace.snapshots.write(feature_table(rows, ["file_name"], ["row_no"]))
+    version = workspace.snapshots.write(feature_table(rows, ["file_name"], presorted=True))
     n_rows, n_files = workspace.snapshots.read(version).agg(F.count("*"), F.count_distinct("file_name")).collect()[0]
     log.info("Read %d rows of %d files and wrote them as snapshot %s.", n_rows, n_files, version)
     return version
@@ -76,7 +76,7 @@ def standing_features(workspace: Workspace) -> UpsertTable:
 
 
 def refresh_features(table: UpsertTable, bars: DataFrame) -> DataFrame:
-    """Add the bars that the feature table lacks, and return the keys of the rewritten rows with ``is_new``.
+    """Add the bars that the feature table lacks, and return the rewritten rows as stored, with ``is_new``.
 
     A series is rewritten from the bar before its earliest new one, whose label changes. It is
     recomputed from just far enough back to fill the longest frame; the exponential averages resume
@@ -85,12 +85,12 @@ def refresh_features(table: UpsertTable, bars: DataFrame) -> DataFrame:
     bars = materialize(bars.select(*BAR_KEY, *OHLCV))
     if table.head() is None:
         table.upsert(feature_table(bars))
-        return bars.select(*BAR_KEY, F.lit(True).alias("is_new"))
+        return _read_back(table, bars.withColumn("is_new", F.lit(True)))
 
     known = table.read().where(F.col("ts").between(*value_range(bars, "ts")))
     new = materialize(bars.join(known, list(BAR_KEY), "left_anti").withColumn("is_new", F.lit(True)))
     if new.isEmpty():
-        return new.select(*BAR_KEY, "is_new")
+        return _read_back(table, new)
 
     reach, ts, first_new = _reach(table, new), F.col("ts"), F.col("first_new")
     earliest, _ = value_range(reach, "read_from")
@@ -104,7 +104,13 @@ def refresh_features(table: UpsertTable, bars: DataFrame) -> DataFrame:
     recomputed = add_indicators(tail, *FEATURE_INDICATORS, _NEXT_TS)
     affected = materialize(recomputed.where(F.coalesce("next_ts", "ts") >= first_new))
     table.upsert(affected)
-    return affected.select(*BAR_KEY, "is_new")
+    return _read_back(table, affected)
+
+
+def _read_back(table: UpsertTable, written: DataFrame) -> DataFrame:
+    since = lookup_table(written.groupBy(*SERIES).agg(F.min("ts").alias("since")))
+    tails = table.read(lambda rows: rows.join(since, list(SERIES)).where("ts >= since"))
+    return written.select(*BAR_KEY, "is_new").join(tails, list(BAR_KEY))
 
 
 def _reach(table: UpsertTable, new: DataFrame) -> DataFrame:

@@ -64,8 +64,7 @@ def feature_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of a standing feature table that were rewritten when the fetched bars came in."""
     table = transform.standing_features(new_workspace(spark))
     table.upsert(feature_table(spark, folder))
-    affected = transform.refresh_features(table, closed_fetched(read_table(spark, folder, "wire_candles")))
-    return affected.join(table.read(lambda rows: rows.join(affected, list(BAR_KEY), "left_semi")), list(BAR_KEY))
+    return transform.refresh_features(table, closed_fetched(read_table(spark, folder, "wire_candles")))
 
 
 def latest_snapshot_scan(spark: SparkSession, folder: str, versions: Sequence[str] = SNAPSHOT_VERSIONS) -> DataFrame:

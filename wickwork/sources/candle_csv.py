@@ -62,7 +62,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_csv_lines(lines: DataFrame) -> CsvScan:
-    """Parse raw lines by header name. ``row_no`` counts a file's rows from 0 in time order.
+    """Parse raw lines by header name. Rows are sorted by file and time, which ``row_no`` counts from 0.
 
     An unreadable time or number is null and its row stays; rows without a time come last.
     """

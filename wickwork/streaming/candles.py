@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from wickwork.sources.candle_store import CandleStore
 from wickwork.sources.keyed_tables import InsertOnlyTable, UpsertTable
 from wickwork.streaming.job import StreamJob, in_arrival_order, keep_latest
 
+log = logging.getLogger(__name__)
+
 
 def ingest_candles(fetches: DataFrame, store: CandleStore, folder: str) -> StreamJob:
     """Add the first closed version of every fetched bar to the store, however old the bar is."""
@@ -49,6 +53,7 @@ def live_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int
     def step(batch: DataFrame, last_seq: int) -> None:
         late_ticks = table.notes().get("late_ticks", 0) + priced_ticks(batch.where(late)).count()
         table.upsert(bar_parts(batch.where(~late), size_s), last_seq=last_seq, late_ticks=late_ticks)
+        log.info("Bars are up to date through seq %d; %d ticks have come too late so far.", last_seq, late_ticks)
 
     handle = in_arrival_order(table, step)
     return StreamJob(ticks, handle, lambda: finish_bars(table.read()), folder, counters=table.notes)
@@ -100,7 +105,7 @@ def live_indicators(messages: DataFrame, folder: str, span: int = 20, rsi_span:
             .withColumn("is_new", F.col(ema).isNull())
             .drop("newest", POS)
         )
-        bars = materialize(indicators.add_indicators(accepted, *wanted, keys=series, order=["from_s"]))
+        bars = materialize(indicators.add_indicators(accepted, *wanted, keys=series, presorted=True))
         output.insert(bars.where("is_new"))
         newest = top_n(bars, series, [F.desc("from_s")], max(indicator.before for indicator in wanted), "place")
         tail = F.collect_list(F.struct("seq", "from_s", "close", ema)).alias("bars")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from wickwork.functions.strict_json import json_value, parse_json_column
 from wickwork.operators.joins import union_all
+from wickwork.session import materialize
 from wickwork.sources.keyed_tables import InsertOnlyTable
 from wickwork.sources.messages import ENVELOPE, PAYLOADS
 from wickwork.sources.tables import SCHEMAS
@@ -37,7 +38,7 @@ class FeedTables:
         """Store a batch of messages, each once. Unknown names are ignored; unreadable payloads are set aside."""
         known = messages.where(F.col("name").isin(*PAYLOADS)).distinct()
         # Sorted by name, each table gets few files, and its write skips the cached blocks of other names.
-        parsed = parse_json_column(known.sort("name", "seq"), "msg").persist()
+        parsed = parse_json_column(materialize(known.sort("name", "seq")), "msg").persist()
 
         def store(group: Row) -> None:
             if group.name is None:
