@@ -45,7 +45,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wickwork").setLevel(logging.INFO)
-    result = _run(spark or build_session(), options)
+    try:
+        result = _run(spark or build_session(), options)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"wickwork: {missing}") from missing
     if options.output:
         result.write.parquet(options.output)
     else:
