@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import as_column, floor_div, floor_to
 
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
@@ -31,6 +32,16 @@ def has_closed(start_s: Column | str, size_s: Column | str, clock: Column | str)
     return as_column(start_s) <= F.unix_seconds(clock) - as_column(size_s)
 
 
+def seconds_later(ts: Column | str, seconds: Column | int) -> Column:
+    """A timestamp moved by whole seconds."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("bigint") * MICROS)
+
+
+def last_second_before(ts: Column | str) -> Column:
+    """The greatest whole epoch second that is strictly before a timestamp."""
+    return floor_div(F.unix_micros(ts) - 1, MICROS)
+
+
 def millis_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole milliseconds from one timestamp to another."""
     return floor_div(F.unix_micros(later) - F.unix_micros(earlier), 1_000)

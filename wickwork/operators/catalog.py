@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.numbers import finite, floor_div
+from wickwork.functions.numbers import finite
+from wickwork.functions.times import last_second_before
 from wickwork.operators.joins import lookup_table, merge_columns, union_all
 from wickwork.operators.ordering import last_per_key
 
@@ -71,7 +72,7 @@ def catalog_updates(catalog: DataFrame, listings: DataFrame) -> DataFrame:
 
 def in_session(schedule: Column | str, ts: Column) -> Column:
     """Whether ``ts`` lies strictly inside one of the sessions, which are given in epoch seconds."""
-    second_before = floor_div(F.unix_micros(ts) - 1, 1_000_000)
+    second_before = last_second_before(ts)
     inside = F.exists(schedule, lambda hours: (hours["open"] <= second_before) & (F.unix_seconds(ts) < hours["close"]))
     return F.coalesce(inside, F.lit(False))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import floor_div
-from wickwork.functions.times import DAY, period_start
+from wickwork.functions.times import DAY, MICROS, last_second_before, period_start, seconds_later
 from wickwork.operators.blocks import Blocks
 from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES
 from wickwork.operators.catalog import asset_ids
@@ -17,8 +17,6 @@ from wickwork.operators.ordering import rank_within, sort_rows, top_n
 # The most bars that one history request returns.
 PAGE_BARS = 1_000
 
-_MICROS = 1_000_000
-
 
 def bars_in_days(days: int) -> Column:
     """How many bars of ``size_s`` seconds make up ``days`` days; null unless the size is positive."""
@@ -92,14 +90,14 @@ def gaps(candles: DataFrame) -> DataFrame:
     """Every hole between two neighbouring bars, with the number of bars that would fit in it."""
     times = candles.where(F.col("size_s") > 0).select(*BAR_KEY).distinct()
     blocks = Blocks(sort_rows(times, SERIES, ["ts"]), after=1)
-    bar_micros = F.col("size_s").cast("bigint") * _MICROS
+    bar_micros = F.col("size_s").cast("bigint") * MICROS
     missing_micros = F.unix_micros("gap_end") - F.unix_micros("ts") - bar_micros
     return (
         blocks.compute([{"gap_end": F.lead("ts").over(blocks.window)}])
         .where(missing_micros > 0)
         .select(
             *SERIES,
-            F.timestamp_micros(F.unix_micros("ts") + bar_micros).alias("gap_start"),
+            seconds_later("ts", F.col("size_s")).alias("gap_start"),
             "gap_end",
             floor_div(missing_micros + bar_micros - 1, bar_micros).alias("n_missing"),
         )
@@ -118,8 +116,7 @@ def flag_session_gaps(holes: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("symbol", F.col("open").alias("at"))
         .agg(F.max("close").alias("close"))
     )
-    last_second_before_end = floor_div(F.unix_micros("gap_end") - 1, _MICROS)
-    timeline = holes.withColumn("at", last_second_before_end).unionByName(sessions, allowMissingColumns=True)
+    timeline = holes.withColumn("at", last_second_before("gap_end")).unionByName(sessions, allowMissingColumns=True)
     in_session = F.coalesce(F.col("close") > F.unix_seconds("gap_start"), F.lit(False))
     return (
         sort_rows(timeline, ["symbol"], ["at", F.asc_nulls_first("gap_end")])

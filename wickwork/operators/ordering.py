@@ -40,15 +40,16 @@ class SortedRows:
     def running(self, aggregate: Callable[[str], Column], **values: Column) -> DataFrame:
         """Add the running ``F.sum``, ``F.min`` or ``F.max`` of each value within its group. Rows stay sorted."""
         rows = self.sliced.withColumns(values)
-        # Only the last group of a slice can go on in the next: one carried row per slice.
-        slices_so_far = Window.partitionBy(*self.keys, _ENDS_SLICE).orderBy(_SLICE)
-        carried = (
-            rows.where(_ENDS_SLICE)
-            .groupBy(*self.keys, _ENDS_SLICE, (F.col(_SLICE) + 1).alias(_SLICE))
-            .agg(*(aggregate(name).alias(name) for name in values))
-            .withColumns({name: aggregate(name).over(slices_so_far) for name in values})
-        )
         if self.n_slices > 1:
+            # Only the last group of a slice can go on in the next. Its total leads that slice as a row
+            # without a position; the last slice's total goes to a spare partition.
+            slices_so_far = Window.partitionBy(*self.keys, _ENDS_SLICE).orderBy(_SLICE)
+            carried = (
+                rows.where(_ENDS_SLICE)
+                .groupBy(*self.keys, _ENDS_SLICE, (F.col(_SLICE) + 1).alias(_SLICE))
+                .agg(*(aggregate(name).alias(name) for name in values))
+                .withColumns({name: aggregate(name).over(slices_so_far) for name in values})
+            )
             rows = rows.unionByName(carried, allowMissingColumns=True)
         rows_so_far = Window.partitionBy(_SLICE, *self.keys).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
         return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.contract_ids import SPOT, spot_id_by_asset_id, spot_id_by_symbol
 from wickwork.functions.expiries import BINARY_SLOTS, TURBO_SLOTS, spot_expiry, strike_list_expiry
 from wickwork.functions.numbers import floor_div
-from wickwork.functions.times import MINUTE, millis_between
+from wickwork.functions.times import MINUTE, millis_between, seconds_later
 from wickwork.operators.catalog import asset_names, in_session, leverage_terms
 from wickwork.operators.joins import asof_join, lookup_table
 from wickwork.operators.quotes import quoted_contracts
@@ -27,7 +27,6 @@ PAYOUT_MAX_AGE_S = 300
 FALLBACK_LEVERAGE = 100
 LADDER_SLOTS = 16
 
-_MICROS = 1_000_000
 _CLOCK_DIGITS = 14
 
 
@@ -136,11 +135,10 @@ def with_outcomes(orders: DataFrame, replies: DataFrame, timeout_s: int = REPLY_
 
     Request ids repeat, so one reply may answer several orders.
     """
-    sent = F.unix_micros("ts")
-    matched = asof_join(orders, replies, REQUEST_KEY, sent, F.unix_micros("recv_ts"), forward=True)
+    matched = asof_join(orders, replies, REQUEST_KEY, F.unix_micros("ts"), F.unix_micros("recv_ts"), forward=True)
     reply = F.col("match")
     accepted = reply["order_id"].isNotNull()
-    in_time = F.unix_micros(reply["recv_ts"]) - sent <= timeout_s * _MICROS
+    in_time = reply["recv_ts"] <= seconds_later("ts", timeout_s)
     return matched.withColumn("match", F.when(in_time, reply)).select(
         *orders.columns,
         F.when(reply.isNull(), "timeout").when(accepted, "accepted").otherwise("rejected").alias("outcome"),
@@ -172,7 +170,7 @@ def schedule_status(orders: DataFrame, listings: DataFrame) -> DataFrame:
 
 def payout_at_order(orders: DataFrame, payouts: DataFrame, max_age_s: int = PAYOUT_MAX_AGE_S) -> DataFrame:
     """The payout that was current for each digital order; 0 if the last one was older than ``max_age_s``."""
-    fresh = F.unix_micros("ts") - F.unix_micros("match.recv_ts") <= max_age_s * _MICROS
+    fresh = F.col("ts") <= seconds_later("match.recv_ts", max_age_s)
     payouts = payouts.select("active_id", "seq", "recv_ts", "payout")
     return _known_when_sent(_of_product(orders, "digital"), payouts, "active_id").select(
         *("seq", "active_id", "ts"),
@@ -197,6 +195,6 @@ def bar_at_order(orders: DataFrame, bars: DataFrame, assets: DataFrame, size_s:
     """Each order with all columns of the newest bar of ``size_s`` that had closed when it was sent."""
     named = orders.join(asset_names(assets), "active_id", "left").select("seq", "ts", "symbol")
     series = bars.where(F.col("size_s") == size_s).drop("size_s").withColumnRenamed("ts", "bar_ts")
-    closing_time = F.unix_micros("bar_ts") + size_s * _MICROS
+    closing_time = F.unix_micros(seconds_later("bar_ts", size_s))
     matched = asof_join(named, series, ["symbol"], F.unix_micros("ts"), closing_time, tie="bar_ts")
     return matched.select("seq", "ts", "symbol", "match.*")

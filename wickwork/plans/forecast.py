@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.times import seconds_later
 from wickwork.models.network import LstmNetwork
 from wickwork.models.training import TrainParams
 from wickwork.operators.candles import SERIES
@@ -59,9 +60,9 @@ def forecast_latest(workspace: Workspace, data_version: str | None = None) -> Da
     min_windows = workspace.models.versions(prepared).notes().get("settings", {}).get("min_windows", 0)
     scaler = prepared.scaler.where(F.col("n_train") + F.col("n_test") >= min_windows)
     scored = model.score(newest_windows(workspace.snapshots.read(), prepared.params.length))
-    ahead_micros = F.col("size_s").cast("bigint") * prepared.params.horizon * 1_000_000
+    ahead = F.col("size_s").cast("bigint") * prepared.params.horizon
     return with_prices(scored.join(scaler, list(SERIES))).select(
         *(*SERIES, "end_ts"),
-        F.timestamp_micros(F.unix_micros("end_ts") + ahead_micros).alias("target_ts"),
+        seconds_later("end_ts", ahead).alias("target_ts"),
         *("last_close", "mean", "scale", "y_pred", "predicted_close"),
     )

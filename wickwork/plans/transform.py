@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.times import seconds_later
 from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES
 from wickwork.operators.indicators import (
     DERIVED,
@@ -62,9 +63,9 @@ def snapshots_as_of(workspace: Workspace, bars: DataFrame, versions: Sequence[st
     """
     features = materialize(add_indicators(bars, *FEATURE_INDICATORS, _NEXT_TS))
     for version in versions:
-        last_start = F.unix_micros(F.lit(version_time(version))) - F.col("size_s").cast("bigint") * 1_000_000
-        label = F.when(F.unix_micros("next_ts") <= last_start, F.col(LABEL))
-        known = features.where(F.unix_micros("ts") <= last_start).withColumn(LABEL, label)
+        last_start = seconds_later(F.lit(version_time(version)), -F.col("size_s").cast("bigint"))
+        label = F.when(F.col("next_ts") <= last_start, F.col(LABEL))
+        known = features.where(F.col("ts") <= last_start).withColumn(LABEL, label)
         workspace.snapshots.write(known.select(*bars.columns, *DERIVED), version)
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import MINUTE, epoch_time, has_closed, period_start
+from wickwork.functions.times import MINUTE, epoch_time, has_closed, period_start, seconds_later
 from wickwork.operators import indicators
 from wickwork.operators.bars import PART_SCHEMA, bar_parts, finish_bars, merge_parts, priced_ticks, single_tick_parts
 from wickwork.operators.candles import OHLCV, all_sizes_candles, closed_fetched, live_candles
@@ -48,7 +48,7 @@ def live_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int
     alone, whereas a watermark would make it depend on the batches and on the other symbols' clocks.
     """
     table = UpsertTable(ticks.sparkSession, f"{folder}/bars", PART_SCHEMA, ["symbol", "ts"], merge=merge_parts)
-    late = F.unix_micros("recv_ts") - F.unix_micros(period_start("ts", size_s)) > (size_s + grace_s) * 1_000_000
+    late = F.col("recv_ts") > seconds_later(period_start("ts", size_s), size_s + grace_s)
 
     def step(batch: DataFrame, last_seq: int) -> None:
         late_ticks = table.notes().get("late_ticks", 0) + priced_ticks(batch.where(late)).count()
