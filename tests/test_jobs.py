@@ -146,3 +146,10 @@ def test_the_command_line_runs_and_predicts(spark, tmp_path, capsys):
     (forecast,) = records(spark.read.parquet(output))
     assert forecast["target_ts"] == at(60 * 301)
     assert forecast["predicted_close"] == pytest.approx(closes[301], abs=1)
+
+
+def test_the_command_line_lists_queries_and_names_what_is_missing(spark, tmp_path, capsys):
+    cli.main(["list"])
+    assert "Five-minute bars from ticks." in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="'ticks' is missing"):
+        cli.main(["query", "ohlcv_bars", "--tables", str(tmp_path)], spark)

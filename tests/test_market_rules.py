@@ -26,9 +26,11 @@ def test_only_whole_json_and_rightly_typed_fields_count(spark):
         '{"id": 1.0, "message": "kept"}': {"id": None, "message": "kept"},
         '{"id": 1, "id": 2, "Message": "x"}': {"id": 2, "message": None},
         '{"id": 99999999999999999999}': {"id": None, "message": None},
+        json.dumps({"message": "\U0001f600 \\ud800"}): {"id": None, "message": "\U0001f600 \\ud800"},
         "null": {"id": None, "message": None},
     }
     broken = [None, "", '{"id": 1', '{"id": 1} x', '{"id": 1}]', '{"id": 1},2', "{'id': 1}", '{"id": NaN}']
+    broken.append(r'{"message": "\ud800"}')
     messages = frame(spark, "feed_messages", [{"name": "option", "msg": text} for text in [*readable, *broken]])
     assert values(payloads(messages, "option"), "payload", "seq") == list(readable.values())
 

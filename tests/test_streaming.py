@@ -155,3 +155,15 @@ def test_each_message_name_gets_a_typed_table(spark, tmp_path):
     columns = ("id", "status", "payload_status", F.typeof("position_id"), "position_id")
     assert tables.table("order").read().select(*columns).collect() == [(5, 2000, "filled", "bigint", None)]
     assert values(tables.quarantine.read(), "msg") == texts[1:]
+
+
+def test_no_payload_stops_the_job(spark, tmp_path):
+    # Made-up payloads that aim at the limits of the parser.
+    lone_surrogates = r'{"\ud800": 1, "\ud801": 2, "a": 3}'
+    extremes = [lone_surrogates, r'"\ud800\u0000"', "1e99999999999", "-0.0", "9" * 5000, "[" * 900 + "]" * 900]
+    texts = [f'{{"active_id": {value}, "at": {value}, "ask": {value}, "candles": {value}}}' for value in extremes]
+    texts += [f'{{"id": {value}, "win": {value}, "sum": {value}}}' for value in extremes] + ["[" * 100_000]
+    rows = [{"name": name, "msg": text} for name in ("candles-generated", "socket-option-closed") for text in texts]
+    tables = demux.FeedTables(spark, str(tmp_path))
+    tables.add(frame(spark, "feed_messages", rows))
+    assert [row["n_stored"] + row["n_quarantined"] for row in records(tables.summary())] == [len(texts)] * 2

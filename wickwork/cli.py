@@ -43,6 +43,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Its result is written to ``--output`` as Parquet, or else its first rows are shown."""
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wickwork").setLevel(logging.INFO)
     try:
@@ -96,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         "--csv": {"help": "a folder of raw candle files to read instead of the store"},
         "--version": {"help": "the version to read; the newest by default"},
         "--model": {"choices": ["linear", "lstm"], "default": "linear"},
-        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a name that `list` shows"},
     }
 
     def command(name: str, purpose: str, flags: Sequence[str], *kinds: type) -> argparse.ArgumentParser:
@@ -121,4 +125,5 @@ def _parser() -> argparse.ArgumentParser:
     command("run", "extract, transform, prepare and train", ["--root", "--tables", "--model"], WindowParams, *models)
     command("predict", "forecast each series' coming close", ["--root", "--version"])
     command("query", "run a ready-made query", ["name", "--tables"])
+    commands.add_parser("list", help="show what each ready-made query returns")
     return parser

@@ -28,7 +28,8 @@ def parse_json_column(rows: DataFrame, text: str) -> DataFrame:
     # The parser stops after the first value. In the list [text, hash of text], the hash comes
     # second only if the text is one whole value.
     seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.when(~_has_half_character(text), F.try_parse_json(sealed))
     # A generator keeps the optimizer from copying the parse into every later filter.
     return rows.withColumn(_PARSED, F.explode(F.array(parsed))).withColumn(
         "readable", F.try_variant_get(_PARSED, "$[1]", "bigint").eqNullSafe(seal)
@@ -40,6 +41,12 @@ def json_value(ddl: str) -> Column:
     return F.expr(_typed(_PARSED, "$[0]", T.DataType.fromDDL(ddl)))
 
 
+def _has_half_character(text: str) -> Column:
+    """Whether an escape names half of a surrogate pair. That is not Unicode, and in a key it fails the task."""
+    without_whole_ones = F.regexp_replace(text, r"(?i)\\\\|\\ud[89ab]..\\ud[c-f]..", "")
+    return F.contains(text, F.lit("\\u")) & without_whole_ones.rlike(r"(?i)\\ud[89a-f]")
+
+
 def _typed(source: str, path: str, wanted: T.DataType, comment: str | None = None) -> str:
     def get(as_type: str) -> str:
         return f"try_variant_get({source}, '{path}', '{as_type}')"
@@ -64,5 +71,8 @@ def _typed(source: str, path: str, wanted: T.DataType, comment: str | None = Non
     if isinstance(wanted, T.DoubleType):
         # Only a finite number has JSON text that casts; strings and the infinities come back quoted.
         return f"try_cast(to_json({get('variant')}) AS double)"
+    if isinstance(wanted, T.StringType):
+        # Only a string casts to binary.
+        return f"string({get('binary')})"
     expected = "BIGINT" if isinstance(wanted, T.IntegralType) else wanted.simpleString().upper()
     return f"CASE WHEN schema_of_variant({get('variant')}) = '{expected}' THEN {get(wanted.simpleString())} END"

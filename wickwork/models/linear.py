@@ -28,6 +28,7 @@ from wickwork.sources import files
 
 # A variance below this share of its scale is rounding noise from constant or collinear inputs.
 _NEGLIGIBLE = 1e-12
+_EPOCHS_PER_PASS = 10
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,11 @@ class LinearFit:
     n_val: int
     epochs: list[Epoch] = field(default_factory=list)
 
+    @property
+    def epoch_time(self) -> float:
+        """How far an epoch descends: as far as its mini-batch steps would on average."""
+        return self.params.learning_rate * math.ceil(self.n_fit / self.params.batch_size)
+
     @property
     def best_epoch(self) -> int:
         """The earliest epoch, counted from 1, with the least validation loss."""
@@ -92,6 +98,12 @@ class LinearFit:
             return LinearForecaster(0.0, {})
         return _forecaster(self.epochs[self.best_epoch - 1].weights, SUMMARIES)
 
+    def extend(self, epochs: Sequence[Epoch]) -> None:
+        """Take further epochs, up to the one at which the run stops."""
+        for epoch in epochs:
+            if not self.finished:
+                self.epochs.append(epoch)
+
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per epoch that was run."""
         rows = [
@@ -138,10 +150,12 @@ class _Bound(NamedTuple):
 
 
 class _Measured(NamedTuple):
+    """A path of weights after a pass: the losses along it, and the bound at its end."""
+
     n_fit: int
     n_val: int
-    epochs: list[list[Epoch]]
-    bounds: list[_Bound]
+    epochs: list[Epoch]
+    bound: _Bound
 
 
 def score_each(sequences: Sequences, models: Sequence[LinearForecaster]) -> DataFrame:
@@ -153,26 +167,17 @@ def score_each(sequences: Sequences, models: Sequence[LinearForecaster]) -> Data
 
 
 def fit_with_early_stopping(sequences: Sequences, *runs: TrainParams) -> list[LinearFit]:
-    """Train one model per parameter set on windows with roles. Runs share their passes.
-
-    An epoch descends as far as its mini-batch steps would on average: the learning rate times the
-    number of batches.
-    """
+    """Train one model per parameter set on windows with roles. Runs share their passes."""
     examples = _examples(sequences.where(F.col("role") != "test"), SUMMARIES, F.col("role") == "fit")
-    start = _measure(examples, [_zero_weights(SUMMARIES)])
+    (start,) = _measure(examples, [_zero_weights(SUMMARIES)])
     fits = [LinearFit(params, start.n_fit, start.n_val) for params in runs]
-    going = [(fit, start.bounds[0]) for fit in fits if fit.n_fit]
+    epochs_ahead = np.arange(1, _EPOCHS_PER_PASS + 1)
+    going = [(fit, start.bound) for fit in fits if fit.n_fit]
     while going:
-        paths = []
-        for fit, bound in going:
-            per_epoch = fit.params.learning_rate * math.ceil(fit.n_fit / fit.params.batch_size)
-            paths.append(bound.descend(per_epoch * np.arange(1, fit.params.patience + 1)))
-        measured = _measure(examples, paths)
-        for (fit, _), epochs in zip(going, measured.epochs):
-            for epoch in epochs:
-                if not fit.finished:
-                    fit.epochs.append(epoch)
-        going = [(fit, bound) for (fit, _), bound in zip(going, measured.bounds) if not fit.finished]
+        paths = _measure(examples, [bound.descend(fit.epoch_time * epochs_ahead) for fit, bound in going])
+        for (fit, _), path in zip(going, paths):
+            fit.extend(path.epochs)
+        going = [(fit, path.bound) for (fit, _), path in zip(going, paths) if not fit.finished]
     return fits
 
 
@@ -181,11 +186,11 @@ def fit_to_convergence(sequences: Sequences, inputs: Sequence[str] = SUMMARIES,
     examples = _examples(sequences, inputs, F.lit(True))
     weights, previous_loss = _zero_weights(inputs), math.inf
     while True:
-        measured = _measure(examples, [weights])
-        loss = measured.epochs[0][0].train_loss
-        if not previous_loss - loss > tolerance * loss or not measured.n_fit:
+        (measured,) = _measure(examples, [weights])
+        loss = measured.epochs[0].train_loss
+        if not (measured.n_fit and previous_loss - loss > tolerance * loss):
             return HuberFit(_forecaster(weights[0], inputs), measured.n_fit, loss)
-        weights, previous_loss = measured.bounds[0].descend([math.inf]), loss
+        weights, previous_loss = measured.bound.descend([math.inf]), loss
 
 
 def _zero_weights(inputs: Sequence[str]) -> np.ndarray:
@@ -202,35 +207,40 @@ def _examples(sequences: Sequences, inputs: Sequence[str], fitted: Column) -> Da
     return materialize(summaries.select(F.concat(*inputs).alias("x"), "y", "fitted"))
 
 
-def _measure(examples: DataFrame, paths: list[np.ndarray]) -> _Measured:
-    """In one pass, the losses of all weights along each path, and the bound at each path's end."""
-    candidates, ends = np.concatenate(paths), np.cumsum([len(path) for path in paths])
-    width = candidates.shape[1]
-    sections = np.cumsum([2, len(candidates), len(candidates), *[width, width * width] * len(paths)])
+def _measure(examples: DataFrame, paths: list[np.ndarray]) -> list[_Measured]:
+    """Measure equally long paths of weights in one pass. Tasks add up their windows, and Spark their sums."""
+    steps, width = paths[0].shape
+    shapes = {"counts": 2, "train_loss": steps, "val_loss": steps, "gradient": width, "curvature": (width, width)}
+    layout = np.dtype([(name, np.float64, shape) for name, shape in shapes.items()])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(sections[-1])
+        per_path = np.zeros(len(paths), layout)
         for batch in filter(len, batches):
             x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"])])
-            fitted = batch["fitted"].to_numpy(zero_copy_only=False)
-            errors = x @ candidates.T - batch["y"].to_numpy()[:, None]
-            losses, x = huber_losses(errors), x[fitted]
-            parts = [[fitted.sum(), (~fitted).sum()], losses[fitted].sum(axis=0), losses[~fitted].sum(axis=0)]
-            for error in errors[fitted][:, ends - 1].T:
-                damped = x / np.sqrt(np.maximum(np.abs(error), 1))[:, None]
-                parts += [np.clip(error, -1, 1) @ x, (damped.T @ damped).ravel()]
-            sums += np.concatenate(parts)
-        yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
-
-    totals = examples.mapInArrow(partial_sums, "slot BIGINT, value DOUBLE").groupBy("slot").sum("value").toArrow()
-    sums = np.zeros(sections[-1])
-    sums[totals[0].to_numpy()] = totals[1].to_numpy()
-    (n_fit, n_val), train_losses, val_losses, *terms = np.split(sums, sections[:-1])
-    train_losses, *terms = (total / max(n_fit, 1) for total in (train_losses, *terms))
-    epochs = list(map(Epoch, candidates, train_losses.tolist(), (val_losses / max(n_val, 1)).tolist()))
-    return _Measured(
-        int(n_fit),
-        int(n_val),
-        [epochs[end - len(path) : end] for path, end in zip(paths, ends)],
-        [_Bound(path[-1], terms[2 * i], terms[2 * i + 1].reshape(width, width)) for i, path in enumerate(paths)],
-    )
+            y, fitted = batch["y"].to_numpy(), batch["fitted"].to_numpy(zero_copy_only=False)
+            for sums, path in zip(per_path, paths):
+                _add_windows(sums, x, x @ path.T - y[:, None], fitted)
+        flat = per_path.view(np.float64)
+        yield pa.record_batch({"slot": np.arange(len(flat)), "value": flat})
+
+    slots = examples.mapInArrow(partial_sums, "slot BIGINT, value DOUBLE").groupBy("slot").sum("value").toArrow()
+    totals = np.zeros(len(paths), layout)
+    totals.view(np.float64)[slots[0].to_numpy()] = slots[1].to_numpy()
+    return [_means(sums, path) for sums, path in zip(totals, paths)]
+
+
+def _add_windows(sums: np.void, x: np.ndarray, errors: np.ndarray, fitted: np.ndarray) -> None:
+    losses, last_error = huber_losses(errors), errors[fitted, -1]
+    damped = x[fitted] / np.sqrt(np.maximum(np.abs(last_error), 1))[:, None]
+    sums["counts"] += [fitted.sum(), (~fitted).sum()]
+    sums["train_loss"] += losses[fitted].sum(axis=0)
+    sums["val_loss"] += losses[~fitted].sum(axis=0)
+    sums["gradient"] += np.clip(last_error, -1, 1) @ x[fitted]
+    sums["curvature"] += damped.T @ damped
+
+
+def _means(sums: np.void, path: np.ndarray) -> _Measured:
+    n_fit, n_val = map(int, sums["counts"])
+    train_loss, gradient, curvature = (sums[name] / max(n_fit, 1) for name in ("train_loss", "gradient", "curvature"))
+    epochs = list(map(Epoch, path, train_loss.tolist(), (sums["val_loss"] / max(n_val, 1)).tolist()))
+    return _Measured(n_fit, n_val, epochs, _Bound(path[-1], gradient, curvature))

@@ -56,10 +56,9 @@ class _Shards:
     def of(cls, sequences: Sequences) -> _Shards:
         windows = sequences.windows.withColumn("strip", F.expr(f"end_pos div {STRIP_WINDOWS}"))
         strips = rank_within(windows.select(*SERIES, "strip").distinct(), SERIES, ["strip"], "strip_no")
-        counts = lookup_table(strips.groupBy(*SERIES).agg(F.ceil(F.count("*") / STRIPS_PER_SHARD).alias("n_shards")))
-        dealt = lookup_table(
-            strips.join(counts, list(SERIES)).selectExpr(*SERIES, "strip", "strip_no % n_shards AS shard")
-        )
+        counts = materialize(strips.groupBy(*SERIES).agg(F.ceil(F.count("*") / STRIPS_PER_SHARD).alias("n_shards")))
+        strips = strips.join(lookup_table(counts), list(SERIES))
+        dealt = lookup_table(strips.selectExpr(*SERIES, "strip", "strip_no % n_shards AS shard"))
         rows = sequences.rows.withColumn("strip", blocks_needing("pos", STRIP_WINDOWS, sequences.length - 1))
         return cls(
             materialize(windows.join(dealt, [*SERIES, "strip"]).drop("strip")),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wickwork.operators.ordering import last_per_key
 from wickwork.sources.keyed_tables import UpsertTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -20,6 +23,7 @@ class StreamJob:
 
     The checkpoint and the tables all live in ``folder``; a job made with the same folder resumes.
     Every ``handle`` is idempotent, so a batch that is delivered again after a stop does no harm.
+    ``counters`` returns the running totals of a job that keeps any.
     """
 
     source: DataFrame
@@ -27,7 +31,7 @@ class StreamJob:
     read: Callable[[], DataFrame]
     folder: str
     output_mode: str = "append"
-    counters: Callable[[], dict[str, Any]] = field(default=dict)
+    counters: Callable[[], dict[str, Any]] = dict
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the job. Takes the arguments of ``DataStreamWriter.trigger``."""
@@ -59,12 +63,15 @@ def in_arrival_order(state: UpsertTable, step: Callable[[DataFrame, int], None])
 
     def handle(batch: DataFrame) -> None:
         seen = state.notes().get("last_seq")
-        fresh = (batch if seen is None else batch.where(F.col("seq") > seen)).persist()
+        is_new = F.lit(True) if seen is None else F.col("seq") > seen
+        batch.persist()
         try:
-            last_seq = fresh.agg(F.max("seq")).collect()[0][0]
+            last_seq, n_old = batch.agg(F.max(F.when(is_new, F.col("seq"))), F.count_if(~is_new)).collect()[0]
+            if n_old:
+                log.warning("Skipping %d rows up to seq %d, which are repeated or out of order.", n_old, seen)
             if last_seq is not None:
-                step(fresh, last_seq)
+                step(batch.where(is_new), last_seq)
         finally:
-            fresh.unpersist()
+            batch.unpersist()
 
     return handle
