@@ -1,6 +1,7 @@
 """The recurrent network that a task evaluates on one mini-batch: two LSTM layers and two dense layers.
 
-Arrays are laid out as (time, units, windows), so that each gate is one contiguous slab.
+Arrays are laid out as (time, units, windows), so that each gate is one contiguous slab. Every layer
+is a single matrix whose last column is its bias.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import numpy as np
 from wickwork.operators.sequences import FEATURES
 
 # The relative strength is the one input that stays in 0 to 100, where it would saturate the gates.
-INPUT_UNITS = np.array([0.01 if name == "rsi_14" else 1.0 for name in FEATURES])
+_INPUT_UNITS = np.array([[0.01 if name == "rsi_14" else 1] for name in FEATURES], np.float32)
 
 
 @dataclass(frozen=True)
@@ -26,95 +27,108 @@ class LstmNetwork:
     seed: int = 0
 
     def _shapes(self) -> list[tuple[int, int]]:
-        shapes = []
-        for inputs, units in ((len(INPUT_UNITS), self.units_1), (self.units_1, self.units_2)):
-            shapes += [(4 * units, inputs), (4 * units, units), (4 * units, 1)]
-        return [*shapes, (self.dense_units, self.units_2), (self.dense_units, 1), (1, self.dense_units), (1, 1)]
-
-    def _layers(self, weights: np.ndarray) -> list[list[np.ndarray]]:
-        """Views of ``weights``: each layer's matrices, its bias last."""
-        shapes = self._shapes()
-        pieces = np.split(weights, np.cumsum([rows * columns for rows, columns in shapes])[:-1])
-        parts = [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
-        return [parts[:3], parts[3:6], parts[6:8], parts[8:]]
+        return [
+            (4 * self.units_1, len(FEATURES) + self.units_1 + 1),
+            (4 * self.units_2, self.units_1 + self.units_2 + 1),
+            (self.dense_units, self.units_2 + 1),
+            (1, self.dense_units + 1),
+        ]
+
+    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Each layer's matrix, as a view of ``weights``."""
+        pieces = np.split(weights, np.prod(self._shapes(), axis=1).cumsum()[:-1])
+        return [piece.reshape(shape) for piece, shape in zip(pieces, self._shapes())]
 
     def initial_weights(self) -> np.ndarray:
         """Glorot-uniform matrices and open forget gates; the same in every task."""
         random = np.random.default_rng(self.seed)
-        weights = np.zeros(sum(rows * columns for rows, columns in self._shapes()), np.float32)
-        layers = self._layers(weights)
-        for matrix in (matrix for layer in layers for matrix in layer[:-1]):
-            matrix[:] = random.uniform(-1, 1, matrix.shape) * np.sqrt(6 / sum(matrix.shape))
-        for *_, bias in layers[:2]:
-            bias.reshape(4, -1)[1] = 1
-        return weights
+        layers = [random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape)) for shape in self._shapes()]
+        for layer in layers:
+            layer[:, -1] = 0
+        for layer, units in zip(layers, (self.units_1, self.units_2)):
+            layer[units : 2 * units, -1] = 1
+        return np.concatenate(layers, axis=None, dtype=np.float32)
 
     def predict(self, weights: np.ndarray, matrices: np.ndarray) -> np.ndarray:
         """The output for each matrix."""
-        first, second, (dense, dense_bias), (head, head_bias) = self._layers(weights)
-        last_state = _Recurrence(_Recurrence(_inputs(matrices), *first).outputs, *second).outputs[-1]
-        return (head @ np.maximum(dense @ last_state + dense_bias, 0) + head_bias)[0]
+        first, second, dense, head = self._layers(weights)
+        last_state = _Recurrence(_Recurrence(_inputs(matrices), first).outputs, second).outputs[-1]
+        return (head @ _with_ones(np.maximum(dense @ _with_ones(last_state), 0)))[0]
 
     def gradient(
         self, weights: np.ndarray, matrices: np.ndarray, labels: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
         """The gradient of the batch's mean Huber loss, with dropout after each LSTM layer."""
-        first, second, (dense, dense_bias), (head, head_bias) = self._layers(weights)
+        first, second, dense, head = self._layers(weights)
 
         def dropout_mask(like: np.ndarray) -> np.ndarray:
             return (random.random(like.shape, np.float32) >= self.dropout) / like.dtype.type(1 - self.dropout)
 
-        lower = _Recurrence(_inputs(matrices), *first)
+        lower = _Recurrence(_inputs(matrices), first)
         lower_mask = dropout_mask(lower.outputs)
-        upper = _Recurrence(lower.outputs * lower_mask, *second)
+        upper = _Recurrence(lower.outputs * lower_mask, second)
         upper_mask = dropout_mask(upper.outputs[-1])
-        last_state = upper.outputs[-1] * upper_mask
-        hidden = np.maximum(dense @ last_state + dense_bias, 0)
+        last_state = _with_ones(upper.outputs[-1] * upper_mask)
+        hidden = _with_ones(np.maximum(dense @ last_state, 0))
 
-        d_output = np.clip(head @ hidden + head_bias - labels, -1, 1) / len(labels)
-        d_hidden = (head.T @ d_output) * (hidden > 0)
+        d_output = np.clip(head @ hidden - labels, -1, 1) / len(labels)
+        d_hidden = ((head.T @ d_output) * (hidden > 0))[:-1]
         d_upper = np.zeros_like(upper.outputs)
-        d_upper[-1] = (dense.T @ d_hidden) * upper_mask
-        d_gates, upper_gradients = upper.backward(d_upper)
-        _, lower_gradients = lower.backward((second[0].T @ d_gates) * lower_mask)
-        dense_gradients = [d_hidden @ last_state.T, d_hidden.sum(axis=1), d_output @ hidden.T, d_output.sum(axis=1)]
-        return np.concatenate([part.ravel() for part in (*lower_gradients, *upper_gradients, *dense_gradients)])
+        d_upper[-1] = (dense.T @ d_hidden)[:-1] * upper_mask
+        d_lower = np.empty_like(lower_mask)
+        d_second = upper.backward(d_upper, d_inputs=d_lower)
+        d_first = lower.backward(d_lower * lower_mask)
+        return np.concatenate([d_first, d_second, d_hidden @ last_state.T, d_output @ hidden.T], axis=None)
 
 
 def _inputs(matrices: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrices.transpose(1, 2, 0)) * INPUT_UNITS.astype(matrices.dtype)[:, None]
+    return matrices.transpose(1, 2, 0) * _INPUT_UNITS
+
+
+def _with_ones(values: np.ndarray) -> np.ndarray:
+    return np.vstack([values, np.ones_like(values[:1])])
 
 
 class _Recurrence:
     """One LSTM layer run over a batch. Gates are in the order input, forget, output, candidate."""
 
-    def __init__(self, inputs: np.ndarray, kernel: np.ndarray, recurrent: np.ndarray, bias: np.ndarray):
-        steps, units, windows = len(inputs), recurrent.shape[1], inputs.shape[2]
-        self.inputs, self.recurrent = inputs, recurrent
-        self.gates = (kernel @ inputs + bias).reshape(steps, 4, units, windows)
-        self.states, self.cells = np.zeros((2, steps + 1, units, windows), inputs.dtype)
+    def __init__(self, inputs: np.ndarray, layer: np.ndarray):
+        (steps, self.width, windows), units = inputs.shape, len(layer) // 4
+        self.layer = layer
+        # What the layer sees at each step: the input, its own previous output, and 1 for the bias.
+        self.seen = np.empty((steps + 1, layer.shape[1], windows), inputs.dtype)
+        self.seen[:-1, : self.width], self.seen[0, self.width :], self.seen[:, -1] = inputs, 0, 1
+        self.outputs = self.seen[1:, self.width : -1]
+        self.gates = np.empty((steps, 4, units, windows), inputs.dtype)
+        self.cells, self.squashed = np.zeros((2, steps + 1, units, windows), inputs.dtype)
+
+        # sigmoid(z) = (1 + tanh(z / 2)) / 2, so one tanh serves all four gates.
+        halved = np.vstack([layer[: 3 * units] / 2, layer[3 * units :]])
         for step, gates in enumerate(self.gates):
-            gates += (recurrent @ self.states[step]).reshape(gates.shape)
-            gates[:3] = 0.5 + 0.5 * np.tanh(0.5 * gates[:3])
-            gates[3] = np.tanh(gates[3])
-            self.cells[step + 1] = gates[1] * self.cells[step] + gates[0] * gates[3]
-            self.states[step + 1] = gates[2] * np.tanh(self.cells[step + 1])
-        self.outputs = self.states[1:]
-
-    def backward(self, d_outputs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Backpropagate through time: the gradient at the gates' inputs, and those of the layer's weights."""
-        d_gates = np.empty_like(self.gates)
-        flat = d_gates.reshape(len(d_gates), -1, d_gates.shape[3])
+            np.tanh((halved @ self.seen[step]).reshape(gates.shape), out=gates)
+            gates[:3] += 1
+            gates[:3] *= 0.5
+            np.add(gates[1] * self.cells[step], gates[0] * gates[3], out=self.cells[step + 1])
+            np.multiply(gates[2], np.tanh(self.cells[step + 1], out=self.squashed[step]), out=self.outputs[step])
+
+    def backward(self, d_outputs: np.ndarray, d_inputs: np.ndarray | None = None) -> np.ndarray:
+        """Backpropagate through time. Returns the layer's gradient, and fills ``d_inputs`` if given."""
+        d_layer, d_gates = np.zeros_like(self.layer), np.empty_like(self.gates[0])
+        d_flat = d_gates.reshape(len(d_layer), -1)
+        to_input, to_state = np.split(self.layer.T[:-1].copy(), [self.width])
         d_state = d_cell = 0
-        for step in reversed(range(len(d_gates))):
-            admit, keep, emit, candidate = self.gates[step]
-            squashed = np.tanh(self.cells[step + 1])
+        for step in reversed(range(len(self.gates))):
+            admit, keep, emit, candidate = gates = self.gates[step]
+            squashed = self.squashed[step]
             d_state = d_state + d_outputs[step]
             d_cell = d_cell + d_state * emit * (1 - squashed * squashed)
-            d_gates[step, 0] = d_cell * candidate * admit * (1 - admit)
-            d_gates[step, 1] = d_cell * self.cells[step] * keep * (1 - keep)
-            d_gates[step, 2] = d_state * squashed * emit * (1 - emit)
-            d_gates[step, 3] = d_cell * admit * (1 - candidate * candidate)
-            d_state, d_cell = self.recurrent.T @ flat[step], d_cell * keep
-        sources = (self.inputs, self.states[:-1])
-        return flat, [*((flat @ source.transpose(0, 2, 1)).sum(axis=0) for source in sources), flat.sum(axis=(0, 2))]
+            np.multiply(d_cell, candidate, out=d_gates[0])
+            np.multiply(d_cell, self.cells[step], out=d_gates[1])
+            np.multiply(d_state, squashed, out=d_gates[2])
+            np.multiply(d_cell * admit, 1 - candidate * candidate, out=d_gates[3])
+            d_gates[:3] *= gates[:3] * (1 - gates[:3])
+            d_layer += d_flat @ self.seen[step].T
+            if d_inputs is not None:
+                np.matmul(to_input, d_flat, out=d_inputs[step])
+            d_state, d_cell = to_state @ d_flat, d_cell * keep
+        return d_layer
