@@ -38,6 +38,7 @@ STRIP_WINDOWS = 128
 STRIPS_PER_SHARD = 8
 
 _SHARD_KEY = (*SERIES, "shard")
+_MIXING_GROUPS = 256
 
 # Adam's decay rates and its guard against dividing by zero.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
@@ -45,27 +46,25 @@ _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 
 @dataclass(frozen=True)
 class _Shards:
-    """Windows and the rows that they need, both labelled with their ``shard``."""
+    """The ``keys`` of all shards, and the windows and rows that belong to each."""
 
+    keys: DataFrame
     windows: DataFrame
     rows: DataFrame
-    counts: DataFrame
     length: int
 
     @classmethod
     def of(cls, sequences: Sequences) -> _Shards:
         windows = sequences.windows.withColumn("strip", F.expr(f"end_pos div {STRIP_WINDOWS}"))
         strips = rank_within(windows.select(*SERIES, "strip").distinct(), SERIES, ["strip"], "strip_no")
-        counts = materialize(strips.groupBy(*SERIES).agg(F.ceil(F.count("*") / STRIPS_PER_SHARD).alias("n_shards")))
-        strips = strips.join(lookup_table(counts), list(SERIES))
-        dealt = lookup_table(strips.selectExpr(*SERIES, "strip", "strip_no % n_shards AS shard"))
-        rows = sequences.rows.withColumn("strip", blocks_needing("pos", STRIP_WINDOWS, sequences.length - 1))
-        return cls(
-            materialize(windows.join(dealt, [*SERIES, "strip"]).drop("strip")),
-            materialize(rows.join(dealt, [*SERIES, "strip"]).select(*_SHARD_KEY, "pos", "x")),
-            counts,
-            sequences.length,
+        counts = lookup_table(strips.groupBy(*SERIES).agg(F.ceil(F.count("*") / STRIPS_PER_SHARD).alias("n_shards")))
+        dealt = lookup_table(
+            strips.join(counts, list(SERIES)).selectExpr(*SERIES, "strip", "strip_no % n_shards AS shard")
         )
+        windows = materialize(windows.join(dealt, [*SERIES, "strip"]).drop("strip"))
+        rows = sequences.rows.withColumn("strip", blocks_needing("pos", STRIP_WINDOWS, sequences.length - 1))
+        rows = materialize(rows.join(dealt, [*SERIES, "strip"]).select(*_SHARD_KEY, "pos", "x"))
+        return cls(materialize(windows.select(*_SHARD_KEY).distinct()), windows, rows, sequences.length)
 
     def apply(
         self,
@@ -74,10 +73,8 @@ class _Shards:
         schema: T.StructType | str,
     ) -> DataFrame:
         """Run ``work`` on every shard of the series in ``models``, with that series' ``weights``."""
-        length = self.length
-        copies = models.join(self.counts, list(SERIES)).selectExpr(
-            *SERIES, "explode(sequence(0L, n_shards - 1)) AS shard", "weights"
-        )
+        length, lookup = self.length, lookup_table(models.select(*SERIES, "weights"))
+        copies = self.keys.join(lookup, list(SERIES))
 
         def run(windows_and_model: pa.Table, rows: pa.Table) -> pa.Table:
             is_model = windows_and_model["weights"].is_valid().to_numpy()
@@ -137,7 +134,8 @@ class RecurrentForecaster:
 def fit_recurrent(sequences: Sequences, network: LstmNetwork, params: TrainParams) -> RecurrentForecaster:
     """Train a network for every series of windows with roles. Each series stops on its own."""
     shards = _Shards.of(sequences.where(F.col("role") != "test"))
-    state = shards.counts.selectExpr(
+    series = shards.keys.select(*SERIES).distinct()
+    state = series.selectExpr(
         *SERIES,
         "cast(array() AS array<float>) AS weights",
         "cast(NULL AS array<float>) AS best_weights",
@@ -177,18 +175,20 @@ def _run_epoch(shards: _Shards, models: DataFrame, network: LstmNetwork, params:
             random = np.random.default_rng([network.seed, done, windows["shard"][0].as_py()])
             _adam_epoch(network, weights, batch, labels, random.permutation(fitted), params, random)
         sums = {"n_fit": [len(fitted)], "n_val": [len(held_out)], "val_sum": [huber_losses(errors).sum()]}
-        return pa.table({**{name: windows[name][:1] for name in SERIES}, **sums, "weights": as_arrow(weights[None])})
-
-    schema = "symbol STRING, size_s INT, n_fit BIGINT, n_val BIGINT, val_sum DOUBLE, weights ARRAY<FLOAT>"
-    mixed = Summarizer.mean(array_to_vector("weights"), F.col("n_fit").cast("double"))
-    return (
-        shards.apply(models, train, schema)
-        .groupBy(*SERIES)
-        .agg(
-            F.try_divide(F.sum("val_sum"), F.sum("n_val")).alias("val_loss"),
-            vector_to_array(mixed, "float32").alias("trained"),
-        )
-    )
+        weighted = as_arrow(weights[None].astype(np.float64) * len(fitted))
+        return pa.table({**{name: windows[name][:1] for name in SERIES}, **sums, "weighted": weighted})
+
+    def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("n_fit", "n_val", "val_sum"))
+        return rows.groupBy(*keys).agg(*counts, Summarizer.sum(F.col("weighted")).alias("weighted"))
+
+    schema = "symbol STRING, size_s INT, n_fit BIGINT, n_val BIGINT, val_sum DOUBLE, weighted ARRAY<DOUBLE>"
+    trained = shards.apply(models, train, schema).withColumn("weighted", array_to_vector("weighted"))
+    # Two steps keep the weights from all tasks of a long series from meeting in one.
+    partly = add_up(trained.withColumn("group", F.spark_partition_id() % _MIXING_GROUPS), *SERIES, "group")
+    mixed = F.transform(vector_to_array("weighted"), lambda total: (total / F.col("n_fit")).cast("float"))
+    val_loss = F.try_divide("val_sum", "n_val")
+    return add_up(partly, *SERIES).select(*SERIES, val_loss.alias("val_loss"), mixed.alias("trained"))
 
 
 def _adam_epoch(

@@ -19,8 +19,6 @@ BOARD_KINDS = (*OPTION_KINDS, "digital", "cfd", "forex", "crypto")
 CATALOG_SOURCES = ("seed", *OPTION_KINDS, "crypto", "forex", "cfd")
 CATALOG_SCHEMA = "symbol STRING, active_id BIGINT, source STRING, seq BIGINT"
 
-_ANCHOR_LENGTH = 8
-
 
 def asset_names(assets: DataFrame) -> DataFrame:
     """A lookup from ``active_id`` to ``symbol``. Of several names, the first in the catalog counts."""
@@ -113,21 +111,18 @@ def leverage_terms(assets: DataFrame, listings: DataFrame) -> DataFrame:
     """Per asset id, its ``symbol``, its ``default_leverage`` and its ``max_leverage``.
 
     The maximum is that of the last margin listing whose name contains the symbol. To find those
-    without trying every pair, a name offers all its short substrings and a symbol its first
-    characters; only equal ones are then checked in full.
+    without trying every pair, a name offers its substrings of each length that a symbol has.
     """
     names = asset_names(assets)
+    lengths = assets.agg(F.collect_set(F.length("symbol"))).collect()[0][0]
     margins = listings.where(F.col("kind") == "marginal-forex").select("name", "max_leverage", "seq")
-    substrings = F.expr(
-        f"""array_distinct(flatten(transform(
-            sequence(1, greatest(length(name), 1)),
-            start -> transform(sequence(0, {_ANCHOR_LENGTH}), size -> substr(name, start, size)))))"""
-    )
     maxima = (
         last_per_key(margins, ["name"])
-        .withColumn("anchor", F.explode(substrings))
-        .join(names.withColumn("anchor", F.substring("symbol", 1, _ANCHOR_LENGTH)), "anchor")
-        .where(F.contains("name", "symbol"))
+        .withColumn("size", F.explode(F.lit(lengths).cast("array<int>")))
+        .where("size <= length(name)")
+        .withColumn("start", F.expr("explode(sequence(1, length(name) - size + 1))"))
+        .withColumn("symbol", F.substr("name", "start", "size"))
+        .join(names, "symbol")
         .groupBy("active_id")
         .agg(F.max_by("max_leverage", "seq").alias("max_leverage"))
     )
