@@ -20,6 +20,7 @@ _TASK = "_task"
 BLOCK_ROWS = 4_096
 # How many summaries one group folds, at every level of `Blocks.states_before`.
 FAN_IN = 128
+_MIN_TASK_ROWS = 1_024
 
 
 def blocks_needing(position: str, size: int, before: int, after: int = 0) -> Column:
@@ -42,8 +43,9 @@ class Blocks:
 
     @cached_property
     def tasks(self) -> int:
-        """One task per slice of the source, or per core if that is more: windows cost more than sorting."""
-        return max(self.source.n_slices, self.source.sliced.sparkSession.sparkContext.defaultParallelism)
+        """One task per slice of the source, or more if there are cores and rows for them: windows are costly."""
+        cores = self.source.sliced.sparkSession.sparkContext.defaultParallelism
+        return max(self.source.n_slices, min(cores, 1 + math.ceil(self.source.count / _MIN_TASK_ROWS)))
 
     @property
     def size(self) -> int:

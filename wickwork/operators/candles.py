@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import finite
 from wickwork.functions.times import epoch_time, has_closed
-from wickwork.operators.ordering import first_per_key
+from wickwork.operators.joins import value_range
+from wickwork.operators.ordering import first_per_key, top_n, top_n_contenders
 from wickwork.sources.messages import payloads
 
 SERIES = ("symbol", "size_s")
@@ -37,6 +38,12 @@ def clean_bars(candles: DataFrame) -> DataFrame:
     return first_loaded(candles).drop("seq")
 
 
+def outermost_bars(candles: DataFrame, count: int, newest: bool = True) -> DataFrame:
+    """The ``count`` newest or oldest bars of each series of raw candle rows, with their ``place`` from 1."""
+    order = [F.desc("ts") if newest else F.asc("ts")]
+    return top_n(clean_bars(top_n_contenders(candles, SERIES, order, count)), SERIES, order, count, "place")
+
+
 def normalize_fetched(fetched: DataFrame) -> DataFrame:
     """Fetched rows under the store's column names, with a ``state``: no_time, unfinished or closed."""
     start = F.col("from_s")
@@ -55,19 +62,16 @@ def closed_fetched(fetched: DataFrame) -> DataFrame:
 
 def fetch_audit(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """Per series, how many fetched rows were unusable, unfinished, repeated, new, known or revised."""
-    closed = F.col("state") == "closed"
-    versions = (
-        normalize_fetched(fetched)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("state") == "no_time").alias("n_no_time"),
-            F.count_if(F.col("state") == "unfinished").alias("n_unfinished"),
-            F.count_if(closed).alias("n_closed"),
-            F.min_by(finite("close"), F.when(closed, F.col("seq"))).alias("close"),
-        )
+    rows, closed = normalize_fetched(fetched), F.col("state") == "closed"
+    versions = rows.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("state") == "no_time").alias("n_no_time"),
+        F.count_if(F.col("state") == "unfinished").alias("n_unfinished"),
+        F.count_if(closed).alias("n_closed"),
+        F.min_by(finite("close"), F.when(closed, F.col("seq"))).alias("close"),
     )
-    known = stored.select(*BAR_KEY, F.col("close").alias("stored_close"), F.lit(True).alias("stored"))
+    overlap = stored.where(F.col("ts").between(*value_range(rows.where(closed), "ts")))
+    known = overlap.select(*BAR_KEY, F.col("close").alias("stored_close"), F.lit(True).alias("stored"))
     usable, same = F.col("n_closed") > 0, F.col("close").eqNullSafe(F.col("stored_close"))
     return (
         versions.join(known, list(BAR_KEY), "left")

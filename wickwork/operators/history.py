@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wickwork.functions.numbers import floor_div
 from wickwork.functions.times import DAY, MICROS, last_second_before, period_start, seconds_later
 from wickwork.operators.blocks import Blocks
-from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES
+from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES, outermost_bars
 from wickwork.operators.catalog import asset_ids
-from wickwork.operators.ordering import rank_within, sort_rows, top_n
+from wickwork.operators.ordering import rank_within, sort_rows
 
 # The most bars that one history request returns.
 PAGE_BARS = 1_000
@@ -23,19 +23,19 @@ def bars_in_days(days: int) -> Column:
     return F.expr(f"CASE WHEN size_s > 0 THEN {days} * ({DAY} div size_s) END")
 
 
-def recent_bars(bars: DataFrame, assets: DataFrame, end: datetime, count: int = PAGE_BARS) -> DataFrame:
-    """The newest ``count`` bars up to ``end`` of every series whose symbol is in the catalog."""
-    newest = top_n(bars.where(F.col("ts") <= F.lit(end)), SERIES, [F.desc("ts")], count, "place")
+def recent_bars(candles: DataFrame, assets: DataFrame, end: datetime, count: int = PAGE_BARS) -> DataFrame:
+    """The newest ``count`` bars up to ``end`` of every raw series whose symbol is in the catalog."""
+    newest = outermost_bars(candles.where(F.col("ts") <= F.lit(end)), count)
     return newest.join(asset_ids(assets), "symbol").select(
         *BAR_KEY, "active_id", (F.col("place") - 1).alias("bars_back"), *OHLCV
     )
 
 
-def edge_bars(bars: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` oldest (head) and newest (tail) bars of every series, numbered from the edge."""
-    head = top_n(bars, SERIES, [F.asc("ts")], count, "pos").withColumn("edge", F.lit("head"))
-    tail = top_n(bars, SERIES, [F.desc("ts")], count, "pos").withColumn("edge", F.lit("tail"))
-    return head.unionByName(tail).select(*SERIES, "edge", "pos", "ts", *OHLCV)
+def edge_bars(candles: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` oldest (head) and newest (tail) bars of every raw series, numbered from the edge."""
+    head = outermost_bars(candles, count, newest=False).withColumn("edge", F.lit("head"))
+    tail = outermost_bars(candles, count).withColumn("edge", F.lit("tail"))
+    return head.unionByName(tail).select(*SERIES, "edge", F.col("place").alias("pos"), "ts", *OHLCV)
 
 
 def _backfill_end(clock: datetime) -> Column:

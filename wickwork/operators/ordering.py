@@ -116,6 +116,15 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n
     return best(heats.drop("_heat", name), *keys)
 
 
+def top_n_contenders(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """Drop, before any shuffle, rows that ``n`` distinct values of ``order`` beat within their own task."""
+    if n > _MAP_SIDE_LIMIT:
+        return rows
+    place = F.dense_rank().over(Window.partitionBy(*keys, "_task").orderBy(*order))
+    placed = rows.withColumn("_task", F.spark_partition_id()).withColumn("_place", place)
+    return placed.where(F.col("_place") <= n).drop("_task", "_place")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], by: Column | str = "seq") -> DataFrame:
     """The row of each key with the greatest ``by``, reduced on the map side before the shuffle."""
     return _one_per_key(rows, keys, F.max_by, by)

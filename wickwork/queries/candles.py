@@ -41,7 +41,7 @@ def candle_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def candle_history_scan(spark: SparkSession, folder: str, end: datetime = HISTORY_END) -> DataFrame:
     """The last 1000 bars up to ``end`` of every series in the catalog."""
-    return history.recent_bars(stored_bars(spark, folder), read_table(spark, folder, "assets"), end)
+    return history.recent_bars(*read_tables(spark, folder, "candles", "assets"), end)
 
 
 def candle_backfill(spark: SparkSession, folder: str, clock: datetime = BACKFILL_CLOCK, days: int = 30) -> DataFrame:
@@ -61,7 +61,7 @@ def series_coverage(spark: SparkSession, folder: str, end: datetime = COVERAGE_E
 
 def edge_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The first and the last five bars of every series."""
-    return history.edge_bars(stored_bars(spark, folder))
+    return history.edge_bars(read_table(spark, folder, "candles"))
 
 
 def session_gap_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import MICROS
-from wickwork.operators.candles import OHLCV, SERIES, clean_bars, live_candles
+from wickwork.operators.candles import OHLCV, SERIES, live_candles, outermost_bars
 from wickwork.operators.catalog import asset_names
 from wickwork.operators.joins import lookup_table, union_all
 from wickwork.operators.ordering import top_n
@@ -94,8 +94,7 @@ def candle_buffers(
 
 def _seed(history: DataFrame, starting: DataFrame, capacity: int) -> DataFrame:
     begun = history.join(starting, list(SERIES)).where(F.col("ts") <= F.col("first_recv_ts"))
-    newest = top_n(clean_bars(begun), SERIES, [F.desc("ts")], capacity, "place").drop("place")
-    return _as_buffered(newest, F.unix_micros("ts") / MICROS, "stored")
+    return _as_buffered(outermost_bars(begun, capacity).drop("place"), F.unix_micros("ts") / MICROS, "stored")
 
 
 def _as_buffered(bars: DataFrame, start_s: Column, origin: str) -> DataFrame:
