@@ -30,8 +30,8 @@ CONTRACTS = (
         for side in "CP"
         for strike in ("SPT", "15")
     ),
-    *("doXPT/US:D202506271600PT1MC000123", "doÜnï 100202506271600PT15MPSPT", "doHOT202502301600PT5MCSPT"),
-    *("doHOT202506272460PT5MCSPT", "do202506271600PT5MCSPT", "doHOT202506271600PT5MCSPT\n", "doHOTspt", ""),
+    "doXPT/US:D202506271600PT1MC000123", "doÜnï 100202506271600PT15MPSPT", "doHOT202502301600PT5MCSPT",
+    "doHOT202506272460PT5MCSPT", "do202506271600PT5MCSPT", "doHOT202506271600PT5MCSPT\n", "doHOTspt", "",
 )
 
 

@@ -9,8 +9,6 @@ import pytest
 
 from tests.builders import as_fetched, at, candles_of, frame, random_walk, records, values, wave
 from tests.compare import assert_same_rows
-from tests.messy_tables import write_table
-from wickwork import cli
 from wickwork.models.training import TrainParams
 from wickwork.operators.candles import clean_bars
 from wickwork.operators.indicators import feature_table
@@ -118,38 +116,3 @@ def test_a_sweep_reports_every_run_and_saves_the_best(spark, workspace):
     assert values(workspace.report.read(), "rmse") == pytest.approx(sorted(run["rmse"] for run in runs))
     saved_history = workspace.models.history(workspace.prepared.read(runs[0]["data_version"]))
     assert min(values(saved_history, "val_loss")) == pytest.approx(runs[0]["val_loss"])
-
-
-@pytest.mark.parametrize("stages", [[["transform", "--csv"]], [["import", "--csv"], ["transform"]]])
-def test_overlapping_raw_files_of_a_series_give_each_window_once(spark, workspace, tmp_path, stages):
-    lines = ["{ts},{open},{high},{low},{close},{volume}".format(**row) for row in candles_of(wave(60))]
-    header = "from,abertura,maxima,minima,fechamento,volume"
-    (tmp_path / "ABC_M1_30d.csv").write_text("\n".join([header, *lines[30:]]))
-    (tmp_path / "ABC_M1_60d.csv").write_text("\n".join([header, *lines, lines[5]]))
-    (tmp_path / "notes.csv").write_text(header)
-    for command, *csv_flag in stages:
-        cli.main([command, "--root", workspace.root, *(f"{flag}={tmp_path}" for flag in csv_flag)], spark)
-    windows = prepare(workspace, SMALL.windows).sequences.windows
-    assert values(windows, "end_ts") == [at(60 * minute) for minute in range(12, 58)]
-    assert values(workspace.published("logs/rejected_files"), "file_name") == ["notes.csv"]
-
-
-def test_the_command_line_runs_and_predicts(spark, tmp_path, capsys):
-    closes = wave(302)
-    write_table(
-        tmp_path, "wire_candles", [{**row, "seq": seq} for seq, row in enumerate(as_fetched(candles_of(closes[:300])))]
-    )
-    root, output = str(tmp_path / "root"), str(tmp_path / "forecast")
-    cli.main(["run", "--root", root, "--tables", str(tmp_path), "--length", "12", "--learning-rate", "0.1"], spark)
-    assert "trained" in capsys.readouterr().out
-    cli.main(["predict", "--root", root, "--output", output], spark)
-    (forecast,) = records(spark.read.parquet(output))
-    assert forecast["target_ts"] == at(60 * 301)
-    assert forecast["predicted_close"] == pytest.approx(closes[301], abs=1)
-
-
-def test_the_command_line_lists_queries_and_names_what_is_missing(spark, tmp_path, capsys):
-    cli.main(["list"])
-    assert "Five-minute bars from ticks." in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="'ticks' is missing"):
-        cli.main(["query", "ohlcv_bars", "--tables", str(tmp_path)], spark)

@@ -100,8 +100,8 @@ def test_alerts_in_a_flat_market_are_not_paired_with_all_bars(spark):
     minute = "timestamp_seconds(id * 60)"
     bars = spark.range(100_000).selectExpr("'A' AS symbol", f"{minute} AS bar_ts", "1D AS low", "9D AS high")
     watching = spark.range(100_000).selectExpr(
-        *("id AS alert_id", "'A' AS symbol", "double(1 + id % 9) AS value", "2L AS activations"),
-        *(f"{minute} AS created_ts", "timestamp(NULL) AS deleted_ts"),
+        "id AS alert_id", "'A' AS symbol", "double(1 + id % 9) AS value", "2L AS activations",
+        f"{minute} AS created_ts", "timestamp(NULL) AS deleted_ts",
     )
     delays = alerts.alert_hits(watching, bars).selectExpr("hit_no", "unix_seconds(bar_ts) - alert_id * 60 AS delay")
     assert sorted(delays.groupBy("hit_no", "delay").count().collect()) == [(1, 0, 100_000), (2, 60, 99_999)]

@@ -1,12 +1,13 @@
-"""The command line: run a forecasting stage, the whole run, or a ready-made query."""
+"""Run a batch job, a streaming job or a ready-made query."""
 
 from __future__ import annotations
 
-import argparse
 import dataclasses
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +15,50 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.models.network import LstmNetwork
 from wickwork.models.training import TrainParams
 from wickwork.operators.sequences import WindowParams
-from wickwork.plans.extract import extract, import_candles, import_files
-from wickwork.plans.forecast import ForecastParams, forecast_latest, run_forecast
-from wickwork.plans.prepare import prepare
-from wickwork.plans.train import train
-from wickwork.plans.transform import transform_files, transform_store
+from wickwork.plans import extract, forecast, prepare, train, transform
 from wickwork.plans.workspace import Workspace
 from wickwork.queries import candles, features, forecasts, markets, sequences, streams, trades
 from wickwork.session import build_session
 from wickwork.sources.candle_csv import read_csv_lines
-from wickwork.sources.tables import read_table
+from wickwork.sources.tables import read_table, read_tables, stream_table
+from wickwork.streaming import buffers, demux, feeds, orders
+from wickwork.streaming import candles as live
 
 Params = TypeVar("Params")
 
+# Each streaming job, with the tables that it streams and those that it reads whole.
+_STREAM_INPUTS = {
+    demux.demultiplex: (["feed_messages"], []),
+    live.live_bars: (["ticks"], []),
+    live.closed_bars: (["ticks"], []),
+    live.live_indicators: (["feed_messages"], []),
+    live.latest_candles: (["feed_messages"], ["assets"]),
+    live.unpack_all_sizes: (["feed_messages"], ["assets"]),
+    buffers.candle_buffers: (["feed_messages"], ["assets"]),
+    feeds.latest_values: (["feed_messages"], []),
+    feeds.quote_books: (["option_quotes"], []),
+    feeds.commission_history: (["feed_messages"], ["assets"]),
+    feeds.deal_feed: (["feed_messages"], ["assets"]),
+    orders.order_states: (["feed_messages", "position_events"], []),
+    orders.order_failures: (["order_requests", "feed_messages"], []),
+}
+STREAM_JOBS = {job.__name__: job for job in _STREAM_INPUTS}
+
+_FLAGS = {
+    "name": {"help": "a query that `list` shows"},
+    "job": {"choices": list(STREAM_JOBS)},
+    "--root": {"required": True, "help": "the workspace folder"},
+    "--tables": {"required": True, "help": "the folder of the input tables"},
+    "--csv": {"required": True, "help": "a folder of raw candle files"},
+    "--version": {"help": "the version to read; the newest by default"},
+    "--model": {"choices": ["linear", "lstm"], "default": "linear"},
+    "--days": {"type": int, "default": 30, "help": "how many days' worth of bars to load"},
+    "--lengths": {"type": int, "nargs": "+", "required": True, "help": "the window lengths to try"},
+    "--learning-rates": {"type": float, "nargs": "+", "required": True, "help": "the learning rates to try"},
+    "--every": {"help": "keep running, with a batch this often, such as '10 seconds'; else catch up and stop"},
+    "--output": {"help": "a new folder for the result as Parquet; else its first rows are shown"},
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries by their function's name."""
@@ -40,8 +72,109 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _import(spark: SparkSession, options: Namespace) -> DataFrame:
+    """take the candles table into the store"""
+    workspace = Workspace(spark, options.root)
+    extract.import_candles(workspace, read_table(spark, options.tables, "candles"))
+    return workspace.candles.extents()
+
+
+def _import_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """take raw candle files into the store"""
+    workspace = Workspace(spark, options.root)
+    extract.import_files(workspace, read_csv_lines(spark, options.csv))
+    return workspace.candles.extents()
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
+    """load the newest bars of the candles table into the store"""
+    archive = read_table(spark, options.tables, "candles")
+    return extract.backfill(Workspace(spark, options.root), archive, datetime.now(UTC), options.days).pages
+
+
+def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
+    """merge fetched bars into the store"""
+    return extract.extract(Workspace(spark, options.root), read_table(spark, options.tables, "wire_candles")).series
+
+
+def _transform(spark: SparkSession, options: Namespace) -> DataFrame:
+    """write a feature snapshot of the store"""
+    workspace = Workspace(spark, options.root)
+    return workspace.snapshots.read(transform.transform_store(workspace))
+
+
+def _transform_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """write a feature snapshot of raw candle files"""
+    workspace = Workspace(spark, options.root)
+    return workspace.snapshots.read(transform.transform_files(workspace, read_csv_lines(spark, options.csv)))
+
+
+def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """turn a snapshot into training windows"""
+    return prepare.prepare(Workspace(spark, options.root), _chosen(WindowParams, options), options.version).scaler
+
+
+def _train(spark: SparkSession, options: Namespace) -> DataFrame:
+    """train, save and report a forecaster"""
+    workspace = Workspace(spark, options.root)
+    return train.train(workspace, _chosen(TrainParams, options), _network(options), options.version)
+
+
+def _sweep(spark: SparkSession, options: Namespace) -> DataFrame:
+    """try window lengths and learning rates, and save the best model"""
+    return train.sweep(Workspace(spark, options.root), options.lengths, options.learning_rates)
+
+
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """extract, transform, prepare and train, skipping what is up to date"""
+    params = forecast.ForecastParams(_chosen(WindowParams, options), _chosen(TrainParams, options), _network(options))
+    return forecast.run_forecast(options.root, read_table(spark, options.tables, "wire_candles"), params)
+
+
+def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
+    """forecast each series' coming close"""
+    return forecast.forecast_latest(Workspace(spark, options.root), options.version)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """run or resume a streaming job"""
+    make = STREAM_JOBS[options.job]
+    streamed, whole = _STREAM_INPUTS[make]
+    sources = [stream_table(spark, options.tables, name) for name in streamed]
+    job = make(*sources, *read_tables(spark, options.tables, *whole), f"{options.root}/streams/{options.job}")
+    if not options.every:
+        return job.catch_up()
+    job.start(processingTime=options.every).awaitTermination()
+    return job.read()
+
+
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """run a ready-made query"""
+    if options.name not in named_queries():
+        raise SystemExit(f"wickwork: There is no query {options.name!r}; `list` shows them all.")
+    return named_queries()[options.name](spark, options.tables)
+
+
+# Each command's function, its flags, and the parameter classes whose fields are flags as well.
+_COMMANDS = {
+    "import": (_import, ["--root", "--tables"], []),
+    "import-files": (_import_files, ["--root", "--csv"], []),
+    "backfill": (_backfill, ["--root", "--tables", "--days"], []),
+    "extract": (_extract, ["--root", "--tables"], []),
+    "transform": (_transform, ["--root"], []),
+    "transform-files": (_transform_files, ["--root", "--csv"], []),
+    "prepare": (_prepare, ["--root", "--version"], [WindowParams]),
+    "train": (_train, ["--root", "--version", "--model"], [TrainParams, LstmNetwork]),
+    "sweep": (_sweep, ["--root", "--lengths", "--learning-rates"], []),
+    "run": (_run, ["--root", "--tables", "--model"], [WindowParams, TrainParams, LstmNetwork]),
+    "predict": (_predict, ["--root", "--version"], []),
+    "stream": (_stream, ["job", "--root", "--tables", "--every"], []),
+    "query": (_query, ["name", "--tables"], []),
+}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Its result is written to ``--output`` as Parquet, or else its first rows are shown."""
+    """Run one command."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
@@ -50,7 +183,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wickwork").setLevel(logging.INFO)
     try:
-        result = _run(spark or build_session(), options)
+        result = options.action(spark or build_session(), options)
     except FileNotFoundError as missing:
         raise SystemExit(f"wickwork: {missing}") from missing
     if options.output:
@@ -59,71 +192,24 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(truncate=False)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.command == "query":
-        return named_queries()[options.name](spark, options.tables)
-    workspace = Workspace(spark, options.root)
-    if options.command == "import":
-        if options.csv:
-            import_files(workspace, read_csv_lines(spark, options.csv))
-        else:
-            import_candles(workspace, read_table(spark, options.tables, "candles"))
-        return workspace.candles.extents()
-    if options.command == "extract":
-        return extract(workspace, read_table(spark, options.tables, "wire_candles")).series
-    if options.command == "transform":
-        if options.csv:
-            return workspace.snapshots.read(transform_files(workspace, read_csv_lines(spark, options.csv)))
-        return workspace.snapshots.read(transform_store(workspace))
-    if options.command == "prepare":
-        return prepare(workspace, _chosen(WindowParams, options), options.version).scaler
-    if options.command == "predict":
-        return forecast_latest(workspace, options.version)
-
-    network = _chosen(LstmNetwork, options) if options.model == "lstm" else None
-    if options.command == "train":
-        return train(workspace, _chosen(TrainParams, options), network, options.version)
-    params = ForecastParams(_chosen(WindowParams, options), _chosen(TrainParams, options), network)
-    return run_forecast(options.root, read_table(spark, options.tables, "wire_candles"), params)
-
-
-def _chosen(kind: type[Params], options: argparse.Namespace) -> Params:
-    return kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wickwork", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wickwork", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    shared = {
-        "--root": {"required": True, "help": "the workspace folder"},
-        "--tables": {"required": True, "help": "the folder of the input tables"},
-        "--csv": {"help": "a folder of raw candle files to read instead of the store"},
-        "--version": {"help": "the version to read; the newest by default"},
-        "--model": {"choices": ["linear", "lstm"], "default": "linear"},
-        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a name that `list` shows"},
-    }
-
-    def command(name: str, purpose: str, flags: Sequence[str], *kinds: type) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=purpose)
-        subparser.add_argument("--output", help="a new folder for the result")
-        for flag in flags:
-            subparser.add_argument(flag, **shared[flag])
+    for name, (action, flags, kinds) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__)
+        command.set_defaults(action=action)
+        for flag in (*flags, "--output"):
+            command.add_argument(flag, **_FLAGS[flag])
         for field in (field for kind in kinds for field in dataclasses.fields(kind)):
             flag = "--" + field.name.replace("_", "-")
-            subparser.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
-        return subparser
-
-    models = (TrainParams, LstmNetwork)
-    importing = command("import", "take existing candles into the store", ["--root"])
-    source = importing.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="the folder of the candles table")
-    source.add_argument("--csv", help="a folder of raw candle files")
-    command("extract", "merge fetched bars into the store", ["--root", "--tables"])
-    command("transform", "write a feature snapshot", ["--root", "--csv"])
-    command("prepare", "turn a snapshot into training windows", ["--root", "--version"], WindowParams)
-    command("train", "train, save and report a forecaster", ["--root", "--version", "--model"], *models)
-    command("run", "extract, transform, prepare and train", ["--root", "--tables", "--model"], WindowParams, *models)
-    command("predict", "forecast each series' coming close", ["--root", "--version"])
-    command("query", "run a ready-made query", ["name", "--tables"])
+            command.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
     commands.add_parser("list", help="show what each ready-made query returns")
     return parser
+
+
+def _chosen(kind: type[Params], options: Namespace) -> Params:
+    return kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
+
+
+def _network(options: Namespace) -> LstmNetwork | None:
+    return _chosen(LstmNetwork, options) if options.model == "lstm" else None

@@ -77,7 +77,7 @@ def alert_hits(alerts: DataFrame, bars: DataFrame) -> DataFrame:
         .selectExpr("bar", "level", "shiftright(first - 1, level) + 1 AS lo", "shiftright(end, level) AS hi")
         .where("lo < hi")
         .selectExpr(
-            *("bar", "level", "bar.bar_ts AS at"),
+            "bar", "level", "bar.bar_ts AS at",
             "explode(array_compact(array(if(lo % 2 = 1, lo, NULL), if(hi % 2 = 1, hi - 1, NULL)))) AS cell",
         )
     )

@@ -32,8 +32,8 @@ def single_tick_parts(ticks: DataFrame) -> DataFrame:
     """Each priced tick as a part of its own, still at the tick's time."""
     tick = F.struct("ts", "seq", "price")
     return priced_ticks(ticks).select(
-        *("symbol", "ts", tick.alias("first"), tick.alias("last")),
-        *(F.col("price").alias("high"), F.col("price").alias("low")),
+        "symbol", "ts", tick.alias("first"), tick.alias("last"),
+        F.col("price").alias("high"), F.col("price").alias("low"),
         F.col("qty").alias("volume"),
         F.lit(1).alias("n_ticks"),
     )

@@ -95,9 +95,9 @@ def positional_candles(messages: DataFrame) -> DataFrame:
     )
     open_, close = F.col("entry.open"), F.col("entry.close")
     return lists.select("*", F.posexplode("data").alias("pos", "entry")).select(
-        *("seq", "pos", "active_id", "size_s"),
+        "seq", "pos", "active_id", "size_s",
         epoch_time("entry.from").alias("ts"),
-        *(open_, "entry.high", "entry.low", close),
+        open_, "entry.high", "entry.low", close,
         F.when(open_ < close, "green").when(open_ > close, "red").alias("colour"),
     )
 
@@ -105,7 +105,7 @@ def positional_candles(messages: DataFrame) -> DataFrame:
 def live_candles(messages: DataFrame) -> DataFrame:
     """The bar in each ``candle-generated`` message. Repeated messages are still repeated."""
     return payloads(messages, "candle-generated").select(
-        *("seq", "recv_ts", "payload.active_id"),
+        "seq", "recv_ts", "payload.active_id",
         F.col("payload.size").alias("size_s"),
         F.col("payload.from").alias("from_s"),
         epoch_time("payload.from").alias("ts"),
@@ -121,7 +121,7 @@ def all_sizes_candles(messages: DataFrame) -> DataFrame:
         .select("*", F.explode("candles").alias("size", "bar"))
         .where(F.col("size").rlike(r"\A[1-9][0-9]{0,8}\z"))
         .select(
-            *("seq", "active_id"),
+            "seq", "active_id",
             F.col("size").try_cast("int").alias("size_s"),
             epoch_time("bar.from").alias("ts"),
             "bar.open",
@@ -130,6 +130,6 @@ def all_sizes_candles(messages: DataFrame) -> DataFrame:
             F.col("value").alias("close"),
             "bar.volume",
             F.col("at").alias("at_ms"),
-            *("ask", "bid"),
+            "ask", "bid",
         )
     )

@@ -75,8 +75,8 @@ def live_deals(messages: DataFrame, names: DataFrame) -> DataFrame:
         .withColumns({"active_id": field_of_own_feed(0), "deal_type": field_of_own_feed(1)})
         .join(names, "active_id")
         .select(
-            *("seq", "name", "recv_ts", "active_id", "symbol", "deal_type"),
-            *("payload.user_id", "payload.direction", "payload.amount"),
+            "seq", "name", "recv_ts", "active_id", "symbol", "deal_type",
+            "payload.user_id", "payload.direction", "payload.amount",
         )
     )
 
@@ -109,7 +109,7 @@ def commission_changes(messages: DataFrame, clocks: DataFrame, names: DataFrame)
         .join(names, "active_id")
     )
     timed = asof_join(changes, clocks, ["feed_id"], F.col("seq"), F.col("seq")).select(
-        *("seq", "feed_id", "instrument_type", "symbol", "match.server_ms"),
+        "seq", "feed_id", "instrument_type", "symbol", "match.server_ms",
         F.col("value").try_cast("bigint").alias("commission"),
     )
     return last_per_key(timed, COMMISSION_KEY)

@@ -60,10 +60,10 @@ def backfill_pages(loaded: DataFrame, clock: datetime, days: int, page_bars: int
     newer_page_start = F.lag("first_ts").over(Window.partitionBy(*SERIES).orderBy("page_no"))
     still_wanted = bars_in_days(days) - F.col("page_no").cast("bigint") * page_bars
     return pages.select(
-        *(*SERIES, "page_no"),
+        *SERIES, "page_no",
         F.least(F.lit(page_bars), still_wanted).cast("int").alias("requested"),
         F.coalesce(F.unix_seconds(newer_page_start) - 1, F.unix_seconds(_backfill_end(clock))).alias("request_end_s"),
-        *("n_bars", "first_ts", "last_ts"),
+        "n_bars", "first_ts", "last_ts",
     )
 
 

@@ -31,8 +31,8 @@ AVERAGES = tuple(f"{kind}_{span}" for span in PRICE_SPANS for kind in ("sma", "e
 LEVELS = ("resistance", "support", "dist_resistance", "dist_support")
 LABEL = "next_close"
 DERIVED = (
-    *("buy_pressure", "sell_pressure", *AVERAGES, *LEVELS, "close_diff", "rsi_14", "vol_mean_5", "vol_mean_20"),
-    *(LABEL, "hour", "minute", "weekday", "ret", "volatility"),
+    "buy_pressure", "sell_pressure", *AVERAGES, *LEVELS, "close_diff", "rsi_14", "vol_mean_5", "vol_mean_20",
+    LABEL, "hour", "minute", "weekday", "ret", "volatility",
 )
 
 _SHORT_FRAME = 10

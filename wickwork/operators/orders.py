@@ -52,7 +52,7 @@ def binary_expiries(orders: DataFrame) -> DataFrame:
         .withColumn("binary_slot", BINARY_SLOTS.nearest_slot(now, wanted))
         .withColumn("is_turbo", F.abs(turbo - wanted) <= F.abs(binary - wanted))
         .select(
-            *("seq", "ts", "duration"),
+            "seq", "ts", "duration",
             F.timestamp_seconds(choose(turbo, binary)).alias("expiry"),
             choose(F.col("turbo_slot"), F.col("binary_slot") + TURBO_SLOTS.count).cast("int").alias("slot"),
             choose("turbo", "binary").alias("option_type"),
@@ -74,7 +74,7 @@ def expiry_ladder(messages: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(LADDER_SLOTS - 1))))
         .select(
-            *("seq", "slot"),
+            "seq", "slot",
             F.timestamp_seconds(now).alias("server_ts"),
             duration.alias("duration"),
             F.timestamp_seconds(expiry).alias("expiry"),
@@ -93,7 +93,7 @@ def digital_expiries(orders: DataFrame, assets: DataFrame) -> DataFrame:
         .join(asset_names(assets), "active_id", "left")
         .withColumn("spot_expiry", F.timestamp_seconds(spot_expiry(now, duration)))
         .select(
-            *("seq", "ts", "spot_expiry"),
+            "seq", "ts", "spot_expiry",
             F.timestamp_seconds(strike_list_expiry(now, duration)).alias("list_expiry"),
             F.timestamp_seconds(_wanted_expiry()).alias("plain_expiry"),
             spot_id_by_symbol(F.col("symbol"), *terms).alias("contract_id"),
@@ -109,7 +109,7 @@ def forex_defaults(orders: DataFrame, listings: DataFrame, assets: DataFrame) ->
         _of_product(orders, "forex")
         .join(lookup_table(leverage_terms(assets, listings)), "active_id", "left")
         .select(
-            *("seq", "symbol"),
+            "seq", "symbol",
             F.when(direction == "call", "buy").when(direction == "put", "sell").otherwise(direction).alias("side"),
             F.when(F.col("limit_price").isNull(), "market").otherwise("limit").alias("order_type"),
             F.col("stop_loss").isNull().alias("auto_margin_call"),
@@ -162,7 +162,7 @@ def schedule_status(orders: DataFrame, listings: DataFrame) -> DataFrame:
         product.alias("product"), "active_id", "seq", "recv_ts", "schedule"
     )
     return _known_when_sent(_of_product(orders, "digital", "forex"), schedules, "product", "active_id").select(
-        *("seq", "product", "active_id", "ts"),
+        "seq", "product", "active_id", "ts",
         F.col("match.seq").alias("listing_seq"),
         in_session("match.schedule", F.col("ts")).alias("is_open"),
     )
@@ -173,7 +173,7 @@ def payout_at_order(orders: DataFrame, payouts: DataFrame, max_age_s: int = PAYO
     fresh = F.col("ts") <= seconds_later("match.recv_ts", max_age_s)
     payouts = payouts.select("active_id", "seq", "recv_ts", "payout")
     return _known_when_sent(_of_product(orders, "digital"), payouts, "active_id").select(
-        *("seq", "active_id", "ts"),
+        "seq", "active_id", "ts",
         F.when(fresh, F.col("match.payout")).otherwise(0).alias("payout"),
         F.when(fresh, F.col("match.seq")).alias("payout_seq"),
     )
@@ -184,7 +184,7 @@ def entry_quotes(orders: DataFrame, books: DataFrame, assets: DataFrame) -> Data
     contracts = digital_expiries(orders, assets).where(F.col("contract_id").isNotNull())
     quotes = quoted_contracts(books.select("seq", "recv_ts", "quotes")).where(F.col("contract_id").endswith(SPOT))
     return _known_when_sent(contracts, quotes.drop("ask", "bid"), "contract_id").select(
-        *("seq", "contract_id"),
+        "seq", "contract_id",
         F.col("match.seq").alias("quote_seq"),
         millis_between("match.recv_ts", "ts").alias("age_ms"),
         "match.profit",

@@ -33,7 +33,7 @@ def account_balances(profiles: DataFrame) -> DataFrame:
         .select("user_id", "default_pos", F.posexplode("balances").alias("pos", "account"))
         .where(F.col("account").isNotNull())
         .select(
-            *("user_id", "pos"),
+            "user_id", "pos",
             F.col("account.id").alias("user_balance_id"),
             finite("account.amount").alias("amount"),
             "account.currency",
@@ -114,9 +114,9 @@ def leaderboard(states: DataFrame, profiles: DataFrame) -> DataFrame:
         "user_below": F.lead("user_id").over(world.window),
     }
     return rank_within(world.compute([standing]).drop(POS), ["country"], ["world_rank"], "ahead").select(
-        *("user_id", "user_name", "country", "n_positions", "profit_cents", "world_rank"),
+        "user_id", "user_name", "country", "n_positions", "profit_cents", "world_rank",
         F.when(F.col("country").isNotNull(), F.col("ahead") + 1).alias("country_rank"),
-        *("user_above", "user_below"),
+        "user_above", "user_below",
     )
 
 
@@ -174,7 +174,7 @@ def mark_to_market(events: DataFrame, books: DataFrame) -> DataFrame:
     amounts = (finite(f"raw_event.{name}").alias(name) for name in _AMOUNTS)
     strikes = (F.col(f"raw_event.{name}").alias(name) for name in _STRIKES)
     legs = updates.select(
-        *("seq", "external_id", "recv_ts"),
+        "seq", "external_id", "recv_ts",
         F.struct(*amounts, *strikes).alias("terms"),
         F.posexplode(F.array("raw_event.lower_id", "raw_event.upper_id")).alias("leg", "contract_id"),
     )
@@ -198,7 +198,7 @@ def mark_to_market(events: DataFrame, books: DataFrame) -> DataFrame:
     bought, sold = F.col("buy_amount"), F.col("sell_amount")
     cost = F.when(bought >= sold, bought).when(bought < sold, sold)
     return bids.withColumn("price", price).select(
-        *("seq", "external_id", "lower_bid", "upper_bid", "price"),
+        "seq", "external_id", "lower_bid", "upper_bid", "price",
         (F.try_divide("price", "currency_rate") * F.col("count") - cost).alias("profit"),
     )
 

@@ -72,7 +72,7 @@ def contract_table(books: DataFrame, assets: DataFrame) -> DataFrame:
 def _complete_strike_lists(messages: DataFrame) -> DataFrame:
     """The strike lists that have entries, all of them with a value and both contract ids."""
     lists = payloads(messages, "strike-list").select(
-        *("seq", "payload.active_id"),
+        "seq", "payload.active_id",
         F.col("payload.period").alias("period_s"),
         F.col("payload.expiration").alias("expiry_ms"),
         F.explode(F.array("payload.strike")).alias("entries"),
@@ -114,7 +114,7 @@ def spot_payouts(messages: DataFrame) -> DataFrame:
     return (
         payloads(messages, "client-price-generated")
         .select(
-            *("seq", "recv_ts"),
+            "seq", "recv_ts",
             F.col("payload.asset_id").alias("active_id"),
             F.explode(F.array(first_spot["call"]["ask"])).alias("ask"),
         )

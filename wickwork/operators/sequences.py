@@ -185,7 +185,7 @@ def label_histogram(windows: DataFrame, bins: int = 50) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .select(
-            *(*keys, "bin"),
+            *keys, "bin",
             (lo + bin_no * width / bins).alias("bin_low"),
             (lo + (bin_no + 1) * width / bins).alias("bin_high"),
             F.zeroifnull(F.try_element_at("counts", bin_no)).alias("n"),

@@ -67,7 +67,7 @@ def digital_settlements(states: DataFrame) -> DataFrame:
         return F.when(reason == "default", realized).when(reason == "expired", if_expired)
 
     return states.where((F.col("source") == "digital-options") & (F.col("status") == "closed")).select(
-        *("external_id", "user_balance_id", "instrument_type", "close_reason"),
+        "external_id", "user_balance_id", "instrument_type", "close_reason",
         profit(F.col("close_profit") - F.col("invest")).alias("profit"),
         profit(realized - finite("raw_event.buy_amount")).alias("profit_v1"),
     )

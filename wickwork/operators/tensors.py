@@ -208,7 +208,7 @@ def profile(sequences: Sequences, zero_below: float = 1e-5) -> DataFrame:
     """Per series and split, the size, range, mean and bad values of the inputs ``x`` and the labels ``y``."""
     cells = sequences.length * len(FEATURES)
     per_window = with_cell_stats(sequences.where(F.col("y").isNotNull()).select(*SERIES, "split", "y")).selectExpr(
-        *(*SERIES, "split"),
+        *SERIES, "split",
         f"""stack(2, 'x', {cells}L, x_min, x_max, x_mean, 'y', 1L, double(y), double(y), double(y))
             AS (tensor, cells, low, high, mean)""",
     )

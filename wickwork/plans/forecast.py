@@ -62,7 +62,7 @@ def forecast_latest(workspace: Workspace, data_version: str | None = None) -> Da
     scored = model.score(newest_windows(workspace.snapshots.read(), prepared.params.length))
     ahead = F.col("size_s").cast("bigint") * prepared.params.horizon
     return with_prices(scored.join(scaler, list(SERIES))).select(
-        *(*SERIES, "end_ts"),
+        *SERIES, "end_ts",
         seconds_later("end_ts", ahead).alias("target_ts"),
-        *("last_close", "mean", "scale", "y_pred", "predicted_close"),
+        "last_close", "mean", "scale", "y_pred", "predicted_close",
     )

@@ -3,8 +3,8 @@
 from wickwork.queries.features_sql import SPANS, STORED_FEATURES
 
 _BY_RANGE = (
-    *("open", "high", "low", "close", "buy_pressure", "sell_pressure", "close_diff"),
-    *("resistance", "support", "dist_resistance", "dist_support"),
+    "open", "high", "low", "close", "buy_pressure", "sell_pressure", "close_diff",
+    "resistance", "support", "dist_resistance", "dist_support",
     *(f"{kind}_{span}" for span in SPANS for kind in ("sma", "ema")),
 )
 _BY_DEVIATION = ("volume", "vol_mean_5", "vol_mean_20", "ret", "volatility")

@@ -51,7 +51,7 @@ def order_states(messages: DataFrame, positions: DataFrame, folder: str) -> Stre
         return table.read().selectExpr(
             "order_id",
             *(f"{kind}.seq AS {kind}_seq" for kind in ("opened", "closed", "position")),
-            *("opened.amount", "closed.result", "position.external_id AS position_id", "position.status"),
+            "opened.amount", "closed.result", "position.external_id AS position_id", "position.status",
         )
 
     return StreamJob(events, lambda batch: table.upsert(latest_of_each_kind(batch)), read, folder)
