@@ -77,12 +77,14 @@ def scan_csv_lines(lines: DataFrame) -> CsvScan:
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", F.split("line", ","))
         .withColumns({name: field(name) for name in ("ts", *OHLCV)})
-        .withColumns({"ts": _parse_time(F.col("ts")), **{name: parse_number(F.col(name)) for name in OHLCV}})
+        .withColumn("ts", _parse_time(F.col("ts")))
         .select("file_name", "line_no", *BAR_KEY, *OHLCV)
     )
     numbered = rank_within(rows, ["file_name"], [F.asc_nulls_last("ts"), "line_no"], "row_no")
+    # A range sort reads its input twice, so the numbers are parsed after it.
+    typed = numbered.withColumns({name: parse_number(F.col(name)) for name in OHLCV})
     return CsvScan(
-        rows=numbered.select("file_name", "line_no", "row_no", *BAR_KEY, *OHLCV),
+        rows=typed.select("file_name", "line_no", "row_no", *BAR_KEY, *OHLCV),
         rejected=layouts.where(F.col("reason").isNotNull()).select("file_name", "reason"),
     )
 
