@@ -43,9 +43,10 @@ class Blocks:
 
     @cached_property
     def tasks(self) -> int:
-        """One task per slice of the source, or more if there are cores and rows for them: windows are costly."""
+        """At least one task per slice of the source, and whole waves of them if there are enough rows."""
         cores = self.source.sliced.sparkSession.sparkContext.defaultParallelism
-        return max(self.source.n_slices, min(cores, 1 + math.ceil(self.source.count / _MIN_TASK_ROWS)))
+        whole_waves = cores * math.ceil(self.source.n_slices / cores)
+        return max(self.source.n_slices, min(whole_waves, 1 + math.ceil(self.source.count / _MIN_TASK_ROWS)))
 
     @property
     def size(self) -> int:
