@@ -105,6 +105,19 @@ def test_one_series_is_read_without_the_files_of_others(spark, workspace, tmp_pa
         assert values(workspace.candles.read_series(symbol, 60), "close") == [close]
 
 
+def test_the_store_summary_follows_additions_and_compaction(spark, workspace):
+    def summary():
+        return [(row["n_bars"], row["n_fetched"], row["last_ts"]) for row in records(workspace.candles.summarize())]
+
+    assert summary() == []
+    workspace.candles.add(first_loaded(frame(spark, "candles", candles_of([1, 2]))), "stored")
+    assert summary() == [(2, 0, at(60))]
+    workspace.candles.add(first_loaded(frame(spark, "candles", candles_of([1, 2, 3]))), "fetched")
+    assert summary() == summary() == [(3, 1, at(120))]
+    workspace.candles.compact()
+    assert summary() == [(3, 1, at(120))]
+
+
 def test_the_report_takes_each_run_once_and_merges_columns(spark, workspace):
     workspace.report.append("first", texts(spark, {1: "kept"}))
     for _ in range(2):

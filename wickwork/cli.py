@@ -76,14 +76,14 @@ def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     """take the candles table into the store"""
     workspace = Workspace(spark, options.root)
     extract.import_candles(workspace, read_table(spark, options.tables, "candles"))
-    return workspace.candles.extents()
+    return workspace.candles.summarize()
 
 
 def _import_files(spark: SparkSession, options: Namespace) -> DataFrame:
     """take raw candle files into the store"""
     workspace = Workspace(spark, options.root)
     extract.import_files(workspace, read_csv_lines(spark, options.csv))
-    return workspace.candles.extents()
+    return workspace.candles.summarize()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:

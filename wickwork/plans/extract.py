@@ -62,9 +62,9 @@ def extract(workspace: Workspace, fetched: DataFrame) -> Extraction:
     workspace.candles.add(closed_fetched(fetched), origin="fetched")
     dropped = (F.count_if(F.col("state") == state) for state in ("unfinished", "no_time"))
     n_unfinished, n_no_time = normalize_fetched(fetched).agg(*dropped).collect()[0]
-    series = workspace.publish("logs/stored_series", workspace.candles.extents())
+    series = workspace.candles.summarize()
     log.info("Dropped %d unfinished bars and %d without a time.", n_unfinished, n_no_time)
-    log.info("The newest stored time of each series is in %s/logs/stored_series.", workspace.root)
+    log.info("The newest stored time of each series is in %s.", workspace.candles.summaries.root)
     return Extraction(n_unfinished, n_no_time, series)
 
 

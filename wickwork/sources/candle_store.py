@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.operators.candles import BAR_KEY, SERIES
 from wickwork.operators.joins import lookup_table
 from wickwork.sources.keyed_tables import InsertOnlyTable
+from wickwork.sources.versions import Versions
 
 _SCHEMA = """
     symbol STRING, size_s INT, ts TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE,
@@ -28,6 +29,7 @@ class CandleStore(InsertOnlyTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, BAR_KEY, clock="ts")
+        self.summaries = Versions(spark, f"{path}/summaries")
 
     def add(self, bars: DataFrame, origin: str) -> None:
         """Add the bars that the store lacks, creating the store if there is none."""
@@ -39,17 +41,26 @@ class CandleStore(InsertOnlyTable):
         exact = (F.col("symbol") == symbol) & (F.col("size_s") == size_s)
         return self.read(lambda rows: rows.where(in_folder & exact))
 
-    def extents(self) -> DataFrame:
-        """Per series, the number of bars, how many of them were fetched, and the newest time."""
-        return (
-            self.read()
-            .groupBy(*SERIES)
-            .agg(
-                F.count("*").alias("n_bars"),
-                F.count_if(F.col("origin") == "fetched").alias("n_fetched"),
-                F.max("ts").alias("last_ts"),
-            )
+    def summarize(self) -> DataFrame:
+        """Per series, the number of bars, how many of them were fetched, and the newest time.
+
+        The result is kept in ``summaries``, so that the next call reads only the bars added since.
+        """
+        live = {version.number: version for version in self._live()}
+        covered = self.summaries.notes()["covers"] if self.summaries.folders() else []
+        if not set(covered) <= set(live):
+            covered = []
+        added = self._read([version for number, version in live.items() if number not in covered])
+        parts = added.selectExpr(*SERIES, "1L AS n_bars", "bigint(origin = 'fetched') AS n_fetched", "ts AS last_ts")
+        reader = self.spark.read.schema(parts.schema)
+        if covered:
+            parts = parts.unionByName(reader.parquet(self.summaries.locate()[1]))
+        totals = parts.groupBy(*SERIES).agg(
+            F.sum("n_bars").alias("n_bars"), F.sum("n_fetched").alias("n_fetched"), F.max("last_ts").alias("last_ts")
         )
+        with self.summaries.create(self.summaries.next_name(), covers=list(live)) as folder:
+            totals.write.parquet(folder)
+        return reader.parquet(folder)
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         touched = lookup_table(_with_folder(rows.select(*SERIES).distinct()).select("series"))
