@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, records, values
-from wickwork.operators import joins
+from wickwork.operators import joins, ordering
 from wickwork.operators.blocks import Blocks
 from wickwork.operators.ordering import POS, rank_within, sort_rows, top_n
 
@@ -35,7 +35,9 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_running_sum_crosses_slices(spark):
+@pytest.mark.parametrize("literal_partitions", [0, 64])
+def test_running_sum_crosses_slices(spark, monkeypatch, literal_partitions):
+    monkeypatch.setattr(ordering, "_LITERAL_PARTITIONS", literal_partitions)
     rows = skewed_rows(300)
     ordered = sort_rows(frame(spark, SCHEMA, rows), ["key"], ["time", "seq"])
     expected = [total for group in groups_in_order(rows) for total in accumulate(row["amount"] for row in group)]
@@ -43,6 +45,15 @@ def test_running_sum_crosses_slices(spark):
     assert values(ordered.running(F.sum, total=F.col("amount")), "total", POS) == expected
 
 
+def test_the_plan_does_not_grow_with_the_partitions(spark):
+    def plan_size(n_partitions):
+        numbered = ordering.number_rows(spark.range(0, 600, numPartitions=n_partitions), []).rows
+        assert numbered.where(F.col(POS) != F.col("id")).isEmpty()
+        return len(numbered._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_size(300) < 1.05 * plan_size(100)
+
+
 def test_ranks_split_a_hot_group_evenly(spark):
     rows = skewed_rows(3000)
     ranked = rank_within(frame(spark, SCHEMA, rows), ["key"], ["time", "seq"], "rank")
@@ -112,11 +123,13 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch, capsys,
     assert joined.count() == 10
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("prepared", [joins.lookup_table, joins.shuffled_table])
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch, prepared):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     facts = session.range(0, 60_000, numPartitions=6).withColumn("key", F.expr("if(id % 20 = 0, id, -1)"))
-    joined = facts.join(joins.lookup_table(facts.groupBy("key").agg(F.max("id").alias("last"))), "key", "left")
+    joined = facts.join(prepared(facts.groupBy("key").agg(F.max("id").alias("last"))), "key", "left")
     assert largest_partition_share(joined.where("last IS NULL OR last >= id")) < 0.25

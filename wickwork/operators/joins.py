@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickwork.operators.ordering import POS, sort_rows
-from wickwork.session import materialize
+from wickwork.session import measured
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -21,14 +21,18 @@ def lookup_table(table: DataFrame) -> DataFrame:
     A larger table is joined through a shuffle. Being checkpointed, it then has an exchange of its
     own, which adaptive execution needs in order to split the partitions of hot keys.
     """
-    table = materialize(table)
     size = sum((_extra_bytes(field) for field in table.schema), F.lit(8 * (len(table.columns) + 1)))
-    total = table.agg(F.sum(size)).collect()[0][0] or 0
-    if total <= BROADCAST_BYTES:
-        return F.broadcast(table)
-    # By default Spark leaves a hot partition whole if the next step could reuse the join's partitioning.
-    table.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return table.hint("merge")
+    table, [total] = measured(table, F.zeroifnull(F.sum(size)))
+    return F.broadcast(table) if total <= BROADCAST_BYTES else table.hint("merge")
+
+
+def shuffled_table(table: DataFrame) -> DataFrame:
+    """Prepare a side of a join that grows with the data, at no cost in jobs or checkpoints.
+
+    Spark would join an aggregate in the tasks that finish it, and could then not split the other
+    side's hot keys. Passing the rows through a generator gives the join an exchange of its own.
+    """
+    return table.select(F.inline(F.array(F.struct("*"))))
 
 
 def _extra_bytes(field: T.StructField) -> Column | int:

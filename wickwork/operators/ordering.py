@@ -9,18 +9,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.session import materialize
+from wickwork.session import measured
 
 POS = "_pos"
+_PARTITION = "_partition"
 _SLICE = "_slice"
 _ENDS_SLICE = "_ends_slice"
 
 # Up to this n, Spark prunes a top-n window on the map side.
 _MAP_SIDE_LIMIT = 1_000
 _TOP_N_GROUPS = 256
+_LITERAL_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -67,29 +71,35 @@ def sort_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 def number_rows(rows: DataFrame, keys: Sequence[str]) -> SortedRows:
     """Number rows that are already sorted within and across partitions, without a shuffle."""
-    placed = materialize(rows.withColumns({_SLICE: F.spark_partition_id(), POS: F.monotonically_increasing_id()}))
+    rows = rows.withColumns({_PARTITION: F.spark_partition_id(), POS: F.monotonically_increasing_id()})
+    extent = F.count("*"), F.min(POS), F.min(_PARTITION), F.max(_PARTITION)
+    placed, (count, first_id, low, high) = measured(rows, *extent)
     group = F.xxhash64(F.lit(0), *keys)
     # One row per partition: its size, its first id and the group that it ends with.
-    partitions = sorted(placed.groupBy(_SLICE).agg(F.count("*"), F.min(POS), F.max_by(group, POS)).collect())
+    partitions = [(low or 0, count, first_id or 0, 0)]
+    if low != high:
+        partitions = sorted(placed.groupBy(_PARTITION).agg(F.count("*"), F.min(POS), F.max_by(group, POS)).collect())
 
-    width = partitions[-1][0] + 1 if partitions else 1
-    slice_numbers, shifts, last_groups = [0] * width, [0] * width, [0] * width
-    count = 0
-    for number, (partition, size, first_id, last_group) in enumerate(partitions):
-        slice_numbers[partition], shifts[partition], last_groups[partition] = number, count - first_id, last_group
-        count += size
-
-    def of_partition(values: list[int]) -> Column:
-        return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{_SLICE}]")
-
-    numbered = placed.withColumns(
+    numbers, sizes, first_ids, last_groups = map(np.array, zip(*partitions, strict=True))
+    facts = {_SLICE: np.arange(len(sizes)), "_shift": sizes.cumsum() - sizes - first_ids, "_last_group": last_groups}
+    numbered = _with_facts(placed, numbers, facts).withColumns(
         {
-            POS: F.col(POS) + of_partition(shifts),
-            _SLICE: of_partition(slice_numbers).cast("int"),
-            _ENDS_SLICE: group == of_partition(last_groups),
+            POS: F.col(POS) + F.col("_shift"),
+            _SLICE: F.col(_SLICE).cast("int"),
+            _ENDS_SLICE: group == F.col("_last_group"),
         }
     )
-    return SortedRows(numbered, tuple(keys), count, max(len(partitions), 1))
+    return SortedRows(numbered.drop(_PARTITION, "_shift", "_last_group"), tuple(keys), count, len(partitions))
+
+
+def _with_facts(rows: DataFrame, partitions: np.ndarray, facts: dict[str, np.ndarray]) -> DataFrame:
+    """Add numbers that depend on the partition: as literals if they are few, so that no plan grows with the data."""
+    if partitions[-1] >= _LITERAL_PARTITIONS:
+        table = rows.sparkSession.createDataFrame(pa.table({_PARTITION: partitions, **facts}))
+        return rows.join(F.broadcast(table), _PARTITION, "left")
+    places = partitions.searchsorted(np.arange(partitions[-1] + 1))
+    literals = {name: ", ".join(f"{value}L" for value in values[places]) for name, values in facts.items()}
+    return rows.withColumns({name: F.expr(f"array({values})[{_PARTITION}]") for name, values in literals.items()})
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

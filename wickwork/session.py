@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # By default Spark leaves a hot partition whole if the next step could reuse the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -22,6 +25,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ROUNDS_PER_TABLE = 5
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs on any other session."""
@@ -54,3 +59,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_round(rows: DataFrame, number: int) -> DataFrame:
+    """:func:`materialize` the state of a loop after its round ``number``.
+
+    A checkpoint inherits Spark's estimate of its size, which each self-join squares, until planning
+    is all arithmetic on huge numbers. So every few rounds write a table, which has a real size.
+    """
+    if number % _ROUNDS_PER_TABLE:
+        return materialize(rows)
+    folder = work_folder(rows.sparkSession, "round")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list[Any]]]:
+    """``rows``, and a function that gives the ``aggregates`` of them once they have been written or checkpointed.
+
+    The job that computes the rows computes the aggregates too, so they cost no pass of their own.
+    """
+    observation, names = Observation(), [f"value_{index}" for index in range(len(aggregates))]
+    rows = rows.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names, strict=True)))
+    return rows, lambda: [observation.get[name] for name in names]
+
+
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize` the rows, and return their ``aggregates`` with them."""
+    rows, values = observed(rows, *aggregates)
+    return materialize(rows), values()
