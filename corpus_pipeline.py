@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.llm.bpe import decoded, encode_documents
+from wickwork.llm.bpe import encode_documents
 from wickwork.llm.corpus import keeping_columns, whole_text
 from wickwork.llm.decontamination import measure_contamination
 from wickwork.llm.line_dedup import remove_repeated_lines
@@ -53,9 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text is empty and has none."""
-    tokenizer = standard_tokenizer()
-    round_trips = decoded("token_ids", tokenizer) == whole_text().cast("binary")
-    return encode_documents(docs, tokenizer).select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
+    encoded = encode_documents(docs, standard_tokenizer(), round_trip=True)
+    round_trips = F.col("decoded") == whole_text().cast("binary")
+    return encoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
 
 STAGES = [

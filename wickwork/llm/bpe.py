@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.batches import byte_view, flat_view, lists_of, offsets_of, over_texts, portions
+from wickwork.llm.batches import byte_view, flat_view, lists_of, offsets_of, over_texts, portions, structs_of
 from wickwork.llm.corpus import with_result
 
 # The pre-tokens of the common 50k vocabularies: contractions, words, numbers, symbols and white space.
@@ -174,15 +174,25 @@ def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     return positions[(index - chain_start) % 2 == 0]
 
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and their number ``n_tokens``.
 
+    With ``round_trip``, also add the bytes ``decoded`` from the ids, without a second Python worker.
+
     There are no special tokens. A null or empty text has no ids, and equal pairs merge from the left.
     Rows are encoded one by one, however long, so repeated rows get the same ids and an empty table
-    stays empty. Other columns are kept, unless they have one of these two names.
+    stays empty. Other columns are kept, unless they have one of the new names.
     """
-    ids = over_texts(tokenizer.encode, "ARRAY<INT>", ENCODING_BYTES)
-    return with_result(documents, ids, lambda own: {"token_ids": own, "n_tokens": F.size(own).cast("bigint")})
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return structs_of(ids=ids, decoded=tokenizer.decode(ids) if round_trip else pa.nulls(len(ids), pa.binary()))
+
+    def columns(own: Column) -> dict[str, Column]:
+        encoded = {"token_ids": own["ids"], "n_tokens": F.size(own["ids"]).cast("bigint")}
+        return encoded | {"decoded": own["decoded"]} if round_trip else encoded
+
+    return with_result(documents, over_texts(encode, "ids ARRAY<INT>, decoded BINARY", ENCODING_BYTES), columns)
 
 
 def decoded(token_ids: Column | str, tokenizer: Tokenizer) -> Column:

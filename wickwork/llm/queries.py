@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm.bit_sliced import top_k_by_inner_product
-from wickwork.llm.bpe import Tokenizer, decoded, encode_documents
+from wickwork.llm.bpe import Tokenizer, encode_documents
 from wickwork.llm.decontamination import measure_contamination
 from wickwork.llm.language import fit_languages, identify_languages
 from wickwork.llm.licenses import UNKNOWN, scan_licenses
@@ -89,12 +89,12 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    tokenizer = standard_tokenizer()
-    return encode_documents(read_corpus_table(spark, folder, "documents"), tokenizer).select(
+    documents = read_corpus_table(spark, folder, "documents")
+    return encode_documents(documents, standard_tokenizer(), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
