@@ -78,3 +78,8 @@ def records(rows: DataFrame, *order: str) -> Rows:
 def values(rows: DataFrame, column: str, *order: str) -> list[Any]:
     """One column, sorted by the given columns or else by itself."""
     return [row[column] for row in records(rows, *(order or [column]))]
+
+
+def picked(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of every row, as sorted tuples."""
+    return sorted(tuple(row.values()) for row in records(rows.select(*columns)))

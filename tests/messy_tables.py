@@ -311,6 +311,33 @@ class _Maker(random.Random):
         ]
         return self.numbered(rows, copies=True)
 
+    def feed_frames(self) -> Rows:
+        def request() -> dict[str, Any]:
+            body = {
+                "active_id": self.choice(ASSET_IDS),
+                "size": self.one_of(60, 300, 7, 2**40),
+                "to": self.mostly(START_S + self.randrange(-9000, 9000, 30), -(2**63), 2**63 - 1, 1000 * START_S),
+                "count": self.mostly(self.one_of(1, 2, 50), 0, -1, 2**63 - 1),
+            }
+            msg = {"name": self.mostly("get-candles", "Get-Candles"), "body": body}
+            return {"name": self.mostly("sendMessage", "candles"), "request_id": self.one_of("1", 2, ""), "msg": msg}
+
+        rows = [{"feed_id": 5, "recv_ts": self.moment(), "frame": self.message_text(request())} for _ in range(200)]
+        return self.numbered(rows, copies=True)
+
+    def leaderboard_requests(self) -> Rows:
+        rows = [
+            {
+                "ts": self.moment(),
+                "user_id": self.mostly(self.randrange(45)),
+                **{name: self.one_of(None, -1, 0, 2, 2**31 - 1) for name in ("near_count", "near_country_count")},
+                "country": self.one_of("Worldwide", "worldwide", "BR", "br", " BR", "", None),
+                **{name: self.one_of(None, -(2**63), 1, 3, 9, 2**63 - 1) for name in ("from_position", "to_position")},
+            }
+            for _ in range(200)
+        ]
+        return self.numbered(rows)
+
     def message_text(self, payload: Any) -> str | None:
         text = json.dumps(self.mistyped(payload), separators=self.one_of((",", ":"), (", ", ": ")))
         text = text.replace('"repeat of 60"', '"60"')

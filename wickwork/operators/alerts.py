@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.numbers import finite
 from wickwork.functions.times import MINUTE, period_start
 from wickwork.operators.catalog import asset_names
-from wickwork.operators.joins import lookup_table, union_all
+from wickwork.operators.joins import union_all
 from wickwork.operators.ordering import first_per_key, sort_rows
 from wickwork.session import materialize
 from wickwork.sources.messages import payloads
@@ -124,5 +124,5 @@ def _next_bars(alert_cells: DataFrame, bar_cells: DataFrame) -> DataFrame:
         .withColumn("wanted", F.least(F.col("last") - F.col("before"), "alert.activations"))
         .where("wanted > 0")
         .selectExpr("alert", "explode(sequence(before + 1, before + wanted)) AS bar_no")
-        .join(lookup_table(counted.where(is_bar).select("bar_no", "bar")), "bar_no")
+        .join(counted.where(is_bar).select("bar_no", "bar"), "bar_no")
     )

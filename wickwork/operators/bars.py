@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import finite
-from wickwork.functions.times import DAY, MINUTE, period_start
+from wickwork.functions.times import MINUTE, period_start
 from wickwork.operators.candles import OHLCV, SERIES
 from wickwork.operators.joins import union_all
 
 # The bar lengths that the broker offers, in seconds.
 BAR_SIZES = (1, 5, 10, 15, 30, 60, 120, 300, 600, 900, 1800, 3600, 7200, 14400, 28800, 43200, 86400, 604800, 2592000)
 
+_LONGEST_DIRECT = 5 * MINUTE
+
 # Part of a bar. Parts of the same bar merge in any order, since each knows its first and last tick.
 _TICK = "STRUCT<ts: TIMESTAMP, seq: BIGINT, price: DOUBLE>"
 PART_SCHEMA = (
@@ -23,25 +26,28 @@ PART_SCHEMA = (
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
-    """Each tick with a finite price, once. A quantity that is not finite counts as 0."""
-    quantity = F.coalesce(finite("qty"), F.lit(0.0)).alias("qty")
-    return ticks.where(finite("price").isNotNull()).select("seq", "symbol", "ts", "price", quantity).distinct()
-
-
-def single_tick_parts(ticks: DataFrame) -> DataFrame:
-    """Each priced tick as a part of its own, still at the tick's time."""
-    tick = F.struct("ts", "seq", "price")
-    return priced_ticks(ticks).select(
-        "symbol", "ts", tick.alias("first"), tick.alias("last"),
-        F.col("price").alias("high"), F.col("price").alias("low"),
-        F.col("qty").alias("volume"),
-        F.lit(1).alias("n_ticks"),
-    )
+    """The ticks with a finite price. Repeated ticks are still repeated."""
+    return ticks.where(finite("price").isNotNull())
 
 
 def bar_parts(ticks: DataFrame, size_s: int) -> DataFrame:
-    """What the given ticks contribute to each bar of ``size_s`` seconds, in ``PART_SCHEMA``."""
-    return merge_parts(single_tick_parts(ticks), ["symbol", period_start("ts", size_s).alias("ts")])
+    """What the given ticks contribute to each bar of ``size_s`` seconds, in ``PART_SCHEMA``.
+
+    Long bars are merged from parts of at most a minute, so no task gets a busy symbol's whole day.
+    """
+    if size_s <= _LONGEST_DIRECT:
+        return _short_parts(ticks, size_s, size_s).drop("span")
+    return merge_parts(bar_parts(ticks, math.gcd(size_s, MINUTE)), ["symbol", period_start("ts", size_s).alias("ts")])
+
+
+def _short_parts(ticks: DataFrame, size_s: int, span_s: int) -> DataFrame:
+    """Parts from one exchange, by symbol and ``span``, which serves both to drop repeats and to aggregate."""
+    quantity = F.coalesce(finite("qty"), F.lit(0.0)).alias("volume")
+    narrow = priced_ticks(ticks).select("seq", "symbol", "ts", "price", quantity)
+    once = narrow.withColumn("span", period_start("ts", span_s)).repartition("symbol", "span").distinct()
+    tick, price = F.struct("ts", "seq", "price"), F.col("price")
+    single = once.withColumns({"first": tick, "last": tick, "high": price, "low": price, "n_ticks": F.lit(1)})
+    return merge_parts(single, ["symbol", "span", period_start("ts", size_s).alias("ts")])
 
 
 def merge_parts(parts: DataFrame, keys: Sequence[Column | str] = ("symbol", "ts")) -> DataFrame:
@@ -68,27 +74,26 @@ def tick_bars(ticks: DataFrame, size_s: int) -> DataFrame:
 
 
 def multi_size_bars(ticks: DataFrame, sizes: Sequence[int] = BAR_SIZES) -> DataFrame:
-    """Bars of all ``sizes``, each of which must divide a day or be a whole number of days.
+    """Bars of all ``sizes``, in seconds.
 
-    Ticks are read once, into one-second bars. One symbol's day has at most 86,400 of those, and
-    yields every size up to a day without another shuffle, the longer ones by way of minute bars.
+    Ticks are shuffled once, by symbol and minute. That yields one-second bars and from them every
+    size that divides a minute. Only minute bars are shuffled again, for the multiples of a minute.
     """
-    if any(size <= 0 or (DAY % size and size % DAY) for size in sizes):
-        raise ValueError("Every bar size must divide a day or be a whole number of days.")
+    if min(sizes) <= 0:
+        raise ValueError("Every bar size must be positive.")
 
     def widen(bars: DataFrame, targets: list[int], *within: str) -> DataFrame:
         spread = bars.withColumn("size_s", F.explode(F.lit(targets).cast("array<int>")))
         periods = spread.groupBy(*SERIES, *within, period_start("ts", F.col("size_s")).alias("ts"))
         return periods.agg(*_longer_bar(), F.sum("n_ticks").alias("n_ticks"))
 
-    seconds = tick_bars(ticks, 1).withColumn("day", period_start("ts", DAY)).repartition("symbol", "day")
-    minutes = widen(seconds, [MINUTE], "day")
+    seconds = finish_bars(_short_parts(ticks, 1, MINUTE), ["symbol", "span", "ts"])
     tiers = [
-        widen(seconds, [size for size in sizes if size % MINUTE], "day"),
-        widen(minutes, [size for size in sizes if size % MINUTE == 0 and size <= DAY], "day"),
-        widen(minutes, [size for size in sizes if size > DAY]),
+        (seconds, [size for size in sizes if MINUTE % size == 0], "span"),
+        (widen(seconds, [MINUTE], "span"), [size for size in sizes if MINUTE % size and size % MINUTE == 0]),
+        (seconds, [size for size in sizes if MINUTE % size and size % MINUTE]),
     ]
-    return union_all(tiers).drop("day")
+    return union_all(widen(bars, targets, *within) for bars, targets, *within in tiers if targets).drop("span")
 
 
 def roll_up(bars: DataFrame, targets: Sequence[int]) -> DataFrame:

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from wickwork.functions.numbers import floor_div
 from wickwork.functions.times import DAY, MICROS, last_second_before, period_start, seconds_later
 from wickwork.operators.blocks import Blocks
-from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES, outermost_bars
-from wickwork.operators.catalog import asset_ids
+from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES, clean_bars, first_loaded, outermost_bars
+from wickwork.operators.catalog import asset_ids, asset_names
+from wickwork.operators.joins import asof_join, expand_range, lookup_table
 from wickwork.operators.ordering import rank_within, sort_rows
+from wickwork.session import materialize
+from wickwork.sources.messages import payloads
 
 # The most bars that one history request returns.
 PAGE_BARS = 1_000
 
+_REQUEST = "name STRING, body STRUCT<active_id BIGINT, size INT, to BIGINT, count BIGINT>"
+
 
 def bars_in_days(days: int) -> Column:
     """How many bars of ``size_s`` seconds make up ``days`` days; null unless the size is positive."""
@@ -31,6 +36,37 @@ def recent_bars(candles: DataFrame, assets: DataFrame, end: datetime, count: int
     )
 
 
+def history_requests(messages: DataFrame, assets: DataFrame) -> DataFrame:
+    """The recorded requests for ``count`` bars of a known series up to the epoch second ``to``."""
+    return (
+        payloads(messages, "sendMessage", fields=_REQUEST)
+        .where(F.col("payload.name") == "get-candles")
+        .select("seq", "feed_id", "request_id", "payload.body.*")
+        .withColumnRenamed("size", "size_s")
+        .where("size_s IS NOT NULL AND to IS NOT NULL AND count > 0")
+        .distinct()
+        .join(asset_names(assets), "active_id")
+    )
+
+
+def answer_requests(requests: DataFrame, candles: DataFrame) -> DataFrame:
+    """Each request with the newest ``count`` bars of its raw series up to ``to``; ``bars_back`` counts from 0.
+
+    Bars are numbered once. A request looks up the number of its last bar and then names exactly the
+    bars that it gets, so requests are never paired with the rest of their series.
+    """
+    requests = materialize(requests)
+    wanted = lookup_table(requests.groupBy(*SERIES).agg(F.max("to").alias("last_to")))
+    second = last_second_before("ts") + 1
+    reachable = clean_bars(candles.join(wanted, list(SERIES)).where(second <= F.col("last_to")))
+    bars = materialize(rank_within(reachable, SERIES, ["ts"], "bar_no"))
+    ends = asof_join(requests, bars.select(*BAR_KEY, "bar_no"), SERIES, F.col("to"), second, tie="bar_no")
+    last = F.col("match.bar_no")
+    named = expand_range(ends, F.greatest(last - F.col("count") + 1, F.lit(0)), last, "bar_no")
+    bars_back = (last - F.col("bar_no")).alias("bars_back")
+    return named.join(bars, [*SERIES, "bar_no"]).select(*requests.columns, bars_back, "ts", *OHLCV)
+
+
 def edge_bars(candles: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` oldest (head) and newest (tail) bars of every raw series, numbered from the edge."""
     head = outermost_bars(candles, count, newest=False).withColumn("edge", F.lit("head"))
@@ -43,12 +79,36 @@ def _backfill_end(clock: datetime) -> Column:
 
 
 def backfill_bars(archive: DataFrame, clock: datetime, days: int) -> DataFrame:
-    """The newest ``days`` days' worth of bars of each series, reaching further back across gaps.
+    """The newest ``days`` days' worth of bars of each raw series, reaching further back across gaps.
 
     ``bars_back`` is 0 for the newest. Series of bars longer than a day are left out.
     """
+    candidates = first_loaded(backfill_candidates(archive, clock, days))
+    return rank_within(candidates, SERIES, [F.desc("ts")], "bars_back").where(F.col("bars_back") < bars_in_days(days))
+
+
+def backfill_candidates(archive: DataFrame, clock: datetime, days: int) -> DataFrame:
+    """The rows from the last day on that still leaves a series enough bars. Older ones are never shuffled.
+
+    Bars are counted as bits in words of 64 periods, so repeats count once without being brought together.
+    """
     reachable = archive.where(F.col("ts") <= _backfill_end(clock))
-    return rank_within(reachable, SERIES, [F.desc("ts")], "bars_back").where(F.col("bars_back") < bars_in_days(days))
+    period = floor_div(F.unix_seconds("ts"), F.col("size_s"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(period, F.lit(64)).cast("int"))
+    word_start = F.timestamp_seconds(F.col("word") * 64 * F.col("size_s"))
+    # One row per calendar day is all that a series' window holds.
+    later_days = Window.partitionBy(*SERIES).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        reachable.groupBy(*SERIES, floor_div(period, 64).alias("word"))
+        .agg(F.bit_count(F.bit_or(bit)).alias("n_bars"))
+        .groupBy(*SERIES, period_start(word_start, DAY).alias("day"))
+        .agg(F.sum("n_bars").alias("n_bars"))
+        .withColumn("n_later", F.zeroifnull(F.sum("n_bars").over(later_days)))
+        .where(F.col("n_later") < bars_in_days(days))
+        .groupBy(*SERIES)
+        .agg(F.min("day").alias("first_day"))
+    )
+    return reachable.join(lookup_table(starts), list(SERIES)).where("ts >= first_day").drop("first_day")
 
 
 def backfill_pages(loaded: DataFrame, clock: datetime, days: int, page_bars: int = PAGE_BARS) -> DataFrame:

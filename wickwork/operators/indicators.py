@@ -18,7 +18,7 @@ from wickwork.functions.times import utc_date, utc_hour, utc_minute
 from wickwork.operators import ema
 from wickwork.operators.blocks import BLOCK_ROWS, Blocks
 from wickwork.operators.candles import SERIES
-from wickwork.operators.ordering import number_rows, sort_rows
+from wickwork.operators.ordering import POS, SortedRows, number_rows, sort_rows
 
 # Frame lengths of the feature table, in bars.
 PRICE_SPANS = (5, 10, 20, 50, 100, 200)
@@ -183,13 +183,18 @@ def add_indicators(
     Bars that are ``presorted`` within and across partitions keep whatever order they have. All
     indicators share one shuffle into blocks, and their layers share one window pass each.
     """
+    in_order = number_rows(bars, keys) if presorted else sort_rows(bars, keys, ["ts"])
+    return along(in_order, *indicators, block_rows=block_rows).drop(POS)
+
+
+def along(bars: SortedRows, *indicators: Indicator, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """:func:`add_indicators` for bars that are sorted and numbered already. They keep their position."""
     recursive = [indicator.ema_spans for indicator in indicators if indicator.ema_spans]
     if len(recursive) > 1:
         raise ValueError("Give all exponential spans to one exponential_averages().")
     spans = recursive[0] if recursive else ()
-    rows = bars.withColumn(ema.KNOWN_LAGS, ema.known_lags(bars, spans))
     blocks = Blocks(
-        number_rows(rows, keys) if presorted else sort_rows(rows, keys, ["ts"]),
+        bars.with_columns({ema.KNOWN_LAGS: ema.known_lags(bars.sliced, spans)}),
         before=max(indicator.before for indicator in indicators),
         after=max(indicator.after for indicator in indicators),
         max_rows=min(block_rows, ema.longest_block(spans)),
@@ -201,7 +206,7 @@ def add_indicators(
     layers = [dict(ChainMap(*level)) for level in zip_longest(*stacks, fillvalue={})]
     seeds = ema.seed_rows(blocks, spans) if any(indicator.whole_history for indicator in indicators) else None
     added = [name for stack in stacks for layer in stack for name in layer if not name.startswith("_")]
-    return blocks.compute(layers, seeds).select(*dict.fromkeys([*bars.columns, *added]))
+    return blocks.compute(layers, seeds).select(*dict.fromkeys([*bars.rows.columns, *added]))
 
 
 FEATURE_INDICATORS = (

@@ -14,6 +14,8 @@ from wickwork.session import measured
 
 BROADCAST_BYTES = 64 * 2**20
 
+_RANGE_PIECE = 4_096
+
 
 def lookup_table(table: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join: compute it once, measure it, broadcast it if small.
@@ -64,6 +66,18 @@ def merge_columns(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Each row once for every whole number from ``first`` to ``last``, in ``name``. A wide range goes to many tasks."""
+    pieces = (
+        rows.where(first <= last)
+        .withColumn("_last", last)
+        .withColumn("_first", F.explode(F.sequence(first, last, F.lit(_RANGE_PIECE).cast("bigint"))))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    numbers = F.sequence("_first", F.least("_last", F.col("_first") + (_RANGE_PIECE - 1)))
+    return pieces.withColumn(name, F.explode(numbers)).drop("_first", "_last")
+
+
 def asof_join(
     probes: DataFrame,
     events: DataFrame,

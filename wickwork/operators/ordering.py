@@ -7,7 +7,7 @@ even slices, whatever their keys, and only one summary row per slice links a sli
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,10 @@ class SortedRows:
         """The rows with their position."""
         return self.sliced.drop(_SLICE, _ENDS_SLICE)
 
+    def with_columns(self, columns: dict[str, Column]) -> SortedRows:
+        """The rows in the same order, with columns added or replaced."""
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
     def running(self, aggregate: Callable[[str], Column], **values: Column) -> DataFrame:
         """Add the running ``F.sum``, ``F.min`` or ``F.max`` of each value within its group. Rows stay sorted."""
         rows = self.sliced.withColumns(values)

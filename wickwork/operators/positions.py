@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import cents, finite, floor_to
 from wickwork.operators.blocks import Blocks
-from wickwork.operators.joins import asof_join, lookup_table, merge_columns
+from wickwork.operators.joins import asof_join, expand_range, lookup_table, merge_columns, shuffled_table
 from wickwork.operators.ordering import POS, last_per_key, rank_within, sort_rows, top_n
 from wickwork.operators.quotes import book_bids
 from wickwork.session import materialize
@@ -19,9 +19,17 @@ from wickwork.sources.messages import payloads
 ACCOUNT_MODES = {1: "REAL", 2: "TOURNAMENT", 4: "PRACTICE"}
 PRACTICE_TYPE = 4
 STATUS_OK = 2000
+# What a request calls the board of all countries.
+WORLDWIDE = "Worldwide"
 
 _AMOUNTS = ("buy_amount", "sell_amount", "count", "currency_rate")
 _STRIKES = ("strike", "lower_strike", "upper_strike")
+_TRADER = {
+    "trader_id": "user_id",
+    "trader_name": "user_name",
+    "trader_country": "country",
+    "profit_cents": "profit_cents",
+}
 
 
 def account_balances(profiles: DataFrame) -> DataFrame:
@@ -128,12 +136,49 @@ def country_leaders(states: DataFrame, profiles: DataFrame, count: int = 10) ->
     )
 
 
-def traders_near(board: DataFrame, users: DataFrame, count: int) -> DataFrame:
-    """For each ``user_id`` in ``users`` (as ``near_user``), the leaderboard from ``count`` ranks above to below."""
-    wanted = board.join(users.select("user_id"), "user_id", "left_semi").selectExpr(
-        "user_id AS near_user", f"explode(sequence(world_rank - {count}, world_rank + {count})) AS world_rank"
+def traders_near(ranking: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request, its user and the traders up to ``near_count`` ranks away on the :func:`leaderboard`.
+
+    That is the ``scope`` world. The scope country has ``near_country_count`` ranks of the user's own
+    country. A null or negative count is 0, and a list ends where its board does.
+    """
+    standings = _standings(ranking)
+    own = standings.select(F.col("trader_id").alias("user_id"), "list", F.col("rank").alias("own_rank"))
+    count = F.when(F.col("list.scope") == "world", F.col("near_count")).otherwise(F.col("near_country_count"))
+    own_rank, reach = F.col("own_rank"), F.greatest(count, F.lit(0))
+    return _between_ranks(requests.join(own, "user_id"), standings, own_rank - reach, own_rank + reach).select(
+        "seq", "user_id", "list.scope", "rank", (F.col("rank") - own_rank).alias("rank_offset"), *_TRADER
     )
-    return wanted.join(board, "world_rank").select("near_user", *board.columns)
+
+
+def rank_ranges(ranking: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request, the ranks ``from_position`` to ``to_position`` that the board of its ``country`` has."""
+    is_world, country = F.col("country") == WORLDWIDE, F.col("country")
+    wanted = _list(F.when(is_world, "world").otherwise("country"), F.when(is_world, "").otherwise(country))
+    asked = requests.dropna(subset=["country", "from_position", "to_position"]).withColumn("list", wanted)
+    listed = _between_ranks(asked, _standings(ranking), F.col("from_position"), F.col("to_position"))
+    return listed.select("seq", country.alias("board"), "rank", *_TRADER)
+
+
+def _list(scope: Column, country: Column) -> Column:
+    return F.struct(scope.alias("scope"), country.alias("country")).alias("list")
+
+
+def _standings(ranking: DataFrame) -> DataFrame:
+    """Each trader's ``rank`` on the world's ``list`` and on that of their country."""
+    places = F.array(
+        F.struct(_list(F.lit("world"), F.lit("")), F.col("world_rank").alias("rank")),
+        F.struct(_list(F.lit("country"), F.col("country")), F.col("country_rank").alias("rank")),
+    )
+    traders = (F.col(name).alias(alias) for alias, name in _TRADER.items())
+    return materialize(ranking.select(*traders, F.inline(places)).dropna(subset=["rank"]))
+
+
+def _between_ranks(requests: DataFrame, standings: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Join each request to the standings of its ``list`` from rank ``first`` to ``last``, and to no others."""
+    sized = requests.join(lookup_table(standings.groupBy("list").agg(F.max("rank").alias("n_ranks"))), "list")
+    ranks = expand_range(sized, F.greatest(first, F.lit(1)), F.least(last, "n_ranks"), "rank")
+    return ranks.join(standings, ["list", "rank"])
 
 
 def order_positions(accepted: DataFrame, messages: DataFrame, events: DataFrame) -> DataFrame:
@@ -153,9 +198,9 @@ def order_positions(accepted: DataFrame, messages: DataFrame, events: DataFrame)
     position_id = F.when(F.col("product") == "binary", F.col("order_id")).otherwise(F.col("position_id"))
     return (
         accepted.select("seq", "product", "order_id")
-        .join(lookup_table(last_per_key(links, ["product", "order_id"]).drop("seq")), ["product", "order_id"], "left")
+        .join(shuffled_table(last_per_key(links, ["product", "order_id"]).drop("seq")), ["product", "order_id"], "left")
         .withColumn("position_id", position_id)
-        .join(lookup_table(states), "position_id", "left")
+        .join(shuffled_table(states), "position_id", "left")
         .select("seq", "product", "order_id", *states.columns)
     )
 

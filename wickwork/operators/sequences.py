@@ -51,10 +51,11 @@ class Sequences:
     rows: DataFrame
     windows: DataFrame
     length: int
+    filtered: bool = False
 
     def where(self, condition: Column | str) -> Sequences:
         """Only the windows that meet the condition."""
-        return replace(self, windows=self.windows.where(condition))
+        return replace(self, windows=self.windows.where(condition), filtered=True)
 
     def select(self, *columns: Column | str) -> Sequences:
         """The windows with only these columns, so that no others travel to the Python workers."""

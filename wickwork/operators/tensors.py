@@ -157,13 +157,14 @@ def map_windows(
 ) -> DataFrame:
     """The windows with further columns, which ``added`` declares and ``compute`` returns in that order.
 
-    A task holds at most ``block_windows`` windows at a time. Rows that no window needs are not shuffled.
+    A task holds at most ``block_windows`` windows at a time. The rows of blocks that a filter
+    has emptied are not shuffled.
     """
     length, new_fields = sequences.length, T.StructType.fromDDL(added)
     windows = sequences.windows.withColumn(BLOCK, F.expr(f"end_pos div {block_windows}"))
-    rows = sequences.rows.select("pos", "x", blocks_needing("pos", block_windows, length - 1).alias(BLOCK)).join(
-        lookup_table(windows.select(BLOCK).distinct()), BLOCK, "left_semi"
-    )
+    rows = sequences.rows.select("pos", "x", blocks_needing("pos", block_windows, length - 1).alias(BLOCK))
+    if sequences.filtered:
+        rows = rows.join(lookup_table(windows.select(BLOCK).distinct()), BLOCK, "left_semi")
 
     def extend(block: pa.Table, block_rows: pa.Table) -> pa.Table:
         columns = compute(WindowBatch(block_rows, block["end_pos"].to_numpy(), length))

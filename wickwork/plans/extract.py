@@ -13,8 +13,8 @@ from wickwork.operators.candles import BAR_KEY, SERIES, closed_fetched, first_lo
 from wickwork.operators.history import backfill_bars, backfill_pages, bars_in_days
 from wickwork.operators.ordering import first_per_key
 from wickwork.plans.workspace import Workspace
-from wickwork.session import materialize
-from wickwork.sources.candle_csv import scan_csv_lines
+from wickwork.session import materialize, observed
+from wickwork.sources.candle_csv import CsvScan, is_export, read_csv_lines, read_exported_csv, scan_csv_lines
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +36,15 @@ class Backfill:
     short_series: DataFrame
 
 
-def read_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """The typed rows of raw CSV lines. Each rejected file is listed with its reason in the workspace's logs."""
+def read_files(workspace: Workspace, lines: DataFrame) -> CsvScan:
+    """The scan of raw CSV lines. Each rejected file is listed with its reason in the workspace's logs."""
     scan = scan_csv_lines(lines)
-    n_rejected = workspace.publish("logs/rejected_files", scan.rejected).count()
+    rejected, counted = observed(scan.rejected, F.count("*"))
+    workspace.publish("logs/rejected_files", rejected)
+    [n_rejected] = counted()
     if n_rejected:
         log.warning("Rejected %d files; %s/logs/rejected_files has the reasons.", n_rejected, workspace.root)
-    return scan.rows
+    return scan
 
 
 def import_candles(workspace: Workspace, candles: DataFrame) -> None:
@@ -52,11 +54,19 @@ def import_candles(workspace: Workspace, candles: DataFrame) -> None:
 
 def import_files(workspace: Workspace, lines: DataFrame) -> None:
     """Take the rows of raw CSV lines that have a time into the store. The first file and line of a bar wins."""
-    rows = read_files(workspace, lines).dropna(subset=["ts"])
+    rows = read_files(workspace, lines).in_order.rows.dropna(subset=["ts"])
     bars = first_per_key(rows, BAR_KEY, F.struct("file_name", "line_no"))
     workspace.candles.add(bars.withColumnRenamed("line_no", "seq"), origin="file")
 
 
+def import_folder(workspace: Workspace, folder: str) -> None:
+    """Take a folder of CSV files into the store: raw files, or the export of another store."""
+    if is_export(workspace.spark, folder):
+        workspace.candles.add(read_exported_csv(workspace.spark, folder), origin="file")
+    else:
+        import_files(workspace, read_csv_lines(workspace.spark, folder))
+
+
 def extract(workspace: Workspace, fetched: DataFrame) -> Extraction:
     """Merge the closed bars of a fetch into the store. Bars that are stored already stay as they are."""
     workspace.candles.add(closed_fetched(fetched), origin="fetched")
@@ -70,7 +80,7 @@ def extract(workspace: Workspace, fetched: DataFrame) -> Extraction:
 
 def backfill(workspace: Workspace, archive: DataFrame, clock: datetime, days: int) -> Backfill:
     """Load the ``days`` days' worth of bars before ``clock`` of every series from archived candle rows."""
-    loaded = materialize(backfill_bars(first_loaded(archive), clock, days))
+    loaded = materialize(backfill_bars(archive, clock, days))
     workspace.candles.add(loaded, origin="archive")
     pages = workspace.publish("logs/backfill_pages", backfill_pages(loaded, clock, days))
     short_series = workspace.publish(

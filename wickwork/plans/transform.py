@@ -17,13 +17,14 @@ from wickwork.operators.indicators import (
     PRICE_SPANS,
     Indicator,
     add_indicators,
+    along,
     feature_table,
 )
 from wickwork.operators.joins import lookup_table, union_all, value_range
 from wickwork.operators.ordering import top_n
 from wickwork.plans.extract import read_files
 from wickwork.plans.workspace import Workspace
-from wickwork.session import materialize
+from wickwork.session import materialize, observed
 from wickwork.sources.keyed_tables import UpsertTable
 from wickwork.sources.versions import version_time
 
@@ -35,9 +36,12 @@ _NEXT_TS = Indicator(lambda window: [{"next_ts": F.lead("ts").over(window)}], af
 
 def transform_files(workspace: Workspace, lines: DataFrame) -> str:
     """Write a snapshot of the features of raw CSV lines, each file a series, and return its version."""
-    rows = read_files(workspace, lines).drop("line_no")
-    version = workspace.snapshots.write(feature_table(rows, ["file_name"], presorted=True))
-    n_rows, n_files = workspace.snapshots.read(version).agg(F.count("*"), F.count_distinct("file_name")).collect()[0]
+    scan = read_files(workspace, lines)
+    features = scan.with_row_numbers(along(scan.in_order, *FEATURE_INDICATORS))
+    snapshot = features.select("file_name", "row_no", *BAR_KEY, *OHLCV, *DERIVED)
+    snapshot, counted = observed(snapshot, F.count("*"), F.count_if(F.col("row_no") == 0))
+    version = workspace.snapshots.write(snapshot)
+    n_rows, n_files = counted()
     log.info("Read %d rows of %d files and wrote them as snapshot %s.", n_rows, n_files, version)
     return version
 

@@ -15,7 +15,7 @@ from wickwork.functions.numbers import parse_number
 from wickwork.functions.times import MINUTE
 from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES
 from wickwork.operators.joins import lookup_table
-from wickwork.operators.ordering import rank_within
+from wickwork.operators.ordering import POS, SortedRows, rank_within, sort_rows
 from wickwork.sources import files
 from wickwork.sources.candle_store import in_series_folders
 
@@ -30,10 +30,7 @@ _OFFSET = r"[+-][0-9]{2}:[0-9]{2}"
 _EXPORT_HEADERS = dict(zip(("ts", *OHLCV, *SERIES), (TIME_HEADERS[0], *VALUE_HEADERS, *SERIES)))
 _EXPORT_OPTIONS = {
     "header": True,
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -41,18 +38,33 @@ _EXPORT_OPTIONS = {
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The typed ``rows`` of the usable files, and each ``rejected`` file with its reason."""
+    """The typed lines of the usable files, ``in_order`` by file and time, and each ``rejected`` file's reason."""
 
-    rows: DataFrame
+    in_order: SortedRows
     rejected: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The typed lines with their ``row_no``."""
+        return self.with_row_numbers(self.in_order.rows).select("file_name", "line_no", "row_no", *BAR_KEY, *OHLCV)
+
+    def with_row_numbers(self, rows: DataFrame) -> DataFrame:
+        """Turn the position of rows that derive from ``in_order`` into ``row_no``, their place in the file from 0."""
+        starts = lookup_table(self.in_order.rows.groupBy("file_name").agg(F.min(POS).alias("row_no")))
+        return rows.join(starts, "file_name", "left").withColumn("row_no", F.col(POS) - F.col("row_no")).drop(POS)
+
+
+def unescaped(text: Column) -> Column:
+    """A part of a path or URL with its percent escapes decoded."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line`` of every CSV file in a folder. Large files are split."""
     if not files.find(spark, folder, "*.csv"):
         raise FileNotFoundError(f"There are no raw candle files in {folder}.")
     lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        unescaped(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
@@ -62,7 +74,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_csv_lines(lines: DataFrame) -> CsvScan:
-    """Parse raw lines by header name. Rows are sorted by file and time, which ``row_no`` counts from 0.
+    """Parse raw lines by header name. Rows are sorted by file and time.
 
     An unreadable time or number is null and its row stays; rows without a time come last.
     """
@@ -80,27 +92,39 @@ def scan_csv_lines(lines: DataFrame) -> CsvScan:
         .withColumn("ts", _parse_time(F.col("ts")))
         .select("file_name", "line_no", *BAR_KEY, *OHLCV)
     )
-    numbered = rank_within(rows, ["file_name"], [F.asc_nulls_last("ts"), "line_no"], "row_no")
+    in_order = sort_rows(rows, ["file_name"], [F.asc_nulls_last("ts"), "line_no"])
     # A range sort reads its input twice, so the numbers are parsed after it.
-    typed = numbered.withColumns({name: parse_number(F.col(name)) for name in OHLCV})
-    return CsvScan(
-        rows=typed.select("file_name", "line_no", "row_no", *BAR_KEY, *OHLCV),
-        rejected=layouts.where(F.col("reason").isNotNull()).select("file_name", "reason"),
-    )
+    typed = in_order.with_columns({name: parse_number(F.col(name)) for name in OHLCV})
+    return CsvScan(typed, layouts.where(F.col("reason").isNotNull()).select("file_name", "reason"))
 
 
 def export_csv(bars: DataFrame, folder: str) -> None:
-    """Write bars under the usual raw header, plus their series, into a new folder with a subfolder per series."""
-    columns = (F.col(name).alias(header) for name, header in _EXPORT_HEADERS.items())
-    rows = in_series_folders(bars).select("series", *columns)
+    """Write bars under the usual raw header, plus their series, into a new folder with a subfolder per series.
+
+    Times are whole seconds unless they have a fraction. Line breaks and ``%`` in a symbol are
+    escaped as in a URL, so every bar is one line and large files can be read in splits.
+    """
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros("ts"), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    symbol = F.col("symbol")
+    for character in "%\r\n":
+        symbol = F.replace(symbol, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    texts = {"ts": F.concat(utc.cast("string"), F.lit("+00:00")), "symbol": symbol}
+    columns = (texts.get(name, F.col(name)).alias(header) for name, header in _EXPORT_HEADERS.items())
+    rows = in_series_folders(bars.repartitionByRange(*BAR_KEY)).select("series", *columns)
     rows.write.partitionBy("series").options(**_EXPORT_OPTIONS).csv(folder)
 
 
+def is_export(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was written by :func:`export_csv`, rather than holding raw files."""
+    return bool(files.find(spark, folder, "series=*"))
+
+
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that :func:`export_csv` wrote."""
-    schema = f"from TIMESTAMP, {', '.join(f'{name} DOUBLE' for name in VALUE_HEADERS)}, symbol STRING, size_s INT"
+    schema = f"from STRING, {', '.join(f'{name} DOUBLE' for name in VALUE_HEADERS)}, symbol STRING, size_s INT"
     rows = spark.read.options(**_EXPORT_OPTIONS).schema(schema).csv(folder).fillna({"symbol": ""})
-    return rows.select(*(F.col(_EXPORT_HEADERS[name]).alias(name) for name in (*BAR_KEY, *OHLCV)))
+    bars = rows.select(*(F.col(_EXPORT_HEADERS[name]).alias(name) for name in (*BAR_KEY, *OHLCV)))
+    return bars.withColumns({"ts": F.col("ts").cast("timestamp"), "symbol": unescaped(F.col("symbol"))})
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:

@@ -43,5 +43,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, _resolve(spark, path)[1]):
-        raise OSError(f"Could not create {path}.")
+    rename(spark, f"{path}.draft", path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give something that was just written its final name."""
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not create {target}.")

@@ -48,6 +48,10 @@ SCHEMAS = {
     "feed_messages": """
         seq BIGINT, feed_id BIGINT, recv_ts TIMESTAMP, name STRING, request_id STRING,
         microservice_name STRING, status INT, msg STRING""",
+    "feed_frames": "seq BIGINT, feed_id BIGINT, recv_ts TIMESTAMP, frame STRING",
+    "leaderboard_requests": """
+        seq BIGINT, ts TIMESTAMP, user_id BIGINT, near_count INT, near_country_count INT,
+        country STRING, from_position BIGINT, to_position BIGINT""",
 }
 
 
