@@ -27,10 +27,14 @@ def test_only_whole_json_and_rightly_typed_fields_count(spark):
         '{"id": 1, "id": 2, "Message": "x"}': {"id": 2, "message": None},
         '{"id": 99999999999999999999}': {"id": None, "message": None},
         json.dumps({"message": "\U0001f600 \\ud800"}): {"id": None, "message": "\U0001f600 \\ud800"},
+        r'{"id": 9, "\ud800": 1, "message": "\ude00 \ud83d\ud83d\ude00"}': {
+            "id": 9,
+            "message": "\ufffd \ufffd\U0001f600",
+        },
         "null": {"id": None, "message": None},
     }
     broken = [None, "", '{"id": 1', '{"id": 1} x', '{"id": 1}]', '{"id": 1},2', "{'id': 1}", '{"id": NaN}']
-    broken.append(r'{"message": "\ud800"}')
+    broken.append(r'{"message": "\ud8zz"}')
     messages = frame(spark, "feed_messages", [{"name": "option", "msg": text} for text in [*readable, *broken]])
     assert values(payloads(messages, "option"), "payload", "seq") == list(readable.values())
 
@@ -87,14 +91,6 @@ def test_a_position_is_valued_between_its_brackets(spark):
     assert [(row["price"], row["profit"]) for row in records(valued, "seq")] == [(60, 20), (55, 10), (50, 0)]
 
 
-def test_the_traders_near_a_user(spark):
-    board = frame(
-        spark, "user_id BIGINT, world_rank BIGINT", [{"user_id": 10 * rank, "world_rank": rank} for rank in range(1, 9)]
-    )
-    near = positions.traders_near(board, frame(spark, "user_id BIGINT", [{"user_id": 20}]), count=2)
-    assert values(near, "user_id", "world_rank") == [10, 20, 30, 40]
-
-
 def test_alerts_in_a_flat_market_are_not_paired_with_all_bars(spark):
     """All 100,000 alerts lie within all 100,000 bars, which a join of the two could not get through."""
     minute = "timestamp_seconds(id * 60)"

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import random
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, records, values
+from tests.builders import at, candles_of, frame, random_walk, records, values
 from tests.compare import assert_same_rows, run_sql
 from tests.messy_tables import write_table
-from wickwork.operators.candles import OHLCV, first_loaded
+from wickwork.operators.candles import OHLCV, clean_bars, first_loaded
+from wickwork.operators.indicators import feature_table
+from wickwork.operators.sequences import FEATURES, WindowParams
+from wickwork.operators.tensors import WindowBatch, as_arrow
 from wickwork.queries import streams_sql
+from wickwork.queries.sequences import recency_model
 from wickwork.sources.candle_store import CandleStore
+from wickwork.sources.keyed_tables import InsertOnlyTable
 from wickwork.sources.tables import read_table, stream_table
-from wickwork.streaming import buffers, candles, demux, feeds, orders
+from wickwork.streaming import buffers, candles, demux, feeds, forecasts, orders
 
 
 def ingest(fetches, stored, folder):
@@ -60,8 +68,8 @@ def halves(rows):
 def stopping_after_its_work(job):
     """The job, stopped after a batch has been written but before Spark has recorded that."""
 
-    def handle(batch):
-        job.handle(batch)
+    def handle(batch, number):
+        job.handle(batch, number)
         raise InterruptedError("stopped for the test")
 
     return replace(job, handle=handle)
@@ -120,6 +128,96 @@ def test_late_ticks_are_counted_and_final_bars_are_not_revised(spark, tmp_path):
     assert values(final, "close", "ts") == [2]
 
 
+def test_tick_files_may_interleave_and_a_stop_between_the_writes_doubles_nothing(
+    spark, messy_rows, messy_folder, tmp_path, monkeypatch
+):
+    def job():
+        return candles.live_bars(stream_table(spark, str(tmp_path), "ticks", files_per_batch=1), str(tmp_path / "job"))
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    for part in range(3):
+        write_table(tmp_path, "ticks", messy_rows["ticks"][part::3], part)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(InsertOnlyTable, "append", stop)
+        job().catch_up()
+    assert_same_rows(job().catch_up(), run_sql(messy_folder, streams_sql.LIVE_BARS))
+    n_priced = run_sql(messy_folder, "SELECT DISTINCT seq FROM ticks WHERE isfinite(price)").num_rows
+    assert job().counters()["late_ticks"] == n_priced - sum(values(job().read(), "n_ticks"))
+
+
+def live_candle(seq, active_id, minute, close=1.0):
+    body = {"active_id": active_id, "size": 60, "from": int(at(60 * minute).timestamp()), "close": close}
+    body |= {"open": close - minute % 3, "max": close + 1 + minute % 2, "min": close - 3, "volume": minute % 7}
+    return {"seq": seq, "feed_id": active_id, "name": "candle-generated", "recv_ts": at(10**6), "msg": json.dumps(body)}
+
+
+@pytest.mark.parametrize("make", [candles.live_indicators, buffers.candle_buffers, feeds.commission_history])
+def test_ordered_jobs_apply_each_row_or_set_it_aside(spark, tmp_path, make):
+    def message(seq, key):
+        change = json.dumps({"active_id": key, "instrument_type": str(seq), "commission": {"value": 1}})
+        other = {"name": "commission-changed", "msg": change} if make is feeds.commission_history else {}
+        return live_candle(seq, key, minute=seq) | other
+
+    assets = frame(spark, "assets", [{"symbol": str(key), "active_id": key, "pos": key} for key in (1, 2)])
+    for part, rows in enumerate([[(10, 1), (30, 1)], [(5, 2), (10, 1), (20, 1), (40, 1)]]):
+        write_table(tmp_path, "feed_messages", [message(*row) for row in rows], part)
+        catalog = [] if make is candles.live_indicators else [assets]
+        job = make(stream_table(spark, str(tmp_path), "feed_messages"), *catalog, str(tmp_path / "job"))
+        result = job.catch_up()
+    assert (result.count(), values(job.set_aside.read(), "seq"), job.counters()) == (4, [20], {"out_of_order": 1})
+
+
+def test_a_tick_from_the_future_closes_only_the_bars_of_its_own_symbol(spark, tmp_path):
+    batches = [[("A", 0), ("B", 0), ("B", 86_400)], [("A", 30), ("B", 30), ("A", 60), ("A", 721)]]
+    for part, ticks in enumerate(batches):
+        rows = [
+            {"seq": 10 * part + place, "symbol": symbol, "ts": at(second), "recv_ts": at(second), "price": 1.0}
+            for place, (symbol, second) in enumerate(ticks)
+        ]
+        write_table(tmp_path, "ticks", rows, part)
+        job = candles.closed_bars(stream_table(spark, str(tmp_path), "ticks"), str(tmp_path / "job"))
+        closed = [(row["symbol"], row["n_ticks"]) for row in records(job.catch_up(), "symbol", "ts")]
+    assert closed == [("A", 2), ("A", 1), ("B", 1)]
+    assert (values(job.set_aside.read(), "seq"), job.counters()) == ([11], {"out_of_order": 1})
+
+
+def test_live_forecasts_equal_those_over_the_whole_series(spark, tmp_path):
+    closes, length = random_walk(520), 12
+    stored = candles_of([*closes[:20], *[None] * 215, *closes[235:256]]) + candles_of(closes[400:], first=400)
+    batches = [[5, 235, 236, 250, 249], [250, 252, *range(260, 400)], [401, 470, 519]]
+    live = {minute: live_candle(0, 1, minute, closes[minute] + 0.5) for batch in batches for minute in batch}
+    assets = frame(spark, "assets", [{"symbol": "ABC", "active_id": 1, "pos": 0}])
+    scaler = spark.sql("SELECT 'ABC' AS symbol, 60 AS size_s, 100D AS mean, 2D AS scale")
+
+    def job():
+        messages, history = stream_table(spark, str(tmp_path), "feed_messages"), frame(spark, "candles", stored)
+        folder, params = str(tmp_path / "job"), WindowParams(length)
+        return forecasts.live_forecasts(messages, assets, history, folder, recency_model, scaler, params)
+
+    for part, minutes in enumerate(batches):
+        sent = [live[minute] | {"seq": 1_000 * part + place} for place, minute in enumerate(minutes)]
+        write_table(tmp_path, "feed_messages", sent, part)
+        if part == 1:
+            with pytest.raises(StreamingQueryException, match="stopped for the test"):
+                stopping_after_its_work(job()).catch_up()
+        logged = job().catch_up()
+
+    bodies = {at(60 * minute): json.loads(row["msg"]) for minute, row in live.items() if minute != 249}
+    accepted = [stored[0] | body | {"ts": ts, "high": body["max"], "low": body["min"]} for ts, body in bodies.items()]
+    features = records(feature_table(clean_bars(frame(spark, "candles", accepted + stored))), "ts")
+    x = np.array([[row[name] for name in FEATURES] for row in features], np.float32)
+    rows, expected = pa.table({"pos": np.arange(len(x)), "x": as_arrow(x)}), []
+    for end, row in enumerate(features):
+        if row["ts"] in bodies:
+            is_whole = end + 1 >= length and np.isfinite(x[end + 1 - length : end + 1]).all()
+            y = WindowBatch(rows, np.array([end]), length).score(recency_model)[0] if is_whole else None
+            actual = features[end + 2]["close"] if end + 2 < len(features) else None
+            expected.append(pytest.approx([row["close"], end + 1, y, y and 2 * y + 100, actual], abs=1e-4))
+    assert [list(row.values())[3:] for row in records(logged, "end_ts")] == expected
+
+
 def test_a_reply_counts_whichever_stream_is_ahead(spark, tmp_path):
     def order(request_id):
         return {"seq": request_id, "feed_id": 1, "request_id": str(request_id), "product": "binary", "ts": at(0)}
@@ -155,6 +253,7 @@ def test_each_message_name_gets_a_typed_table(spark, tmp_path):
     columns = ("id", "status", "payload_status", F.typeof("position_id"), "position_id")
     assert tables.table("order").read().select(*columns).collect() == [(5, 2000, "filled", "bigint", None)]
     assert values(tables.quarantine.read(), "msg") == texts[1:]
+    assert tables.quarantine_counts() == {"not JSON": 1}
 
 
 def test_no_payload_stops_the_job(spark, tmp_path):
@@ -167,3 +266,4 @@ def test_no_payload_stops_the_job(spark, tmp_path):
     tables = demux.FeedTables(spark, str(tmp_path))
     tables.add(frame(spark, "feed_messages", rows))
     assert [row["n_stored"] + row["n_quarantined"] for row in records(tables.summary())] == [len(texts)] * 2
+    assert tables.quarantine_counts() == {"beyond parser limits": 6}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickwork.functions.numbers import DECIMAL_NUMBER
+from wickwork.session import require_setting
 
 # Comments on a field of a declared type: a DOUBLE that may also arrive as a string holding a
 # number, and structs that arrive as lists, with their fields in order.
@@ -19,19 +20,19 @@ NUMBER_OR_TEXT = "number or text"
 POSITIONAL = "positional"
 
 _PARSED = "_json"
+# Spark's parser may refuse a text from these sizes on.
+_MAX_BYTES, _MAX_DEPTH, _MAX_DIGITS = 16 * 2**20, 1_000, 1_000
 
 
 def parse_json_column(rows: DataFrame, text: str) -> DataFrame:
     """Parse the column ``text`` once, for :func:`json_value`, and add the flag ``readable``."""
-    # Without this setting Spark rejects an object that repeats a key; with it the last value wins.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    require_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys")
     # The parser stops after the first value. In the list [text, hash of text], the hash comes
     # second only if the text is one whole value.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(~_has_half_character(text), F.try_parse_json(sealed))
+    sealed = F.concat(F.lit("["), _without_half_characters(text), F.lit(","), seal.cast("string"), F.lit("]"))
     # A generator keeps the optimizer from copying the parse into every later filter.
-    return rows.withColumn(_PARSED, F.explode(F.array(parsed))).withColumn(
+    return rows.withColumn(_PARSED, F.explode(F.array(F.try_parse_json(sealed)))).withColumn(
         "readable", F.try_variant_get(_PARSED, "$[1]", "bigint").eqNullSafe(seal)
     )
 
@@ -41,10 +42,19 @@ def json_value(ddl: str) -> Column:
     return F.expr(_typed(_PARSED, "$[0]", T.DataType.fromDDL(ddl)))
 
 
-def _has_half_character(text: str) -> Column:
-    """Whether an escape names half of a surrogate pair. That is not Unicode, and in a key it fails the task."""
-    without_whole_ones = F.regexp_replace(text, r"(?i)\\\\|\\ud[89ab]..\\ud[c-f]..", "")
-    return F.contains(text, F.lit("\\u")) & without_whole_ones.rlike(r"(?i)\\ud[89a-f]")
+def why_unreadable(text: str) -> Column:
+    """For a text that is not ``readable``: ``not JSON``, or ``beyond parser limits`` if it may yet be valid."""
+    n_opening = F.regexp_count(text, F.lit(r"[\[{]"))
+    longest_number = F.col(text).rlike(f"[0-9.]{{{_MAX_DIGITS}}}")
+    is_extreme = (F.octet_length(text) >= _MAX_BYTES) | (n_opening >= _MAX_DEPTH) | longest_number
+    return F.when(is_extreme, "beyond parser limits").otherwise("not JSON")
+
+
+def _without_half_characters(text: str) -> Column:
+    """The text with each escaped half of a surrogate pair as U+FFFD. A half in a key would fail the task."""
+    whole_ones = r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)"
+    replaced = F.regexp_replace(text, whole_ones + r"\\ud[89a-f][0-9a-f]{2}", "$1\ufffd")
+    return F.when(F.contains(text, F.lit("\\u")), replaced).otherwise(F.col(text))
 
 
 def _typed(source: str, path: str, wanted: T.DataType, comment: str | None = None) -> str:
@@ -52,8 +62,6 @@ def _typed(source: str, path: str, wanted: T.DataType, comment: str | None = Non
         return f"try_variant_get({source}, '{path}', '{as_type}')"
 
     item = f"{source}_item"
-    if isinstance(wanted, T.VariantType):
-        return get("variant")
     if isinstance(wanted, T.StructType):
         fields = []
         for place, field in enumerate(wanted):

@@ -8,11 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork.operators.sequences import fit_scaler
+from wickwork.operators.tensors import SequenceModel
 from wickwork.plans.extract import import_candles
-from wickwork.queries.inputs import new_workspace
+from wickwork.queries.inputs import new_workspace, stored_windows
+from wickwork.queries.sequences import recency_model
 from wickwork.session import work_folder
 from wickwork.sources.tables import read_table, stream_table
-from wickwork.streaming import buffers, candles, demux, feeds, orders
+from wickwork.streaming import buffers, candles, demux, feeds, forecasts, orders
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +78,7 @@ def stream_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-minute bars that are final because the ten-minute watermark has passed them."""
+    """The one-minute bars that are final because a tick of their symbol has arrived ten minutes later."""
     return candles.closed_bars(stream_table(spark, folder, "ticks"), _job_folder(spark)).catch_up()
 
 
@@ -84,6 +87,13 @@ def stream_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return candles.live_indicators(_feed(spark, folder), _job_folder(spark)).catch_up()
 
 
+def stream_live_forecast(spark: SparkSession, folder: str, model: SequenceModel = recency_model) -> DataFrame:
+    """A model's forecast at the close of every live bar, beside the close that came two bars later."""
+    messages, assets, job_folder = _named_feed(spark, folder)
+    history, scaler = read_table(spark, folder, "candles"), fit_scaler(stored_windows(spark, folder).windows)
+    return forecasts.live_forecasts(messages, assets, history, job_folder, model, scaler).catch_up()
+
+
 def stream_latest_value(spark: SparkSession, folder: str) -> DataFrame:
     """The last trader mood, balance and list of top assets."""
     return feeds.latest_values(_feed(spark, folder), _job_folder(spark)).catch_up()

@@ -75,8 +75,8 @@ LIVE_BARS = "SELECT * EXCLUDE (size_s) FROM " + tick_bars(
 )
 
 FINAL_BARS = f"""
-SELECT * EXCLUDE (size_s) FROM {tick_bars("60")}
-WHERE ts + INTERVAL 660 SECOND <= (SELECT max(ts) FROM ticks WHERE isfinite(price))"""
+SELECT * FROM ({LIVE_BARS}) bars
+WHERE ts + INTERVAL 660 SECOND < (SELECT max(recv_ts) FROM ticks WHERE symbol = bars.symbol AND isfinite(price))"""
 
 LIVE_INDICATORS = f"""
 WITH accepted AS (

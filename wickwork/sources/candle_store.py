@@ -62,17 +62,20 @@ class CandleStore(InsertOnlyTable):
             totals.write.parquet(folder)
         return reader.parquet(folder)
 
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
+    def _narrowed_to(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         touched = lookup_table(_with_folder(rows.select(*SERIES).distinct()).select("series"))
-        return super()._stored_near(rows).join(touched, "series", "left_semi")
+        return stored.join(touched, "series", "left_semi")
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*BAR_KEY)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         in_series_folders(rows).write.partitionBy("series").parquet(folder)
 
 
 def in_series_folders(bars: DataFrame) -> DataFrame:
-    """Bars ready to be written by ``series``. A long series gets many files, each a narrow span of time."""
-    return _with_folder(bars.repartitionByRange(*BAR_KEY)).sortWithinPartitions("series", *BAR_KEY)
+    """Bars, dealt out by range, ready to be written by ``series``. Each file covers a narrow span of time."""
+    return _with_folder(bars).sortWithinPartitions("series", *BAR_KEY)
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:

@@ -1,77 +1,112 @@
 """Parquet tables that take inserts or upserts by key.
 
-Each write adds one version, named ``<its number>-<the first number that it covers>``. A stream
+A write goes to a folder of its own and ends with a numbered manifest, which lists the live folders.
+Only the newest manifest is ever read, so a write costs the same at any age of the table. A stream
 writes often, so whenever ``fan_in`` versions of similar age have piled up, they are rewritten as
 one that covers them all. Reads stay short, and a row is rewritten only a logarithmic number of times.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wickwork.operators.joins import value_range
+from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordering import last_per_key
-from wickwork.session import materialize
-from wickwork.sources.versions import Versions
+from wickwork.session import measured, observed
+from wickwork.sources import files
 
 FAN_IN = 16
 
 
 class _Version(NamedTuple):
+    """The writes ``first`` to ``number``, their folder below the table's, and the range of their clock."""
+
     number: int
     first: int
     folder: str
+    low: int | None
+    high: int | None
 
 
 class KeyedTable:
-    """What both kinds of table share: a schema, a key and the writes so far."""
+    """What both kinds of table share: a schema, a key and the writes so far. A table takes one writer at a time.
+
+    ``clock`` is a whole-number or timestamp column of the key that tends to grow with time.
+    """
 
     folder_columns: tuple[str, ...] = ("version",)
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str], fan_in: int = FAN_IN
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        keys: Sequence[str],
+        clock: str | None = None,
+        fan_in: int = FAN_IN,
     ):
-        self.spark = spark
-        self.versions = Versions(spark, path)
+        self.spark, self.path, self.keys, self.clock, self.fan_in = spark, path, list(keys), clock, fan_in
         self.schema = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self.keys = list(keys)
-        self.fan_in = fan_in
+        self._number, self._manifest = 0, {"live": [], "notes": {}}
 
     def head(self) -> int | None:
         """The number of the last write; None before the first."""
-        return max((version.number for version in self._live()), default=None)
+        self._refresh()
+        return self._number or None
 
     def notes(self) -> dict[str, Any]:
         """What was recorded together with the last write."""
-        return self.versions.notes() if self.head() else {}
+        return dict(self._refresh()["notes"])
 
     def folders(self) -> list[str]:
         """The folders that readers need. Any others have been superseded or were never completed."""
-        return [version.folder for version in self._live()]
+        return [f"{self.path}/{version.folder}" for version in self._live()]
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table's rows, one per key. ``narrow`` picks keys first, from all rows and their ``version``."""
         return self._read(self._live(), narrow)
 
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``. No others are shuffled."""
+        if self.head() is None:
+            return self.read()
+        wanted = lookup_table(rows.select(*self.keys).distinct())
+        return self.read(lambda stored: stored.join(wanted, self.keys, "left_semi"))
+
     def compact(self) -> None:
         """Write the whole table anew as one version."""
         if len(live := self._live()) > 1:
-            self._rewrite(live)
+            self._add_version(self._read(live), self.notes(), live)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:010d}_COMPLETE"
+
+    def _refresh(self) -> dict[str, Any]:
+        """The newest manifest. It is searched for from the last one seen, in doubling steps and without a listing."""
+
+        def is_missing(ahead: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(self._number + ahead))
+
+        ahead = 1
+        while not is_missing(ahead):
+            ahead *= 2
+        if ahead > 1:
+            number = self._number + bisect(range(ahead), False, ahead // 2 + 1, key=is_missing) - 1
+            self._number, self._manifest = number, json.loads(files.read_text(self.spark, self._manifest_path(number)))
+        return self._manifest
 
     def _live(self) -> list[_Version]:
         """The versions that no later one covers, oldest first."""
-        live: list[_Version] = []
-        for name, folder in reversed(self.versions.folders().items()):
-            number, first = map(int, name.split("-"))
-            if not live or number < live[0].first:
-                live.insert(0, _Version(number, first, folder))
-        return live
+        return [_Version(*fields) for fields in self._refresh()["live"]]
 
     def _read(self, versions: list[_Version], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         rows = self._scan(versions)
@@ -84,27 +119,41 @@ class KeyedTable:
         if not versions:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.versions.root)
-        return reader.parquet(*(version.folder for version in versions))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{version.folder}" for version in versions))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """One row per key, from the rows of several versions."""
         return rows
 
+    def _clock_is_time(self) -> bool:
+        return isinstance(self.schema[self.clock].dataType, T.TimestampType)
+
+    def _extent(self) -> list[Column]:
+        """The aggregates for the number of rows and the ends of their clock, as whole numbers."""
+        clock = F.lit(0) if self.clock is None else F.unix_micros(self.clock) if self._clock_is_time() else self.clock
+        return [F.count("*"), F.min(clock), F.max(clock)]
+
     def _write(self, rows: DataFrame, notes: dict[str, Any]) -> None:
         self._add_version(rows, notes)
         while len(recent := self._live()[-self.fan_in :]) == self.fan_in:
             if len({int(math.log(version.number - version.first + 1, self.fan_in)) for version in recent}) > 1:
                 break
-            self._rewrite(recent)
-
-    def _rewrite(self, versions: list[_Version]) -> None:
-        self._add_version(self._read(versions), self.notes(), versions[0].first)
-
-    def _add_version(self, rows: DataFrame, notes: dict[str, Any], first: int | None = None) -> None:
-        number = (self.head() or 0) + 1
-        with self.versions.create(f"{number:010d}-{first or number:010d}", **notes) as folder:
-            self._save(rows.to(self.schema), folder)
+            self._add_version(self._read(recent), notes, recent)
+
+    def _add_version(self, rows: DataFrame, notes: dict[str, Any], covered: Sequence[_Version] = ()) -> None:
+        live = [version for version in self._live() if version not in covered]
+        number = self._number + 1
+        folder = f"version={number:010d}/attempt=a{uuid.uuid4().hex[:12]}"
+        rows, extent = observed(self._distribute(rows.to(self.schema)), *self._extent())
+        self._save(rows, f"{self.path}/{folder}")
+        count, low, high = extent()
+        if count or covered or number == 1 or notes != self._manifest["notes"]:
+            live.append(_Version(number, covered[0].first if covered else number, folder, low, high))
+            files.write_text(self.spark, self._manifest_path(number), json.dumps({"live": live, "notes": notes}))
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -113,33 +162,45 @@ class KeyedTable:
 class InsertOnlyTable(KeyedTable):
     """A table whose rows never change, so that inserting the same rows again is harmless.
 
-    ``clock`` is a key column that tends to grow with time. An insert reads only the stored keys
-    within the new rows' range of it.
+    An insert opens only the versions, and reads only the keys, within the new rows' range of the ``clock``.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str], clock: str = "seq"
     ):
-        super().__init__(spark, path, schema, keys)
-        self.clock = clock
-
-    def insert(self, rows: DataFrame, before_write: Callable[[DataFrame], None] | None = None) -> None:
-        """Add those of ``rows``, one per key, that the table lacks. ``before_write`` sees them first."""
-        exists = self.head() is not None
-        if exists:
-            rows = materialize(rows)
-            rows = rows.join(self._stored_near(rows).select(*self.keys), self.keys, "left_anti")
-        if exists or before_write:
-            rows = materialize(rows.to(self.schema))
-            if rows.isEmpty():
-                return
-        if before_write:
-            before_write(rows)
+        super().__init__(spark, path, schema, keys, clock)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add those of ``rows``, one per key, that the table lacks."""
+        if self.head() is None:
+            self.append(rows)
+            return
+        rows, (count, low, high) = measured(rows.to(self.schema), *self._extent())
+        if count:
+            self.append(self._without_stored(rows, low, high))
+
+    def lacking(self, rows: DataFrame) -> DataFrame | None:
+        """Those of ``rows`` whose key the table lacks, computed once and for all; None if there are none."""
+        rows, (count, low, high) = measured(rows, *self._extent())
+        if count and (new := self._without_stored(rows, low, high)) is not rows:
+            rows, [count] = measured(new, F.count("*"))
+        return rows if count else None
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that the table is known to be :meth:`lacking`."""
         self._write(rows, {})
 
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``."""
-        return self._scan(self._live()).where(F.col(self.clock).between(*value_range(rows, self.clock)))
+    def _without_stored(self, rows: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        near = [old for old in self._live() if None not in (low, old.low) and old.low <= high and low <= old.high]
+        if not near:
+            return rows
+        ends = (F.timestamp_micros(F.lit(end)) if self._clock_is_time() else end for end in (low, high))
+        stored = self._narrowed_to(self._scan(near).where(F.col(self.clock).between(*ends)), rows)
+        return rows.join(stored.select(*self.keys), self.keys, "left_anti")
+
+    def _narrowed_to(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Of the ``stored`` rows, at least those that could share a key with ``rows``."""
+        return stored
 
 
 class UpsertTable(KeyedTable):
@@ -158,7 +219,7 @@ class UpsertTable(KeyedTable):
         merge: Callable[[DataFrame], DataFrame] | None = None,
         fan_in: int = FAN_IN,
     ):
-        super().__init__(spark, path, schema, keys, fan_in)
+        super().__init__(spark, path, schema, keys, fan_in=fan_in)
         self.merge = merge
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
@@ -166,6 +227,4 @@ class UpsertTable(KeyedTable):
         self._write(rows, notes)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        if self.merge:
-            return self.merge(rows)
-        return last_per_key(rows, self.keys, F.substring_index("version", "-", 1).cast("bigint"))
+        return self.merge(rows) if self.merge else last_per_key(rows, self.keys, F.col("version").cast("bigint"))

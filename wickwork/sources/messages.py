@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from wickwork.functions.strict_json import NUMBER_OR_TEXT, POSITIONAL, json_value, parse_json_column
 
 ENVELOPE = ("seq", "feed_id", "recv_ts", "name", "request_id", "microservice_name", "status")
-_LOG_LINE = """
-    seq BIGINT, feed_id BIGINT, recv_ts STRING, name STRING, request_id STRING, microserviceName STRING, status INT,
-    msg VARIANT"""
 
 # The broker's message names and payload fields.
 _BAR = "from BIGINT, open DOUBLE, max DOUBLE, min DOUBLE, volume DOUBLE"
@@ -61,21 +58,6 @@ PAYLOADS = {
 }
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """Messages from a JSON-lines recording, read as text by ``spark.read`` or ``spark.readStream``.
-
-    A line is a frame as the broker sent it, to which the recorder has added ``seq``, ``feed_id`` and
-    ``recv_ts``. Lines that lack one of these three are skipped.
-    """
-    frame = parse_json_column(lines, "value").where("readable").select(json_value(_LOG_LINE).alias("frame"))
-    return (
-        frame.select("frame.*")
-        .withColumnRenamed("microserviceName", "microservice_name")
-        .withColumns({"recv_ts": F.col("recv_ts").try_cast("timestamp"), "msg": F.to_json("msg")})
-        .dropna(subset=["seq", "feed_id", "recv_ts"])
-    )
-
-
 def payloads(messages: DataFrame, *names: str, fields: str | None = None) -> DataFrame:
     """The readable messages with one of the ``names``: their envelope and a typed ``payload``.
 

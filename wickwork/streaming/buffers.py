@@ -21,8 +21,7 @@ from wickwork.operators.candles import OHLCV, SERIES, live_candles, outermost_ba
 from wickwork.operators.catalog import asset_names
 from wickwork.operators.joins import lookup_table, union_all
 from wickwork.operators.ordering import top_n
-from wickwork.sources.keyed_tables import UpsertTable
-from wickwork.streaming.job import StreamJob, in_arrival_order
+from wickwork.streaming.job import OrderedState, StreamJob
 
 _BAR = ("start_s", "ts", "seq", "origin", *OHLCV)
 _SCHEMA = """
@@ -71,25 +70,19 @@ def candle_buffers(
     """
     if capacity < 1:
         raise ValueError("A buffer must have room for at least one bar.")
-    buffers = UpsertTable(messages.sparkSession, f"{folder}/buffers", _SCHEMA, SERIES)
+    live = live_candles(messages).dropna(subset=["size_s", "from_s"]).join(asset_names(assets), "active_id")
+    buffers = OrderedState(_as_buffered(live, F.col("from_s"), "live"), folder, _SCHEMA, SERIES)
 
-    def step(batch: DataFrame, last_seq: int) -> None:
-        touched = batch.groupBy(*SERIES).agg(F.min_by("recv_ts", "seq").alias("first_recv_ts"))
-        known = touched.join(buffers.read(), list(SERIES), "left")
+    def advance(batch: DataFrame, known: DataFrame) -> DataFrame:
         held = known.select(*SERIES, F.inline("bars"))
         if history is not None:
-            starting = lookup_table(known.where(F.col("bars").isNull()).drop("bars"))
+            touched = batch.groupBy(*SERIES).agg(F.min_by("recv_ts", "seq").alias("first_recv_ts"))
+            starting = lookup_table(touched.join(known, list(SERIES), "left_anti"))
             if not starting.isEmpty():
                 held = held.unionByName(_seed(history, starting, capacity), allowMissingColumns=True)
-        buffers.upsert(apply_messages(held, batch, capacity), last_seq=last_seq)
+        return apply_messages(held, batch, capacity)
 
-    live = live_candles(messages).dropna(subset=["size_s", "from_s"]).join(asset_names(assets), "active_id")
-    return StreamJob(
-        _as_buffered(live, F.col("from_s"), "live"),
-        in_arrival_order(buffers, step),
-        lambda: buffers.read().select(*SERIES, F.inline("bars")).drop("start_s"),
-        folder,
-    )
+    return buffers.job(advance, lambda: buffers.read().select(*SERIES, F.inline("bars")).drop("start_s"))
 
 
 def _seed(history: DataFrame, starting: DataFrame, capacity: int) -> DataFrame:

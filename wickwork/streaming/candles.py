@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import MINUTE, epoch_time, has_closed, period_start, seconds_later
 from wickwork.operators import indicators
-from wickwork.operators.bars import PART_SCHEMA, bar_parts, finish_bars, merge_parts, priced_ticks, single_tick_parts
+from wickwork.operators.bars import PART_SCHEMA, bar_parts, finish_bars, merge_parts, priced_ticks
 from wickwork.operators.candles import OHLCV, all_sizes_candles, closed_fetched, live_candles
 from wickwork.operators.catalog import asset_names
+from wickwork.operators.joins import lookup_table, union_all
 from wickwork.operators.ordering import POS, first_per_key, sort_rows, top_n
 from wickwork.session import materialize
 from wickwork.sources.candle_store import CandleStore
 from wickwork.sources.keyed_tables import InsertOnlyTable, UpsertTable
-from wickwork.streaming.job import StreamJob, in_arrival_order, keep_latest
-
-log = logging.getLogger(__name__)
+from wickwork.streaming.job import OrderedState, StreamJob, each_row_once, keep_latest, set_aside
 
 
 def ingest_candles(fetches: DataFrame, store: CandleStore, folder: str) -> StreamJob:
     """Add the first closed version of every fetched bar to the store, however old the bar is."""
-    return StreamJob(fetches, lambda batch: store.add(closed_fetched(batch), origin="fetched"), store.read, folder)
+    return StreamJob(fetches, lambda batch, _: store.add(closed_fetched(batch), "fetched"), store.read, folder)
 
 
 def latest_candles(messages: DataFrame, assets: DataFrame, folder: str) -> StreamJob:
@@ -38,37 +38,71 @@ def unpack_all_sizes(messages: DataFrame, assets: DataFrame, folder: str) -> Str
     named = all_sizes_candles(messages).join(asset_names(assets), "active_id")
     bars = named.select(*key, "symbol", "ts", *OHLCV, "at_ms", "ask", "bid")
     table = InsertOnlyTable(messages.sparkSession, f"{folder}/bars", bars.schema, key)
-    return StreamJob(bars, lambda batch: table.insert(batch.distinct()), table.read, folder)
+    return StreamJob(bars, lambda batch, _: table.insert(batch.distinct()), table.read, folder)
+
+
+def _deadline(size_s: int, grace_s: int) -> Column:
+    """The last moment at which a tick of the bar at ``ts`` may arrive."""
+    return seconds_later(period_start("ts", size_s), size_s + grace_s)
 
 
 def live_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int = 600) -> StreamJob:
-    """Build bars from ticks, forming ones included. The counter ``late_ticks`` tells how many were dropped.
+    """Build bars from ticks in any order, forming ones included. The counter ``late_ticks`` has those dropped.
 
     A tick is late if it arrives more than ``grace_s`` after its bar's end. That depends on the tick
     alone, whereas a watermark would make it depend on the batches and on the other symbols' clocks.
     """
     table = UpsertTable(ticks.sparkSession, f"{folder}/bars", PART_SCHEMA, ["symbol", "ts"], merge=merge_parts)
-    late = F.col("recv_ts") > seconds_later(period_start("ts", size_s), size_s + grace_s)
+    late = F.col("recv_ts") > _deadline(size_s, grace_s)
 
-    def step(batch: DataFrame, last_seq: int) -> None:
-        late_ticks = table.notes().get("late_ticks", 0) + priced_ticks(batch.where(late)).count()
-        table.upsert(bar_parts(batch.where(~late), size_s), last_seq=last_seq, late_ticks=late_ticks)
-        log.info("Bars are up to date through seq %d; %d ticks have come too late so far.", last_seq, late_ticks)
+    def step(batch: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        return bar_parts(batch.where(~late), size_s), {"late_ticks": batch.where(late).select("seq").distinct().count()}
 
-    handle = in_arrival_order(table, step)
-    return StreamJob(ticks, handle, lambda: finish_bars(table.read()), folder, counters=table.notes)
+    return each_row_once(priced_ticks(ticks), table, step, lambda: finish_bars(table.read()), folder)
 
 
 def closed_bars(ticks: DataFrame, folder: str, size_s: int = MINUTE, grace_s: int = 600) -> StreamJob:
-    """Append each bar once and for good, when the newest tick is ``grace_s`` past its end.
+    """Append each of the :func:`live_bars` once and for good, for consumers that cannot take revisions.
 
-    This is for consumers that cannot take revisions. Ticks that come behind the watermark are lost.
+    A bar closes when a tick of its own symbol has arrived after its deadline, so no symbol's clock
+    affects another's. A punctual tick whose file comes later still is set aside as ``out_of_order``.
     """
-    marked = single_tick_parts(ticks.withWatermark("ts", f"{grace_s} seconds"))
-    parts = merge_parts(marked, ["symbol", F.window("ts", f"{size_s} seconds")])
-    bars = finish_bars(parts.withColumn("ts", F.col("window.start")))
-    table = InsertOnlyTable(ticks.sparkSession, f"{folder}/bars", bars.schema, ["symbol", "ts"], clock="ts")
-    return StreamJob(bars, table.insert, table.read, folder)
+    spark, ticks, deadline = ticks.sparkSession, priced_ticks(ticks), _deadline(size_s, grace_s)
+    state_schema = f"symbol STRING, clock TIMESTAMP, forming ARRAY<STRUCT<{PART_SCHEMA}>>"
+    state = UpsertTable(spark, f"{folder}/state", state_schema, ["symbol"])
+    bar_schema = finish_bars(state.read().select(F.inline("forming"))).schema
+    table = InsertOnlyTable(spark, f"{folder}/bars", bar_schema, ["symbol", "ts"], clock="ts")
+    missed = InsertOnlyTable(spark, f"{folder}/out_of_order", ticks.schema, ["seq"])
+    late, is_closed = F.col("recv_ts") > deadline, (F.col("clock") > deadline).eqNullSafe(True)
+
+    def step(batch: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        held = materialize(state.read_keys_of(batch))
+        punctual = batch.where(~late).join(lookup_table(held.drop("forming")), "symbol", "left")
+        counts = {
+            "late_ticks": batch.where(late).select("seq").distinct().count(),
+            "out_of_order": set_aside(missed, punctual.where(is_closed)),
+        }
+        arrivals = union_all([held.drop("forming"), batch.select("symbol", F.col("recv_ts").alias("clock"))])
+        clocks = lookup_table(arrivals.groupBy("symbol").agg(F.max("clock").alias("clock")))
+        parts = merge_parts(bar_parts(punctual.where(~is_closed), size_s).union(held.select(F.inline("forming"))))
+        timed = materialize(parts.join(clocks, "symbol"))
+        table.insert(finish_bars(timed.where(is_closed)))
+        forming = timed.where(~is_closed).select("symbol", F.struct(*parts.columns).alias("part"))
+        by_symbol = union_all([clocks, forming]).groupBy("symbol")
+        return by_symbol.agg(F.max("clock").alias("clock"), F.collect_list("part").alias("forming")), counts
+
+    return replace(each_row_once(ticks, state, step, table.read, folder), set_aside=missed)
+
+
+def closed_live_bars(messages: DataFrame) -> DataFrame:
+    """The live candles with an asset and a close that had ended when they arrived."""
+    return live_candles(messages).where(has_closed("from_s", "size_s", "recv_ts")).dropna(subset=["active_id", "close"])
+
+
+def newer_than_all_before(offers: DataFrame, series: Sequence[str], time: str) -> DataFrame:
+    """The offers whose ``time`` exceeds that of all of their series with a lower ``seq``, in that order."""
+    firsts = sort_rows(first_per_key(offers, [*series, time]), series, ["seq"])
+    return firsts.running(F.max, _newest=F.col(time)).where(F.col(time) == F.col("_newest")).drop("_newest", POS)
 
 
 def live_indicators(messages: DataFrame, folder: str, span: int = 20, rsi_span: int = indicators.RSI_SPAN) -> StreamJob:
@@ -88,33 +122,21 @@ def live_indicators(messages: DataFrame, folder: str, span: int = 20, rsi_span:
         clock="from_s",
     )
     tail_schema = f"{series_schema}, bars ARRAY<STRUCT<seq BIGINT, {bar_schema}>>"
-    tails = UpsertTable(spark, f"{folder}/tails", tail_schema, series)
+    closed = closed_live_bars(messages).select(*series, "seq", "from_s", "close")
+    tails = OrderedState(closed, folder, tail_schema, series)
     wanted = (
         indicators.simple_averages([span]),
         indicators.exponential_averages([span]),
         indicators.relative_strength(rsi_span),
     )
 
-    def step(batch: DataFrame, last_seq: int) -> None:
-        held = tails.read().join(batch.select(*series).distinct(), series).select(*series, F.inline("bars"))
-        offers = first_per_key(batch.unionByName(held, allowMissingColumns=True), [*series, "from_s"])
-        accepted = (
-            sort_rows(offers, series, ["seq"])
-            .running(F.max, newest=F.col("from_s"))
-            .where(F.col("from_s") == F.col("newest"))
-            .withColumn("is_new", F.col(ema).isNull())
-            .drop("newest", POS)
-        )
+    def advance(batch: DataFrame, held: DataFrame) -> DataFrame:
+        offers = union_all([batch, held.select(*series, F.inline("bars"))])
+        accepted = newer_than_all_before(offers, series, "from_s").withColumn("is_new", F.col(ema).isNull())
         bars = materialize(indicators.add_indicators(accepted, *wanted, keys=series, presorted=True))
         output.insert(bars.where("is_new"))
         newest = top_n(bars, series, [F.desc("from_s")], max(indicator.before for indicator in wanted), "place")
-        tail = F.collect_list(F.struct("seq", "from_s", "close", ema)).alias("bars")
-        tails.upsert(newest.groupBy(*series).agg(tail), last_seq=last_seq)
-
-    closed = live_candles(messages).where(has_closed("from_s", "size_s", "recv_ts"))
-    return StreamJob(
-        closed.select(*series, "seq", "from_s", "close").dropna(),
-        in_arrival_order(tails, step),
-        lambda: output.read().select(*series, epoch_time("from_s").alias("ts"), "close", sma, ema, rsi),
-        folder,
-    )
+        return newest.groupBy(*series).agg(F.collect_list(F.struct("seq", "from_s", "close", ema)).alias("bars"))
+
+    columns = (*series, epoch_time("from_s").alias("ts"), "close", sma, ema, rsi)
+    return tails.job(advance, lambda: output.read().select(*columns))

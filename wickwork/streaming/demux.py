@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wickwork.functions.strict_json import json_value, parse_json_column
+from wickwork.functions.strict_json import json_value, parse_json_column, why_unreadable
 from wickwork.operators.joins import union_all
 from wickwork.session import materialize
 from wickwork.sources.keyed_tables import InsertOnlyTable
@@ -25,14 +25,22 @@ class FeedTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.quarantine = InsertOnlyTable(spark, f"{folder}/quarantine", SCHEMAS["feed_messages"], ["seq"])
+        with_reason = f"{SCHEMAS['feed_messages']}, reason STRING"
+        self.quarantine = InsertOnlyTable(spark, f"{folder}/quarantine", with_reason, ["seq"])
+        self._tables: dict[str, InsertOnlyTable] = {}
         self._envelope = T.StructType([self.quarantine.schema[name] for name in ENVELOPE])
 
     def table(self, name: str) -> InsertOnlyTable:
         """The messages of one name: the envelope, and then one typed column per payload field."""
-        fields = [T.StructField(column, data_type) for column, (_, data_type) in _payload_columns(name).items()]
-        schema = T.StructType([*self._envelope, *fields])
-        return InsertOnlyTable(self.spark, f"{self.folder}/tables/{name}", schema, ["seq"])
+        if name not in self._tables:
+            fields = [T.StructField(column, data_type) for column, (_, data_type) in _payload_columns(name).items()]
+            schema = T.StructType([*self._envelope, *fields])
+            self._tables[name] = InsertOnlyTable(self.spark, f"{self.folder}/tables/{name}", schema, ["seq"])
+        return self._tables[name]
+
+    def quarantine_counts(self) -> dict[str, int]:
+        """How many messages were set aside for each reason."""
+        return dict(self.quarantine.read().groupBy("reason").count().collect())
 
     def add(self, messages: DataFrame) -> None:
         """Store a batch of messages, each once. Unknown names are ignored; unreadable payloads are set aside."""
@@ -42,7 +50,7 @@ class FeedTables:
 
         def store(group: Row) -> None:
             if group.name is None:
-                self.quarantine.insert(parsed.where(~F.col("readable")))
+                self.quarantine.insert(parsed.where(~F.col("readable")).withColumn("reason", why_unreadable("msg")))
                 return
             rows = parsed.where(F.col("readable") & (F.col("name") == group.name))
             typed = (f"{path} AS `{column}`" for column, (path, _) in _payload_columns(group.name).items())
@@ -78,7 +86,9 @@ class FeedTables:
 def demultiplex(messages: DataFrame, folder: str) -> StreamJob:
     """Fill the :class:`FeedTables` at ``folder`` from a stream. The job's table is their summary."""
     tables = FeedTables(messages.sparkSession, folder)
-    return StreamJob(messages, tables.add, tables.summary, folder)
+    return StreamJob(
+        messages, lambda batch, _: tables.add(batch), tables.summary, folder, counters=tables.quarantine_counts
+    )
 
 
 def _payload_columns(name: str) -> dict[str, tuple[str, T.DataType]]:

@@ -15,7 +15,7 @@ from wickwork.operators.ordering import last_per_key
 from wickwork.operators.quotes import BOOK_KEY, quoted_contracts
 from wickwork.sources.keyed_tables import InsertOnlyTable, UpsertTable
 from wickwork.sources.messages import payloads
-from wickwork.streaming.job import StreamJob, in_arrival_order, keep_latest
+from wickwork.streaming.job import OrderedState, StreamJob, keep_latest
 
 _COMMISSION_SCHEMA = (
     "seq BIGINT, feed_id BIGINT, instrument_type STRING, symbol STRING, server_ms BIGINT, commission BIGINT"
@@ -51,15 +51,15 @@ def commission_history(messages: DataFrame, assets: DataFrame, folder: str) -> S
     """Record commission changes under the server time that their connection had last synced."""
     spark, names = messages.sparkSession, asset_names(assets)
     history = UpsertTable(spark, f"{folder}/history", _COMMISSION_SCHEMA, COMMISSION_KEY)
-    clocks = UpsertTable(spark, f"{folder}/clocks", "feed_id BIGINT, seq BIGINT, server_ms BIGINT", ["feed_id"])
+    relevant = messages.where(F.col("name").isin("timeSync", "commission-changed"))
+    clocks = OrderedState(relevant, folder, "feed_id BIGINT, seq BIGINT, server_ms BIGINT", ["feed_id"])
 
-    def step(batch: DataFrame, last_seq: int) -> None:
-        readings = clock_readings(batch)
-        history.upsert(commission_changes(batch, readings.unionByName(clocks.read()), names))
-        clocks.upsert(last_per_key(readings, ["feed_id"]), last_seq=last_seq)
+    def advance(batch: DataFrame, held: DataFrame) -> DataFrame:
+        readings = clock_readings(batch).unionByName(held.dropna())
+        history.upsert(commission_changes(batch, readings, names))
+        return last_per_key(readings, ["feed_id"])
 
-    relevant = messages.where(F.col("name").isin("timeSync", "commission-changed"))
-    return StreamJob(relevant, in_arrival_order(clocks, step), history.read, folder)
+    return clocks.job(advance, history.read)
 
 
 def deal_feed(
@@ -72,4 +72,11 @@ def deal_feed(
     """
     deals = live_deals(messages, asset_names(assets))
     table = InsertOnlyTable(messages.sparkSession, f"{folder}/deals", deals.schema, ["seq"])
-    return StreamJob(deals, lambda batch: table.insert(batch.distinct(), before_write=consumer), table.read, folder)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        if (new := table.lacking(batch.distinct())) is not None:
+            if consumer:
+                consumer(new)
+            table.append(new)
+
+    return StreamJob(deals, handle, table.read, folder)

@@ -1,42 +1,51 @@
-"""What all streaming jobs share: starting, resuming, and keeping a table of the last row per key."""
+"""What all streaming jobs share: starting, resuming, and applying each row to their state exactly once."""
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordering import last_per_key
-from wickwork.sources.keyed_tables import UpsertTable
+from wickwork.session import materialize, measured
+from wickwork.sources.keyed_tables import InsertOnlyTable, UpsertTable
 
 log = logging.getLogger(__name__)
 
+# From new rows to the rows of the state that they change, and what to add to the job's counters.
+Step = Callable[[DataFrame], tuple[DataFrame, dict[str, int]]]
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and how to ``read`` the table that results.
+    """A stream, how to ``handle`` each of its numbered batches, and how to ``read`` the table that results.
 
     The checkpoint and the tables all live in ``folder``; a job made with the same folder resumes.
     Every ``handle`` is idempotent, so a batch that is delivered again after a stop does no harm.
-    ``counters`` returns the running totals of a job that keeps any.
+    ``counters`` returns the running totals of a job that keeps any. A job that depends on the order
+    of its rows keeps those that came too late for it in the table ``set_aside``.
     """
 
     source: DataFrame
-    handle: Callable[[DataFrame], None]
+    handle: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     folder: str
     output_mode: str = "append"
     counters: Callable[[], dict[str, Any]] = dict
+    set_aside: InsertOnlyTable | None = None
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the job. Takes the arguments of ``DataStreamWriter.trigger``."""
         writer = (
-            self.source.writeStream.foreachBatch(lambda batch, _: self.handle(batch))
+            self.source.writeStream.foreachBatch(self.handle)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
@@ -51,27 +60,69 @@ class StreamJob:
 def keep_latest(updates: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep the row with the highest ``seq`` of each key, in streaming state and in a table."""
     table = UpsertTable(updates.sparkSession, f"{folder}/table", updates.schema, keys)
-    return StreamJob(last_per_key(updates, keys), table.upsert, table.read, folder, output_mode="update")
+    return StreamJob(last_per_key(updates, keys), lambda batch, _: table.upsert(batch), table.read, folder, "update")
 
 
-def in_arrival_order(state: UpsertTable, step: Callable[[DataFrame, int], None]) -> Callable[[DataFrame], None]:
-    """A handler that calls ``step`` with the rows of a batch that are new to ``state``, and their highest ``seq``.
+def each_row_once(
+    source: DataFrame, state: UpsertTable, step: Step, read: Callable[[], DataFrame], folder: str
+) -> StreamJob:
+    """A job that upserts ``state`` with what ``step`` makes of the rows that no earlier batch had, in any order.
 
-    ``step`` must end by upserting ``state`` with the note ``last_seq``. On a stream in ``seq`` order,
-    that one number is enough to recognize both replayed batches and rows that come twice.
+    Repeated rows are recognized by a table of every ``seq`` so far, of which only the batch's range is
+    read. A batch that is delivered again is recognized by its number, which is stored with the state.
     """
-
-    def handle(batch: DataFrame) -> None:
-        seen = state.notes().get("last_seq")
-        is_new = F.lit(True) if seen is None else F.col("seq") > seen
-        batch.persist()
-        try:
-            last_seq, n_old = batch.agg(F.max(F.when(is_new, F.col("seq"))), F.count_if(~is_new)).collect()[0]
-            if n_old:
-                log.warning("Skipping %d rows up to seq %d, which are repeated or out of order.", n_old, seen)
-            if last_seq is not None:
-                step(batch.where(is_new), last_seq)
-        finally:
-            batch.unpersist()
-
-    return handle
+    seen = InsertOnlyTable(source.sparkSession, f"{folder}/seen", "seq BIGINT", ["seq"])
+
+    def counters() -> Counter[str]:
+        return Counter(state.notes().get("counters"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        new = seen.lacking(batch)
+        if new is None:
+            return
+        if state.notes().get("batch") != number:
+            changed, counts = step(new)
+            state.upsert(changed, batch=number, counters=counters() + Counter(counts))
+            if any(counts.values()):
+                log.info("Batch %d of %s left out rows: %s.", number, folder, counts)
+        seen.append(new)
+
+    return StreamJob(source, handle, read, folder, counters=counters)
+
+
+def set_aside(table: InsertOnlyTable, rows: DataFrame) -> int:
+    """Keep rows that came too late to be applied, and return their number."""
+    rows, [count] = measured(rows.select(*table.schema.names).distinct(), F.count("*"))
+    if count:
+        table.insert(rows)
+        log.warning("%d rows came after later ones of their key; they are kept in %s.", count, table.path)
+    return count
+
+
+class OrderedState(UpsertTable):
+    """State that follows from each key's rows in ``seq`` order, with the ``last_seq`` applied to each key."""
+
+    def __init__(self, source: DataFrame, folder: str, schema: str, keys: Sequence[str]):
+        marked = T.StructType.fromDDL(schema).add("last_seq", "long")
+        super().__init__(source.sparkSession, f"{folder}/state", marked, keys)
+        self.source, self.folder = source, folder
+
+    def job(self, advance: Callable[[DataFrame, DataFrame], DataFrame], read: Callable[[], DataFrame]) -> StreamJob:
+        """A job in which ``advance`` takes new rows and the state of their keys to the next state of these keys.
+
+        Keys are independent, so their files may arrive in any order. A row that comes after a later
+        one of its own key is set aside and counted as ``out_of_order``.
+        """
+        too_late = InsertOnlyTable(self.spark, f"{self.folder}/out_of_order", self.source.schema, ["seq"])
+
+        def step(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+            held, n_late = self.read_keys_of(rows), 0
+            if self.head():
+                held = materialize(held)
+                marked = rows.join(lookup_table(held.select(*self.keys, "last_seq")), self.keys, "left")
+                n_late = set_aside(too_late, marked.where("seq < last_seq"))
+                rows = marked.where("last_seq IS NULL OR seq > last_seq").drop("last_seq")
+            marks = rows.groupBy(*self.keys).agg(F.max("seq").alias("last_seq"))
+            return marks.join(advance(rows, held.drop("last_seq")), self.keys, "left"), {"out_of_order": n_late}
+
+        return replace(each_row_once(self.source, self, step, read, self.folder), set_aside=too_late)

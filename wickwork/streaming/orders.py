@@ -54,7 +54,7 @@ def order_states(messages: DataFrame, positions: DataFrame, folder: str) -> Stre
             "opened.amount", "closed.result", "position.external_id AS position_id", "position.status",
         )
 
-    return StreamJob(events, lambda batch: table.upsert(latest_of_each_kind(batch)), read, folder)
+    return StreamJob(events, lambda batch, _: table.upsert(latest_of_each_kind(batch)), read, folder)
 
 
 def order_failures(orders: DataFrame, messages: DataFrame, folder: str, timeout_s: int = REPLY_TIMEOUT_S) -> StreamJob:
@@ -68,7 +68,7 @@ def order_failures(orders: DataFrame, messages: DataFrame, folder: str, timeout_
     replies = InsertOnlyTable(spark, f"{folder}/replies", reply_stream.schema, ["seq"])
     outcomes = UpsertTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA, ["ts", "seq"])
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         batch = materialize(batch.distinct())
         is_order = F.col("ts").isNotNull()
         replies.insert(batch.where(~is_order))
