@@ -47,7 +47,7 @@ def test_a_whole_run_forecasts_the_coming_close(command, tmp_path):
 def test_overlapping_raw_files_of_a_series_give_each_window_once(command, workspace, tmp_path, through_the_store):
     lines = ["{ts},{open},{high},{low},{close},{volume}".format(**row) for row in candles_of(wave(60))]
     (tmp_path / "ABC_M1_30d.csv").write_text("\n".join([HEADER, *lines[30:]]))
-    (tmp_path / "ABC_M1_60d.csv").write_text("\n".join([HEADER, *lines, lines[5]]))
+    (tmp_path / "ABC_M1_60d.csv").write_text("\n".join([HEADER, *lines[:50], lines[5]]))
     (tmp_path / "notes.csv").write_text(HEADER)
     if through_the_store:
         command("import-files", "--csv", tmp_path)

@@ -7,9 +7,11 @@ import math
 import numpy as np
 import pytest
 
-from tests.builders import records
+from tests.builders import candles_of, records, wave
 from tests.compare import run_sql
-from wickwork.models.training import huber_losses
+from tests.messy_tables import write_table
+from wickwork.models.network import LstmNetwork
+from wickwork.models.training import TrainParams, huber_losses
 from wickwork.operators.sequences import FEATURES
 from wickwork.queries import candles_sql, features, features_sql, forecasts, markets, sequences_sql, streams_sql
 
@@ -122,7 +124,11 @@ def test_the_sweep_picks_by_validation_loss(spark, messy_folder, windows):
     assert set((runs["n_train"] + runs["n_test"])[runs["seq_len"] == 288]) == {len(windows)}
 
 
-def test_the_networks_score_every_test_window(spark, messy_folder, windows):
-    scored = table(forecasts.lstm_forecast, spark, messy_folder).sort_values(WINDOW)
-    assert list(scored["end_ts"]) == list(windows["end_ts"][windows["split"] == "test"])
+def test_the_networks_score_every_test_window_better_than_untrained_ones(spark, tmp_path):
+    write_table(tmp_path, "candles", [{**row, "seq": seq} for seq, row in enumerate(candles_of(wave(800)))])
+    small = LstmNetwork(8, 8, 8), TrainParams(learning_rate=0.02, batch_size=32, max_epochs=4)
+    scored = forecasts.lstm_forecast(spark, str(tmp_path), *small).toArrow().to_pandas().sort_values(WINDOW)
+    expected = run_sql(tmp_path, sequences_sql.PREPARED_SET).to_pandas().sort_values(WINDOW)
+    assert list(scored["end_ts"]) == list(expected["end_ts"][expected["split"] == "test"])
     assert np.isfinite(scored["predicted_close"]).all()
+    assert huber_losses(scored["y_pred"] - scored["y"]).mean() < 0.2 * huber_losses(scored["y"]).mean()

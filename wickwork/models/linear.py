@@ -1,10 +1,10 @@
 """A robust linear forecaster that all series share.
 
 One pass over the windows gives the gradient of the Huber loss at some weights, and a quadratic
-that lies above the loss and touches it there (the bound behind iteratively reweighted least
-squares). Any step down that quadratic lowers the true loss. So several epochs can be taken per
-pass, and the next pass measures the exact losses of all of them. A hundred epochs read the data
-eleven times, and the result does not depend on how the windows are partitioned.
+that lies above the loss and touches it there. Any step down that quadratic lowers the true loss. So
+several epochs are planned at once, and the next pass measures the exact losses and gradients of all
+of them. They count while they improve; an epoch that uses up patience always starts from a fresh
+gradient. The result depends neither on the number of windows nor on how they are partitioned.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -29,6 +29,9 @@ from wickwork.sources import files
 # A variance below this share of its scale is rounding noise from constant or collinear inputs.
 _NEGLIGIBLE = 1e-12
 _EPOCHS_PER_PASS = 10
+_WINDOWS_PER_EPOCH = 2**15
+# The sums of up to this many tasks are added without a shuffle.
+_DIRECT_SUMS = 32
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,8 @@ class LinearFit:
 
     @property
     def epoch_time(self) -> float:
-        """How far an epoch descends: as far as its mini-batch steps would on average."""
-        return self.params.learning_rate * math.ceil(self.n_fit / self.params.batch_size)
+        """How far an epoch descends: as far as mini-batch steps over a fixed number of windows would on average."""
+        return self.params.learning_rate * _WINDOWS_PER_EPOCH / self.params.batch_size
 
     @property
     def best_epoch(self) -> int:
@@ -98,11 +101,13 @@ class LinearFit:
             return LinearForecaster(0.0, {})
         return _forecaster(self.epochs[self.best_epoch - 1].weights, SUMMARIES)
 
-    def extend(self, epochs: Sequence[Epoch]) -> None:
-        """Take further epochs, up to the one at which the run stops."""
-        for epoch in epochs:
-            if not self.finished:
-                self.epochs.append(epoch)
+    def extend(self, epochs: Sequence[Epoch]) -> int:
+        """Take the first of epochs that were planned together, and then those that go on improving; say how many."""
+        for taken, epoch in enumerate(epochs):
+            if self.finished or (taken and not epoch.val_loss < self.epochs[self.best_epoch - 1].val_loss):
+                return taken
+            self.epochs.append(epoch)
+        return len(epochs)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per epoch that was run."""
@@ -150,12 +155,12 @@ class _Bound(NamedTuple):
 
 
 class _Measured(NamedTuple):
-    """A path of weights after a pass: the losses along it, and the bound at its end."""
+    """A path of weights after a pass: the losses and the bounds along it."""
 
     n_fit: int
     n_val: int
     epochs: list[Epoch]
-    bound: _Bound
+    bounds: list[_Bound]
 
 
 def score_each(sequences: Sequences, models: Sequence[LinearForecaster]) -> DataFrame:
@@ -168,16 +173,16 @@ def score_each(sequences: Sequences, models: Sequence[LinearForecaster]) -> Data
 
 def fit_with_early_stopping(sequences: Sequences, *runs: TrainParams) -> list[LinearFit]:
     """Train one model per parameter set on windows with roles. Runs share their passes."""
-    examples = _examples(sequences.where(F.col("role") != "test"), SUMMARIES, F.col("role") == "fit")
+    without_tests = replace(sequences, windows=sequences.windows.where(F.col("role") != "test"))
+    examples = _examples(without_tests, SUMMARIES, F.col("role") == "fit")
     (start,) = _measure(examples, [_zero_weights(SUMMARIES)])
     fits = [LinearFit(params, start.n_fit, start.n_val) for params in runs]
     epochs_ahead = np.arange(1, _EPOCHS_PER_PASS + 1)
-    going = [(fit, start.bound) for fit in fits if fit.n_fit]
+    going = [(fit, start.bounds[0]) for fit in fits if fit.n_fit]
     while going:
         paths = _measure(examples, [bound.descend(fit.epoch_time * epochs_ahead) for fit, bound in going])
-        for (fit, _), path in zip(going, paths):
-            fit.extend(path.epochs)
-        going = [(fit, path.bound) for (fit, _), path in zip(going, paths) if not fit.finished]
+        reached = [(fit, path.bounds[fit.extend(path.epochs) - 1]) for (fit, _), path in zip(going, paths)]
+        going = [(fit, bound) for fit, bound in reached if not fit.finished]
     return fits
 
 
@@ -186,11 +191,11 @@ def fit_to_convergence(sequences: Sequences, inputs: Sequence[str] = SUMMARIES,
     examples = _examples(sequences, inputs, F.lit(True))
     weights, previous_loss = _zero_weights(inputs), math.inf
     while True:
-        (measured,) = _measure(examples, [weights])
+        (measured,) = _measure(examples, [weights], tight=True)
         loss = measured.epochs[0].train_loss
         if not (measured.n_fit and previous_loss - loss > tolerance * loss):
             return HuberFit(_forecaster(weights[0], inputs), measured.n_fit, loss)
-        weights, previous_loss = measured.bound.descend([math.inf]), loss
+        weights, previous_loss = measured.bounds[0].descend([math.inf]), loss
 
 
 def _zero_weights(inputs: Sequence[str]) -> np.ndarray:
@@ -207,10 +212,15 @@ def _examples(sequences: Sequences, inputs: Sequence[str], fitted: Column) -> Da
     return materialize(summaries.select(F.concat(*inputs).alias("x"), "y", "fitted"))
 
 
-def _measure(examples: DataFrame, paths: list[np.ndarray]) -> list[_Measured]:
-    """Measure equally long paths of weights in one pass. Tasks add up their windows, and Spark their sums."""
+def _measure(examples: DataFrame, paths: list[np.ndarray], tight: bool = False) -> list[_Measured]:
+    """Measure equally long paths of weights in one pass. Tasks add up their windows, and Spark their sums.
+
+    The curvature of least squares bounds the loss everywhere. The ``tight`` one, that of iteratively
+    reweighted least squares, holds only at a path's end.
+    """
     steps, width = paths[0].shape
-    shapes = {"counts": 2, "train_loss": steps, "val_loss": steps, "gradient": width, "curvature": (width, width)}
+    shapes = {"counts": 2, "train_loss": steps, "val_loss": steps}
+    shapes |= {"gradient": (steps, width), "curvature": (width, width)}
     layout = np.dtype([(name, np.float64, shape) for name, shape in shapes.items()])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,23 +229,26 @@ def _measure(examples: DataFrame, paths: list[np.ndarray]) -> list[_Measured]:
             x = np.column_stack([np.ones(len(batch)), as_matrix(batch["x"])])
             y, fitted = batch["y"].to_numpy(), batch["fitted"].to_numpy(zero_copy_only=False)
             for sums, path in zip(per_path, paths):
-                _add_windows(sums, x, x @ path.T - y[:, None], fitted)
+                _add_windows(sums, x, x @ path.T - y[:, None], fitted, tight)
         flat = per_path.view(np.float64)
         yield pa.record_batch({"slot": np.arange(len(flat)), "value": flat})
 
-    slots = examples.mapInArrow(partial_sums, "slot BIGINT, value DOUBLE").groupBy("slot").sum("value").toArrow()
+    slots = examples.mapInArrow(partial_sums, "slot BIGINT, value DOUBLE")
+    if examples.rdd.getNumPartitions() > _DIRECT_SUMS:
+        slots = slots.groupBy("slot").sum("value")
+    slot, value = (column.to_numpy() for column in slots.toArrow().columns)
     totals = np.zeros(len(paths), layout)
-    totals.view(np.float64)[slots[0].to_numpy()] = slots[1].to_numpy()
+    np.add.at(totals.view(np.float64), slot, value)
     return [_means(sums, path) for sums, path in zip(totals, paths)]
 
 
-def _add_windows(sums: np.void, x: np.ndarray, errors: np.ndarray, fitted: np.ndarray) -> None:
-    losses, last_error = huber_losses(errors), errors[fitted, -1]
-    damped = x[fitted] / np.sqrt(np.maximum(np.abs(last_error), 1))[:, None]
+def _add_windows(sums: np.void, x: np.ndarray, errors: np.ndarray, fitted: np.ndarray, tight: bool) -> None:
+    losses, x = huber_losses(errors), x[fitted]
+    damped = x / np.sqrt(np.maximum(np.abs(errors[fitted, -1:]), 1)) if tight else x
     sums["counts"] += [fitted.sum(), (~fitted).sum()]
     sums["train_loss"] += losses[fitted].sum(axis=0)
     sums["val_loss"] += losses[~fitted].sum(axis=0)
-    sums["gradient"] += np.clip(last_error, -1, 1) @ x[fitted]
+    sums["gradient"] += np.clip(errors[fitted], -1, 1).T @ x
     sums["curvature"] += damped.T @ damped
 
 
@@ -243,4 +256,4 @@ def _means(sums: np.void, path: np.ndarray) -> _Measured:
     n_fit, n_val = map(int, sums["counts"])
     train_loss, gradient, curvature = (sums[name] / max(n_fit, 1) for name in ("train_loss", "gradient", "curvature"))
     epochs = list(map(Epoch, path, train_loss.tolist(), (sums["val_loss"] / max(n_val, 1)).tolist()))
-    return _Measured(n_fit, n_val, epochs, _Bound(path[-1], gradient, curvature))
+    return _Measured(n_fit, n_val, epochs, [_Bound(*point, curvature) for point in zip(path, gradient)])

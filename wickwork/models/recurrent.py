@@ -1,10 +1,10 @@
 """One LSTM per series, trained for all series at once by iterative parameter mixing.
 
-Each series' windows are dealt into shards of bounded size. In every epoch, each shard starts from
-its series' weights and takes Adam steps over its own windows; Spark then averages the shards of a
-series (McDonald, Hall and Mann, 2010). A short series is one shard and trains as on one machine,
-while a long one spreads over many tasks. Weights and early-stopping state stay in a DataFrame,
-which is checkpointed after every epoch.
+Each series' windows are dealt into shards of bounded size, and an epoch visits them in *turns*. In a
+turn, each shard starts from its series' weights and Adam moments and steps through its own windows;
+Spark then averages the shards of a series (McDonald, Hall and Mann, 2010). A series of ``n`` shards
+has about ``sqrt(n)`` turns of ``sqrt(n)`` shards, so a longer one gets both more consecutive steps and
+more tasks. The optimizer's and the early-stopping state stay in a DataFrame, checkpointed every turn.
 """
 
 from __future__ import annotations
@@ -59,12 +59,19 @@ class _Shards:
         strips = rank_within(windows.select(*SERIES, "strip").distinct(), SERIES, ["strip"], "strip_no")
         counts = lookup_table(strips.groupBy(*SERIES).agg(F.ceil(F.count("*") / STRIPS_PER_SHARD).alias("n_shards")))
         dealt = lookup_table(
-            strips.join(counts, list(SERIES)).selectExpr(*SERIES, "strip", "strip_no % n_shards AS shard")
+            strips.join(counts, list(SERIES)).selectExpr(
+                *SERIES, "strip", "strip_no % n_shards AS shard", "strip_no % n_shards % ceil(sqrt(n_shards)) AS turn"
+            )
         )
         windows = materialize(windows.join(dealt, [*SERIES, "strip"]).drop("strip"))
         rows = sequences.rows.withColumn("strip", blocks_needing("pos", STRIP_WINDOWS, sequences.length - 1))
-        rows = materialize(rows.join(dealt, [*SERIES, "strip"]).select(*_SHARD_KEY, "pos", "x"))
-        return cls(materialize(windows.select(*_SHARD_KEY).distinct()), windows, rows, sequences.length)
+        rows = materialize(rows.join(dealt, [*SERIES, "strip"]).select(*_SHARD_KEY, "turn", "pos", "x"))
+        return cls(materialize(windows.select(*_SHARD_KEY, "turn").distinct()), windows, rows, sequences.length)
+
+    def of_turn(self, turn: int) -> _Shards:
+        """Only the shards that train in this turn."""
+        parts = (part.where(F.col("turn") == turn) for part in (self.keys, self.windows, self.rows))
+        return _Shards(*parts, self.length)
 
     def apply(
         self,
@@ -97,7 +104,7 @@ class _Shards:
 
 @dataclass(frozen=True)
 class RecurrentForecaster:
-    """The ``network`` and, per series in ``models``, its best ``weights`` and its ``val_losses``."""
+    """The ``network`` and, per series in ``models``, its best ``weights``, their ``n_steps`` and its ``val_losses``."""
 
     family: ClassVar[str] = "lstm"
     network: LstmNetwork
@@ -111,7 +118,7 @@ class RecurrentForecaster:
             return with_columns(windows, {"y_pred": batch.score(lambda x: network.predict(weights, x))})
 
         schema = T.StructType([*shards.windows.schema, T.StructField("y_pred", T.DoubleType())]).toNullable()
-        return shards.apply(self.models, predict, schema).drop("shard")
+        return shards.apply(self.models, predict, schema).drop("shard", "turn")
 
     def history(self) -> DataFrame:
         """One row per series and epoch that was run."""
@@ -141,41 +148,52 @@ def fit_recurrent(sequences: Sequences, network: LstmNetwork, params: TrainParam
         "cast(NULL AS array<float>) AS best_weights",
         "cast(array() AS array<double>) AS val_losses",
         "0 AS best_epoch",
+        "0F AS n_steps",
     )
-    # A pass validates the weights that the epoch before left, and trains the next epoch from them.
-    for done in range(params.max_epochs + 1):
+    n_turns, n_weights = 1 + (shards.keys.agg(F.max("turn")).collect()[0][0] or 0), len(network.initial_weights())
+    val_loss = F.col("val_loss")
+    improved = val_loss.isNotNull() & F.forall("val_losses", lambda earlier: val_loss < earlier)
+    best_weights = F.when(improved, F.slice("weights", 1, n_weights)).otherwise(F.col("best_weights"))
+    # The first turn of an epoch also validates the weights that the epoch before left.
+    for number in range(params.max_epochs * n_turns + 1):
+        done, turn = divmod(number, n_turns)
         going = state.where(F.size("val_losses") - F.col("best_epoch") < params.patience)
         if going.isEmpty():
             break
-        val_loss = F.col("val_loss")
-        improved = val_loss.isNotNull() & F.forall("val_losses", lambda earlier: val_loss < earlier)
         state = materialize(
-            state.join(_run_epoch(shards, going, network, params, done), list(SERIES), "left").select(
+            state.join(_run_turn(shards, going, network, params, done, turn), list(SERIES), "left").select(
                 *SERIES,
-                F.col("trained").alias("weights"),
-                F.when(improved, F.col("weights")).otherwise(F.col("best_weights")).alias("best_weights"),
+                F.coalesce("trained", "weights").alias("weights"),
+                best_weights.alias("best_weights"),
                 F.array_compact(F.array_append("val_losses", val_loss)).alias("val_losses"),
                 F.when(improved, done).otherwise(F.col("best_epoch")).alias("best_epoch"),
+                F.when(improved, F.try_element_at("weights", F.lit(-1))).otherwise(F.col("n_steps")).alias("n_steps"),
             )
         )
-    models = state.selectExpr(*SERIES, "best_weights AS weights", "best_epoch", "val_losses")
+    models = state.selectExpr(*SERIES, "best_weights AS weights", "best_epoch", "n_steps", "val_losses")
     return RecurrentForecaster(network, models)
 
 
-def _run_epoch(shards: _Shards, models: DataFrame, network: LstmNetwork, params: TrainParams, done: int) -> DataFrame:
-    """Per series, the ``val_loss`` after ``done`` epochs and the weights ``trained`` for one more."""
+def _run_turn(
+    shards: _Shards, models: DataFrame, network: LstmNetwork, params: TrainParams, done: int, turn: int
+) -> DataFrame:
+    """Per series, the optimizer's state ``trained`` for one more turn, and in turn 0 the ``val_loss`` before it."""
 
-    def train(windows: pa.Table, batch: WindowBatch, weights: np.ndarray) -> pa.Table:
-        weights = weights.copy() if done else network.initial_weights()
+    def train(windows: pa.Table, batch: WindowBatch, state: np.ndarray) -> pa.Table:
+        adam = _Adam(state.copy()) if len(state) else _Adam.starting_at(network.initial_weights())
         labels, is_fitted = windows["y"].to_numpy(), windows["role"].to_numpy() == "fit"
+        trains, validates = windows["turn"][0].as_py() == turn, done > 0 and turn == 0
         by_time = np.argsort(batch.starts)
-        fitted, held_out = by_time[is_fitted[by_time]], by_time[~is_fitted[by_time] & (done > 0)]
-        errors = batch.score(lambda x: network.predict(weights, x), held_out) - labels[held_out]
-        if done < params.max_epochs:
-            random = np.random.default_rng([network.seed, done, windows["shard"][0].as_py()])
-            _adam_epoch(network, weights, batch, labels, random.permutation(fitted), params, random)
+        fitted, held_out = by_time[is_fitted[by_time] & trains], by_time[~is_fitted[by_time] & validates]
+        errors = batch.score(lambda x: network.predict(adam.weights, x), held_out) - labels[held_out]
+        random = np.random.default_rng([network.seed, done, windows["shard"][0].as_py()])
+        order = random.permutation(fitted) if done < params.max_epochs else []
+        for start in range(0, len(order), params.batch_size):
+            chosen = order[start : start + params.batch_size]
+            gradient = network.gradient(adam.weights, batch.matrices(chosen), labels[chosen], random)
+            adam.step(gradient, params.learning_rate)
         sums = {"n_fit": [len(fitted)], "n_val": [len(held_out)], "val_sum": [huber_losses(errors).sum()]}
-        weighted = as_arrow(weights[None].astype(np.float64) * len(fitted))
+        weighted = as_arrow(adam.state[None].astype(np.float64) * len(fitted))
         return pa.table({**{name: windows[name][:1] for name in SERIES}, **sums, "weighted": weighted})
 
     def add_up(rows: DataFrame, *keys: str) -> DataFrame:
@@ -183,29 +201,29 @@ def _run_epoch(shards: _Shards, models: DataFrame, network: LstmNetwork, params:
         return rows.groupBy(*keys).agg(*counts, Summarizer.sum(F.col("weighted")).alias("weighted"))
 
     schema = "symbol STRING, size_s INT, n_fit BIGINT, n_val BIGINT, val_sum DOUBLE, weighted ARRAY<DOUBLE>"
-    trained = shards.apply(models, train, schema).withColumn("weighted", array_to_vector("weighted"))
+    trained = (shards.of_turn(turn) if turn else shards).apply(models, train, schema)
+    trained = trained.withColumn("weighted", array_to_vector("weighted"))
     # Two steps keep the weights from all tasks of a long series from meeting in one.
     partly = add_up(trained.withColumn("group", F.spark_partition_id() % _MIXING_GROUPS), *SERIES, "group")
     mixed = F.transform(vector_to_array("weighted"), lambda total: (total / F.col("n_fit")).cast("float"))
-    val_loss = F.try_divide("val_sum", "n_val")
-    return add_up(partly, *SERIES).select(*SERIES, val_loss.alias("val_loss"), mixed.alias("trained"))
-
-
-def _adam_epoch(
-    network: LstmNetwork,
-    weights: np.ndarray,
-    batch: WindowBatch,
-    labels: np.ndarray,
-    order: np.ndarray,
-    params: TrainParams,
-    random: np.random.Generator,
-) -> None:
-    """Update ``weights`` in place, one Adam step per mini-batch of the windows in ``order``."""
-    momentum, variance = np.zeros_like(weights), np.zeros_like(weights)
-    for step, start in enumerate(range(0, len(order), params.batch_size), start=1):
-        chosen = order[start : start + params.batch_size]
-        gradient = network.gradient(weights, batch.matrices(chosen), labels[chosen], random)
-        momentum += (1 - _BETA_1) * (gradient - momentum)
-        variance += (1 - _BETA_2) * (gradient * gradient - variance)
-        spread = np.sqrt(variance / (1 - _BETA_2**step)) + _EPSILON
-        weights -= params.learning_rate * momentum / (1 - _BETA_1**step) / spread
+    val_loss = F.try_divide("val_sum", "n_val").alias("val_loss")
+    return add_up(partly, *SERIES).select(*SERIES, val_loss, F.when(F.col("n_fit") > 0, mixed).alias("trained"))
+
+
+class _Adam:
+    """The weights, their two moments and the number of steps so far, as views of one vector that Spark averages."""
+
+    def __init__(self, state: np.ndarray):
+        self.state = state
+        self.weights, self.momentum, self.variance = np.split(state[:-1], 3)
+
+    @classmethod
+    def starting_at(cls, weights: np.ndarray) -> _Adam:
+        return cls(np.append(weights, np.zeros(2 * len(weights) + 1, weights.dtype)))
+
+    def step(self, gradient: np.ndarray, learning_rate: float) -> None:
+        self.state[-1] += 1
+        self.momentum += (1 - _BETA_1) * (gradient - self.momentum)
+        self.variance += (1 - _BETA_2) * (gradient * gradient - self.variance)
+        spread = np.sqrt(self.variance / (1 - _BETA_2 ** self.state[-1])) + _EPSILON
+        self.weights -= learning_rate * self.momentum / (1 - _BETA_1 ** self.state[-1]) / spread

@@ -53,9 +53,9 @@ def run_forecast(root: str, fetched: DataFrame, params: ForecastParams = Forecas
 def forecast_latest(workspace: Workspace, data_version: str | None = None) -> DataFrame:
     """Forecast each trained series' coming close from the newest bars of the newest snapshot.
 
-    The model and the scaler are those of the named prepared set, or else of the newest.
+    The model and the scaler are those of the named prepared set, or else of the model saved last.
     """
-    prepared = workspace.prepared.read(data_version)
+    prepared = workspace.prepared.read(data_version or workspace.models.newest_data_version())
     model = workspace.models.load(prepared)
     min_windows = workspace.models.versions(prepared).notes().get("settings", {}).get("min_windows", 0)
     scaler = prepared.scaler.where(F.col("n_train") + F.col("n_test") >= min_windows)

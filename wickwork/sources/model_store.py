@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.models.linear import LinearForecaster
 from wickwork.models.recurrent import RecurrentForecaster
+from wickwork.sources import files
 from wickwork.sources.prepared import PreparedSet
 from wickwork.sources.versions import Versions
 
@@ -28,6 +29,17 @@ class ModelStore:
         """The models that were trained on a prepared set."""
         return Versions(self.spark, f"{self.root}/seq{prepared.params.length}_{prepared.version}")
 
+    def newest_data_version(self) -> str:
+        """The version of the prepared set that the newest of all models learned from."""
+        saved = [
+            (version, folder.rpartition("/")[2].partition("_")[2])
+            for folder in files.find(self.spark, self.root, "seq*")
+            for version in Versions(self.spark, folder).folders()
+        ]
+        if not saved:
+            raise FileNotFoundError(f"There is no saved model in {self.root}; run the training first.")
+        return max(saved)[1]
+
     def save(self, model: Forecaster, prepared: PreparedSet, history: DataFrame | None = None, **notes: Any) -> str:
         """Save a model, with its loss history if it has one, and return its version."""
         versions = self.versions(prepared)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from wickwork.operators.indicators import labelled_rows
 from wickwork.sources.versions import Versions
@@ -16,13 +17,14 @@ class FeatureSnapshots(Versions):
     def write(self, features: DataFrame, version: str | None = None, **notes: Any) -> str:
         """Add a snapshot, by default under the current UTC time, and return its version."""
         version = version or self.next_name()
-        with self.create(version, **notes) as folder:
+        with self.create(version, schema=features.schema.jsonValue(), **notes) as folder:
             features.write.parquet(folder)
         return version
 
     def read(self, version: str | None = None) -> DataFrame:
         """The named snapshot, or else the newest."""
-        return self.spark.read.parquet(self.locate(version)[1])
+        version, folder = self.locate(version)
+        return self.spark.read.schema(StructType.fromJson(self.notes(version)["schema"])).parquet(folder)
 
     def read_labelled(self, version: str | None = None) -> DataFrame:
         """The rows of a snapshot that have a label."""
