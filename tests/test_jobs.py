@@ -14,7 +14,7 @@ from wickwork.operators.candles import clean_bars
 from wickwork.operators.indicators import feature_table
 from wickwork.operators.sequences import WindowParams
 from wickwork.plans import extract, markets, transform
-from wickwork.plans.forecast import ForecastParams, run_forecast
+from wickwork.plans.forecast import ForecastParams, forecast_latest, run_forecast
 from wickwork.plans.prepare import prepare
 from wickwork.plans.train import sweep, train
 from wickwork.sources import files
@@ -76,6 +76,17 @@ def test_refreshing_the_catalog_again_changes_nothing(spark, workspace):
         assert values(catalog, "active_id", "symbol") == [5, 2]
 
 
+def test_a_late_tick_renumbers_the_logged_hits_and_a_late_deletion_withdraws_them(spark, workspace):
+    assets = frame(spark, "assets", [{"symbol": "A", "active_id": 1, "pos": 0}])
+    alert = {"name": "alert", "recv_ts": at(0), "msg": '{"id": 4, "asset_id": 1, "value": 5, "activations": 2}'}
+    deletion = {"name": "delete-alert", "recv_ts": at(1), "msg": '{"id": 4}'}
+    runs = [([alert], [300], [300]), ([alert], [300, 180], [180, 300]), ([alert, deletion], [300, 180], [])]
+    for sent, seconds, hits in runs:
+        ticks = frame(spark, "ticks", [{"symbol": "A", "ts": at(second), "price": 5.0} for second in seconds])
+        logged = markets.log_alert_hits(workspace, frame(spark, "feed_messages", sent), ticks, assets)
+        assert values(logged, "bar_ts", "hit_no") == list(map(at, hits))
+
+
 @pytest.mark.parametrize("stage", [transform.transform_store, prepare, train])
 def test_a_stage_without_its_input_fails_clearly(workspace, stage):
     with pytest.raises(FileNotFoundError, match="There is no"):
@@ -116,3 +127,4 @@ def test_a_sweep_reports_every_run_and_saves_the_best(spark, workspace):
     assert values(workspace.report.read(), "rmse") == pytest.approx(sorted(run["rmse"] for run in runs))
     saved_history = workspace.models.history(workspace.prepared.read(runs[0]["data_version"]))
     assert min(values(saved_history, "val_loss")) == pytest.approx(runs[0]["val_loss"])
+    assert values(forecast_latest(workspace), "end_ts") == [at(60 * 199)]

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import at, candles_of, frame, records, values
-from wickwork.operators.candles import first_loaded
+from tests.compare import assert_same_rows
+from wickwork.operators.candles import clean_bars, first_loaded
+from wickwork.plans import extract, markets, transform
 from wickwork.session import shared_folder
-from wickwork.sources.candle_csv import read_csv_lines, scan_csv_lines
+from wickwork.sources import files
+from wickwork.sources.candle_csv import export_csv, read_csv_lines, scan_csv_lines
 from wickwork.sources.keyed_tables import InsertOnlyTable, UpsertTable
-from wickwork.sources.messages import parse_log, payloads
 from wickwork.sources.tables import read_table
 
 SCHEMA = "seq BIGINT, text STRING"
@@ -94,6 +97,36 @@ def test_merging_small_writes_leaves_older_data_in_place(spark, tmp_path):
     assert values(table.read(), "text", "seq") == ["9"] + ["own"] * 10
 
 
+def test_a_write_takes_as_many_file_operations_at_any_age(spark, tmp_path, monkeypatch):
+    calls, resolve = [], files._resolve
+    monkeypatch.setattr(files, "_resolve", lambda *arguments: calls.append(arguments) or resolve(*arguments))
+
+    def operations_after(n_writes):
+        folder = tmp_path / str(n_writes)
+        UpsertTable(spark, str(folder), SCHEMA, ["seq"]).upsert(texts(spark, {1: "old"}), note=1)
+        [manifest] = folder.glob("manifests/0*")
+        for number in range(2, n_writes + 1):
+            manifest.with_name(f"{number:010d}_COMPLETE").write_text(manifest.read_text())
+        table = UpsertTable(spark, str(folder), SCHEMA, ["seq"])
+        assert table.head() == n_writes
+        calls.clear()
+        table.upsert(texts(spark, {2: "new"}), **table.notes())
+        assert values(table.read(), "text", "seq") == ["old", "new"]
+        return len(calls)
+
+    assert operations_after(30) == operations_after(3_000) < 12
+
+
+def test_an_insert_opens_no_version_outside_its_range(spark, tmp_path):
+    table = InsertOnlyTable(spark, str(tmp_path), SCHEMA, ["seq"])
+    table.insert(texts(spark, {1: "old", 5: "old"}))
+    for old_file in tmp_path.glob("**/*.parquet"):
+        # Made-up damage, which any read of this file would trip over.
+        old_file.write_bytes(b"not parquet")
+    table.insert(texts(spark, {6: "new", 7: "new"}))
+    assert values(table.lacking(texts(spark, {7: "again", 8: "newer"})), "seq") == [8]
+
+
 def test_one_series_is_read_without_the_files_of_others(spark, workspace, tmp_path):
     symbols = ["A/B", "A:B", "a/b", "", "Ünï", "007", "OTHER"]
     candles = [row for close, symbol in enumerate(symbols) for row in candles_of([close], symbol)]
@@ -147,12 +180,51 @@ def test_raw_files_are_read_in_splits_and_bad_ones_named(spark, tmp_path):
     ]
 
 
-def test_a_json_lines_recording_becomes_messages(spark):
-    # Made-up frames; the second is cut off.
-    envelope = {"seq": 4, "feed_id": 1, "recv_ts": at(0).isoformat(), "microserviceName": "quotes"}
-    line = json.dumps({**envelope, "name": "traders-mood-changed", "msg": {"asset_id": 7, "value": 0.25}})
-    messages = parse_log(frame(spark, "value STRING", [{"value": line}, {"value": line[:-5]}, {"value": "{}"}]))
-    assert messages.dtypes == frame(spark, "feed_messages", []).dtypes
-    (mood,) = records(payloads(messages, "traders-mood-changed"))
-    assert (mood["recv_ts"], mood["microservice_name"]) == (at(0), "quotes")
-    assert mood["payload"] == {"asset_id": 7, "value": 0.25}
+def test_an_export_can_be_imported_and_read_as_a_raw_file(spark, workspace, tmp_path):
+    odd = [{**row, "ts": at(0.25)} for symbol in ("", 'a,"b"\r\n+%0A ') for row in candles_of([None], symbol)]
+    bars = clean_bars(frame(spark, "candles", candles_of([1.5, 1e-7]) + odd))
+    export_csv(bars, str(tmp_path / "export"))
+    extract.import_folder(workspace, str(tmp_path / "export"))
+    assert_same_rows(workspace.candles.read().select(*bars.columns), bars)
+
+    (raw := tmp_path / "raw").mkdir()
+    (raw / "ABC_M1_1d.csv").write_text(min(tmp_path.glob("export/series=ABC_60s/*.csv")).read_text())
+    assert values(scan_csv_lines(read_csv_lines(spark, str(raw))).rows, "ts")[0] == at(0)
+
+
+def test_feature_exports_have_the_names_header_and_order_that_consumers_expect(spark, workspace, tmp_path):
+    lines = [HEADER, *(f"{at(-60 * back)},1,2,0,{back / 3}," for back in range(30))]
+    names = ("A B_M1_7d", ".x/%41_M1_7d")
+    rows = [{"file_name": f"{name}.csv", "line_no": n, "line": line} for name in names for n, line in enumerate(lines)]
+    features = workspace.snapshots.read(transform.transform_files(workspace, frame(spark, "candle_csv_lines", rows)))
+    workspace.exports.write(features, "v1")
+    assert workspace.exports.read(workspace.exports.write(features.limit(0), "v2")).count() == 0
+    assert set(values(workspace.exports.read("v1"), "export_name")) == {f"{name}_transformed_v1.csv" for name in names}
+
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("**/A B_M1_7d_transformed_v1.csv/part*"))]
+    assert len(parts) > 1
+    assert all(re.fullmatch("timestamp,abertura,.*,SMA_5,EMA_5,.*,volatilidade", part[0]) for part in parts)
+    written = [line.split(",")[:6] for part in parts for line in part[1:]]
+    assert written == [[str(at(-60 * back)), "1.0", "2.0", "0.0", str(back / 3), ""] for back in reversed(range(30))]
+
+
+def test_frames_of_any_depth_become_messages_and_bad_ones_are_kept(spark, workspace):
+    # Made-up frames, many of them broken on purpose.
+    deep = "[" * 50_000 + '{"a": {}, "b": [1e999, "]"]}' + "]" * 50_000
+    usual = {"name": "x", "request_id": 7, "microserviceName": "", "status": 2000, "msg": {"a": 1.0}}
+    readable = {
+        json.dumps(usual) + "\r": ("x", "7", "", 2000, '{"a": 1.0}'),
+        '{"name":"a","name":17,"Status":1,"request_id":1.0,"msg":null}': (None,) * 5,
+        r'{"name":"\ud83d","status":2147483648,"msg":"q\""}': ("�", None, None, None, r'"q\""'),
+        f'{{"msg": {deep} , "request_id": {"9" * 5_000}, "status": "1"}}': (None, "9" * 5_000, None, None, deep),
+        " {} ": (None,) * 5,
+    }
+    broken = [None, "", "[{}]", "null", "{}{}", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a"}', '{"a":"\t"}']
+    broken += ['{"a":[1,]}', '{"a":[}}', '{"a":{"b"}}', '{"a":1', f'{{"a":{deep[:-1]}}}']
+    frames = frame(spark, "feed_frames", [{"frame": text} for text in [*readable, *broken]])
+    for _ in range(2):
+        result = markets.import_frames(workspace, frames.union(frames))
+        assert (result.n_stored, result.n_quarantined) == (len(readable), len(broken))
+        assert result.messages.dtypes == frame(spark, "feed_messages", []).dtypes
+        assert [tuple(row.values())[3:] for row in records(result.messages, "seq")] == list(readable.values())
+        assert values(result.quarantined, "frame", "seq") == broken

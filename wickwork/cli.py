@@ -16,6 +16,7 @@ from wickwork.models.network import LstmNetwork
 from wickwork.models.training import TrainParams
 from wickwork.operators.sequences import WindowParams
 from wickwork.plans import extract, forecast, prepare, train, transform
+from wickwork.plans.markets import import_frames
 from wickwork.plans.workspace import Workspace
 from wickwork.queries import candles, features, forecasts, markets, sequences, streams, trades
 from wickwork.session import build_session
@@ -80,12 +81,17 @@ def _import(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _import_files(spark: SparkSession, options: Namespace) -> DataFrame:
-    """take raw candle files into the store"""
+    """take raw or exported candle files into the store"""
     workspace = Workspace(spark, options.root)
-    extract.import_files(workspace, read_csv_lines(spark, options.csv))
+    extract.import_folder(workspace, options.csv)
     return workspace.candles.summarize()
 
 
+def _import_frames(spark: SparkSession, options: Namespace) -> DataFrame:
+    """turn raw frames into messages, and quarantine the unreadable"""
+    return import_frames(Workspace(spark, options.root), read_table(spark, options.tables, "feed_frames")).messages
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """load the newest bars of the candles table into the store"""
     archive = read_table(spark, options.tables, "candles")
@@ -109,6 +115,15 @@ def _transform_files(spark: SparkSession, options: Namespace) -> DataFrame:
     return workspace.snapshots.read(transform.transform_files(workspace, read_csv_lines(spark, options.csv)))
 
 
+def _export_features(spark: SparkSession, options: Namespace) -> DataFrame:
+    """publish a snapshot of raw files as one CSV export per file"""
+    workspace = Workspace(spark, options.root)
+    version, _ = workspace.snapshots.locate(options.version)
+    if version not in workspace.exports.folders():
+        workspace.exports.write(workspace.snapshots.read(version), version)
+    return workspace.exports.read(version)
+
+
 def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     """turn a snapshot into training windows"""
     return prepare.prepare(Workspace(spark, options.root), _chosen(WindowParams, options), options.version).scaler
@@ -159,10 +174,12 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 _COMMANDS = {
     "import": (_import, ["--root", "--tables"], []),
     "import-files": (_import_files, ["--root", "--csv"], []),
+    "import-frames": (_import_frames, ["--root", "--tables"], []),
     "backfill": (_backfill, ["--root", "--tables", "--days"], []),
     "extract": (_extract, ["--root", "--tables"], []),
     "transform": (_transform, ["--root"], []),
     "transform-files": (_transform_files, ["--root", "--csv"], []),
+    "export-features": (_export_features, ["--root", "--version"], []),
     "prepare": (_prepare, ["--root", "--version"], [WindowParams]),
     "train": (_train, ["--root", "--version", "--model"], [TrainParams, LstmNetwork]),
     "sweep": (_sweep, ["--root", "--lengths", "--learning-rates"], []),

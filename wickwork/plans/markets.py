@@ -1,13 +1,47 @@
-"""Jobs that keep market tables: the asset catalog and the log of price alerts."""
+"""Jobs that keep market tables: the asset catalog, the log of price alerts and the recorded messages."""
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickwork.operators.alerts import alert_hits, minute_ranges, price_alerts
 from wickwork.operators.catalog import CATALOG_SCHEMA, catalog_updates, seed_catalog
 from wickwork.plans.workspace import Workspace
+from wickwork.session import materialize, measured
+from wickwork.sources.frames import parse_frames
 from wickwork.sources.keyed_tables import InsertOnlyTable, UpsertTable
+from wickwork.sources.tables import SCHEMAS
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class FrameImport:
+    """All ``messages`` and ``quarantined`` frames so far, and how many of each one import had."""
+
+    messages: DataFrame
+    quarantined: DataFrame
+    n_stored: int
+    n_quarantined: int
+
+
+def import_frames(workspace: Workspace, frames: DataFrame) -> FrameImport:
+    """Add raw frames to a table of the form of ``feed_messages``, each once, and set the unreadable ones aside."""
+    messages, quarantine = (
+        InsertOnlyTable(workspace.spark, f"{workspace.root}/{folder}", SCHEMAS[table], ["seq"])
+        for folder, table in (("messages", "feed_messages"), ("logs/unreadable_frames", "feed_frames"))
+    )
+    unreadable = F.col("message").isNull()
+    parsed = parse_frames(frames.distinct()).withColumn("frame", F.when(unreadable, F.col("frame")))
+    parsed, counts = measured(parsed, F.count("message"), F.count_if(unreadable))
+    messages.insert(parsed.where(~unreadable).select("seq", "feed_id", "recv_ts", "message.*"))
+    quarantine.insert(parsed.where(unreadable))
+    log.info("Stored %d frames and quarantined %d in %s.", *counts, quarantine.path)
+    return FrameImport(messages.read(), quarantine.read(), *counts)
 
 
 def refresh_catalog(workspace: Workspace, assets: DataFrame, listings: DataFrame) -> DataFrame:
@@ -20,10 +54,15 @@ def refresh_catalog(workspace: Workspace, assets: DataFrame, listings: DataFrame
 
 
 def log_alert_hits(workspace: Workspace, messages: DataFrame, ticks: DataFrame, assets: DataFrame) -> DataFrame:
-    """Add the hits of all price alerts to the alert log, each once, and return the log."""
-    hits = alert_hits(price_alerts(messages, assets), minute_ranges(ticks))
-    alert_log = InsertOnlyTable(
-        workspace.spark, f"{workspace.root}/alert_log", hits.schema, ["alert_id", "hit_no"], clock="alert_id"
-    )
-    alert_log.insert(hits)
-    return alert_log.read()
+    """Bring the alert log up to date for the alerts in ``messages``, given all their ``ticks``, and return it.
+
+    A late tick can renumber an alert's hits, so a list that has changed is replaced as a whole.
+    """
+    alerts = materialize(price_alerts(messages, assets))
+    hits = alert_hits(alerts, minute_ranges(ticks))
+    as_list = F.sort_array(F.collect_list(F.struct(*hits.drop("alert_id").columns))).alias("hits")
+    lists = alerts.select("alert_id").join(hits.groupBy("alert_id").agg(as_list), "alert_id", "left")
+    alert_log = UpsertTable(workspace.spark, f"{workspace.root}/alert_log", lists.schema, ["alert_id"])
+    compared = lists.join(alert_log.read().withColumnRenamed("hits", "logged"), "alert_id", "left")
+    alert_log.upsert(compared.where(~F.col("hits").eqNullSafe(F.col("logged"))))
+    return alert_log.read().select("alert_id", F.inline("hits"))

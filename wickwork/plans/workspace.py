@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.sources.candle_store import CandleStore
+from wickwork.sources.feature_csv import FeatureExports
 from wickwork.sources.model_report import ModelReport
 from wickwork.sources.model_store import ModelStore
 from wickwork.sources.prepared import PreparedSets
@@ -20,6 +21,7 @@ class Workspace:
         self.root = root.rstrip("/")
         self.candles = CandleStore(spark, f"{self.root}/candles")
         self.snapshots = FeatureSnapshots(spark, f"{self.root}/snapshots")
+        self.exports = FeatureExports(spark, f"{self.root}/exports")
         self.prepared = PreparedSets(spark, f"{self.root}/prepared")
         self.models = ModelStore(spark, f"{self.root}/models")
         self.report = ModelReport(spark, f"{self.root}/model_report")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.functions.times import DAY, HOUR
 from wickwork.operators import bars, candles, history
 from wickwork.plans import extract
+from wickwork.plans.markets import import_frames
 from wickwork.queries.inputs import new_workspace, stored_bars
 from wickwork.session import work_folder
 from wickwork.sources.candle_csv import export_csv, read_exported_csv
@@ -29,7 +30,7 @@ def candle_extract_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def candle_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The raw candle files as typed rows, numbered in time order. Rejected files are reported."""
-    return extract.read_files(new_workspace(spark), read_table(spark, folder, "candle_csv_lines"))
+    return extract.read_files(new_workspace(spark), read_table(spark, folder, "candle_csv_lines")).rows
 
 
 def candle_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +45,14 @@ def candle_history_scan(spark: SparkSession, folder: str, end: datetime = HISTOR
     return history.recent_bars(*read_tables(spark, folder, "candles", "assets"), end)
 
 
+def candle_history_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bars that answer each history request among the recorded frames."""
+    frames, stored, assets = read_tables(spark, folder, "feed_frames", "candles", "assets")
+    requests = history.history_requests(import_frames(new_workspace(spark), frames).messages, assets)
+    answers = history.answer_requests(requests, stored)
+    return answers.select("seq", "feed_id", "request_id", *candles.SERIES, "bars_back", "ts", *candles.OHLCV)
+
+
 def candle_backfill(spark: SparkSession, folder: str, clock: datetime = BACKFILL_CLOCK, days: int = 30) -> DataFrame:
     """Load ``days`` days' worth of bars per series into a new store, and list the pages loaded."""
     return extract.backfill(new_workspace(spark), read_table(spark, folder, "candles"), clock, days).pages

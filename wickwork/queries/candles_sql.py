@@ -1,6 +1,17 @@
 """The results of the candle queries, in DuckDB SQL."""
 
-from wickwork.queries.inputs_sql import MERGED_BARS, STORED_BARS, entries, finite, number, seconds, tick_bars, whole
+from wickwork.queries.inputs_sql import (
+    ASSET_NAMES,
+    MERGED_BARS,
+    STORED_BARS,
+    entries,
+    finite,
+    number,
+    seconds,
+    text,
+    tick_bars,
+    whole,
+)
 
 CLEAN_BARS = f"SELECT * FROM {STORED_BARS}"
 
@@ -47,6 +58,21 @@ FROM {STORED_BARS} JOIN assets USING (symbol)
 WHERE ts <= TIMESTAMPTZ '2025-06-30 12:00:00+00'
 QUALIFY bars_back < 1000"""
 
+REQUESTED_BARS = f"""
+WITH requests AS (
+    SELECT DISTINCT seq, feed_id, coalesce({text(".request_id")}, {whole(".request_id")}::VARCHAR) AS request_id,
+        {whole(".msg.body.active_id")} AS active_id, {whole(".msg.body.size", as_type="INT")} AS size_s,
+        {whole(".msg.body.to")} AS end_s, {whole(".msg.body.count")} AS wanted
+    FROM (SELECT *, try_cast(frame AS JSON) AS doc FROM (
+        SELECT * REPLACE (regexp_replace(frame, '\\\\u[dD][89a-fA-F]', '\\\\uff', 'g') AS frame) FROM feed_frames))
+    WHERE {text(".name")} = 'sendMessage' AND {text(".msg.name")} = 'get-candles'
+)
+SELECT seq, feed_id, request_id, symbol, size_s, row_number() OVER (PARTITION BY seq ORDER BY ts DESC) - 1 AS bars_back,
+    ts, open, high, low, close, volume
+FROM requests JOIN {ASSET_NAMES} USING (active_id) JOIN {STORED_BARS} USING (symbol, size_s)
+WHERE epoch(ts) <= end_s
+QUALIFY bars_back < wanted"""
+
 BACKFILL_PAGES = f"""
 WITH archive AS (
     SELECT *, epoch(TIMESTAMP '2025-06-30 23:59:30')::BIGINT // size_s * size_s AS end_s,

@@ -17,6 +17,7 @@ from wickwork.queries.inputs import new_workspace, stored_bars
 from wickwork.sources.tables import read_table
 
 SNAPSHOT_VERSIONS = ("20250629_000000", "20250701_000000", "20250630_120000")
+EXPORT_VERSION = "20250701_000000"
 
 
 def _along_stored_bars(spark: SparkSession, folder: str, *wanted: indicators.Indicator) -> DataFrame:
@@ -60,6 +61,12 @@ def feature_transform_job(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.snapshots.read(version)
 
 
+def feature_csv_export(spark: SparkSession, folder: str, version: str = EXPORT_VERSION) -> DataFrame:
+    """The features of the raw candle files as read back from their CSV exports, one per file."""
+    exports = new_workspace(spark).exports
+    return exports.read(exports.write(feature_transform_job(spark, folder), version))
+
+
 def feature_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of a standing feature table that were rewritten when the fetched bars came in."""
     table = transform.standing_features(new_workspace(spark))

@@ -66,6 +66,10 @@ RETURN_VOLATILITY = f"SELECT symbol, size_s, ts, ret, volatility FROM {STORED_FE
 
 CSV_FEATURES = f"SELECT * EXCLUDE (line_no) FROM {features_of(f'({CSV_ROWS})', 'file_name', 'row_no')}"
 
+EXPORTED_FEATURES = f"""
+SELECT file_name[:-5] || '_transformed_20250701_000000.csv' AS export_name, * EXCLUDE (file_name, symbol, size_s)
+FROM ({CSV_FEATURES})"""
+
 REFRESHED_FEATURES = f"""
 SELECT symbol, size_s, ts, origin = 'fetched' AS is_new, * EXCLUDE (symbol, size_s, ts, origin)
 FROM {features_of(MERGED_BARS)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.operators import catalog, feeds, quotes
 from wickwork.operators.candles import live_candles
-from wickwork.plans.markets import log_alert_hits, refresh_catalog
+from wickwork.plans.markets import import_frames, log_alert_hits, refresh_catalog
 from wickwork.queries.inputs import new_workspace
 from wickwork.sources.messages import payloads
 from wickwork.sources.tables import read_table, read_tables
@@ -29,6 +29,11 @@ def asset_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def message_log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw frames of recorded connections as a stored message table. Unreadable frames are quarantined."""
+    return import_frames(new_workspace(spark), read_table(spark, folder, "feed_frames")).messages
+
+
 def asset_name_join(spark: SparkSession, folder: str) -> DataFrame:
     """The assets behind quotes, orders, positions, live candles and alerts, including unknown ids."""
     messages = read_table(spark, folder, "feed_messages")

@@ -136,6 +136,16 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return positions.leaderboard(_states(spark, folder), read_table(spark, folder, "user_profiles"))
 
 
+def leaderboard_near_users(spark: SparkSession, folder: str) -> DataFrame:
+    """For each request, the user's own rank and the traders around it, worldwide and in their country."""
+    return positions.traders_near(leaderboard(spark, folder), read_table(spark, folder, "leaderboard_requests"))
+
+
+def leaderboard_rank_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """For each request, the traders in its range of ranks, worldwide or in one country."""
+    return positions.rank_ranges(leaderboard(spark, folder), read_table(spark, folder, "leaderboard_requests"))
+
+
 def country_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most profitable traders of every country."""
     return positions.country_leaders(_states(spark, folder), read_table(spark, folder, "user_profiles"))

@@ -262,6 +262,23 @@ COUNTRY_LEADERS = f"""
 SELECT country, country_rank::INT AS country_rank, user_id, user_name, n_positions, profit_cents
 FROM ({LEADERBOARD}) WHERE country_rank <= 10"""
 
+_TRADER = "t.user_id AS trader_id, t.user_name AS trader_name, t.country AS trader_country, t.profit_cents"
+
+NEAR_TRADERS = f"""
+WITH board AS ({LEADERBOARD})
+SELECT seq, r.user_id, 'world' AS scope, t.world_rank AS rank, t.world_rank - u.world_rank AS rank_offset, {_TRADER}
+FROM leaderboard_requests r JOIN board u USING (user_id)
+JOIN board t ON abs(t.world_rank - u.world_rank) <= greatest(near_count, 0)
+UNION ALL
+SELECT seq, r.user_id, 'country', t.country_rank, t.country_rank - u.country_rank, {_TRADER}
+FROM leaderboard_requests r JOIN board u USING (user_id)
+JOIN board t ON t.country = u.country AND abs(t.country_rank - u.country_rank) <= greatest(near_country_count, 0)"""
+
+RANK_RANGES = f"""
+SELECT seq, r.country AS board, if(r.country = 'Worldwide', world_rank, country_rank) AS rank, {_TRADER}
+FROM leaderboard_requests r JOIN ({LEADERBOARD}) t ON r.country IN ('Worldwide', t.country)
+WHERE rank BETWEEN from_position AND to_position"""
+
 ENRICHED_POSITIONS = f"""
 WITH names AS (
     SELECT {whole(".data.active.id")} AS active_id, last({text(".data.active.name")} ORDER BY seq) AS asset_name
