@@ -67,7 +67,7 @@ def test_the_larger_url_breaks_a_tie(spark, tmp_path):
 def test_each_file_opens_with_the_dictionary_that_each_record_needs(spark, tmp_path):
     pages = made_up_pages(900)
     stored = records(written(spark, tmp_path / "archives", pages, dictionary_bytes=4096, archive_bytes=30_000))
-    files = {path.name: path.read_bytes() for path in (tmp_path / "archives").glob("part-*")}
+    files = {path.name: path.read_bytes() for path in (tmp_path / "archives").glob("*.warc.zst")}
     assert len(stored) == len(pages) and len(files) > 6
     unaided = 0
     for name, data in files.items():
@@ -87,7 +87,7 @@ def test_each_file_opens_with_the_dictionary_that_each_record_needs(spark, tmp_p
 
 def test_a_cut_archive_is_an_error(spark, tmp_path):
     written(spark, tmp_path / "archives", made_up_pages(1))
-    whole = max((path.read_bytes() for path in (tmp_path / "archives").glob("part-*")), key=len)
+    whole = max((path.read_bytes() for path in (tmp_path / "archives").glob("*.warc.zst")), key=len)
     (tmp_path / "cut").write_bytes(whole[:-30])
     with pytest.raises(PythonException, match="ZstdError"):
         read_archives(spark, str(tmp_path / "cut")).collect()

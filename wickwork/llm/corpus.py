@@ -60,9 +60,8 @@ def keeping_columns(
     documents: DataFrame, step: Callable[[DataFrame], DataFrame], exposed: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
     """The rows that ``step`` keeps, in the columns of ``documents``. It can see and change only the ``exposed``."""
-    whole_row, shown = unused_name(), [name for name in documents.columns if name.lower() in exposed]
-    result = step(documents.select(*shown, F.struct("*").alias(whole_row)))
-    return result.select(*(name if name in shown else F.col(whole_row)[name].alias(name) for name in documents.columns))
+    names = [name if name.lower() in exposed else unused_name() for name in documents.columns]
+    return step(documents.toDF(*names)).select(*names).toDF(*documents.columns)
 
 
 def bounded_sample(rows: DataFrame, identity: Column, budget: int, weight: Column, group: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.corpus import document_key, let, whole_text, with_findings, with_result
+from wickwork.llm.corpus import document_key, let, whole_text, with_findings
 from wickwork.operators.joins import lookup_table
 
 WINDOW_WORDS = 13
@@ -91,12 +91,9 @@ def measure_contamination(
         findings,
         lambda found: {"n_hit": F.zeroifnull(found["n_hit"]), "item_ids": F.coalesce(found["item_ids"], F.array())},
     )
-    n_hit = F.col("n_hit")
-    return with_result(
-        annotated,
-        F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint"),
-        lambda n_words: {"n_words": n_words, "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * n_words)},
-    )
+    n_hit, n_words = F.col("n_hit"), F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
+    contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * n_words)
+    return annotated.withColumns({"n_words": n_words, "contaminated": contaminated})
 
 
 def _words() -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wickwork.llm.corpus import bounded_sample
 from wickwork.operators.joins import shuffled_table, union_all
 from wickwork.session import materialize
+from wickwork.sources import files
 
 # Magic numbers of skippable frames: the first of their range, and the one that holds the dictionary.
 SKIPPABLE_MAGIC = 0x184D2A50
@@ -52,13 +53,15 @@ def write_archives(
     dictionary_bytes: int = 64 * 2**10,
     archive_bytes: int = 32 * 2**20,
     level: int = 3,
+    extension: str | None = ".warc.zst",
 ) -> None:
     """Write a record for each of the ``pages`` (``page_id, url, html``) to archives in a new ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a
     ``response`` and the others ``revisit`` it; all smaller payloads are responses. A file is closed
     once it has ``archive_bytes``. The dictionary learns from a uniform sample of records, of 64 times
-    its size. If they are too few to learn from, the files have no dictionary.
+    its size. If they are too few to learn from, the files have no dictionary. Pass no ``extension``
+    where renaming files is costly; they then keep Spark's.
 
     A null ``html`` is an empty payload, and payloads may have any length. A null or empty ``url``
     becomes ``about:blank``, and characters that a URL cannot hold are escaped. A null id is the
@@ -79,6 +82,9 @@ def write_archives(
     archives = _plan_records(captures, min_revisit_bytes).mapInArrow(pack, "archive BINARY")
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=_skippable_frame(SKIPPABLE_MAGIC, b"").decode("ascii"))
+    if extension:
+        for path in files.find(pages.sparkSession, folder, "part-*.txt"):
+            files.rename(pages.sparkSession, path, path.removesuffix(".txt") + extension)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
