@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
 tables. Its result is written as Parquet and read again, so no stage's work is ever repeated.
+
+In every stage, texts are taken whole however long they are, and an empty table stays empty. A null
+``doc_id`` is kept, and loses to any other id where only one document can stay. All stages but the
+last return the columns that they were given, nulls and extra ones included, whatever their names.
 """
 
 from __future__ import annotations
