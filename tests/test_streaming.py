@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -75,8 +76,7 @@ def stopping_after_its_work(job):
     return replace(job, handle=handle)
 
 
-@pytest.mark.parametrize(("make", "streamed", "static", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_restart_and_replay(spark, messy_rows, messy_folder, tmp_path, make, streamed, static, sql):
+def restarted_and_replayed(spark, messy_rows, messy_folder, tmp_path, make, streamed, static):
     def job():
         streams = (stream_table(spark, str(tmp_path), name) for name in streamed)
         return make(*streams, *(read_table(spark, messy_folder, name) for name in static), str(tmp_path / "job"))
@@ -90,8 +90,24 @@ def test_restart_and_replay(spark, messy_rows, messy_folder, tmp_path, make, str
     deliver(1)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         stopping_after_its_work(job()).catch_up()
+    return job().catch_up()
+
+
+@pytest.fixture(scope="module")
+def restarted(spark, messy_rows, messy_folder, tmp_path_factory):
+    """Each job's table after a restart and a replay, as a future. Small jobs mostly wait, so several run at a time."""
+    inputs = spark, messy_rows, messy_folder
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            job[0]: pool.submit(restarted_and_replayed, *inputs, tmp_path_factory.mktemp("job"), *job[:3])
+            for job in JOBS
+        }
+
+
+@pytest.mark.parametrize(("make", "sql"), [(job[0], job[3]) for job in JOBS], ids=[job[0].__name__ for job in JOBS])
+def test_restart_and_replay(restarted, messy_folder, make, sql):
     expected = run_sql(messy_folder, sql)
-    assert_same_rows(job().catch_up().select(*expected.column_names), expected)
+    assert_same_rows(restarted[make].result().select(*expected.column_names), expected)
 
 
 @pytest.mark.parametrize("capacity", [1, 2, 5])

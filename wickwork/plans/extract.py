@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.candles import BAR_KEY, SERIES, closed_fetched, first_loaded, normalize_fetched
+from wickwork.functions.numbers import finite
+from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES, first_loaded, normalize_fetched
 from wickwork.operators.history import backfill_bars, backfill_pages, bars_in_days
 from wickwork.operators.ordering import first_per_key
 from wickwork.plans.workspace import Workspace
@@ -69,9 +70,15 @@ def import_folder(workspace: Workspace, folder: str) -> None:
 
 def extract(workspace: Workspace, fetched: DataFrame) -> Extraction:
     """Merge the closed bars of a fetch into the store. Bars that are stored already stay as they are."""
-    workspace.candles.add(closed_fetched(fetched), origin="fetched")
-    dropped = (F.count_if(F.col("state") == state) for state in ("unfinished", "no_time"))
-    n_unfinished, n_no_time = normalize_fetched(fetched).agg(*dropped).collect()[0]
+    # Dropped rows shrink to one count per task, which rides along with the bars and saves a second scan.
+    is_closed = F.col("state") == "closed"
+    rows = normalize_fetched(fetched).withColumns({name: F.when(is_closed, F.col(name)) for name in BAR_KEY})
+    firsts = (F.min_by(finite(name), "seq").alias(name) for name in OHLCV)
+    bars = rows.groupBy(*BAR_KEY, "state").agg(*firsts, F.min("seq").alias("seq"), F.count("*").alias("n_rows"))
+    dropped = (F.zeroifnull(F.sum(F.when(F.col("state") == why, F.col("n_rows")))) for why in ("unfinished", "no_time"))
+    n_unfinished, n_no_time = workspace.candles.insert_where(
+        bars.withColumn("origin", F.lit("fetched")), is_closed, *dropped
+    )
     series = workspace.candles.summarize()
     log.info("Dropped %d unfinished bars and %d without a time.", n_unfinished, n_no_time)
     log.info("The newest stored time of each series is in %s.", workspace.candles.summaries.root)

@@ -58,14 +58,22 @@ FROM {STORED_BARS} JOIN assets USING (symbol)
 WHERE ts <= TIMESTAMPTZ '2025-06-30 12:00:00+00'
 QUALIFY bars_back < 1000"""
 
-REQUESTED_BARS = f"""
-WITH requests AS (
-    SELECT DISTINCT seq, feed_id, coalesce({text(".request_id")}, {whole(".request_id")}::VARCHAR) AS request_id,
-        {whole(".msg.body.active_id")} AS active_id, {whole(".msg.body.size", as_type="INT")} AS size_s,
-        {whole(".msg.body.to")} AS end_s, {whole(".msg.body.count")} AS wanted
-    FROM (SELECT *, try_cast(frame AS JSON) AS doc FROM (
-        SELECT * REPLACE (regexp_replace(frame, '\\\\u[dD][89a-fA-F]', '\\\\uff', 'g') AS frame) FROM feed_frames))
-    WHERE {text(".name")} = 'sendMessage' AND {text(".msg.name")} = 'get-candles'
+
+def _last_member(key: str) -> str:
+    return f"(doc -> '$.*')[-list_position(list_reverse(json_keys(doc)), '{key}')]"
+
+
+# DuckDB refuses escaped half characters, so they are made whole first.
+REQUESTED_BARS = rf"""
+WITH frames AS (
+    SELECT DISTINCT seq, feed_id, try_cast(regexp_replace(frame, '\\u[dD][89a-fA-F]', '\\uff', 'g') AS JSON) AS doc,
+        {_last_member("name")} AS name, {_last_member("request_id")} AS id, {_last_member("msg")} AS msg
+    FROM feed_frames
+), requests AS (
+    SELECT seq, feed_id, coalesce({text("", "id")}, {whole("", "id")}::VARCHAR) AS request_id,
+        {whole(".body.active_id", "msg")} AS active_id, {whole(".body.size", "msg", "INT")} AS size_s,
+        {whole(".body.to", "msg")} AS end_s, {whole(".body.count", "msg")} AS wanted
+    FROM frames WHERE {text("", "name")} = 'sendMessage' AND {text(".name", "msg")} = 'get-candles'
 )
 SELECT seq, feed_id, request_id, symbol, size_s, row_number() OVER (PARTITION BY seq ORDER BY ts DESC) - 1 AS bars_back,
     ts, open, high, low, close, volume

@@ -10,10 +10,13 @@ _BY_RANGE = (
 _BY_DEVIATION = ("volume", "vol_mean_5", "vol_mean_20", "ret", "volatility")
 _FEATURES = (*_BY_RANGE, *_BY_DEVIATION, "rsi_14", "hour", "minute", "weekday")
 
+FEATURE_VECTOR = f"[{', '.join(f'try_cast({name} AS FLOAT)::DOUBLE' for name in _FEATURES)}]"
+RECENCY_SCORE = "sum(list_sum(list_transform(cells, lambda cell, i: cell * i)) / (41616 * j))"
+
 _WINDOWS = f"""
 features AS MATERIALIZED (SELECT * FROM {STORED_FEATURES}),
 labelled AS MATERIALIZED (
-    SELECT symbol, size_s, ts, [{", ".join(f"try_cast({name} AS FLOAT)::DOUBLE" for name in _FEATURES)}] AS x,
+    SELECT symbol, size_s, ts, {FEATURE_VECTOR} AS x,
         list_count(x) < 32 AS bad, try_cast(next_close AS FLOAT) AS label
     FROM features WHERE next_close IS NOT NULL
 ), kept AS (
@@ -35,23 +38,26 @@ labelled AS MATERIALIZED (
     GROUP BY symbol, size_s HAVING n_train > 0
 )"""
 
-# One row per window and feature j, with that feature's 288 scaled cells.
-_COLUMNS = f"""{_WINDOWS},
+
+def scaled_cells(rows: str, windows: str) -> str:
+    """The table ``scaled``: one row per window and feature j, with that feature's 288 scaled ``cells``."""
+    return f"""
 frames AS (
     SELECT symbol, size_s, ts AS end_ts, j, list(value) OVER frame AS raw
-    FROM (SELECT symbol, size_s, ts, unnest(x) AS value, unnest(range(1, 33)) AS j FROM labelled)
+    FROM (SELECT symbol, size_s, ts, unnest(x) AS value, unnest(range(1, 33)) AS j FROM {rows})
     WINDOW frame AS (PARTITION BY symbol, size_s, j ORDER BY ts ROWS 287 PRECEDING)
 ), spreads AS (
     SELECT *, CASE WHEN j <= 23 THEN list_min(raw) WHEN j <= 28 THEN list_avg(raw) ELSE 0 END AS centre,
         CASE WHEN j > 28 THEN [1, 23, 59, 6][j - 28] WHEN list_min(raw) = list_max(raw) THEN 'inf'::DOUBLE
             WHEN j <= 23 THEN list_max(raw) - list_min(raw) ELSE list_stddev_pop(raw) END AS spread
-    FROM frames JOIN windows USING (symbol, size_s, end_ts)
+    FROM frames JOIN {windows} USING (symbol, size_s, end_ts)
 ), scaled AS (
-    SELECT symbol, size_s, end_ts, split, y_raw, j,
-        list_transform(raw, lambda value: (value - centre) / spread) AS cells
-    FROM spreads
+    SELECT *, list_transform(raw, lambda value: (value - centre) / spread) AS cells FROM spreads
 )"""
 
+
+_COLUMNS = f"{_WINDOWS}, {scaled_cells('labelled', 'windows')}"
+
 _PREPARED = f"""{_COLUMNS},
 prepared AS (
     SELECT w.*, ((y_raw - mean) / scale)::FLOAT AS y
@@ -114,8 +120,7 @@ RECENCY_PREDICTIONS = f"""
 WITH {_COLUMNS}
 SELECT symbol, size_s, end_ts, y_raw, y_pred, y_pred * scale + mean AS predicted_close
 FROM (
-    SELECT symbol, size_s, end_ts, y_raw,
-        sum(list_sum(list_transform(cells, lambda cell, i: cell * i)) / (41616 * j)) AS y_pred
+    SELECT symbol, size_s, end_ts, y_raw, {RECENCY_SCORE} AS y_pred
     FROM scaled WHERE split = 'test' GROUP BY ALL
 ) JOIN scaler USING (symbol, size_s)"""
 

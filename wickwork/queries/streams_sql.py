@@ -1,5 +1,6 @@
 """What the streaming jobs' tables hold once their streams have ended, in DuckDB SQL."""
 
+from wickwork.queries.features_sql import features_of
 from wickwork.queries.inputs_sql import (
     ASSET_NAMES,
     NEW_BARS,
@@ -12,6 +13,7 @@ from wickwork.queries.inputs_sql import (
     tick_bars,
     whole,
 )
+from wickwork.queries.sequences_sql import FEATURE_VECTOR, LABEL_SCALERS, RECENCY_SCORE, scaled_cells
 from wickwork.queries.trades_sql import ORDER_OUTCOMES
 from wickwork.sources.messages import PAYLOADS
 
@@ -78,14 +80,35 @@ FINAL_BARS = f"""
 SELECT * FROM ({LIVE_BARS}) bars
 WHERE ts + INTERVAL 660 SECOND < (SELECT max(recv_ts) FROM ticks WHERE symbol = bars.symbol AND isfinite(price))"""
 
-LIVE_INDICATORS = f"""
-WITH accepted AS (
-    SELECT active_id, size_s, ts, close FROM ({LIVE_CANDLES})
+_ACCEPTED_BARS = f"""
+    SELECT * FROM ({LIVE_CANDLES})
     WHERE active_id IS NOT NULL AND close IS NOT NULL AND epoch(ts) + size_s <= epoch(recv_ts)
     QUALIFY coalesce(
         ts > max(ts)
             OVER (PARTITION BY active_id, size_s ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
-), changes AS (
+"""
+
+_STORED_AND_LIVE = f"""(
+    SELECT * FROM (
+        SELECT * FROM ({_ACCEPTED_BARS}) JOIN {ASSET_NAMES} USING (active_id) UNION ALL BY NAME FROM {STORED_BARS})
+    QUALIFY row_number() OVER (PARTITION BY symbol, size_s, ts ORDER BY seq NULLS LAST) = 1)"""
+
+LIVE_FORECASTS = f"""
+WITH bars AS MATERIALIZED (
+    SELECT symbol, size_s, ts, seq, close, {FEATURE_VECTOR} AS x FROM {features_of(_STORED_AND_LIVE)}
+), live AS MATERIALIZED (
+    SELECT symbol, size_s, ts AS end_ts, close AS last_close, row_number() OVER series AS n_bars,
+        lead(close, 2) OVER series AS actual_close, sum(list_count(x)) OVER (series ROWS 287 PRECEDING) AS n_cells
+    FROM bars WINDOW series AS (PARTITION BY symbol, size_s ORDER BY ts) QUALIFY seq IS NOT NULL
+), {scaled_cells("bars", "(FROM live WHERE n_cells = 288 * 32)")}
+SELECT symbol, size_s, end_ts, last_close, n_bars, y_pred, y_pred * scale + mean AS predicted_close, actual_close
+FROM live
+LEFT JOIN (SELECT symbol, size_s, end_ts, {RECENCY_SCORE} AS y_pred FROM scaled GROUP BY ALL)
+    USING (symbol, size_s, end_ts)
+LEFT JOIN ({LABEL_SCALERS}) USING (symbol, size_s)"""
+
+LIVE_INDICATORS = f"""
+WITH accepted AS ({_ACCEPTED_BARS}), changes AS (
     SELECT *, close - lag(close) OVER (PARTITION BY active_id, size_s ORDER BY ts) AS change FROM accepted
 )
 SELECT active_id, size_s, ts, close, avg(close) OVER (series ROWS 19 PRECEDING) AS sma_20,

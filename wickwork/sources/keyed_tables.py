@@ -174,10 +174,15 @@ class InsertOnlyTable(KeyedTable):
         """Add those of ``rows``, one per key, that the table lacks."""
         if self.head() is None:
             self.append(rows)
-            return
-        rows, (count, low, high) = measured(rows.to(self.schema), *self._extent())
-        if count:
-            self.append(self._without_stored(rows, low, high))
+        else:
+            self.insert_where(rows.to(self.schema), F.lit(True))
+
+    def insert_where(self, rows: DataFrame, condition: Column, *aggregates: Column) -> list[Any]:
+        """:meth:`insert` the rows that meet a condition, and return ``aggregates`` of all from the same pass."""
+        rows, (count, low, high, *values) = measured(rows, *self._extent(), *aggregates)
+        if count or self.head() is None:
+            self.append(self._without_stored(rows.where(condition), low, high))
+        return values
 
     def lacking(self, rows: DataFrame) -> DataFrame | None:
         """Those of ``rows`` whose key the table lacks, computed once and for all; None if there are none."""
