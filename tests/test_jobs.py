@@ -34,7 +34,7 @@ def test_extraction_keeps_stored_bars_and_reports_what_it_drops(spark, workspace
         result = extract.extract(workspace, frame(spark, "wire_candles", [*rows, {**revised, "from_s": None}]))
         assert values(workspace.candles.read(), "close", "ts") == [10, None, 12]
         assert (result.n_unfinished, result.n_no_time, values(result.series, "last_ts")) == (1, 1, [at(120)])
-    assert extract.extract(workspace, frame(spark, "wire_candles", [forming, forming])).n_unfinished == 2
+    assert extract.extract(workspace, frame(spark, "wire_candles", rows[-1:] * 2)).n_unfinished == 2
 
 
 def test_backfill_names_short_archives_and_doubles_nothing(spark, workspace):
