@@ -124,7 +124,7 @@ def test_each_stage_takes_out_its_planted_case(spark, tmp_path, library_encoding
     labels = [{"doc_id": key, "toxic": int(key % 5 == 0)} for key in range(90)]
     item = made_up_text(chance, 20, 0)
     texts |= {101: texts[1], 102: f"Its own line.\n{texts[2]}", 103: texts[3].upper(), 104: f"Quiz: {item}", 106: None}
-    rows = [*texts.items(), (107, ""), (4, texts[4]), (None, "no id")]
+    rows = [*texts.items(), (107, ""), (4, texts[4]), (None, "no id"), (108, made_up_text(chance, 60_000, 0))]
     write_tables(tmp_path, rows, labels, [{"item_id": 1, "text": item}])
 
     docs = source = queries.read_corpus_table(spark, str(tmp_path), "documents")
