@@ -19,7 +19,7 @@ def plain_words(text):
 
 
 def plain_measure(items):
-    """A function from a text to its words, hit words, items and verdict."""
+    """A function from a text to its words, hit words, items and contamination."""
     items_of = defaultdict(set)
     for item_id, text in items:
         own = plain_words(text)
