@@ -54,12 +54,17 @@ def test_overlapping_raw_files_of_a_series_give_each_window_once(command, worksp
         command("transform")
     else:
         command("transform-files", "--csv", tmp_path)
+        assert command("export-features").count() == 30 + 51
     command("prepare", "--length", 12)
     windows = workspace.prepared.read().sequences.windows
     assert values(windows, "end_ts") == [at(60 * minute) for minute in range(12, 58)]
     assert values(workspace.published("logs/rejected_files"), "file_name") == ["notes.csv"]
 
 
+def test_raw_frames_become_messages(command, messy_folder):
+    assert "sendMessage" in values(command("import-frames", "--tables", messy_folder), "name", "seq")
+
+
 def test_a_streaming_job_catches_up(command, messy_folder):
     assert "HOT" in values(command("stream", "latest_candles", "--tables", messy_folder), "symbol")
 
