@@ -10,7 +10,8 @@ import pytest
 
 from tests.builders import frame, records
 from tests.llm.texts import documents, kept_extra_columns, with_clashing_columns, words
-from wickwork.llm.decontamination import measure_contamination
+from wickwork.llm import decontamination
+from wickwork.llm.decontamination import benchmark_hits, measure_contamination
 from wickwork.operators import joins
 
 
@@ -72,6 +73,30 @@ def test_texts_so_repetitive_that_hashes_tie(spark, monkeypatch, broadcast_bytes
     assert_as_plain(spark, list(enumerate([*texts, "a " * 200, "a b " * 50])), list(enumerate(items)))
 
 
+def test_windows_across_blocks_are_found_once_through_a_full_sieve(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BLOCK_WORDS", 16)
+    monkeypatch.setattr(decontamination, "_SIEVE_SLOTS", 1)
+    chance = random.Random(3)
+    long, short, other = (words(chance, length) for length in (13, 5, 2_000))
+    rows = [(before, " ".join(["x"] * before + long + short)) for before in range(40)]
+    items = [{"item_id": key, "text": " ".join(item)} for key, item in enumerate([long, short, other])]
+    hits = benchmark_hits(documents(spark, rows), frame(spark, "item_id BIGINT, text STRING", items))
+    expected = [(key, key + 18, *place) for key, _ in rows for place in ((key, 13, ["0"]), (key + 13, 5, ["1"]))]
+    assert sorted(hits.select("key.doc_id", "n_words", "start", "length", "item_ids").collect()) == expected
+
+
+def test_no_text_is_shuffled_when_nothing_fits_a_broadcast(spark, monkeypatch, capsys, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    item = " ".join(words(random.Random(4), 20))
+    documents(spark, [(1, item), (2, "clean")]).write.parquet(str(tmp_path / "documents"))
+    corpus = spark.read.parquet(str(tmp_path / "documents"))
+    benchmark = frame(spark, "item_id BIGINT, text STRING", [{"item_id": 1, "text": item}])
+    for result in (benchmark_hits(corpus, benchmark), measure_contamination(corpus, benchmark).drop("text")):
+        result.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     item = " ".join(words(random.Random(2), 20))
     items = [(10, item), (10, item), (9, item), (None, "no id"), (2, None), (3, " ,. "), (4, "École Σ")]

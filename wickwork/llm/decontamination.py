@@ -3,7 +3,8 @@
 Every run of a few words is hashed, and each sliding window keeps only its least hash. Two texts that
 share a whole window thus share a fingerprint, although only about a fifth of the hashes are kept.
 The fingerprints of the documents are joined to those of the benchmark, and each hit is extended to
-the windows around it, which are compared word for word. All of it is DataFrame operations.
+the windows around it, which are compared word for word. A hit takes the few words that it needs
+along, so no text is shuffled or split again for that. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ GRAM_WORDS = 6
 
 # Anything but ASCII control characters, spaces and punctuation.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BLOCK_WORDS = 512
+# The rows of 64 bits that a sieve has at most: 32 MB, however large the benchmark is.
+_SIEVE_SLOTS = 2**21
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Every occurrence of a benchmark window: the document's ``key``, ``start``, ``length`` and ``item_ids``."""
+    """Every occurrence of a benchmark window: the document's ``key, n_words``, and ``start, length, item_ids``."""
     if window_words < 1:
         raise ValueError("A window has at least one word.")
     windows = lookup_table(_benchmark_windows(benchmark, window_words))
@@ -39,27 +43,21 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int
     wanted = windows.withColumn("fingerprint", fingerprint)
     wanted = lookup_table(wanted.groupBy("fingerprint").agg(F.collect_set("length").alias("lengths")))
 
-    texts = documents.select(document_key().alias("key"), "text")
     spans = sorted(set(span_of.values()))
-    fingerprints = let(_words(), lambda words: F.array(*(_winnowed(words, span) for span in spans)))
     # A fingerprint stands for the window that first chose it and for those that follow while it stays inside.
     reach = max(spans) - min(GRAM_WORDS, max(spans))
-    suspects = (
-        texts.select("key", F.explode_outer(fingerprints).alias("chosen"))
-        .select("key", F.posexplode_outer("chosen").alias("first", "fingerprint"))
-        .join(wanted, "fingerprint")
+    suspects = _sieved(_fingerprints(documents, spans, max(lengths)), wanted).withColumn(
+        "words", F.slice("words", F.col("first") + 1, reach + max(lengths))
+    )
+    candidates = (
+        suspects.join(wanted, "fingerprint")
         .withColumn("length", F.explode("lengths"))
-        .withColumn("start", F.explode(F.sequence("first", F.col("first") + reach)))
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "length")).alias("places"))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+        .withColumn("window", F.array_join(F.slice("words", F.col("shift") + 1, F.col("length")), " "))
+        .withColumn("start", F.col("offset") + F.col("first") + F.col("shift"))
     )
-
-    def extended(words: Column) -> Column:
-        inside = F.filter("places", lambda at: at["start"] + at["length"] <= F.size(words))
-        return F.transform(inside, lambda at: at.withField("window", _phrase(words, at["start"], at["length"])))
-
-    candidates = texts.join(lookup_table(suspects), "key").select("key", F.inline_outer(let(_words(), extended)))
-    return candidates.join(windows, ["window", "length"]).select("key", "start", "length", "item_ids")
+    hits = candidates.join(windows, ["window", "length"])
+    return hits.select("key", "n_words", "start", "length", "item_ids").distinct()
 
 
 def measure_contamination(
@@ -77,23 +75,59 @@ def measure_contamination(
     item is listed once. Repeated documents all get the same result. An empty benchmark hits nothing,
     and no documents give no rows. Other columns are kept, unless they have one of the four new names.
     """
-    hit_words = F.sequence("start", F.col("start") + F.col("length") - 1)
+    hit_words, n_words = F.sequence("start", F.col("start") + F.col("length") - 1), F.col("n_words")
     findings = (
         benchmark_hits(documents, benchmark, window_words)
-        .groupBy("key")
+        .groupBy("key", n_words)
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set(hit_words)))).cast("bigint").alias("n_hit"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
+        .select("key", "n_hit", "item_ids", (100 * F.col("n_hit") >= min_percent * n_words).alias("contaminated"))
     )
-    annotated = with_findings(
-        documents,
-        findings,
-        lambda found: {"n_hit": F.zeroifnull(found["n_hit"]), "item_ids": F.coalesce(found["item_ids"], F.array())},
+
+    def columns(found: Column) -> dict[str, Column]:
+        return {
+            "n_hit": F.zeroifnull(found["n_hit"]),
+            "item_ids": F.coalesce(found["item_ids"], F.array()),
+            "contaminated": found["contaminated"].eqNullSafe(True),
+        }
+
+    # Counted before the join, so that the texts need not pass through it unless the caller wants them.
+    counted = documents.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint"))
+    return with_findings(counted, findings, columns)
+
+
+def _fingerprints(documents: DataFrame, spans: list[int], longest_window: int) -> DataFrame:
+    """Each chosen ``fingerprint``, the block of ``words`` that has it, and the ``first`` window there that chose it.
+
+    A block starts at ``offset`` of its document's ``n_words``. Blocks overlap, so every window lies within one.
+    """
+
+    def blocks(words: Column) -> Column:
+        def block(offset: Column) -> Column:
+            last = F.least(offset + _BLOCK_WORDS + longest_window - 1, F.size(words)) - 1
+            own = F.transform(F.sequence(offset, last), lambda index: words[index])
+            return F.struct(F.size(words).cast("bigint").alias("n_words"), offset.alias("offset"), own.alias("words"))
+
+        offsets = F.sequence(F.lit(0), F.size(words) - 1, F.lit(_BLOCK_WORDS))
+        return F.when(F.size(words) > 0, F.transform(offsets, block))
+
+    return (
+        documents.select(document_key().alias("key"), "text")
+        .select("key", F.inline_outer(let(_words(), blocks)))
+        .withColumn("chosen", F.explode_outer(F.array(*(_winnowed(F.col("words"), span) for span in spans))))
+        .select("key", "n_words", "offset", "words", F.posexplode_outer("chosen").alias("first", "fingerprint"))
+        .where(F.col("fingerprint").isNotNull())
     )
-    n_hit, n_words = F.col("n_hit"), F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
-    contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * n_words)
-    return annotated.withColumns({"n_words": n_words, "contaminated": contaminated})
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``fingerprint`` is ``wanted``, and a few others, picked by a bitmap without a shuffle."""
+    slot, bit = F.pmod("fingerprint", F.lit(_SIEVE_SLOTS)), F.shiftrightunsigned("fingerprint", 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    sieve = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
+    return rows.join(F.broadcast(sieve), (slot == F.col("slot")) & (F.getbit("bits", bit) == 1), "left_semi")
 
 
 def _words() -> Column:
