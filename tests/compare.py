@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame
 from wickwork.sources.tables import SCHEMAS
 
 
-def run_sql(folder: str | Path, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the tables in ``folder``."""
+def run_sql(folder: str | Path, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+    """The result of DuckDB SQL over the ``tables`` in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
