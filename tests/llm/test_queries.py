@@ -11,13 +11,14 @@ import pytest
 
 import corpus_pipeline
 from tests.builders import arrow_table, records
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.test_bit_sliced import plain_search
 from tests.llm.test_decontamination import plain_measure
 from tests.llm.test_line_dedup import without_repeats
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_toxicity import made_up_text
 from tests.llm.test_warc import plain_records
-from wickwork.llm import queries
+from wickwork.llm import queries, queries_sql
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, n_chars BIGINT, score STRING, contaminated INT, `a.b` INT"
 
@@ -48,6 +49,21 @@ def answer(spark, sample_folder):
     return by_id
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(queries.deduplicated_lines, queries_sql.TEXTS_WITHOUT_REPEATED_LINES, id="lines"),
+        pytest.param(queries.nearest_embeddings, queries_sql.BEST_INNER_PRODUCTS, id="embeddings"),
+        pytest.param(queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP, id="benchmark"),
+        pytest.param(queries.archived_pages, queries_sql.ARCHIVE_RECORDS, id="pages"),
+    ],
+)
+def test_a_query_equals_its_sql(spark, sample_folder, query, sql):
+    expected = run_sql(sample_folder, sql, ["documents", "embeddings", "benchmark", "pages"])
+    assert expected.num_rows
+    assert_same_rows(query(spark, sample_folder), expected)
+
+
 def test_deduplicated_lines(answer, texts):
     expected = dict(zip(texts, without_repeats(texts.values(), 3, 100), strict=True))
     assert answer(queries.deduplicated_lines, "text", "n_removed_lines") == expected
@@ -143,6 +159,17 @@ def test_each_stage_takes_out_its_planted_case(spark, tmp_path, library_encoding
     assert all(row["round_trips"] for row in encoded.values())
 
 
+def test_the_decontamination_stage_keeps_all_other_rows_unchanged(spark, tmp_path):
+    item = made_up_text(random.Random(1), 20, 0)
+    clean = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, "x " * 381 + item)]
+    rows = [*clean, (5, "x " * 380 + item), (3, item), (None, item)]
+    write_tables(tmp_path, rows, [], [{"item_id": 1, "text": item}])
+    docs = queries.read_corpus_table(spark, str(tmp_path), "documents")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.schema == docs.schema
+    assert Counter(kept.collect()) == Counter(row for row in docs.collect() if (row.doc_id, row.text) in clean)
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path, tokenizer):
     write_tables(tmp_path, [], [], [])
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
