@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import sys
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from tests.builders import frame, records, values
 from tests.llm.texts import documents, kept_extra_columns, with_clashing_columns
@@ -45,6 +47,16 @@ def test_random_texts_and_very_long_pre_tokens(tokenizer, library_encoding):
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_digit_and_space_splits_as_in_the_library(tokenizer, library_encoding):
+    characters = regex.findall(r"[\p{L}\p{N}\s\uffff]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter, digit or space the contraction is one token; a symbol takes its apostrophe away.
+    texts = ["'s".join([*characters[start : start + 500], ""]) for start in range(0, len(characters), 500)]
+    ids = tokenizer.encode(pa.array(texts))
+    for text, own in zip(texts, ids.to_pylist(), strict=True):
+        assert own == library_encoding.encode_ordinary(text)
+    assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_ranks_in_which_a_merge_can_precede_its_parts(seed):
     chance = random.Random(seed)

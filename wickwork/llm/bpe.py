@@ -10,6 +10,7 @@ pre-tokens of a portion of texts share one queue, and a bucket is merged in one
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The more text shares a queue, the fewer of its pre-tokens are distinct.
 ENCODING_BYTES = 6 * 2**20
 
+_UNASSIGNED = "\uffff"
+
 
 class RankQueue:
     """Positions by rank. A bit marks each bucket in use, and a bit one level up each 64-bit word in use."""
@@ -80,6 +83,7 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.pattern = pattern
+        self._unassigned = _unassigned_pattern()
         self.size = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(self.size)], pa.large_binary())
@@ -101,8 +105,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        split = regex.compile(self.pattern).findall
-        pieces = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+        pieces = [pa.array(own, pa.string()) for own in self._pre_tokens(texts)]
         distinct = pa.concat_arrays(pieces).dictionary_encode()
         ids, piece_offsets = flat_view(self._merge(distinct.dictionary).take(distinct.indices))
         return lists_of(ids, piece_offsets[offsets_of([len(own) for own in pieces])])
@@ -115,6 +118,17 @@ class Tokenizer:
         joined = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
         return pc.if_else(id_lists.is_valid(), joined, None).cast(pa.binary())
 
+    def _pre_tokens(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The matches of the split pattern in each text, with the newest characters taken as unassigned."""
+        pattern = regex.compile(self.pattern)
+        masked = pc.replace_substring_regex(texts, self._unassigned, _UNASSIGNED)
+        changed = pc.if_else(pc.equal(masked, texts), None, masked)
+        for text, stand_in in zip(texts.to_pylist(), changed.to_pylist(), strict=True):
+            if stand_in is None:
+                yield pattern.findall(text)
+            else:
+                yield [text[match.start() : match.end()] for match in pattern.finditer(stand_in)]
+
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank of each pair of tokens, or ``size`` if they do not merge."""
         pairs = np.int64(left) << 32 | right
@@ -164,6 +178,13 @@ class Tokenizer:
         return lists_of(token[remaining], remaining.searchsorted(offsets))
 
 
+def _unassigned_pattern() -> str:
+    """Matches the letters and digits that only ``regex`` knows. Arrow and tiktoken follow an older Unicode."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    newer = known.filter(pc.invert(pc.utf8_is_alnum(known)))
+    return f"[{_UNASSIGNED}{''.join(newer.to_pylist())}]"
+
+
 def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of sorted pairs that share parts, as in ``aaaa``, every second one from the left."""
     overlaps = after[positions[:-1]] == positions[1:]
