@@ -9,6 +9,7 @@ along, so no text is shuffled or split again for that. All of it is DataFrame op
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,11 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int
     span_of = {length: length if length == window_words else 1 << length.bit_length() - 1 for length in lengths}
 
     def fingerprint_of(length: int) -> Column:
-        return let(F.split("window", " "), lambda words: _winnowed(words, span_of[length])[0])
+        span = span_of[length]
+        return let(
+            _word_hashes(F.split("window", " ")),
+            lambda hashes: _fingerprint(_gram_hashes([hashes[index] for index in range(span)], span), span),
+        )
 
     fingerprint = F.coalesce(*(F.when(F.col("length") == length, fingerprint_of(length)) for length in lengths))
     wanted = windows.withColumn("fingerprint", fingerprint)
@@ -107,21 +112,66 @@ def _fingerprints(documents: DataFrame, spans: list[int], longest_window: int) -
     def blocks(words: Column) -> Column:
         def block(offset: Column) -> Column:
             last = F.least(offset + _BLOCK_WORDS + longest_window - 1, F.size(words)) - 1
-            own = F.transform(F.sequence(offset, last), lambda index: words[index])
+            part = F.transform(F.sequence(offset, last), lambda index: words[index])
+            own = F.when(F.size(words) <= _BLOCK_WORDS, words).otherwise(part)
             return F.struct(F.size(words).cast("bigint").alias("n_words"), offset.alias("offset"), own.alias("words"))
 
         offsets = F.sequence(F.lit(0), F.size(words) - 1, F.lit(_BLOCK_WORDS))
         return F.when(F.size(words) > 0, F.transform(offsets, block))
 
+    keyed = documents.select(document_key().alias("key"), "text")
+    return _winnowed(keyed.select("key", F.inline_outer(let(_words(), blocks))), spans)
+
+
+def _winnowed(blocks: DataFrame, spans: list[int]) -> DataFrame:
+    """A row for each run of any of the ``spans`` of ``words`` that chooses another gram than the run before.
+
+    Array lambdas are interpreted, so they only hash the words. Each position then becomes a row of
+    plain numbers, which generated code combines and filters without ever storing it.
+    """
+
+    def grams(span: int) -> list[str]:
+        """The columns of the gram before a run, and of those in it."""
+        width = min(GRAM_WORDS, span)
+        return [f"gram_{width}_{index}" for index in range(span - width + 2)]
+
+    def if_new(span: int) -> Column:
+        left, *own = map(F.col, grams(span))
+        chosen, before = _fingerprint(own, span), _fingerprint([left, *own[:-1]], span)
+        is_new = left.isNull() | (chosen != before) | (chosen == _fingerprint([left], span))
+        return F.when(own[-1].isNotNull() & is_new, chosen)
+
+    nearby = {f"word_{index}": F.get("hashes", F.col("first") + (index - 1)) for index in range(max(spans) + 1)}
+    words = [F.col(name) for name in nearby]
+    hashed = {name: gram for span in spans for name, gram in zip(grams(span), _gram_hashes(words, span), strict=False)}
     return (
-        documents.select(document_key().alias("key"), "text")
-        .select("key", F.inline_outer(let(_words(), blocks)))
-        .withColumn("chosen", F.explode_outer(F.array(*(_winnowed(F.col("words"), span) for span in spans))))
-        .select("key", "n_words", "offset", "words", F.posexplode_outer("chosen").alias("first", "fingerprint"))
+        blocks.withColumn("hashes", _word_hashes(F.col("words")))
+        .select("*", F.posexplode_outer("hashes").alias("first", "hash"))
+        .withColumns(nearby)
+        .withColumns(hashed)
+        .select(*blocks.columns, "first", F.explode_outer(F.array(*map(if_new, spans))).alias("fingerprint"))
         .where(F.col("fingerprint").isNotNull())
     )
 
 
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _gram_hashes(words: list[Column], span: int) -> list[Column]:
+    """The hash of each gram, from those of consecutive words: shifted by their place, and joined by exclusive or."""
+    width = min(GRAM_WORDS, span)
+    return [
+        reduce(lambda total, word: F.shiftleft(total, 1).bitwiseXOR(word), words[start : start + width])
+        for start in range(len(words) - width + 1)
+    ]
+
+
+def _fingerprint(grams: list[Column], span: int) -> Column:
+    """The least of the hashes of a run's grams, marked with the run's length."""
+    return (F.least(*grams) if len(grams) > 1 else grams[0]).bitwiseXOR(span)
+
+
 def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``fingerprint`` is ``wanted``, and a few others, picked by a bitmap without a shuffle."""
     slot, bit = F.pmod("fingerprint", F.lit(_SIEVE_SLOTS)), F.shiftrightunsigned("fingerprint", 58).cast("int")
@@ -144,30 +194,6 @@ def _phrase(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.transform(F.sequence(start, start + length - 1), lambda index: words[index]), " ")
 
 
-def _winnowed(words: Column, span: int) -> Column:
-    """For each run of ``span`` words, the least hash of its grams; null if the run before has chosen that gram."""
-    gram = min(GRAM_WORDS, span)
-    n_grams = span - gram + 1
-
-    def gram_hash(start: Column) -> Column:
-        return F.xxhash64(F.lit(span), words[start], *(words[start + step] for step in range(1, gram)))
-
-    def select(hashes: Column) -> Column:
-        def least(start: Column) -> Column:
-            return F.least(hashes[start], *(hashes[start + step] for step in range(1, n_grams)))
-
-        def only_new(minima: Column) -> Column:
-            def if_new(value: Column, start: Column) -> Column:
-                return F.when((start == 0) | (value != minima[start - 1]) | (value == hashes[start - 1]), value)
-
-            return F.transform(minima, if_new)
-
-        return let(F.transform(_starts(hashes, n_grams), least), only_new)
-
-    hashes = F.transform(_starts(words, gram), gram_hash)
-    return let(hashes, select) if n_grams > 1 else hashes
-
-
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct ``window`` as words joined by spaces, with its ``length`` and the ``item_ids`` that have it."""
 
