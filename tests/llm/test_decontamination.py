@@ -108,3 +108,11 @@ def test_odd_rows_and_a_very_long_text(spark):
 def test_empty_tables(spark):
     assert_as_plain(spark, [(1, "some text")], [])
     assert_as_plain(spark, [], [(1, "some text")])
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    codes = [*range(0x100), 0x2028, 0x3000, 0xFFFD, 0x1F600]
+    documents = spark.createDataFrame([(code, f"a{chr(code)}b") for code in codes], "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([(1, "A b")], "item_id BIGINT, text STRING")
+    measured = {row.doc_id: (row.n_words, row.n_hit) for row in measure_contamination(documents, benchmark).collect()}
+    assert measured == {code: (1, 0) if code > 0x7F or chr(code).isalnum() else (2, 2) for code in codes}

@@ -21,8 +21,8 @@ from wickwork.operators.joins import lookup_table
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
 
-# Anything but ASCII control characters, spaces and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Anything but ASCII control characters, spaces and punctuation. Java tests named classes faster than ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _BLOCK_WORDS = 512
 # The rows of 64 bits that a sieve has at most: 32 MB, however large the benchmark is.
 _SIEVE_SLOTS = 2**21
