@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from tests.builders import at, candles_of, frame, picked, values
 from wickwork.operators import bars, candles, history
 
@@ -36,6 +38,22 @@ def test_sizes_are_aligned_to_the_epoch(spark):
     assert picked(bars.tick_bars(ticks, week), "ts", "open", "close", "volume") == [(thursday, 4, 0, 7)]
 
 
+def test_more_ticks_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    def most_in_a_task(rows, *keys):
+        return max(values(rows.withColumn("task", F.spark_partition_id()).groupBy("task", *keys).count(), "count"))
+
+    monkeypatch.setattr(bars, "_TICKS_PER_TASK", 500, raising=False)
+    n_ticks = 1_000 * max(spark.sparkContext.defaultParallelism, 6)
+    ticks = spark.range(n_ticks).selectExpr(
+        "id AS seq", "string(id div 2) AS symbol", "timestamp_seconds(id * 200) AS ts", "1D AS price", "1D AS qty"
+    )
+    made = bars.multi_size_bars(ticks)
+    assert most_in_a_task(made.where("size_s <= 86400"), "size_s") < 1_000
+    assert most_in_a_task(bars.tick_bars(ticks, 60)) < 1_000
+    totals = made.groupBy("size_s").agg(F.sum("n_ticks").alias("total"))
+    assert picked(totals, "size_s", "total") == [(size, n_ticks) for size in bars.BAR_SIZES]
+
+
 def test_a_roll_up_skips_nulls_and_flags_missing_bars(spark):
     rolled = bars.roll_up(frame(spark, "candles", candles_of([7, 8, None, 3])), [60, 90, 180])
     assert picked(rolled, "ts", "target_s", "close", "complete") == [(at(0), 180, 8, True), (at(180), 180, 3, False)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import finite
-from wickwork.functions.times import MINUTE, period_start
+from wickwork.functions.times import DAY, MINUTE, period_start
 from wickwork.operators.candles import OHLCV, SERIES
 from wickwork.operators.joins import union_all
 
@@ -17,6 +17,7 @@ from wickwork.operators.joins import union_all
 BAR_SIZES = (1, 5, 10, 15, 30, 60, 120, 300, 600, 900, 1800, 3600, 7200, 14400, 28800, 43200, 86400, 604800, 2592000)
 
 _LONGEST_DIRECT = 5 * MINUTE
+_TICKS_PER_TASK = 200_000
 
 # Part of a bar. Parts of the same bar merge in any order, since each knows its first and last tick.
 _TICK = "STRUCT<ts: TIMESTAMP, seq: BIGINT, price: DOUBLE>"
@@ -36,15 +37,32 @@ def bar_parts(ticks: DataFrame, size_s: int) -> DataFrame:
     Long bars are merged from parts of at most a minute, so no task gets a busy symbol's whole day.
     """
     if size_s <= _LONGEST_DIRECT:
-        return _short_parts(ticks, size_s, size_s).drop("span")
+        return _short_parts(ticks, size_s, size_s, _task_count(ticks)).drop("span")
     return merge_parts(bar_parts(ticks, math.gcd(size_s, MINUTE)), ["symbol", period_start("ts", size_s).alias("ts")])
 
 
-def _short_parts(ticks: DataFrame, size_s: int, span_s: int) -> DataFrame:
+def _task_count(ticks: DataFrame) -> int | None:
+    """Enough whole waves of tasks that each gets a bounded share of the ticks; None if Spark may choose.
+
+    Spark sizes a shuffle by its compressed bytes, and the bars of a tick take many times those in memory.
+    """
+    if ticks.isStreaming or (n_ticks := ticks.count()) <= _TICKS_PER_TASK:
+        return None
+    cores = ticks.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(n_ticks / (_TICKS_PER_TASK * cores))
+
+
+def _by_span(rows: DataFrame, span_s: int, tasks: int | None) -> DataFrame:
+    """The rows shuffled by symbol and ``span``, the start of their period of ``span_s`` seconds."""
+    rows = rows.withColumn("span", period_start("ts", span_s))
+    return rows.repartition(tasks, "symbol", "span") if tasks else rows.repartition("symbol", "span")
+
+
+def _short_parts(ticks: DataFrame, size_s: int, span_s: int, tasks: int | None) -> DataFrame:
     """Parts from one exchange, by symbol and ``span``, which serves both to drop repeats and to aggregate."""
     quantity = F.coalesce(finite("qty"), F.lit(0.0)).alias("volume")
     narrow = priced_ticks(ticks).select("seq", "symbol", "ts", "price", quantity)
-    once = narrow.withColumn("span", period_start("ts", span_s)).repartition("symbol", "span").distinct()
+    once = _by_span(narrow, span_s, tasks).distinct()
     tick, price = F.struct("ts", "seq", "price"), F.col("price")
     single = once.withColumns({"first": tick, "last": tick, "high": price, "low": price, "n_ticks": F.lit(1)})
     return merge_parts(single, ["symbol", "span", period_start("ts", size_s).alias("ts")])
@@ -77,7 +95,8 @@ def multi_size_bars(ticks: DataFrame, sizes: Sequence[int] = BAR_SIZES) -> DataF
     """Bars of all ``sizes``, in seconds.
 
     Ticks are shuffled once, by symbol and minute. That yields one-second bars and from them every
-    size that divides a minute. Only minute bars are shuffled again, for the multiples of a minute.
+    size that divides a minute. Only minute bars are shuffled again, by symbol and day, for the multiples
+    of a minute. More ticks make more tasks in both shuffles, not larger ones.
     """
     if min(sizes) <= 0:
         raise ValueError("Every bar size must be positive.")
@@ -87,10 +106,14 @@ def multi_size_bars(ticks: DataFrame, sizes: Sequence[int] = BAR_SIZES) -> DataF
         periods = spread.groupBy(*SERIES, *within, period_start("ts", F.col("size_s")).alias("ts"))
         return periods.agg(*_longer_bar(), F.sum("n_ticks").alias("n_ticks"))
 
-    seconds = finish_bars(_short_parts(ticks, 1, MINUTE), ["symbol", "span", "ts"])
+    tasks = _task_count(ticks)
+    seconds = finish_bars(_short_parts(ticks, 1, MINUTE, tasks), ["symbol", "span", "ts"])
+    minutes = _by_span(widen(seconds, [MINUTE], "span"), DAY, tasks)
+    of_minutes = [size for size in sizes if MINUTE % size and size % MINUTE == 0]
     tiers = [
         (seconds, [size for size in sizes if MINUTE % size == 0], "span"),
-        (widen(seconds, [MINUTE], "span"), [size for size in sizes if MINUTE % size and size % MINUTE == 0]),
+        (minutes, [size for size in of_minutes if DAY % size == 0], "span"),
+        (minutes, [size for size in of_minutes if DAY % size]),
         (seconds, [size for size in sizes if MINUTE % size and size % MINUTE]),
     ]
     return union_all(widen(bars, targets, *within) for bars, targets, *within in tiers if targets).drop("span")
