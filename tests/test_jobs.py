@@ -9,10 +9,12 @@ import pytest
 
 from tests.builders import as_fetched, at, candles_of, frame, random_walk, records, values, wave
 from tests.compare import assert_same_rows
+from wickwork.models import linear
 from wickwork.models.training import TrainParams
+from wickwork.operators import tensors
 from wickwork.operators.candles import clean_bars
 from wickwork.operators.indicators import feature_table
-from wickwork.operators.sequences import WindowParams
+from wickwork.operators.sequences import WindowParams, build_sequences
 from wickwork.plans import extract, markets, transform
 from wickwork.plans.forecast import ForecastParams, forecast_latest, run_forecast
 from wickwork.plans.prepare import prepare
@@ -129,3 +131,23 @@ def test_a_sweep_reports_every_run_and_saves_the_best(spark, workspace):
     saved_history = workspace.models.history(workspace.prepared.read(runs[0]["data_version"]))
     assert min(values(saved_history, "val_loss")) == pytest.approx(runs[0]["val_loss"])
     assert values(forecast_latest(workspace), "end_ts") == [at(60 * 199)]
+
+
+def test_a_sweep_stores_the_rows_once_and_expands_each_window_once(spark, workspace, monkeypatch):
+    def counted(sequences, *others):
+        expanded.append(sequences.length)
+        return map_windows(sequences, *others)
+
+    expanded, map_windows = [], tensors.map_windows
+    for module in (tensors, linear):
+        monkeypatch.setattr(module, "map_windows", counted)
+    workspace.snapshots.write(feature_table(bars_of(spark, candles_of(wave(200)))))
+    _, longer = records(sweep(workspace, [12, 15], [0.1], params=SMALL.training), "seq_len")
+    assert expanded == [12, 15]
+    assert len(files.find(spark, workspace.prepared.root, "*/*/rows")) == 1
+
+    own_rows = build_sequences(workspace.snapshots.read(), WindowParams(15)).rows
+    assert_same_rows(workspace.prepared.read(longer["data_version"]).sequences.rows, own_rows)
+    (alone,) = records(train(workspace, SMALL.training, data_version=longer["data_version"]))
+    metrics = ("n_train", "n_test", "loss", "val_loss", "mae", "rmse")
+    assert [longer[name] for name in metrics] == pytest.approx([alone[name] for name in metrics])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, candles_of, frame, random_walk, records, values
 from wickwork.operators import tensors
@@ -85,3 +86,13 @@ def test_matrices_and_scores_equal_plain_scaling(spark, length):
         expected = scaled_by_hand(labelled[end - length : end])
         np.testing.assert_allclose(window["x"], expected, atol=1e-5)
         assert score == pytest.approx(expected.sum(), rel=1e-5)
+
+
+def test_rows_travel_smaller_and_arrive_unchanged(spark):
+    rows = build_sequences(features_of(spark, candles_of(random_walk(900)))).rows.select("pos", "x")
+    table = rows.withColumn(tensors.BLOCK, F.expr("pos div 300 % 2")).toArrow().combine_chunks()
+    (packed,) = tensors._pack_rows(table.to_batches())
+    assert packed.nbytes < 0.7 * table.nbytes
+    for place, block in enumerate(packed[tensors.BLOCK].to_pylist()):
+        sent = [row for row in table.to_pylist() if row.pop(tensors.BLOCK) == block]
+        assert tensors._unpack_rows(packed["packed"][place : place + 1]).to_pylist() == sent
