@@ -234,6 +234,33 @@ def test_live_forecasts_equal_those_over_the_whole_series(spark, tmp_path):
     assert [list(row.values())[3:] for row in records(logged, "end_ts")] == expected
 
 
+def test_stored_bars_far_from_live_ones_count_but_get_no_features(spark, tmp_path, monkeypatch):
+    def counted(sequences, model):
+        n_featured.append(sequences.rows.count())
+        return predict(sequences, model)
+
+    n_featured, predict = [], forecasts.predict
+    monkeypatch.setattr(forecasts, "predict", counted)
+    closes, minutes = random_walk(15_000), [7_100, 14_990]
+    stored, sent = candles_of(closes), [live_candle(minute, 1, minute, closes[minute] + 0.5) for minute in minutes]
+    write_table(tmp_path, "feed_messages", sent)
+    messages, history = stream_table(spark, str(tmp_path), "feed_messages"), frame(spark, "candles", stored)
+    assets = frame(spark, "assets", [{"symbol": "ABC", "active_id": 1, "pos": 0}])
+    scaler = spark.sql("SELECT 'ABC' AS symbol, 60 AS size_s, 100D AS mean, 2D AS scale")
+    job = forecasts.live_forecasts(messages, assets, history, str(tmp_path / "job"), recency_model, scaler)
+    logged = records(job.catch_up(), "end_ts")
+    assert sum(n_featured) < len(stored) / 3
+
+    for minute, message in zip(minutes, sent):
+        body = json.loads(message["msg"])
+        stored[minute] |= body | {"high": body["max"], "low": body["min"]}
+    features = records(feature_table(clean_bars(frame(spark, "candles", stored))), "ts")
+    x = np.array([[row[name] for name in FEATURES] for row in features], np.float32)
+    windows = WindowBatch(pa.table({"pos": np.arange(len(x)), "x": as_arrow(x)}), np.array(minutes), 288)
+    assert [row["y_pred"] for row in logged] == pytest.approx(windows.score(recency_model))
+    assert [(row["n_bars"], row["actual_close"]) for row in logged] == [(end + 1, closes[end + 2]) for end in minutes]
+
+
 def test_a_reply_counts_whichever_stream_is_ahead(spark, tmp_path):
     def order(request_id):
         return {"seq": request_id, "feed_id": 1, "request_id": str(request_id), "product": "binary", "ts": at(0)}

@@ -10,7 +10,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.operators.ordering import POS, SortedRows
+from wickwork.operators.joins import lookup_table
+from wickwork.operators.ordering import POS, SortedRows, sort_rows
 from wickwork.session import materialize
 
 BLOCK = "_block"
@@ -64,17 +65,23 @@ class Blocks:
         """The rows of one group within one block, in order."""
         return Window.partitionBy(_TASK, BLOCK, *self.source.keys).orderBy(POS)
 
-    def compute(self, layers: Sequence[dict[str, Column]], seeds: DataFrame | None = None) -> DataFrame:
+    def owning(self, wanted: Column, back: int = 0) -> DataFrame:
+        """The ``BLOCK`` of every ``wanted`` row and of the ``back`` rows before it, each once."""
+        return self.source.rows.where(wanted).select(blocks_needing(POS, self.size, 0, back).alias(BLOCK)).distinct()
+
+    def compute(
+        self, layers: Sequence[dict[str, Column]], seeds: DataFrame | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
         """Add layer after layer of columns over :attr:`window`, and return every row once.
 
         ``seeds`` are extra rows that lead their ``BLOCK`` and stand for all that came before it.
         Each task takes a run of neighbouring blocks, so the result is still in the source's order,
-        within and across partitions.
+        within and across partitions. Given ``only`` some blocks, the tasks share those and skip the others.
         """
         rows = self.source.rows.withColumn(BLOCK, blocks_needing(POS, self.size, self.before, self.after))
         if seeds is not None:
             rows = rows.unionByName(seeds, allowMissingColumns=True)
-        rows = self._to_tasks(rows).sortWithinPartitions(_TASK, BLOCK, *self.source.keys, POS)
+        rows = self._to_tasks(rows, only).sortWithinPartitions(_TASK, BLOCK, *self.source.keys, POS)
         for layer in layers:
             rows = rows.withColumns(layer)
         return rows.where(f"{POS} div {self.size} = {BLOCK}").drop(_TASK, BLOCK)
@@ -90,7 +97,11 @@ class Blocks:
         stretches = _fold_groups(self._to_tasks(rows).groupBy(_TASK, *keys, BLOCK), state, combine).drop(_TASK)
         return _scan(stretches, keys, self.count, combine).where(F.col("state").isNotNull())
 
-    def _to_tasks(self, rows: DataFrame) -> DataFrame:
+    def _to_tasks(self, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        if only is not None:
+            chosen = sort_rows(only, [], [BLOCK])
+            tasks = chosen.rows.selectExpr(BLOCK, f"int({POS} * {self.tasks} div {max(chosen.count, 1)}) AS {_TASK}")
+            return rows.join(lookup_table(tasks), BLOCK).repartitionById(self.tasks, _TASK)
         task = F.expr(f"int({BLOCK} * {self.tasks} div {self.count})")
         return rows.where(f"{BLOCK} < {self.count}").withColumn(_TASK, task).repartitionById(self.tasks, _TASK)
 

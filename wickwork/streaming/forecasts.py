@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES, clean_bars, outermost_bars
 from wickwork.operators.catalog import asset_names
-from wickwork.operators.indicators import FEATURE_INDICATORS, PRICE_SPANS, Indicator, add_indicators
+from wickwork.operators.indicators import FEATURE_INDICATORS, PRICE_SPANS, Indicator, along
 from wickwork.operators.joins import lookup_table, union_all
 from wickwork.operators.metrics import with_prices
-from wickwork.operators.ordering import POS, number_rows, top_n
+from wickwork.operators.ordering import POS, sort_rows
 from wickwork.operators.sequences import Sequences, WindowParams, feature_vector
 from wickwork.operators.tensors import SequenceModel, predict
 from wickwork.session import materialize, measured
@@ -50,26 +50,38 @@ def live_forecasts(
     n_held = max(params.length, params.horizon, 1 + max(PRICE_SPANS))
 
     def advance(offers: DataFrame, state: DataFrame) -> DataFrame:
-        bars = _continued(state.select(*SERIES, F.inline("bars")), offers, history, params.horizon)
-        named = bars.dropna(subset=["seq"]).withColumnsRenamed({"ts": "end_ts", "close": "last_close", POS: "end_pos"})
+        bars = _continued(state.select(*SERIES, F.inline("bars")), offers, history, params.horizon, n_held)
+        named = _live_bars(bars).withColumnsRenamed({"ts": "end_ts", "close": "last_close", "pos": "end_pos"})
         is_whole = F.least("n_bars", F.col("end_pos") - F.col("last_bad")) >= params.length
         new = named.where("place IS NULL").select(*_KEY, "end_pos", "last_close", "n_bars", is_whole.alias("is_whole"))
-        rows = bars.select(F.col(POS).alias("pos"), "x").dropna()
+        rows = bars.select("pos", "x").dropna()
         scored = predict(Sequences(rows, new, params.length).where("is_whole"), model)
         forecasts.insert(with_prices(union_all([scored, new.where("NOT is_whole")]).join(scales, list(SERIES), "left")))
         actuals.upsert(named.where(F.zeroifnull("place") <= params.horizon))
 
         # The oldest bar is beyond every frame. It only has to supply the last known close.
         close = F.when(F.col("place") == n_held, F.col("known_close")).otherwise(F.col("close"))
-        newest = top_n(bars.where("is_ahead IS NULL"), SERIES, [F.desc("ts")], n_held, "place")
+        newest = bars.where(F.col("next_place").between(1, n_held)).withColumn("place", F.col("next_place").cast("int"))
         tail = F.collect_list(F.struct("place", *_HELD)).alias("bars")
         return newest.withColumn("close", close).groupBy(*SERIES).agg(tail)
 
     return tails.job(advance, lambda: forecasts.read().join(actuals.read(), list(_KEY), "left"))
 
 
-def _continued(held: DataFrame, offers: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
-    """The held bars, the accepted offers and the stored bars among and just after them, numbered and with features."""
+def _live_bars(bars: DataFrame) -> DataFrame:
+    """The live ones of the continued bars, each with the position of the ``last_bad`` bar up to it."""
+    narrow = bars.select(*BAR_KEY, "pos", "seq", "place", "n_bars", "close", "actual_close", F.isnull("x").alias("bad"))
+    in_order = sort_rows(narrow.where("bad OR seq IS NOT NULL"), SERIES, ["ts"])
+    marked = in_order.running(F.max, last_bad=F.when(F.col("bad"), F.col("pos")))
+    return materialize(marked.dropna(subset=["seq"]))
+
+
+def _continued(held: DataFrame, offers: DataFrame, history: DataFrame, horizon: int, n_held: int) -> DataFrame:
+    """The held bars and at least the last ``n_held`` up to each accepted offer, numbered and with features.
+
+    All other stored bars count in the averages and in ``n_bars``, but need no features of their own.
+    ``next_place`` counts back from a series' newest live bar.
+    """
     accepted = materialize(newer_than_all_before(union_all([offers, held.where("place = 1")]), SERIES, "ts"))
     held_until = F.max(F.when(F.col("place") == 1, F.col("ts"))).alias("held_until")
     reach, (is_resumed, since) = measured(
@@ -95,11 +107,24 @@ def _continued(held: DataFrame, offers: DataFrame, history: DataFrame, horizon:
         whole_history=True,
     )
     series = union_all([held, new, among, ahead.withColumn("is_ahead", F.lit(True))])
-    x = F.when(F.col("place").isNull(), feature_vector()).otherwise(F.col("x")).alias("x")
-    bars = add_indicators(series, *FEATURE_INDICATORS, closes).select(
-        *series.drop("x").columns, x, "actual_close", "known_close"
+    in_order, pos = sort_rows(series, SERIES, ["ts"]), F.col(POS)
+    # As a struct, the key also matches where a part of it is null.
+    key = F.struct(*SERIES)
+    ends = in_order.rows.groupBy(key.alias("series")).agg(
+        F.max(F.coalesce("n_bars", F.lit(1)) - pos).alias("shift"),
+        F.max(F.when(F.col("is_ahead").isNull(), pos)).alias("newest"),
+    )
+    is_held_or_new = F.col("place").isNotNull() | F.col("seq").isNotNull()
+    bars = along(in_order, *FEATURE_INDICATORS, closes, wanted=is_held_or_new, back=n_held - 1).select(
+        *BAR_KEY, *_VALUES, "seq", "place", "x", "actual_close", "known_close",
+        pos.alias("pos"),
+        # Spark builds the vector far more slowly inside a condition, so held bars get their own back afterwards.
+        feature_vector().alias("new_x"),
     )
-    counted = number_rows(bars, SERIES).running(
-        F.max, shift=F.coalesce("n_bars", F.lit(1)) - F.col(POS), last_bad=F.when(F.col("x").isNull(), F.col(POS))
+    return materialize(bars).withColumn("series", key).join(lookup_table(ends), "series").withColumns(
+        {
+            "x": F.expr("if(place IS NULL, new_x, x)"),
+            "n_bars": F.expr("pos + shift"),
+            "next_place": F.expr("newest - pos + 1"),
+        }
     )
-    return materialize(counted.withColumn("n_bars", F.col(POS) + F.col("shift")))
