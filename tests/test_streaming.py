@@ -22,6 +22,8 @@ from wickwork.operators.sequences import FEATURES, WindowParams
 from wickwork.operators.tensors import WindowBatch, as_arrow
 from wickwork.queries import streams_sql
 from wickwork.queries.sequences import recency_model
+from wickwork.session import shared_folder
+from wickwork.sources import files
 from wickwork.sources.candle_store import CandleStore
 from wickwork.sources.keyed_tables import InsertOnlyTable
 from wickwork.sources.tables import read_table, stream_table
@@ -310,3 +312,22 @@ def test_no_payload_stops_the_job(spark, tmp_path):
     tables.add(frame(spark, "feed_messages", rows))
     assert [row["n_stored"] + row["n_quarantined"] for row in records(tables.summary())] == [len(texts)] * 2
     assert tables.quarantine_counts() == {"beyond parser limits": 6}
+
+
+def test_a_busy_name_is_read_in_splits_of_bounded_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(demux, "_MIN_TASK_BYTES", 1_000, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    session.conf.set("parquet.block.size", "16384")
+    # Made-up order messages.
+    messages = session.range(6_000).selectExpr(
+        "id AS seq", "1L AS feed_id", "timestamp_seconds(id) AS recv_ts", "'order' AS name", "'' AS request_id",
+        "'' AS microservice_name", "2000 AS status", "to_json(struct(id, sha2(string(id), 256) AS status)) AS msg",
+    )
+    tables = demux.FeedTables(session, str(tmp_path))
+    for batch in (messages, messages, messages.limit(0)):
+        tables.add(batch)
+    stored = tables.table("order").read()
+    assert values(stored, "id") == list(range(6_000))
+    assert max(values(stored.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")) < 1_000
+    assert files.find(spark, shared_folder(session), "scratch-*") == []

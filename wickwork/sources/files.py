@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from wickwork.session import work_folder
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,3 +55,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"Could not create {target}.")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors can reach, and remove that folder again after use."""
+    folder = work_folder(spark, "scratch")
+    system, location = _resolve(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Could not create {folder}.")
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

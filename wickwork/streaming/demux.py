@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -11,13 +12,17 @@ from pyspark.sql import types as T
 
 from wickwork.functions.strict_json import json_value, parse_json_column, why_unreadable
 from wickwork.operators.joins import union_all
-from wickwork.session import materialize
+from wickwork.sources import files
 from wickwork.sources.keyed_tables import InsertOnlyTable
 from wickwork.sources.messages import ENVELOPE, PAYLOADS
 from wickwork.sources.tables import SCHEMAS
 from wickwork.streaming.job import StreamJob
 
 _CONCURRENT_WRITES = 8
+_UNREADABLE = "unreadable"
+_ENVELOPE_BYTES = 64
+# A table gets at most one task, and so one file, for this many bytes of messages.
+_MIN_TASK_BYTES = 2 * 2**20
 
 
 class FeedTables:
@@ -43,26 +48,34 @@ class FeedTables:
         return dict(self.quarantine.read().groupBy("reason").count().collect())
 
     def add(self, messages: DataFrame) -> None:
-        """Store a batch of messages, each once. Unknown names are ignored; unreadable payloads are set aside."""
-        known = messages.where(F.col("name").isin(*PAYLOADS)).distinct()
-        # Sorted by name, each table gets few files, and its write skips the cached blocks of other names.
-        parsed = parse_json_column(materialize(known.sort("name", "seq")), "msg").persist()
-
-        def store(group: Row) -> None:
-            if group.name is None:
-                self.quarantine.insert(parsed.where(~F.col("readable")).withColumn("reason", why_unreadable("msg")))
-                return
-            rows = parsed.where(F.col("readable") & (F.col("name") == group.name))
-            typed = (f"{path} AS `{column}`" for column, (path, _) in _payload_columns(group.name).items())
-            with_payload = rows.withColumn("payload", json_value(PAYLOADS[group.name]))
-            self.table(group.name).insert(with_payload.selectExpr(*ENVELOPE, *typed))
-
-        try:
-            groups = parsed.select(F.when(F.col("readable"), F.col("name")).alias("name")).distinct().collect()
+        """Store a batch of messages, each once. Unknown names are ignored; unreadable payloads are set aside.
+
+        The batch is first laid out in one scratch folder per table. Each table's write then reads only its
+        own messages, in splits that Spark bounds by their bytes.
+        """
+        spark, known = messages.sparkSession, messages.where(F.col("name").isin(*PAYLOADS)).distinct()
+        target = F.when(F.col("readable"), F.col("name")).otherwise(_UNREADABLE)
+        routed = parse_json_column(known, "msg").select(*ENVELOPE, "msg", target.alias("target"))
+        with files.scratch_folder(spark) as folder:
+            routed.sortWithinPartitions("target", "seq").write.partitionBy("target").parquet(f"{folder}/batch")
+            staged = spark.read.schema(routed.schema).parquet(f"{folder}/batch")
+
+            def store(group: Row) -> None:
+                rows = staged.where(F.col("target") == group.target)
+                self._insert(group.target, rows.coalesce(math.ceil(group.n_bytes / _MIN_TASK_BYTES)))
+
+            n_bytes = F.sum(F.zeroifnull(F.octet_length("msg")) + _ENVELOPE_BYTES)
+            groups = staged.groupBy("target").agg(n_bytes.alias("n_bytes")).collect()
             with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-                list(pool.map(inheritable_thread_target(messages.sparkSession)(store), groups))
-        finally:
-            parsed.unpersist()
+                list(pool.map(inheritable_thread_target(spark)(store), groups))
+
+    def _insert(self, target: str, messages: DataFrame) -> None:
+        if target == _UNREADABLE:
+            self.quarantine.insert(messages.withColumn("reason", why_unreadable("msg")))
+            return
+        typed = (f"{path} AS `{column}`" for column, (path, _) in _payload_columns(target).items())
+        with_payload = parse_json_column(messages, "msg").withColumn("payload", json_value(PAYLOADS[target]))
+        self.table(target).insert(with_payload.selectExpr(*ENVELOPE, *typed))
 
     def summary(self) -> DataFrame:
         """Per name, the stored and the quarantined messages, and the feeds and last ``seq`` of the stored."""
