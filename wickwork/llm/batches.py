@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,33 @@ def portions(sizes: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches give its working memory back to the operating system when it ends.
+
+    Spark keeps its Python workers for later stages, and their allocators keep what has been freed. An idle
+    worker would thus hold the peak of its hungriest task, beside a JVM that now needs the room.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        # In the system's pool, Arrow and NumPy reuse each other's memory, and one release covers both.
+        previous, pool = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(pool)
+        try:
+            yield from task(batches)
+        finally:
+            # A release acts on whichever pool is the default at the time.
+            pool.release_unused()
+            pa.set_memory_pool(previous)
+            previous.release_unused()
+
+    return run
+
+
 def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = PORTION_BYTES) -> Column:
     """The column that ``compute`` makes of the whole texts, which it is given in portions of ``limit`` bytes."""
 
+    @releasing_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in portions(pc.binary_length(texts), limit):

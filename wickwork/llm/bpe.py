@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.batches import byte_view, flat_view, lists_of, offsets_of, over_texts, portions, structs_of
+from wickwork.llm.batches import (
+    byte_view,
+    flat_view,
+    lists_of,
+    offsets_of,
+    over_texts,
+    portions,
+    releasing_memory,
+    structs_of,
+)
 from wickwork.llm.corpus import with_result
 
 # The pre-tokens of the common 50k vocabularies: contractions, words, numbers, symbols and white space.
@@ -30,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The more text shares a queue, the fewer of its pre-tokens are distinct.
 ENCODING_BYTES = 6 * 2**20
 
+_ITEMS_PER_STEP = 2**17
 _UNASSIGNED = "\uffff"
 
 
@@ -105,19 +115,33 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        pieces = [pa.array(own, pa.string()) for own in self._pre_tokens(texts)]
-        distinct = pa.concat_arrays(pieces).dictionary_encode()
-        ids, piece_offsets = flat_view(self._merge(distinct.dictionary).take(distinct.indices))
-        return lists_of(ids, piece_offsets[offsets_of([len(own) for own in pieces])])
+        distinct, by_text = self._distinct_pre_tokens(texts)
+        merged = self._merge(distinct)
+
+        def ids_of(index_lists: pa.Array) -> pa.Array:
+            indexes, offsets = flat_view(index_lists)
+            ids, piece_offsets = flat_view(merged.take(indexes))
+            return lists_of(ids, piece_offsets[offsets])
+
+        return _in_steps(ids_of, by_text)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if it is null or holds anything but an id of the vocabulary."""
+        return _in_steps(self._bytes_of, id_lists)
+
+    def _bytes_of(self, id_lists: pa.Array) -> pa.Array:
         ids, offsets = flat_view(id_lists)
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, self.size))
         tokens = lists_of(self.tokens.take(pc.if_else(known, ids, None)), offsets)
         joined = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
         return pc.if_else(id_lists.is_valid(), joined, None).cast(pa.binary())
 
+    def _distinct_pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The distinct pre-tokens, and each text as a list of indexes into them."""
+        pieces = [pa.array(own, pa.string()) for own in self._pre_tokens(texts)]
+        distinct = pa.concat_arrays(pieces).dictionary_encode()
+        return distinct.dictionary, lists_of(distinct.indices, offsets_of([len(own) for own in pieces]))
+
     def _pre_tokens(self, texts: pa.Array) -> Iterator[list[str]]:
         """The matches of the split pattern in each text, with the newest characters taken as unassigned."""
         pattern = regex.compile(self.pattern)
@@ -141,11 +165,14 @@ class Tokenizer:
         # One more position, without a token, stands before and after every pre-token.
         edge = len(data)
         token = np.append(self._byte_ids[data], np.int32(self.size))
-        before, after = np.arange(-1, edge), np.minimum(np.arange(1, edge + 2), edge)
+        before, after = np.arange(-1, edge, dtype=np.int32), np.minimum(np.arange(1, edge + 2, dtype=np.int32), edge)
         before[offsets[:-1]] = after[offsets[1:] - 1] = edge
-        pair_rank = self._rank_of(token, token[after])
-        queue = RankQueue(self.size)
-        queue.push(pair_rank, np.arange(edge + 1))
+        pair_rank, queue = np.empty_like(token), RankQueue(self.size)
+        # Ranking and sorting all pairs at once would take several times the memory of the list itself.
+        for start in range(0, edge + 1, _ITEMS_PER_STEP):
+            at = np.arange(start, min(start + _ITEMS_PER_STEP, edge + 1))
+            pair_rank[at] = self._rank_of(token[at], token[after[at]])
+            queue.push(pair_rank[at], at)
 
         while queue:
             rank, waiting = queue.pop()
@@ -178,6 +205,12 @@ class Tokenizer:
         return lists_of(token[remaining], remaining.searchsorted(offsets))
 
 
+def _in_steps(compute: Callable[[pa.Array], pa.Array], lists: pa.Array) -> pa.Array:
+    """``compute(lists)``, a few lists at a time, as its working arrays are several times as large as its result."""
+    steps = portions(pc.list_value_length(lists).fill_null(0), _ITEMS_PER_STEP)
+    return pa.concat_arrays([compute(lists[rows]) for rows in steps] or [compute(lists)])
+
+
 def _unassigned_pattern() -> str:
     """Matches the letters and digits that only ``regex`` knows. Arrow and tiktoken follow an older Unicode."""
     known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
@@ -219,6 +252,7 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer, round_trip: boo
 def decoded(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The bytes that a list of ids stands for; null if the list is null or holds a null or unknown id."""
 
+    @releasing_memory
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
             for rows in portions(pc.list_value_length(id_lists).fill_null(0)):

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.batches import PORTION_BYTES, byte_view, over_texts, portions, structs_of
+from wickwork.llm.batches import PORTION_BYTES, byte_view, over_texts, portions, releasing_memory, structs_of
 from wickwork.llm.corpus import bounded_sample, document_key, whole_text, with_result
 
 UNDETERMINED = "und"
@@ -119,6 +119,7 @@ def fit_languages(documents: DataFrame, order: int = 4, sample_bytes: int = 2 *
     labelled = documents.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & (size > 0))
     sample = bounded_sample(labelled, document_key(), sample_bytes, size, F.col("lang"))
 
+    @releasing_memory
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.batches import flat_view, over_texts
+from wickwork.llm.batches import flat_view, over_texts, releasing_memory
 from wickwork.llm.components import component_roots
 from wickwork.llm.corpus import document_key, unused_name
 from wickwork.operators.joins import lookup_table, shuffled_table, union_all
@@ -65,6 +65,7 @@ def near_links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_S
     if not 0 <= radius <= _MAX_RADIUS or bucket_size < 2 << radius:
         raise ValueError(f"The radius must be between 0 and {_MAX_RADIUS}, and buckets hold 2 ** (radius + 1) or more.")
 
+    @releasing_memory
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, offsets = flat_view(batch["members"])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.batches import byte_view, flat_view, lists_of, offsets_of, portions, structs_of
+from wickwork.llm.batches import byte_view, flat_view, lists_of, offsets_of, portions, releasing_memory, structs_of
 from wickwork.llm.bpe import ENCODING_BYTES, Tokenizer
 from wickwork.llm.corpus import whole_text, with_result
 
@@ -64,6 +64,7 @@ def count_tokens(
     if rule not in _DECIDING_CHARACTER:
         raise ValueError(f"The boundary rule must be one of {list(_DECIDING_CHARACTER)}, not {rule!r}.")
 
+    @releasing_memory
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
             for rows in portions(pc.binary_length(texts), ENCODING_BYTES):

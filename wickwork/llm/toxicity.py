@@ -26,7 +26,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.batches import byte_view, flat_view, lists_of, offsets_of, over_texts, portions, structs_of
+from wickwork.llm.batches import (
+    byte_view,
+    flat_view,
+    lists_of,
+    offsets_of,
+    over_texts,
+    portions,
+    releasing_memory,
+    structs_of,
+)
 from wickwork.llm.corpus import bounded_sample, whole_text, with_result
 from wickwork.operators.joins import lookup_table
 from wickwork.session import materialize
@@ -210,6 +219,7 @@ def fit_toxicity(
         for own in (totals, *(totals - counts[:, fold] for fold in range(_FOLDS)))
     )
 
+    @releasing_memory
     def scan_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold, other in enumerate(without_fold):
@@ -267,6 +277,7 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.n
     """
     cells = range(2 * _FOLDS)
 
+    @releasing_memory
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(pc.binary_length(batch["text"])):
