@@ -62,7 +62,8 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_prepare_job(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared set of the stored bars as read back, with the mean cell of each window's matrix."""
     prepared = prepare(workspace_with_snapshot(spark, folder))
-    return tensors.with_cell_stats(prepared.sequences).select(*WINDOW_KEY, "split", "y_raw", "y", "x_mean")
+    columns = (*WINDOW_KEY, "split", "y_raw", "y")
+    return tensors.with_cell_stats(prepared.sequences.select(*columns)).select(*columns, "x_mean")
 
 
 def batch_predict(spark: SparkSession, folder: str, model: tensors.SequenceModel = recency_model) -> DataFrame:
