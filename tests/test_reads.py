@@ -7,10 +7,12 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import candles_of, frame, random_walk
+from tests.builders import at, candles_of, frame, picked, random_walk, values
+from tests.compare import assert_same_rows
 from wickwork.operators.candles import clean_bars
 from wickwork.operators.indicators import feature_table
 from wickwork.operators.sequences import WindowParams, drop_audit
+from wickwork.plans import transform
 from wickwork.plans.prepare import prepare
 from wickwork.session import materialize
 
@@ -65,3 +67,37 @@ def test_reported_windows_equal_the_audit_on_odd_or_no_rows(workspace, odd_featu
     n_stored = prepare(workspace, params).sequences.windows.count()
     n_candidates = sum(series.n_candidates for series in drop_audit(features, params).collect())
     assert f"keeps {n_stored} windows and drops {n_candidates - n_stored}." in caplog.text
+
+
+def test_a_refresh_reads_the_stored_values_once_and_then_only_what_it_wrote(spark, workspace, count_reads):
+    candles = candles_of(random_walk(50))
+    table = transform.standing_features(workspace)
+    table.upsert(feature_table(bars_of(spark, candles[:48])))
+    stored = count_reads(table, "_scan", "open")
+    rewritten = transform.refresh_features(table, bars_of(spark, candles[48:]))
+    # One pass finds where the tail starts, and one fetches it.
+    assert stored.value == 2 * 48
+    assert values(rewritten, "is_new", "ts") == [False, True, True]
+    assert stored.value == 2 * 48 + 3
+
+
+def test_a_refresh_that_merges_versions_returns_only_its_own_rows(spark, workspace):
+    candles = candles_of(random_walk(9), "SAME") + candles_of(random_walk(20))
+    table = transform.standing_features(workspace)
+    table.fan_in = 2
+    table.upsert(feature_table(bars_of(spark, candles[:-1])))
+    rewritten = transform.refresh_features(table, bars_of(spark, candles))
+    assert len(table.folders()) == 1
+    assert_same_rows(rewritten.drop("is_new"), feature_table(bars_of(spark, candles)).where("minute >= 18"))
+
+
+def test_a_refresh_skips_null_keys_and_takes_repeated_or_no_bars(spark, workspace):
+    *old, new = candles_of([1, 2, None, 4])
+    keyless = [{**new, name: None} for name in ("symbol", "size_s", "ts")]
+    table = transform.standing_features(workspace)
+    table.upsert(feature_table(bars_of(spark, old)))
+    for useless in ([], keyless):
+        assert transform.refresh_features(table, frame(spark, "candles", useless)).count() == 0
+    rewritten = transform.refresh_features(table, frame(spark, "candles", [*keyless, new, new]))
+    assert picked(rewritten, "ts", "is_new") == [(at(120), False), (at(180), True), (at(180), True)]
+    assert values(table.read(), "close", "ts") == [1, 2, None, 4]

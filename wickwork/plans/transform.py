Scan the feature table less often in feature_incremental_refresh

Symptom: A refresh scanned the whole standing feature table five times to rewrite only its tails.
Evidence: With 1,000,000 stored rows the query read 6,711,271 rows in 8 scans and 55 stages and shuffled 292 MB; the sort searched the table for the tails twice, and the read-back scanned every version and shuffled superseded rows.
Fix: Fetch and checkpoint the tails once before sorting them, read back only the version just written, and count the new bars while finding them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 1058 s, shuffle 3.03 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 1.77 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 503 -> 260 MB; at 6 GB of input CPU 3724 -> 3338 s, shuffle 18.31 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 26.14 -> 10.57 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 1035 -> 1010 s, shuffle 3.03 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 1.77 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 503 -> 260 MB.

@@ -24,7 +24,7 @@ from wickwork.operators.joins import lookup_table, union_all, value_range
 from wickwork.operators.ordering import top_n
 from wickwork.plans.extract import read_files
 from wickwork.plans.workspace import Workspace
-from wickwork.session import materialize, observed
+from wickwork.session import materialize, measured, observed
 from wickwork.sources.keyed_tables import UpsertTable
 from wickwork.sources.versions import version_time
 
@@ -93,15 +93,17 @@ def refresh_features(table: UpsertTable, bars: DataFrame) -> DataFrame:
         return _read_back(table, bars.withColumn("is_new", F.lit(True)))
 
     known = table.read().where(F.col("ts").between(*value_range(bars, "ts")))
-    new = materialize(bars.join(known, list(BAR_KEY), "left_anti").withColumn("is_new", F.lit(True)))
-    if new.isEmpty():
+    lacking = bars.join(known, list(BAR_KEY), "left_anti")
+    new, [n_new] = measured(lacking.withColumn("is_new", F.lit(True)), F.count("*"))
+    if not n_new:
         return _read_back(table, new)
 
     reach, ts, first_new = _reach(table, new), F.col("ts"), F.col("first_new")
     earliest, _ = value_range(reach, "read_from")
     stored = table.read(lambda rows: rows.where(ts >= earliest).join(reach, list(SERIES)).where("ts >= read_from"))
     averages = [f"ema_{span}" for span in PRICE_SPANS]
-    tail = (
+    # The sort reads its input twice or more, and each time would search the whole table for the tails.
+    tail = materialize(
         union_all([stored.select(*bars.columns, *averages, F.lit(False).alias("is_new")), new])
         .join(reach, list(SERIES))
         .withColumns({name: F.when(ts < first_new, F.col(name)) for name in averages})
@@ -113,8 +115,10 @@ def refresh_features(table: UpsertTable, bars: DataFrame) -> DataFrame:
 
 
 def _read_back(table: UpsertTable, written: DataFrame) -> DataFrame:
+    """The rows just ``written``, as stored. The newest version has them all, even if it took in older ones."""
     since = lookup_table(written.groupBy(*SERIES).agg(F.min("ts").alias("since")))
-    tails = table.read(lambda rows: rows.join(since, list(SERIES)).where("ts >= since"))
+    newest = F.col("version").cast("bigint") == table.head()
+    tails = table.read(lambda rows: rows.where(newest).join(since, list(SERIES)).where("ts >= since"))
     return written.select(*BAR_KEY, "is_new").join(tails, list(BAR_KEY))
 
 
