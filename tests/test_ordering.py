@@ -62,6 +62,17 @@ def test_ranks_split_a_hot_group_evenly(spark):
     assert largest_partition_share(ranked) < 0.5
 
 
+def test_a_row_takes_as_many_ranks_as_its_size(spark):
+    rows = skewed_rows(300)
+    ranked = rank_within(frame(spark, SCHEMA, rows), ["key"], ["time", "seq"], "rank", size=F.col("amount"))
+    expected = {
+        row["seq"]: sum(earlier["amount"] for earlier in group[:place])
+        for group in groups_in_order(rows)
+        for place, row in enumerate(group)
+    }
+    assert {row["seq"]: row["rank"] for row in records(ranked)} == expected
+
+
 @pytest.mark.parametrize("n", [1, 7, 1200])
 def test_top_n(spark, n):
     rows = skewed_rows(2000)

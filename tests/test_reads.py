@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.builders import at, candles_of, frame, picked, random_walk, values
 from tests.compare import assert_same_rows
+from tests.messy_tables import write_table
 from wickwork.operators.candles import clean_bars
 from wickwork.operators.indicators import feature_table
 from wickwork.operators.sequences import WindowParams, drop_audit
 from wickwork.plans import transform
 from wickwork.plans.prepare import prepare
 from wickwork.session import materialize
+from wickwork.sources.candle_csv import scan_csv_lines
 
 
 @pytest.fixture
@@ -101,3 +105,53 @@ def test_a_refresh_skips_null_keys_and_takes_repeated_or_no_bars(spark, workspac
     rewritten = transform.refresh_features(table, frame(spark, "candles", [*keyless, new, new]))
     assert picked(rewritten, "ts", "is_new") == [(at(120), False), (at(180), True), (at(180), True)]
     assert values(table.read(), "close", "ts") == [1, 2, None, 4]
+
+
+@pytest.fixture(scope="module")
+def file_features(spark):
+    features = materialize(feature_table(bars_of(spark, candles_of(range(60)) + candles_of(range(4), "XY"))))
+    return features.selectExpr("*", "symbol || '.csv' AS file_name", "bigint(close) AS row_no")
+
+
+def test_an_export_is_parsed_once_and_its_lines_are_not_sorted_again(workspace, file_features, count_reads, capsys):
+    workspace.exports.write(file_features)
+    parsed = count_reads(DataFrameReader, "csv", "fechamento")
+    lines = workspace.exports.read()
+    assert values(lines, "row_no", "export_name", "close") == [*range(60), *range(4)]
+    assert parsed.value == 64
+    lines.explain()
+    assert not re.search(r"\b(Exchange|Sort)\b", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("split_bytes", [700, 10**6])
+def test_odd_export_lines_are_numbered_in_order_however_they_are_split(spark, workspace, file_features, split_bytes):
+    odd = {
+        "file_name": F.expr("nullif(file_name, 'XY.csv')"),
+        "ts": F.expr("if(row_no = 7, NULL, ts)"),
+        "row_no": F.expr("nullif(row_no, 0) * 10"),
+    }
+    workspace.exports.write(file_features.union(file_features.where("row_no = 59")).withColumns(odd), "v1")
+    settings = {"maxPartitionBytes": split_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.files.{name}", value)
+    try:
+        lines = picked(workspace.exports.read(), "export_name", "row_no", "close")
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.sql.files.{name}")
+    closes = {"ABC_transformed_v1.csv": [*range(60), 59], "__HIVE_DEFAULT_PARTITION__": range(4)}
+    assert lines == [(name, row_no, close) for name in closes for row_no, close in enumerate(closes[name])]
+
+
+def test_raw_lines_are_parsed_once_and_odd_ones_stay(spark, tmp_path, count_reads):
+    # Made-up lines, some of them broken on purpose.
+    header = "from,abertura,maxima,minima,fechamento,volume"
+    lines = [header, "never,1,2,0,3,5", f"{at(60)},1,2,0,1e999", f"{at(0)},1,2,0, 1.5 ,5", f"{at(0)},1,2,0,2,x", ","]
+    rows = [{"file_name": "ABC_M1_7d.csv", "line_no": line_no, "line": line} for line_no, line in enumerate(lines)]
+    useless = [{**rows[-1], "line": None}, {**rows[-1], "line": ""}, {**rows[-1], "file_name": None}]
+    write_table(tmp_path, "candle_csv_lines", [*rows, rows[3], *useless])
+    raw = count_reads(DataFrameReader, "parquet", "line")
+    scan = scan_csv_lines(spark.read.parquet(str(tmp_path / "candle_csv_lines.parquet")))
+    assert values(scan.rows, "close", "row_no") == [1.5, 1.5, 2, None, 3, None]
+    # One pass finds the headers, and one parses the lines.
+    assert raw.value <= 2 * 10

Parse each CSV line once in feature_csv_export

Symptom: Range sorts made the export parse both the raw lines and the exported text twice, and every exported line was shuffled twice more just to number it.
Evidence: On 400,591 raw lines the query read 2,793,297 rows in 7 scans and 32 stages, shuffled 299 MB and took 8,676 CPU seconds a GB; reading the exports back scanned 186 MB of text twice and caused 175 MB of the shuffle.
Fix: Checkpoint lines as soon as they are parsed, and number exported lines from the line counts of their file splits, so that only one row per split is sorted; sort by row_no if you need the lines in order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 882 -> 748 s, shuffle 2.96 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.39 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2972 -> 2439 s, shuffle 17.82 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 32.00 -> 20.41 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 336 -> 269 MB; with hot keys, at 1 GB of input CPU 1012 -> 720 s, shuffle 2.96 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.39 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -106,10 +106,15 @@ def _with_facts(rows: DataFrame, partitions: np.ndarray, facts: dict[str, np.nda
     return rows.withColumns({name: F.expr(f"array({values})[{_PARTITION}]") for name, values in literals.items()})
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each group from 0, in the column ``name``. The result is sorted."""
-    with_start = sort_rows(rows, keys, order).running(F.min, **{name: F.col(POS)})
-    return with_start.withColumn(name, F.col(POS) - F.col(name)).drop(POS)
+def rank_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, size: Column | int = 1
+) -> DataFrame:
+    """Number the rows of each group from 0, in the column ``name``. The result is sorted.
+
+    A row that stands for ``size`` rows takes that many numbers, and gets the first of them.
+    """
+    counted = sort_rows(rows, keys, order).running(F.sum, **{name: F.lit(size)})
+    return counted.withColumn(name, F.col(name) - size).drop(POS)
 
 
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from wickwork.functions.times import MINUTE
 from wickwork.operators.candles import BAR_KEY, OHLCV, SERIES
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordering import POS, SortedRows, rank_within, sort_rows
+from wickwork.session import materialize
 from wickwork.sources import files
 from wickwork.sources.candle_store import in_series_folders
 
@@ -89,13 +90,12 @@ def scan_csv_lines(lines: DataFrame) -> CsvScan:
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", F.split("line", ","))
         .withColumns({name: field(name) for name in ("ts", *OHLCV)})
-        .withColumn("ts", _parse_time(F.col("ts")))
+        .withColumns({"ts": _parse_time(F.col("ts")), **{name: parse_number(F.col(name)) for name in OHLCV}})
         .select("file_name", "line_no", *BAR_KEY, *OHLCV)
     )
-    in_order = sort_rows(rows, ["file_name"], [F.asc_nulls_last("ts"), "line_no"])
-    # A range sort reads its input twice, so the numbers are parsed after it.
-    typed = in_order.with_columns({name: parse_number(F.col(name)) for name in OHLCV})
-    return CsvScan(typed, layouts.where(F.col("reason").isNotNull()).select("file_name", "reason"))
+    # A range sort reads its input twice, so the lines are parsed once and for all before it.
+    in_order = sort_rows(materialize(rows), ["file_name"], [F.asc_nulls_last("ts"), "line_no"])
+    return CsvScan(in_order, layouts.where(F.col("reason").isNotNull()).select("file_name", "reason"))
 
 
 def export_csv(bars: DataFrame, folder: str) -> None:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from wickwork.operators.candles import OHLCV
 from wickwork.operators.indicators import AVERAGES, DERIVED
+from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordering import rank_within
+from wickwork.session import materialize
 from wickwork.sources import files
 from wickwork.sources.candle_csv import VALUE_HEADERS, unescaped
 from wickwork.sources.versions import Versions
@@ -63,10 +65,20 @@ class FeatureExports(Versions):
         schema = ", ".join(f"{_HEADERS[column]} {_TYPES.get(column, 'DOUBLE')}" for column in _COLUMNS)
         reader = self.spark.read.schema(schema).options(**_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
         folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
         lines = reader.csv(self.locate(version)[1]).select(
             unescaped(unescaped(folder_name)).alias("export_name"),
-            place.alias("place"),
+            F.col("_metadata.file_name").alias("part"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_order"),
             *(F.col(_HEADERS[column]).alias(column) for column in _COLUMNS),
         )
-        return rank_within(lines, ["export_name"], ["place"], "row_no").select("export_name", "row_no", *_COLUMNS)
+        return _with_row_numbers(materialize(lines)).select("export_name", "row_no", *_COLUMNS)
+
+
+def _with_row_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``row_no``. A task reads the lines of a split one after another, so only the splits need sorting."""
+    split = ["export_name", "part", "split_start"]
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("read_order").alias("first_read"))
+    starts = rank_within(splits, ["export_name"], ["part", "split_start"], "first_row_no", size=F.col("n_lines"))
+    row_no = F.col("first_row_no") + (F.col("read_order") - F.col("first_read"))
+    return lines.join(lookup_table(starts), split).withColumn("row_no", row_no)
